@@ -35,7 +35,7 @@ def count_violations(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     totals = rated.join(listed, "movie_id", "full").agg(
         *carried,
         F.sum("repeats").alias("repeated_pair"),
-        F.expr("sum(n) FILTER (WHERE listed IS NULL)").alias("unknown_movie"),
+        F.expr("sum(IF(listed OR movie_id IS NULL, 0, n))").alias("unknown_movie"),
         F.expr("count_if(n IS NULL)").alias("unrated_movie"),
     )
     titles = movies.dropna(subset="title").groupBy("title").count()
