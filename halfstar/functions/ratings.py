@@ -37,12 +37,11 @@ def star_kind() -> Column:
     )
 
 
-def pair_digest(seed: int) -> Column:
-    """A repeatable pseudo-random label of a user and movie: the MD5 of 'seed:user:movie'."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "movie_id"))
+def pair_digest(seed: int) -> str:
+    """SQL for a pair's repeatable pseudo-random label: the MD5 of 'seed:user_id:movie_id'."""
+    return f"md5(concat_ws(':', '{seed}', user_id, movie_id))"
 
 
 def fold_number(seed: int, folds: int) -> Column:
     """A cross-validation fold from 0, the same for all ratings of one user and movie."""
-    leading_digits = F.conv(F.substring(pair_digest(seed), 1, 8), 16, 10).cast("bigint")
-    return (leading_digits % folds).cast("int")
+    return F.expr(f"int(bigint(conv(left({pair_digest(seed)}, 8), 16, 10)) % {folds})")

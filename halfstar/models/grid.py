@@ -2,30 +2,27 @@
 
 One pass over the ratings removes the movie and user effects of every setting, and sums what is
 left per genres text, release year and review week. Those later effects are then fitted on the
-sums and on how often their keys occur together. The number of Spark jobs and of shuffled ratings
-is the same for one setting as for hundreds.
+sums. The number of Spark jobs and of shuffled ratings is the same for one setting as for hundreds.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import double_array
 from halfstar.models.bias import CONTEXT_TERMS, ID_TERMS, Shrinkage
+from halfstar.models.grid_context import MAX_LOCAL_ENTRIES, ContextProblem
 from halfstar.models.user_blocks import BlockTrial, Trials, key_codes, shrunk, summarize_blocks
-from halfstar.operators.joins import lookup
-from halfstar.operators.vectors import MATRIX_SCHEMA, as_lists, matrix_rows, sum_matrices
-from halfstar.session import shuffle_partitions
-from halfstar.sources.workspace import materialize, materialize_all
-
-SUMS = ("n_train", "n_test", "train_total", "test_total")
+from halfstar.operators.vectors import (
+    MATRIX_SCHEMA,
+    as_lists,
+    matrix_rows,
+    sum_matrices,
+    vector_sum,
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +39,10 @@ class Score:
 
 
 def score_grid(
-    trials: Trials, settings: Sequence[Shrinkage], context: Sequence[str] = CONTEXT_TERMS
+    trials: Trials,
+    settings: Sequence[Shrinkage],
+    context: Sequence[str] = CONTEXT_TERMS,
+    max_local_entries: int = MAX_LOCAL_ENTRIES,
 ) -> list[Score]:
     """Fit the movie, user and ``context`` effects for every trial and setting, and score them.
 
@@ -52,149 +52,66 @@ def score_grid(
         raise ValueError("only context terms can be damped in a grid")
     penalties = sorted({setting.penalty for setting in settings})
     slots = [penalties.index(setting.penalty) for setting in settings]
-    keys = "".join(f"{term} {trials.rows.schema[term].dataType.simpleString()}, " for term in context)
-    partial_sums = summarize_blocks(
+    keys = trials.rows.select("fold", *context)
+    block_sums = summarize_blocks(
         trials,
         penalties,
         context,
         partial(_sum_block, penalties=penalties, slots=slots, context=context),
-        f"term STRING, fold INT, {keys}n_train DOUBLE, n_test DOUBLE,"
-        " train_total ARRAY<DOUBLE>, test_total ARRAY<DOUBLE>",
-    )
-    totals, cells = materialize_all(
-        _add_blocks(partial_sums, context), trials.rows.groupBy("fold", *context).count()
+        f"term STRING, {keys.schema.toNullable().toDDL()}, sums ARRAY<DOUBLE>",
     )
-
-    changes = [
-        totals.where(F.col("term").isin(*ID_TERMS)).selectExpr("term", "fold", "slot", "test_total")
+    totals = block_sums.groupBy("term", *keys.columns).agg(vector_sum("sums").alias("sums"))
+    problem = ContextProblem(totals, keys, context, settings, folds=len(trials.means))
+    squared_errors = problem.error_changes(max_local_entries).cumsum(axis=-1).clip(min=0)
+    return [
+        Score(setting, fold, tuple(_root_mean(it, trials.n_test(fold)) for it in after_terms))
+        for fold, by_setting in enumerate(squared_errors)
+        for setting, after_terms in zip(settings, by_setting)
     ]
-    effects: dict[str, DataFrame] = {}
-    for term in context:
-        fitted = _fit_context_term(term, totals, cells, effects, settings, len(trials.means))
-        effects[term] = fitted if term == context[-1] else materialize(fitted)
-        # Taking b off n test residuals that sum to t changes their sum of squares by b(nb - 2t).
-        change = "effect * (n_test * effect - 2 * test_total)"
-        changes.append(effects[term].selectExpr(f"'{term}'", "fold", "slot", change))
-    summed = reduce(DataFrame.union, changes).groupBy("term", "fold", "slot").sum("test_total")
-    change_of = {(term, fold, slot): change for term, fold, slot, change in summed.collect()}
-
-    def score(fold: int, slot: int) -> Score:
-        steps = (change_of.get((term, fold, slot), 0.0) for term in (*ID_TERMS, *context))
-        errors = (_root_mean(squares, trials.n_test(fold)) for squares in accumulate(steps))
-        return Score(settings[slot], fold, tuple(errors))
-
-    return [score(fold, slot) for fold in range(len(trials.means)) for slot in range(len(settings))]
 
 
 def score_penalty_pairs(trial: Trials, penalties: Sequence[float]) -> np.ndarray:
     """The movie-and-user model's squared test error for every movie (row) and user penalty."""
-    partial_sums = summarize_blocks(
-        trial,
-        penalties,
-        [],
-        partial(_pair_errors, penalties=np.array(penalties, dtype=float)),
-        MATRIX_SCHEMA,
-    )
-    return sum_matrices(partial_sums, len(penalties), len(penalties)).clip(min=0)
+    summarize = partial(_pair_errors, penalties=np.array(penalties, dtype=float))
+    block_errors = summarize_blocks(trial, penalties, [], summarize, MATRIX_SCHEMA)
+    return sum_matrices(block_errors, len(penalties), len(penalties)).clip(min=0)
 
 
 def _sum_block(
     trial: BlockTrial, penalties: Sequence[float], slots: Sequence[int], context: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum a block's residuals per context key, separately for training and test rows.
-
-    The movie and user terms give one row each, whose ``test_total`` is how much the term changes
-    the squared test error; for the movie term, which comes first, that is the error itself.
-    """
+    """One block's share of the totals of a :class:`ContextProblem`."""
     tested = np.flatnonzero(trial.is_test)
-    levels, bins, sums = {}, {}, {}
+    levels, bins = {}, {}
+    # Indexed by row count and then each penalty, and by key twice over: for training and for test.
+    sums = {term: np.zeros((1 + len(penalties), 2)) for term in ID_TERMS}
     for term in context:
         codes, levels[term] = key_codes(trial.block[term])
         bins[term] = 2 * codes + trial.is_test
-        sums[term] = np.empty((len(penalties), 2 * len(levels[term])))
-    squares = np.empty((len(ID_TERMS), len(penalties)))
-
-    for index, (residual, user_totals) in enumerate(trial.residuals):
-        squares[0, index] = np.square(residual[tested]).sum()
-        residual -= shrunk(user_totals, trial.user_n, penalties[index])[trial.users]
-        squares[1, index] = np.square(residual[tested]).sum() - squares[0, index]
+        sums[term] = np.empty((1 + len(penalties), 2 * len(levels[term])))
+        sums[term][0] = np.bincount(bins[term], minlength=sums[term].shape[1])
+
+    for row, (penalty, (residual, user_totals)) in enumerate(zip(penalties, trial.residuals), 1):
+        after_movies = np.square(residual[tested]).sum()
+        residual -= shrunk(user_totals, trial.user_n, penalty)[trial.users]
+        sums["movie_id"][row, 1] = after_movies
+        sums["user_id"][row, 1] = np.square(residual[tested]).sum() - after_movies
         for term in context:
-            sums[term][index] = np.bincount(bins[term], residual, sums[term].shape[1])
-
-    def batch(term: str, counts: np.ndarray, train: np.ndarray, test: np.ndarray) -> pa.RecordBatch:
-        size = len(test)
-        keys = {
-            name: keys if name == term else pa.nulls(size, keys.type)
-            for name, keys in levels.items()
-        }
-        return pa.record_batch(
+            sums[term][row] = np.bincount(bins[term], residual, sums[term].shape[1])
+
+    for term, by_penalty in sums.items():
+        size = by_penalty.shape[1] // 2
+        by_setting = by_penalty[[0, *(slot + 1 for slot in slots)]]
+        keys = {name: it if name == term else pa.nulls(size, it.type) for name, it in levels.items()}
+        yield pa.record_batch(
             {
                 "term": pa.repeat(term, size),
                 "fold": np.full(size, trial.fold, np.int32),
                 **keys,
-                "n_train": counts[0::2],
-                "n_test": counts[1::2],
-                "train_total": as_lists(train[:, slots]),
-                "test_total": as_lists(test[:, slots]),
+                "sums": as_lists(by_setting.T.reshape(size, -1)),
             }
         )
 
-    for term, change in zip(ID_TERMS, squares[:, np.newaxis]):
-        yield batch(term, np.zeros(2), np.zeros_like(change), change)
-    for term, totals in sums.items():
-        counts = np.bincount(bins[term], minlength=totals.shape[1]).astype(float)
-        yield batch(term, counts, totals.T[0::2], totals.T[1::2])
-
-
-def _add_blocks(partial_sums: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Add up the blocks' sums into one row per key and setting; they are shuffled as arrays."""
-    keys = ["term", "fold", *context]
-    return (
-        partial_sums.repartition(shuffle_partitions(partial_sums.sparkSession), *keys)
-        .select("*", F.posexplode("train_total").alias("slot", "value"))
-        .withColumns({"train_total": F.col("value"), "test_total": F.get("test_total", "slot")})
-        .groupBy(*keys, "slot")
-        .agg(*(F.sum(name).alias(name) for name in SUMS))
-    )
-
-
-def _fit_context_term(
-    term: str,
-    totals: DataFrame,
-    cells: DataFrame,
-    earlier: Mapping[str, DataFrame],
-    settings: Sequence[Shrinkage],
-    folds: int,
-) -> DataFrame:
-    """Per fold, key and setting: the sums that the earlier terms leave, and the ``effect``."""
-    parts = [totals.where(F.col("term") == term).select("fold", term, "slot", *SUMS)]
-    for other, effects in earlier.items():
-        together = (
-            cells.repartition(shuffle_partitions(cells.sparkSession), other, term)
-            .selectExpr(other, term, "count", "fold own", f"explode(sequence(0, {folds - 1})) fold")
-            .groupBy("fold", other, term)
-            .agg(
-                F.expr("sum(IF(own != fold, count, 0)) AS trained"),
-                F.expr("sum(IF(own = fold, count, 0)) AS tested"),
-            )
-        )
-        known = effects.select("fold", other, "slot", "effect")
-        parts.append(
-            lookup(together, known, ["fold", other], match_nulls=True).selectExpr(
-                "fold", term, "slot", "0D", "0D", "-trained * effect", "-tested * effect"
-            )
-        )
-    penalty = F.get(double_array(setting.penalty for setting in settings), "slot")
-    damping = F.get(double_array(term in setting.damped for setting in settings), "slot")
-    divisor = (F.col("n_train") + penalty) * F.pow("n_train", damping)
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("fold", term, "slot")
-        .agg(*(F.sum(name).alias(name) for name in SUMS))
-        .withColumn("effect", F.zeroifnull(F.try_divide("train_total", divisor)))
-        .drop("n_train", "train_total")
-    )
-
 
 def _pair_errors(trial: BlockTrial, penalties: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Expand (residual - total / (n + penalty))^2, in which the user penalty meets only n."""
@@ -210,4 +127,4 @@ def _pair_errors(trial: BlockTrial, penalties: np.ndarray) -> Iterator[pa.Record
 
 
 def _root_mean(squares: float, n: int) -> float | None:
-    return math.sqrt(max(squares, 0.0) / n) if n else None
+    return math.sqrt(squares / n) if n else None

@@ -38,6 +38,7 @@ class Trials:
     """Ratings prepared for trials; trial k tests on ``fold`` k and trains on all other rows."""
 
     rows: DataFrame
+    movie_totals: DataFrame
     n_rows: int
     n_train: list[int]
     means: list[float]
@@ -62,7 +63,7 @@ class BlockTrial:
 
 
 def prepare_trials(rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS) -> Trials:
-    """Attach each trial's movie totals to stored ratings with a ``fold`` column."""
+    """Total each trial's movies, and find heavy users, in stored ratings with a ``fold``."""
     totals = ["count(*) AS n_rows"]
     for fold in range(folds):
         totals.append(f"count_if(fold != {fold}) AS movie_n_{fold}")
@@ -78,7 +79,7 @@ def prepare_trials(rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS) ->
     )
     n_train = overall[0::2]
     means = [total / n if n else 0.0 for n, total in zip(n_train, overall[1::2])]
-    return Trials(lookup(rows, movies, "movie_id"), n_rows, n_train, means, heavy_users, block_rows)
+    return Trials(rows, movies, n_rows, n_train, means, heavy_users, block_rows)
 
 
 def train_test_trial(labelled: DataFrame, block_rows: int = BLOCK_ROWS) -> Trials:
@@ -106,8 +107,8 @@ def summarize_blocks(
             for fold, mu in enumerate(means):
                 yield from summarize(_block_trial(block, fold, mu, penalties))
 
-    movie_columns = [f"movie_{name}_{fold}" for fold in range(len(means)) for name in ("n", "sum")]
-    rows = trials.rows.select("user_id", "rating", "fold", *movie_columns, *columns)
+    needed = trials.rows.select("movie_id", "user_id", "rating", "fold", *columns)
+    rows = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(trials.n_rows, 1) / block_rows / cores) * cores
 

@@ -18,12 +18,11 @@ def number_copies(rows: DataFrame) -> DataFrame:
     columns = rows.columns
     groups = materialize(rows.groupBy(*columns).agg((F.count("*") - 1).alias("_last")))
     is_small = F.col("_last") < COPIES_PER_RUN
-    run_starts = F.sequence(F.lit(0), "_last", F.lit(COPIES_PER_RUN))
-    runs = (
-        groups.where(~is_small)
-        .withColumn("_first", F.explode(run_starts))
-        .repartition(shuffle_partitions(rows.sparkSession), *columns, "_first")
-        .unionByName(groups.where(is_small).withColumn("_first", F.lit(0)))
-    )
+    run_starts = F.explode(F.sequence(F.lit(0), "_last", F.lit(COPIES_PER_RUN)))
+    long_runs = groups.where(~is_small).withColumn("_first", run_starts)
+    runs = groups.where(is_small).selectExpr("*", "0L AS _first")
+    if not long_runs.isEmpty():
+        tasks = shuffle_partitions(rows.sparkSession)
+        runs = runs.unionByName(long_runs.repartition(tasks, *columns, "_first"))
     run = F.sequence("_first", F.least("_last", F.col("_first") + (COPIES_PER_RUN - 1)))
     return runs.select(*columns, F.explode(run).alias("copy_no"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.session import concurrently, estimated_bytes, shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # Hot keys are found on a sample. A key that the sample misses is joined unsalted, so the sample
@@ -31,9 +31,8 @@ class Side:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind a table are within the session's broadcast threshold."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(

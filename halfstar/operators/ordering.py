@@ -14,7 +14,7 @@ from halfstar.session import local_table, shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # The most distinct values that are collected and searched locally.
-MAX_LOCAL_VALUES = 30_000
+MAX_LOCAL_VALUES = 100_000
 MIN_RANGES = 16
 
 

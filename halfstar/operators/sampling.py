@@ -4,7 +4,8 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import RATING_FIELDS, pair_digest
 from halfstar.operators.copies import number_copies
 from halfstar.operators.ordering import Located, SortedValues
+from halfstar.sources.workspace import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
-# The order in which a stratum is drawn. The ids only matter if two digests collide.
-DRAW_ORDER = ("digest", "ts", "rating", "user_id", "movie_id")
+# What orders rows with the same digest. The ids only matter if two digests collide.
+TIE_BREAKS = ("ts", "rating", "user_id", "movie_id")
 
-WINDOW_DEVIATIONS = 5
+# Digests are hexadecimal text. Their first digits are stored, and decide nearly all comparisons.
+STORED_DIGITS = 8
 BUCKET_DIGITS = 2
-AFTER_HEX_DIGITS = "g"
+
 COPIES_PER_TASK = 5_000_000
 
 
@@ -34,35 +37,49 @@ class Draw:
     def __post_init__(self) -> None:
         # Going through text makes the float 0.07 exactly 7/100.
         object.__setattr__(self, "share", Fraction(str(self.share)))
-        if not 0 < self.share <= 1:
-            raise ValueError(f"the share must be above 0 and at most 1, not {self.share}")
+        if not 0 < self.share <= 1 or self.seed < 0:
+            raise ValueError(f"{self} needs a share in (0, 1] and a seed that is not negative")
+
+    @property
+    def column(self) -> str:
+        """The column in which :func:`store_for_draws` keeps the start of this draw's digest."""
+        return f"_digest_{self.seed}"
+
+
+class _Cut(NamedTuple):
+    """A stratum's last drawn row, and whether the next row has the same stored digits."""
+
+    last: Located
+    is_close: bool
+
+
+def store_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
+    """Store the ratings' four fields with the start of each draw's digest, hashing them once."""
+    starts = {it.column: F.expr(f"left({pair_digest(it.seed)}, {STORED_DIGITS})") for it in draws}
+    return materialize(ratings.select(*RATING_FIELDS).withColumns(starts))
 
 
 def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
-    """Return the four fields of valid ratings with their ``stratum`` and a ``candidate`` flag.
+    """Give valid ratings their ``stratum`` and a ``candidate`` flag.
 
     Strata lie between the distinct quartiles of the rating. Of a stratum's n rows, exactly the
-    first ceil(share * n) in the order of their seeded digests are candidates.
+    first ceil(share * n) by seeded digest, then time, then rating, are candidates.
 
-    Nothing is sorted or shuffled but counts: two scans find the last row of each quota, and
-    every row then compares itself with that cut.
+    The ratings are neither sorted nor shuffled: counting scans find the last row of each quota,
+    and every row then compares itself with that cut. The ratings are first passed through
+    :func:`store_for_draws`, unless they come from there.
     """
-    bounds, sizes = _strata(SortedValues.of(ratings.select("rating")))
-    stratum = sum(((F.col("rating") > bound).cast("int") for bound in bounds), F.lit(1))
-    keyed = ratings.select(
-        *RATING_FIELDS, stratum.alias("stratum"), pair_digest(draw.seed).alias("digest")
-    )
-    if not sizes:
-        return keyed.drop("digest").withColumn("candidate", F.lit(False))
-
-    cuts = _find_cuts(keyed, sizes, draw.share)
-    last_drawn = {no: F.struct(*_literals(keyed, cut, DRAW_ORDER)) for no, cut in cuts.items()}
-    is_drawn = F.struct(*DRAW_ORDER) <= _by_stratum(last_drawn)
-    marked = keyed.withColumn("candidate", is_drawn).drop("digest")
+    stored = ratings if draw.column in ratings.columns else store_for_draws(ratings, draw)
+    bounds, sizes = _strata(SortedValues.of(stored.select("rating")))
+    stratum = " + ".join(["1", *(f"int(rating > {bound!r}D)" for bound in bounds)])
+    keyed = stored.selectExpr("*", f"{stratum} AS stratum")
+    cuts = _find_cuts(keyed, sizes, draw)
+    last_start = _by_stratum({no: cut.last.value[draw.column] for no, cut in cuts.items()})
+    marked = keyed.withColumn("candidate", F.col(draw.column) <= last_start)
     for cut in cuts.values():
-        if cut.copy_no < cut.copies:
-            marked = _divide_copies(marked, cut)
-    return marked
+        if cut.is_close:
+            marked = _settle_close_cut(marked, cut.last, draw)
+    return marked.drop(draw.column)
 
 
 def mark_random_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
@@ -87,67 +104,49 @@ def _strata(ratings: SortedValues) -> tuple[list[float], dict[int, int]]:
     return [bound for bound, _ in inner], sizes
 
 
-def _find_cuts(keyed: DataFrame, sizes: Mapping[int, int], share: Fraction) -> dict[int, Located]:
-    """Locate the last drawn row of every stratum.
-
-    Digests are uniform, so a cut almost always lies in a narrow window around the share. Rows in
-    that window are counted one by one and the others in coarse buckets. If much-repeated pairs
-    push a cut into a bucket, a second scan makes that bucket the window.
-    """
-    windows = {no: _likely_window(size, share) for no, size in sizes.items()}
-    cuts = {}
-    while windows:
-        values = SortedValues.of(_blur_outside(keyed, windows))
-        rows_before, missed = 0, {}
-        for no in windows:
-            found = values.at(rows_before + math.ceil(share * sizes[no]))
-            rows_before += sizes[no]
-            if found.value.ts is None:
-                bucket = found.value.digest[:BUCKET_DIGITS]
-                missed[no] = (bucket, bucket + AFTER_HEX_DIGITS)
-            else:
-                cuts[no] = found
-        windows = missed
+def _find_cuts(keyed: DataFrame, sizes: Mapping[int, int], draw: Draw) -> dict[int, _Cut]:
+    """Locate the last drawn row of every stratum: first its bucket of digests, then the row."""
+    bucket = F.substring(draw.column, 1, BUCKET_DIGITS)
+    by_bucket = SortedValues.of(keyed.select("stratum", bucket.alias("bucket")))
+    buckets = {
+        no: by_bucket.at(rows_before + math.ceil(draw.share * size))
+        for (no, size), rows_before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    }
+
+    inside = keyed.where(bucket == _by_stratum({no: it.value.bucket for no, it in buckets.items()}))
+    order = dict.fromkeys(["stratum", "digest", *TIE_BREAKS, *keyed.columns])
+    digested = inside.withColumn("digest", F.expr(pair_digest(draw.seed)))
+    by_row = SortedValues.of(digested.select(*order))
+    cuts, rows_before = {}, 0
+    for no, (_, drawn, size) in buckets.items():
+        last, following = (by_row.at(rows_before + min(it, size)) for it in (drawn, drawn + 1))
+        is_close = drawn < size and following.value[draw.column] == last.value[draw.column]
+        cuts[no] = _Cut(last, is_close)
+        rows_before += size
     return cuts
 
 
-def _likely_window(size: int, share: Fraction) -> tuple[str, str]:
-    def digest_at(point: float) -> str:
-        return AFTER_HEX_DIGITS if point >= 1 else f"{int(max(point, 0) * 16**12):012x}"
-
-    margin = WINDOW_DEVIATIONS * (math.sqrt(share * (1 - share) / size) + 1 / size)
-    return digest_at(share - margin), digest_at(share + margin)
-
-
-def _blur_outside(keyed: DataFrame, windows: Mapping[int, tuple[str, str]]) -> DataFrame:
-    """Reduce rows outside their stratum's window to a bucket label that sorts where they do."""
-    digest, bucket = F.col("digest"), F.substring("digest", 1, BUCKET_DIGITS)
-    low = _by_stratum({no: F.lit(window[0]) for no, window in windows.items()})
-    high = _by_stratum({no: F.lit(window[1]) for no, window in windows.items()})
-    bucket_end = F.concat(bucket, F.lit(AFTER_HEX_DIGITS))
-    labelled = keyed.where(F.col("stratum").isin(*windows)).withColumn(
-        "label", F.when(digest < low, bucket).when(digest >= high, bucket_end)
-    )
-    details = [f"IF(label IS NULL, {name}, NULL) AS {name}" for name in DRAW_ORDER[1:]]
-    return labelled.selectExpr("stratum", "coalesce(label, digest) AS digest", *details)
+def _settle_close_cut(marked: DataFrame, cut: Located, draw: Draw) -> DataFrame:
+    """Decide the rows that share the cut's stored digits by their full digest and their fields.
 
-
-def _divide_copies(marked: DataFrame, cut: Located) -> DataFrame:
-    """Settle a quota that ends among identical rows by unfolding them again from their count."""
-    copies = marked.sparkSession.range(
-        cut.copies, numPartitions=math.ceil(cut.copies / COPIES_PER_TASK)
-    ).select(
-        *_literals(marked, cut, (*RATING_FIELDS, "stratum")),
-        (F.col("id") < cut.copy_no).alias("candidate"),
+    Copies of the last drawn row cannot be told apart, so they are unfolded again from their count.
+    """
+    row, drawn_copies, copies = cut
+    last = {
+        field.name: F.lit(row[field.name]).cast(field.dataType).alias(field.name)
+        for field in marked.drop("candidate").schema
+    }
+    own_key = F.struct(F.expr(pair_digest(draw.seed)), *TIE_BREAKS)
+    last_key = F.struct(F.lit(row.digest), *(last[name] for name in TIE_BREAKS))
+    is_close = (F.col("stratum") == row.stratum) & (F.col(draw.column) == row[draw.column])
+    others = marked.where(is_close).where(own_key != last_key)
+    numbered = marked.sparkSession.range(0, copies, numPartitions=math.ceil(copies / COPIES_PER_TASK))
+    settled = others.withColumn("candidate", own_key < last_key).unionByName(
+        numbered.select(*last.values(), (F.col("id") < drawn_copies).alias("candidate"))
     )
-    is_copy = F.struct(*RATING_FIELDS) == F.struct(*_literals(marked, cut, RATING_FIELDS))
-    return marked.where(~is_copy).unionByName(copies)
-
-
-def _literals(like: DataFrame, cut: Located, names: tuple[str, ...]) -> list[Column]:
-    return [F.lit(cut.value[name]).cast(like.schema[name].dataType).alias(name) for name in names]
+    return marked.where(~is_close).unionByName(materialize(settled))
 
 
-def _by_stratum(values: Mapping[int, Column]) -> Column:
-    stratum = F.col("stratum")
-    return F.coalesce(*(F.when(stratum == no, value) for no, value in values.items()))
+def _by_stratum(texts: Mapping[int, str]) -> Column:
+    # An array lookup compiles to less code than a CASE, and to the same code for every draw.
+    return F.get(F.lit([texts.get(no, "") for no in range(len(QUARTILES))]), "stratum")

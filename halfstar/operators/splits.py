@@ -10,7 +10,12 @@ from halfstar.functions.ratings import RATING_FIELDS
 from halfstar.functions.weeks import review_week
 from halfstar.operators.joins import Side, lookup_all
 from halfstar.operators.profile import rating_means
-from halfstar.operators.sampling import Draw, mark_random_sample, mark_stratified_sample
+from halfstar.operators.sampling import (
+    Draw,
+    mark_random_sample,
+    mark_stratified_sample,
+    store_for_draws,
+)
 from halfstar.sources.workspace import materialize, materialize_all
 
 # The study's two draws: the hold-out from all ratings, then the test set from what remains.
@@ -36,8 +41,9 @@ def hold_out_known(marked: DataFrame) -> DataFrame:
     )
     sides = [Side(table, key) for table, key in zip(stranded, keys)]
     candidates = lookup_all(marked.where("candidate"), sides)
-    decided = candidates.withColumn("held_out", F.coalesce(*flags).isNull()).drop(*flags)
-    return marked.where("NOT candidate").withColumn("held_out", F.lit(False)).unionByName(decided)
+    decided = candidates.selectExpr(*marked.columns, f"isnull(coalesce({', '.join(flags)})) held_out")
+    others = marked.where("NOT candidate").selectExpr("*", "false AS held_out")
+    return others.unionByName(materialize(decided))
 
 
 def stratified_split(ratings: DataFrame, draw: Draw, kept: str, held_out: str) -> DataFrame:
@@ -45,12 +51,12 @@ def stratified_split(ratings: DataFrame, draw: Draw, kept: str, held_out: str) -
 
     ``returned`` marks drawn rows that went back because their user or movie would be unknown.
     """
-    marked = materialize(mark_stratified_sample(ratings, draw).drop("stratum"))
-    return hold_out_known(marked).select(
-        *RATING_FIELDS,
-        F.when(F.col("held_out"), held_out).otherwise(kept).alias("split"),
-        F.expr("candidate AND NOT held_out").alias("returned"),
-    )
+    labels = {
+        "split": F.when(F.col("held_out"), held_out).otherwise(kept),
+        "returned": F.expr("candidate AND NOT held_out"),
+    }
+    decided = hold_out_known(mark_stratified_sample(ratings, draw).drop("stratum"))
+    return decided.withColumns(labels).drop("candidate", "held_out")
 
 
 def dev_holdout_split(ratings: DataFrame, draw: Draw = HOLDOUT_DRAW) -> DataFrame:
@@ -67,14 +73,15 @@ def nested_split(
     ratings: DataFrame, holdout: Draw = HOLDOUT_DRAW, test: Draw = TEST_DRAW
 ) -> DataFrame:
     """Label each rating's ``split`` as 'train', 'test' or 'holdout'."""
-    outer = dev_holdout_split(ratings, holdout)
-    inner = train_test_split(part(outer, "dev"), test)
-    return inner.unionByName(outer.where("split = 'holdout'")).drop("returned")
+    outer = dev_holdout_split(store_for_draws(ratings, holdout, test), holdout)
+    inner = train_test_split(part(outer, "dev").drop("split", "returned"), test)
+    columns = [*RATING_FIELDS, "split"]
+    return inner.select(*columns).unionByName(part(outer, "holdout").select(*columns))
 
 
 def random_split(ratings: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
     """Split ratings into 'train' and 'test' by a hash; the ``candidate`` share is approximate."""
-    decided = hold_out_known(materialize(mark_random_sample(ratings, draw)))
+    decided = hold_out_known(mark_random_sample(ratings, draw))
     return decided.selectExpr("* EXCEPT (held_out)", "IF(held_out, 'test', 'train') AS split")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def elementwise(template: str, width: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
 
 
+def vector_sum(vector: str) -> Column:
+    """An aggregate that adds up arrays of doubles; it suits few rows with long arrays."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))
+
+
 def inner_product(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
 
@@ -64,8 +71,7 @@ def matrix_rows(matrix: np.ndarray) -> pa.RecordBatch:
 
 def sum_matrices(rows: DataFrame, height: int, width: int) -> np.ndarray:
     """Add up any number of small matrices, given as rows of ``row_no`` and ``vector``."""
-    entries = rows.select("row_no", F.posexplode("vector")).groupBy("row_no", "pos")
-    row_nos, column_nos, values = (column.to_numpy() for column in entries.sum("col").toArrow())
     total = np.zeros((height, width))
-    total[row_nos, column_nos] = values
+    for row_no, vector in rows.groupBy("row_no").agg(vector_sum("vector")).collect():
+        total[row_no] = vector
     return total

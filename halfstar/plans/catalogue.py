@@ -26,5 +26,6 @@ def rating_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``features``.
     """
-    ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    movies = read_table(spark, data_dir, "movies")
     return output_folder(spark, output_dir).write("features", with_features(ratings, movies))

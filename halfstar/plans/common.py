@@ -15,7 +15,7 @@ from halfstar.sources.workspace import materialize
 
 def study_rows(spark: SparkSession, data_dir: str, *, holdout: bool = False) -> DataFrame:
     """The train and test ratings, and on request the hold-out, stored with their model keys."""
-    labelled = nested_split(read_valid_ratings(spark, data_dir))
+    labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
     wanted = labelled if holdout else part(labelled, "train", "test")
     return materialize(with_model_keys(wanted, read_table(spark, data_dir, "movies")))
 

@@ -21,7 +21,7 @@ STEP_COLUMNS = ("with_movie", "with_user", "with_genres", "with_year", "with_wee
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the two naive predictors that any model must beat: the training mean and 2.5."""
-    labelled = nested_split(read_valid_ratings(spark, data_dir))
+    labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
     return evaluation.naive_errors(part(labelled, "train", "test"))
 
 
@@ -79,7 +79,7 @@ def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around the hold-out error, to tell a real gap to a target from chance."""
-    labelled = dev_holdout_split(read_valid_ratings(spark, data_dir)).drop("returned")
+    labelled = dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True)).drop("returned")
     rows = materialize(with_model_keys(labelled, read_table(spark, data_dir, "movies")))
     model = fit_effects(part(rows, "dev"), Shrinkage.mixed())
     interval = evaluation.bootstrap_rmse(model.predict(part(rows, "holdout")))

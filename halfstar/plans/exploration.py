@@ -25,7 +25,7 @@ def exploration_report(
 
     The hold-out is left unseen. See :func:`write_exploration` for the tables written.
     """
-    dev = part(dev_holdout_split(read_valid_ratings(spark, data_dir)), "dev")
+    dev = part(dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True)), "dev")
     movies = read_table(spark, data_dir, "movies")
     return write_exploration(dev, movies, output_folder(spark, output_dir))
 

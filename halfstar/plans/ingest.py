@@ -149,7 +149,7 @@ def quarantine_rating_lines(
 
     Writes ``accepted`` and ``quarantine``.
     """
-    checked = check_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    checked = check_rating_lines(read_table(spark, data_dir, "rating_lines", spread=True))
     tables = {"accepted": accepted_ratings(checked), "quarantine": rejected_lines(checked)}
     return output_folder(spark, output_dir).write_all(tables)["quarantine"]
 

@@ -1,7 +1,6 @@
 """Samples and splits of the ratings, and a check of their balance."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS
 from halfstar.operators.deliveries import valid_events
@@ -22,7 +21,7 @@ from halfstar.sources.workspace import output_folder
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable 20% sample with an exact quota from each rating quartile."""
-    marked = mark_stratified_sample(read_valid_ratings(spark, data_dir), TEST_DRAW)
+    marked = mark_stratified_sample(read_valid_ratings(spark, data_dir, spread=True), TEST_DRAW)
     return marked.where("candidate").drop("candidate")
 
 
@@ -31,7 +30,8 @@ def split_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes ``dev`` and ``holdout``.
     """
-    ratings, output = read_valid_ratings(spark, data_dir), output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir)
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["dev", "holdout"], lambda: dev_holdout_split(ratings))
 
 
@@ -40,7 +40,8 @@ def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes ``train``, ``test`` and ``holdout``.
     """
-    ratings, output = read_valid_ratings(spark, data_dir), output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir)
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["train", "test", "holdout"], lambda: nested_split(ratings))
 
 
@@ -51,13 +52,14 @@ def approx_stratified_split(
 
     Writes ``train`` and ``test``.
     """
-    ratings, output = read_valid_ratings(spark, data_dir), output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir)
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["train", "test"], lambda: random_split(ratings))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that train, test and hold-out are balanced and that training covers their keys."""
-    return audit_split(nested_split(read_valid_ratings(spark, data_dir)))
+    return audit_split(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
 
 
 def repair_feed_holdout(

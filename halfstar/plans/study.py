@@ -138,7 +138,8 @@ def model_leaderboard(
     Writes ``train``, ``test``, ``tuning_curve``, ``chosen_lambda`` and ``leaderboard``.
     """
     output = output_folder(spark, output_dir)
-    ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    movies = read_table(spark, data_dir, "movies")
     rows = store_parts(
         output, ["train", "test"], lambda: with_model_keys(nested_split(ratings), movies)
     )

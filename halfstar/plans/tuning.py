@@ -57,7 +57,8 @@ def compare_shrinkage_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among the whole lambdas from 0 to 10 by five-fold cross-validation."""
-    ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    movies = read_table(spark, data_dir, "movies")
     grid = [Shrinkage.mixed(penalty) for penalty in WHOLE_LAMBDAS]
     errors = tuning.cross_validate(with_model_keys(ratings, movies), grid)
     best = tuning.best_of(errors)
@@ -70,7 +71,7 @@ def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_lambda_per_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give movies and users their own lambdas, tuning each in turn until neither changes."""
-    path = tuning.tune_in_turn(train_test_trial(nested_split(read_valid_ratings(spark, data_dir))))
+    path = tuning.tune_in_turn(train_test_trial(nested_split(read_valid_ratings(spark, data_dir, spread=True))))
     return local_table(
         spark,
         [(number, *pair) for number, pair in enumerate(path, 1)],

@@ -24,6 +24,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A study runs hundreds of short stages; code that stays cached also stays JIT-compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(conf or {}),
     }
     return builder.config(map=settings).getOrCreate()
@@ -34,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's size of a table, which for stored data rests on the sizes of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of computed rows into a DataFrame whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

@@ -26,12 +26,15 @@ def parse_lines(lines: DataFrame, schema: str, keep: Sequence[str] = ()) -> Data
     Fields beyond the schema are ignored, and text fields stay exactly as written.
     """
     fields = StructType.fromDDL(schema).fields
-    pieces = lines.select(*keep, F.split("line", SEPARATOR, len(fields) + 1).alias("_pieces"))
+    # No line holds a line feed, and splitting at a single character needs no pattern matching.
+    one_per_line = F.replace("line", F.lit(SEPARATOR), F.lit("\n"))
+    pieces = lines.select(*keep, F.split(one_per_line, "\n", len(fields) + 1).alias("_pieces"))
     typed = [
         _PARSERS[field.dataType](F.get("_pieces", position)).alias(field.name)
         for position, field in enumerate(fields)
     ]
-    return pieces.select(*keep, *typed)
+    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
+    return pieces.select(*keep, F.inline(F.array(F.struct(*typed))))
 
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The service's input tables: one ``<name>.parquet`` file or folder each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_valid_rating
+from halfstar.session import estimated_bytes
 
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
 MOVIE_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
@@ -20,16 +22,39 @@ SCHEMAS = {
     "rating_archives": "archive_id BIGINT, file_name STRING, content BINARY",
 }
 
+# By default Spark cuts no file into pieces below 4 MB, which is most of a million ratings.
+SMALLEST_SPLIT_BYTES = 4 << 20
+WORTH_SPREADING_BYTES = 1 << 20
+ROWS_PER_TURN = 2_048
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read one input table with its declared schema.
+
+    ``spread`` is for callers with much to do per row; see :func:`spread_small_scan`.
+    """
+    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(scan) if spread else scan
 
 
-def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_valid_ratings(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The stored ratings that are complete and on the scale; repeats are kept."""
-    return read_table(spark, data_dir, "ratings").where(is_valid_rating())
+    scan = read_table(spark, data_dir, "ratings").where(is_valid_rating())
+    return spread_small_scan(scan) if spread else scan
+
+
+def spread_small_scan(scan: DataFrame) -> DataFrame:
+    """Deal out a file scan to all cores if it is too small for Spark to split among them.
+
+    A large table is left as it is, since its scan is parallel already. Rows are dealt by their
+    position, which for a scan, unlike for the result of a shuffle, is the same in every attempt.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES:
+        return scan
+    turn = f"int(monotonically_increasing_id() div {ROWS_PER_TURN} % {cores})"
+    return scan.repartitionById(cores, F.expr(turn))
