@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear in titles with long runs of inner white space.
-OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # How a title states its year or range of years: a space, then brackets at the very end.
 YEAR_ENDING = r" \(([0-9 \-]*)\)\z"
@@ -15,7 +18,7 @@ GENRE_SEPARATOR = r"\|"
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def title_name(title: Column | str) -> Column:

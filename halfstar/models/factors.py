@@ -83,7 +83,8 @@ class FactorTrainer:
     def __init__(self, train: DataFrame, ratings_per_slot: int = RATINGS_PER_SLOT) -> None:
         self.base = fit_effects(train, Shrinkage(STUDY_LAMBDA), ID_TERMS)
         numbering = [
-            partial(_number_slots, self.base.effects[key], key, ratings_per_slot) for key in ID_TERMS
+            partial(_number_slots, effects, key, ratings_per_slot)
+            for key, effects in self.base.effects.items()
         ]
         self._slots = dict(zip(ID_TERMS, concurrently(train.sparkSession, numbering)))
         sides = [
@@ -102,9 +103,8 @@ class FactorTrainer:
         if not self.base.n_ratings:
             empty = {key: spark.createDataFrame([], _vector_schema(key)) for key in ID_TERMS}
             return FactorModel(self.base, settings, empty)
-        blocks = max(
-            spark.sparkContext.defaultParallelism, math.ceil(self.base.n_ratings / RATINGS_PER_BLOCK)
-        )
+        cores = spark.sparkContext.defaultParallelism
+        blocks = max(cores, math.ceil(self.base.n_ratings / RATINGS_PER_BLOCK))
         learned = ALS(
             rank=settings.rank,
             regParam=settings.penalty,

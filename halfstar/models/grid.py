@@ -102,7 +102,7 @@ def _sum_block(
     for term, by_penalty in sums.items():
         size = by_penalty.shape[1] // 2
         by_setting = by_penalty[[0, *(slot + 1 for slot in slots)]]
-        keys = {name: it if name == term else pa.nulls(size, it.type) for name, it in levels.items()}
+        keys = {key: it if key == term else pa.nulls(size, it.type) for key, it in levels.items()}
         yield pa.record_batch(
             {
                 "term": pa.repeat(term, size),

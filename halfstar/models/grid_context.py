@@ -90,16 +90,17 @@ class ContextProblem:
                 counts = together["count"].to_numpy().astype(float)
                 for slot, effect in enumerate(known.T):
                     remaining[:, slot] -= np.bincount(rows, counts * effect[theirs], len(remaining))
-            damping = np.maximum(n[0::2], 1) ** [term in it.damped for it in self.settings]
-            effects[term] = shrunk(remaining[0::2], n[0::2], penalties) / damping
-            changes[:, position] = _error_change(effects[term], n[1::2], remaining[1::2]).sum(axis=0)
+            n_train, n_test = n[0::2], n[1::2]
+            damping = np.maximum(n_train, 1) ** [term in it.damped for it in self.settings]
+            effects[term] = shrunk(remaining[0::2], n_train, penalties) / damping
+            changes[:, position] = _error_change(effects[term], n_test, remaining[1::2]).sum(axis=0)
         return changes
 
     def _fit_by_joins(self, pairs: Mapping[tuple[str, str], DataFrame]) -> np.ndarray:
         width = len(self.settings)
         totals = materialize(self.totals).selectExpr("*", f"explode(sequence(0, {width - 1})) slot")
-        positions = ("0", f"{width + 1}", "slot + 1", f"slot + {width + 2}")
-        totals = totals.selectExpr("*", *(f"sums[{at}] {name}" for at, name in zip(positions, SUMS)))
+        places = ("0", f"{width + 1}", "slot + 1", f"slot + {width + 2}")
+        totals = totals.selectExpr("*", *(f"sums[{at}] {name}" for at, name in zip(places, SUMS)))
 
         of_ids = totals.where(F.col("term").isin(*ID_TERMS))
         parts = [of_ids.select("fold", "slot", "term", F.col("test_total").alias("change"))]

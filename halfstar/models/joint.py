@@ -125,9 +125,8 @@ class _History:
         Returns the largest change of the sweep just recorded.
         """
         now, changes = self._sweeps[-1], [f"change_{sweep}" for sweep in self._sweeps]
-        moves = reduce(
-            DataFrame.union, (table.select("n_ratings", *changes) for table in self._latest.values())
-        )
+        tables = [table.select("n_ratings", *changes) for table in self._latest.values()]
+        moves = reduce(DataFrame.union, tables)
         largest, *products = moves.selectExpr(
             f"coalesce(max(abs(change_{now})), 0D)",
             *(f"sum((n_ratings + {self._penalty}) * change_{now} * {name})" for name in changes),
@@ -181,7 +180,8 @@ def _sweep(
         totals = residual_totals(unabsorbed, known(traits, but=trait), [trait], "weight")
         fitted = solved(trait, totals, "weight")
         # The first trait is refitted before anything reads it, so it needs no starting value.
-        effects[trait] = materialize(fitted) if trait == traits[0] else history.record(trait, fitted)
+        is_first = trait == traits[0]
+        effects[trait] = materialize(fitted) if is_first else history.record(trait, fitted)
     if traits:
         movies = materialize(residual_totals(movies, known(traits), ["movie_id"]))
     effects["movie_id"] = solved("movie_id", movies)

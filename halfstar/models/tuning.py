@@ -71,7 +71,8 @@ def cross_validate(
 
     A fold that is empty or holds every row is skipped. Folds count equally in the mean.
     """
-    trials = prepare_trials(materialize(features.withColumn("fold", fold_number(seed, folds))), folds)
+    folded = materialize(features.withColumn("fold", fold_number(seed, folds)).drop("ts"))
+    trials = prepare_trials(folded, folds)
     errors: dict[Shrinkage, list[float]] = {setting: [] for setting in grid}
     for score in score_grid(trials, grid):
         if 0 < trials.n_train[score.fold] < trials.n_rows:

@@ -175,7 +175,7 @@ def _block_trial(block: pa.Table, fold: int, mu: float, penalties: Sequence[floa
     is_train = 1.0 - is_test
     movie_n = block[f"movie_n_{fold}"].to_numpy().astype(float)
     movie_total = block[f"movie_sum_{fold}"].to_numpy() - movie_n * mu
-    centred = block["rating"].to_numpy() - mu
+    centred, movie_divisor = block["rating"].to_numpy() - mu, np.maximum(movie_n, 1)
 
     if f"user_n_{fold}" in block.column_names:
         _, first_rows = np.unique(users, return_index=True)
@@ -186,7 +186,7 @@ def _block_trial(block: pa.Table, fold: int, mu: float, penalties: Sequence[floa
 
     def residuals() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for index, penalty in enumerate(penalties):
-            residual = centred - shrunk(movie_total, movie_n, penalty)
+            residual = centred - movie_total / (movie_divisor + penalty)
             totals = np.bincount(users, residual * is_train) if given is None else given[:, index]
             yield residual, totals
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -76,9 +77,12 @@ def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
     cuts = _find_cuts(keyed, sizes, draw)
     last_start = _by_stratum({no: cut.last.value[draw.column] for no, cut in cuts.items()})
     marked = keyed.withColumn("candidate", F.col(draw.column) <= last_start)
-    for cut in cuts.values():
-        if cut.is_close:
-            marked = _settle_close_cut(marked, cut.last, draw)
+    if close := {no: cut.last for no, cut in cuts.items() if cut.is_close}:
+        close_start = _by_stratum({no: last.value[draw.column] for no, last in close.items()})
+        undecided = keyed.where(F.col(draw.column) == close_start)
+        settled = [_settle_close_cut(undecided, last, draw) for last in close.values()]
+        decided = marked.where(F.col(draw.column) != close_start)
+        marked = decided.unionByName(materialize(reduce(DataFrame.unionByName, settled)))
     return marked.drop(draw.column)
 
 
@@ -126,25 +130,23 @@ def _find_cuts(keyed: DataFrame, sizes: Mapping[int, int], draw: Draw) -> dict[i
     return cuts
 
 
-def _settle_close_cut(marked: DataFrame, cut: Located, draw: Draw) -> DataFrame:
-    """Decide the rows that share the cut's stored digits by their full digest and their fields.
+def _settle_close_cut(undecided: DataFrame, last: Located, draw: Draw) -> DataFrame:
+    """Decide the rows that share a cut's stored digits by their full digest and their fields.
 
     Copies of the last drawn row cannot be told apart, so they are unfolded again from their count.
     """
-    row, drawn_copies, copies = cut
-    last = {
-        field.name: F.lit(row[field.name]).cast(field.dataType).alias(field.name)
-        for field in marked.drop("candidate").schema
+    values = {
+        field.name: F.lit(last.value[field.name]).cast(field.dataType).alias(field.name)
+        for field in undecided.schema
     }
     own_key = F.struct(F.expr(pair_digest(draw.seed)), *TIE_BREAKS)
-    last_key = F.struct(F.lit(row.digest), *(last[name] for name in TIE_BREAKS))
-    is_close = (F.col("stratum") == row.stratum) & (F.col(draw.column) == row[draw.column])
-    others = marked.where(is_close).where(own_key != last_key)
-    numbered = marked.sparkSession.range(0, copies, numPartitions=math.ceil(copies / COPIES_PER_TASK))
-    settled = others.withColumn("candidate", own_key < last_key).unionByName(
-        numbered.select(*last.values(), (F.col("id") < drawn_copies).alias("candidate"))
+    last_key = F.struct(F.lit(last.value.digest), *(values[name] for name in TIE_BREAKS))
+    others = undecided.where((F.col("stratum") == last.value.stratum) & (own_key != last_key))
+    tasks = math.ceil(last.copies / COPIES_PER_TASK)
+    copies = undecided.sparkSession.range(0, last.copies, numPartitions=tasks)
+    return others.withColumn("candidate", own_key < last_key).unionByName(
+        copies.select(*values.values(), (F.col("id") < last.copy_no).alias("candidate"))
     )
-    return marked.where(~is_close).unionByName(materialize(settled))
 
 
 def _by_stratum(texts: Mapping[int, str]) -> Column:

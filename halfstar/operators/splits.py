@@ -41,7 +41,7 @@ def hold_out_known(marked: DataFrame) -> DataFrame:
     )
     sides = [Side(table, key) for table, key in zip(stranded, keys)]
     candidates = lookup_all(marked.where("candidate"), sides)
-    decided = candidates.selectExpr(*marked.columns, f"isnull(coalesce({', '.join(flags)})) held_out")
+    decided = candidates.withColumn("held_out", F.isnull(F.coalesce(*flags))).drop(*flags)
     others = marked.where("NOT candidate").selectExpr("*", "false AS held_out")
     return others.unionByName(materialize(decided))
 

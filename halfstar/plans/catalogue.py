@@ -26,6 +26,7 @@ def rating_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``features``.
     """
+    output = output_folder(spark, output_dir, "rating_features", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     movies = read_table(spark, data_dir, "movies")
-    return output_folder(spark, output_dir).write("features", with_features(ratings, movies))
+    return output.write("features", with_features(ratings, movies))

@@ -13,6 +13,11 @@ from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import materialize
 
 
+def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ratings, stored with their ``split``: 'train', 'test' or 'holdout'."""
+    return materialize(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
+
+
 def study_rows(spark: SparkSession, data_dir: str, *, holdout: bool = False) -> DataFrame:
     """The train and test ratings, and on request the hold-out, stored with their model keys."""
     labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
@@ -20,9 +25,7 @@ def study_rows(spark: SparkSession, data_dir: str, *, holdout: bool = False) ->
     return materialize(with_model_keys(wanted, read_table(spark, data_dir, "movies")))
 
 
-def store_parts(
-    output: Folder, names: Sequence[str], split: Callable[[], DataFrame]
-) -> DataFrame:
+def store_parts(output: Folder, names: Sequence[str], split: Callable[[], DataFrame]) -> DataFrame:
     """Store each named part of a split as its own table, and read them back as one."""
 
     def parts() -> list[DataFrame]:

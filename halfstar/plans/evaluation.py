@@ -55,8 +55,9 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where shrinkage pays: test errors with and without it, by amount of evidence."""
     rows = study_rows(spark, data_dir)
-    fit = partial(fit_effects, part(rows, "train"))
-    plain, shrunk = concurrently(spark, [partial(fit, NO_SHRINKAGE), partial(fit, Shrinkage.mixed())])
+    rules = (NO_SHRINKAGE, Shrinkage.mixed())
+    fits = [partial(fit_effects, part(rows, "train"), rule) for rule in rules]
+    plain, shrunk = concurrently(spark, fits)
     return evaluation.errors_by_support(plain, shrunk, part(rows, "test"))
 
 

@@ -25,9 +25,10 @@ def exploration_report(
 
     The hold-out is left unseen. See :func:`write_exploration` for the tables written.
     """
+    output = output_folder(spark, output_dir, "exploration_report", data_dir)
     dev = part(dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True)), "dev")
     movies = read_table(spark, data_dir, "movies")
-    return write_exploration(dev, movies, output_folder(spark, output_dir))
+    return write_exploration(dev, movies, output)
 
 
 def write_exploration(ratings: DataFrame, movies: DataFrame, output: Folder) -> DataFrame:

@@ -40,7 +40,7 @@ def fit_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``model``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "fit_bias_model", data_dir)
     return model_of_all_ratings(data_dir, output, NO_SHRINKAGE).to_table()
 
 
@@ -51,7 +51,7 @@ def fit_regularized_model(
 
     Writes ``model``. The scoring jobs accept this job's output folder as their ``model_dir``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "fit_regularized_model", data_dir, penalty)
     return model_of_all_ratings(data_dir, output, Shrinkage.mixed(penalty)).to_table()
 
 
@@ -62,9 +62,10 @@ def joint_movie_user_effects(
 
     Writes ``model``.
     """
+    output = output_folder(spark, output_dir, "joint_movie_user_effects", data_dir, penalty)
     ratings = read_valid_ratings(spark, data_dir)
     model = stored_model(
-        output_folder(spark, output_dir),
+        output,
         lambda: fit_jointly(ratings, ID_TERMS, penalty, max_step=SETTLED_STEP),
     )
     effects = model.to_table().where("term != 'mu'")
@@ -78,10 +79,11 @@ def joint_regression_rmse(
 
     Writes ``model``.
     """
+    output = output_folder(spark, output_dir, "joint_regression_rmse", data_dir, penalty)
     rows = study_rows(spark, data_dir)
     train, test = part(rows, "train"), part(rows, "test")
     model = stored_model(
-        output_folder(spark, output_dir),
+        output,
         lambda: fit_jointly(train, ALL_TERMS, penalty, max_loss_gap=SETTLED_LOSS_GAP),
     )
     fit = check_fit(model, train)

@@ -20,6 +20,7 @@ from halfstar.sources.delimited import (
     read_rating_files,
     rejected_lines,
 )
+from halfstar.sources.files import list_binary_files, list_text_files
 from halfstar.sources.folder import Folder
 from halfstar.sources.replay import (
     restore_archives,
@@ -37,7 +38,8 @@ def load_ratings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
     Writes ``ratings`` and ``ratings_null_counts``.
     """
-    return _store_profiled(Folder(spark, output_dir), "ratings", read_rating_files(spark, input_dir))
+    output = output_folder(spark, output_dir, "load_ratings", input_dir)
+    return _store_profiled(output, "ratings", read_rating_files(spark, input_dir))
 
 
 def load_movies(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -45,16 +47,19 @@ def load_movies(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
 
     Writes ``movies`` and ``movies_null_counts``.
     """
-    return _store_profiled(Folder(spark, output_dir), "movies", read_movie_files(spark, input_dir))
+    output = output_folder(spark, output_dir, "load_movies", input_dir)
+    return _store_profiled(output, "movies", read_movie_files(spark, input_dir))
 
 
-def load_facts(spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str) -> DataFrame:
+def load_facts(
+    spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str
+) -> DataFrame:
     """Store every rating line with its movie's title and genres.
 
     An id that the catalogue repeats is resolved to one entry, so it cannot multiply ratings.
     Writes ``facts``, ``facts_null_counts`` and ``repeated_movie_ids``.
     """
-    output = Folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "load_facts", ratings_dir, movies_dir)
     catalogue = materialize(unique_catalogue(read_movie_files(spark, movies_dir)))
     facts = lookup(read_rating_files(spark, ratings_dir), catalogue.drop("n_entries"), "movie_id")
     output.write("repeated_movie_ids", catalogue.where("n_entries > 1"))
@@ -66,7 +71,8 @@ def load_new_rating_files(spark: SparkSession, input_dir: str, output_dir: str)
 
     Writes batches of typed rows to ``staged``. A run that finds nothing new writes nothing.
     """
-    rows = stage_ratings(input_dir, Folder(spark, output_dir) / "staged")
+    output = output_folder(spark, output_dir, "load_new_rating_files", input_dir)
+    rows = stage_ratings(list_text_files(spark, input_dir), output / "staged")
     return rows.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_valid_rating()).alias("n_valid"),
@@ -80,7 +86,8 @@ def extract_archives(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     Writes batches to ``extracted``; each has the lines, every archive's status, and a list of the
     damaged archives. Returns all lines extracted so far.
     """
-    return stage_archives(input_dir, Folder(spark, output_dir) / "extracted")
+    output = output_folder(spark, output_dir, "extract_archives", input_dir)
+    return stage_archives(list_binary_files(spark, input_dir), output / "extracted")
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,9 +156,10 @@ def quarantine_rating_lines(
 
     Writes ``accepted`` and ``quarantine``.
     """
+    output = output_folder(spark, output_dir, "quarantine_rating_lines", data_dir)
     checked = check_rating_lines(read_table(spark, data_dir, "rating_lines", spread=True))
     tables = {"accepted": accepted_ratings(checked), "quarantine": rejected_lines(checked)}
-    return output_folder(spark, output_dir).write_all(tables)["quarantine"]
+    return output.write_all(tables)["quarantine"]
 
 
 def _store_profiled(output: Folder, name: str, table: DataFrame) -> DataFrame:

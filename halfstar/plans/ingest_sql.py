@@ -12,10 +12,12 @@ def _integer(position: int) -> str:
     return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS BIGINT), NULL)"
 
 
-PARSED_RATINGS = rf"""
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PARSED_RATINGS = f"""
 parsed AS (
     SELECT line_id, file_name, line, {_integer(1)} AS user_id, {_integer(2)} AS movie_id,
-        CASE WHEN regexp_full_match({_field(3)}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match({_field(3)}, '{_DECIMAL}')
             AND isfinite(try_cast({_field(3)} AS DOUBLE))
             THEN try_cast({_field(3)} AS DOUBLE) END AS rating,
         {_integer(4)} AS ts

@@ -83,7 +83,7 @@ def frequent_user_means(
 
     Writes ``frequent_users`` and ``frequent_user_histogram``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "frequent_user_means", data_dir, min_ratings)
     means = profile.rating_means(read_valid_ratings(spark, data_dir), "user_id")
     frequent = output.write("frequent_users", means.where(F.col("n_ratings") >= min_ratings))
     output.write("frequent_user_histogram", histogram(frequent, "mean_rating", "n_users"))

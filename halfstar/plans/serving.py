@@ -17,7 +17,7 @@ def score_request_batch(
 
     Writes ``predictions``, and ``model`` unless ``model_dir`` names a stored one.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "score_request_batch", data_dir, model_dir)
     model = serving_model(data_dir, output, model_dir)
     requests = with_model_keys(
         read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "movies")
@@ -33,7 +33,7 @@ def recommend_unrated_movies(
 
     Writes ``model`` and ``recommendations``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "recommend_unrated_movies", data_dir)
     ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
     model = serving_model(data_dir, output)
     return output.build("recommendations", lambda: recommend_by_effects(model, ratings, movies))

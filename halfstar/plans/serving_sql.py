@@ -34,7 +34,8 @@ scores AS (
     SELECT movie_id, count(*) AS n_ratings,
         mu + (sum(rating) - count(*) * mu) / (count(*) + 4.7) AS score
     FROM valid, (SELECT avg(rating) AS mu FROM valid) GROUP BY movie_id, mu),
-labelled AS (SELECT DISTINCT movie_id, title, unnest(string_split(genres, '|')) AS genre FROM movies)
+labelled AS (
+    SELECT DISTINCT movie_id, title, unnest(string_split(genres, '|')) AS genre FROM movies)
 SELECT genre, movie_id, title, n_ratings, score,
     rank() OVER (PARTITION BY genre ORDER BY score DESC)::INTEGER AS rank
 FROM scores JOIN labelled USING (movie_id) WHERE genre != '' QUALIFY rank <= 10"""

@@ -14,7 +14,7 @@ from halfstar.operators.splits import (
     part,
     random_split,
 )
-from halfstar.plans.common import store_parts
+from halfstar.plans.common import split_ratings, store_parts
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
@@ -30,7 +30,7 @@ def split_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes ``dev`` and ``holdout``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "split_holdout", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["dev", "holdout"], lambda: dev_holdout_split(ratings))
 
@@ -40,7 +40,7 @@ def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes ``train``, ``test`` and ``holdout``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "split_nested", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["train", "test", "holdout"], lambda: nested_split(ratings))
 
@@ -52,14 +52,14 @@ def approx_stratified_split(
 
     Writes ``train`` and ``test``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "approx_stratified_split", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     return store_parts(output, ["train", "test"], lambda: random_split(ratings))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that train, test and hold-out are balanced and that training covers their keys."""
-    return audit_split(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
+    return audit_split(split_ratings(spark, data_dir))
 
 
 def repair_feed_holdout(
@@ -69,7 +69,8 @@ def repair_feed_holdout(
 
     Writes ``events`` with each event's verdict, ``test``, and ``train`` with the history.
     """
-    output, history = output_folder(spark, output_dir), read_valid_ratings(spark, data_dir)
+    output = output_folder(spark, output_dir, "repair_feed_holdout", data_dir)
+    output, history = output, read_valid_ratings(spark, data_dir)
 
     def judge_events() -> DataFrame:
         feed = valid_events(read_table(spark, data_dir, "rating_feed")).drop("received_ts")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage
 from halfstar.plans.common import movie_user_model, serving_model, stored_model
-from halfstar.sources.folder import Folder
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.tables import read_table, read_valid_ratings, table_path
 from halfstar.sources.workspace import output_folder
@@ -23,7 +22,8 @@ def watch_rating_files(
 
     Keeps ``ratings`` and ``quarantine``.
     """
-    return loading.load_rating_lines(FileStream(input_dir, Folder(spark, output_dir), interval))
+    output = output_folder(spark, output_dir, "watch_rating_files", input_dir)
+    return loading.load_rating_lines(FileStream(input_dir, output, interval))
 
 
 def stream_ingest_ratings(
@@ -39,7 +39,8 @@ def stream_rating_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Turn arriving events into model input rows, dropping redeliveries."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_rating_features", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     return loading.load_event_features(feed, read_table(spark, data_dir, "movies"))
 
 
@@ -47,7 +48,8 @@ def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each user's current rating of each movie as events arrive late and out of order."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_latest_ratings", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     return loading.keep_latest_ratings(feed)
 
 
@@ -55,7 +57,8 @@ def stream_weekly_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the number and mean of ratings per review week, correcting past weeks as needed."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_weekly_ratings", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     return activity.keep_weekly_ratings(feed)
 
 
@@ -63,7 +66,8 @@ def stream_top_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a live chart of the ten titles rated most in the feed."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_top_titles", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     return activity.keep_title_chart(feed, read_table(spark, data_dir, "movies"))
 
 
@@ -71,7 +75,8 @@ def stream_movie_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the overall mean and every movie's shrunk effect current without refitting."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_movie_effects", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     history = read_valid_ratings(spark, data_dir)
     return effects.keep_movie_effects(feed, history, Shrinkage(STUDY_LAMBDA))
 
@@ -80,9 +85,10 @@ def stream_user_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Update user effects as ratings arrive, so that new users get personal predictions."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
+    output = output_folder(spark, output_dir, "stream_user_effects", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
     history = read_valid_ratings(spark, data_dir)
-    model = stored_model(feed.output, lambda: movie_user_model(history))
+    model = stored_model(output, lambda: movie_user_model(history))
     return effects.keep_user_effects(feed, model)
 
 
@@ -94,8 +100,9 @@ def stream_score_requests(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer arriving prediction requests from the serving model, each exactly once."""
-    requests = _table_stream(spark, data_dir, "score_requests", output_dir, interval)
-    model = serving_model(data_dir, requests.output, model_dir)
+    output = output_folder(spark, output_dir, "stream_score_requests", data_dir)
+    requests = FileStream(_watched(data_dir, "score_requests"), output, interval)
+    model = serving_model(data_dir, output, model_dir)
     return scoring.answer_requests(requests, model, read_table(spark, data_dir, "movies"))
 
 
@@ -107,14 +114,12 @@ def stream_rmse_monitor(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Watch the serving model's daily error on arriving ratings, and flag the days that miss."""
-    feed = _table_stream(spark, data_dir, "rating_feed", output_dir, interval)
-    model = serving_model(data_dir, feed.output, model_dir)
+    output = output_folder(spark, output_dir, "stream_rmse_monitor", data_dir)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    model = serving_model(data_dir, output, model_dir)
     return scoring.watch_daily_error(feed, model, read_table(spark, data_dir, "movies"))
 
 
-def _table_stream(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, interval: str | None
-) -> FileStream:
+def _watched(data_dir: str, table: str) -> str:
     # A stream's plain path must be a folder, but a glob may match a single file as well.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return FileStream(pattern, output_folder(spark, output_dir), interval)
+    return table_path(data_dir, f"{{{table}}}")

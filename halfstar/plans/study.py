@@ -16,7 +16,6 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.splits import dev_holdout_split, nested_split, part, train_test_split
 from halfstar.plans.common import store_parts, stored_model, study_rows
 from halfstar.plans.exploration import write_exploration
-from halfstar.plans.ingest import extract_archives
 from halfstar.session import concurrently, local_table
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.sources.delimited import (
@@ -25,8 +24,10 @@ from halfstar.sources.delimited import (
     parse_lines,
     rejected_lines,
 )
+from halfstar.sources.files import list_binary_files
 from halfstar.sources.folder import Folder
 from halfstar.sources.replay import restore_archives
+from halfstar.sources.staging import stage_archives
 from halfstar.sources.tables import MOVIE_SCHEMA, read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
@@ -58,8 +59,9 @@ def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     Writes ``extracted`` with its lists of damaged archives, ``catalogue``, ``valid_ratings``,
     ``quarantine``, ``dev`` and ``holdout``.
     """
-    output = Folder(spark, output_dir)
-    lines = extract_archives(spark, input_dir, output_dir)
+    archives = list_binary_files(spark, input_dir)
+    output = output_folder(spark, output_dir, "study", archives.fingerprint)
+    lines = stage_archives(archives, output / "extracted")
 
     def parse() -> list[DataFrame]:
         checked = check_rating_lines(lines.where(F.col("member") == RATINGS_MEMBER))
@@ -103,7 +105,8 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
         in_sample, held_out = concurrently(
             spark, [partial(_in_sample_error, rows, chosen, output), holdout_error]
         )
-        last = [(FINAL_METHOD, chosen.penalty, in_sample), (HOLDOUT_METHOD, chosen.penalty, held_out)]
+        errors = {FINAL_METHOD: in_sample, HOLDOUT_METHOD: held_out}
+        last = [(method, chosen.penalty, error) for method, error in errors.items()]
         return leaderboard.unionByName(_result_table(spark, last))
 
     results, _ = concurrently(
@@ -137,7 +140,7 @@ def model_leaderboard(
 
     Writes ``train``, ``test``, ``tuning_curve``, ``chosen_lambda`` and ``leaderboard``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "model_leaderboard", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     movies = read_table(spark, data_dir, "movies")
     rows = store_parts(
@@ -155,7 +158,7 @@ def final_model_summary(
     The test rows were fitted too, so the error is in-sample; ``holdout_rmse`` gives the fair one.
     Writes ``final_model`` and ``summary``.
     """
-    output = output_folder(spark, output_dir)
+    output = output_folder(spark, output_dir, "final_model_summary", data_dir)
 
     def summarise() -> DataFrame:
         rows = study_rows(spark, data_dir)
@@ -198,7 +201,8 @@ def _develop(rows: DataFrame, output: Folder) -> tuple[DataFrame, Shrinkage]:
         errors = curve_table(spark, curve)
         return [errors, errors.where("is_best"), _result_table(spark, [OBJECTIVE, *steps, tuned])]
 
-    _, chosen, leaderboard = output.build_all(["tuning_curve", "chosen_lambda", "leaderboard"], score)
+    names = ["tuning_curve", "chosen_lambda", "leaderboard"]
+    _, chosen, leaderboard = output.build_all(names, score)
     return leaderboard, Shrinkage.mixed(chosen.first().lambda_value)
 
 
@@ -220,6 +224,5 @@ def _result_table(spark: SparkSession, results: Sequence[Result]) -> DataFrame:
     rows = [(METHODS.index(result[0]), *result) for result in results]
     table = local_table(spark, rows, "step INT, method STRING, lambda_value DOUBLE, rmse DOUBLE")
     gap = F.when(F.col("method") != OBJECTIVE_METHOD, F.col("rmse") - OBJECTIVE_RMSE)
-    return table.withColumns(
-        {"rmse": F.bround("rmse", REPORTED_DECIMALS), "difference": F.bround(gap, REPORTED_DECIMALS)}
-    )
+    exact = {"rmse": F.col("rmse"), "difference": gap}
+    return table.withColumns({name: F.bround(it, REPORTED_DECIMALS) for name, it in exact.items()})

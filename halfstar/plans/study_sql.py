@@ -10,7 +10,8 @@ from halfstar.plans.common_sql import (
 )
 
 _REPORTED = f"""{half_even("error * 100000", 100000)} AS rmse,
-    if(method = 'Objective', NULL, {half_even("(error - 0.8649) * 100000", 100000)}) AS difference"""
+    if(method = 'Objective', NULL, {half_even("(error - 0.8649) * 100000", 100000)}) AS difference
+"""
 
 _BEST_LAMBDA = "SELECT lambda_value FROM sweep WHERE is_best"
 

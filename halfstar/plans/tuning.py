@@ -7,8 +7,7 @@ from halfstar.models.bias import NO_SHRINKAGE, Shrinkage
 from halfstar.models.grid import score_grid
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.features import with_model_keys
-from halfstar.operators.splits import nested_split
-from halfstar.plans.common import study_rows
+from halfstar.plans.common import split_ratings, study_rows
 from halfstar.session import local_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
@@ -29,12 +28,13 @@ def approx_best_lambda(
 
     Writes ``lambdas_tried``.
     """
+    output = output_folder(spark, output_dir, "approx_best_lambda", data_dir)
 
     def search() -> DataFrame:
         tried = tuning.search_coarse_to_fine(train_test_trial(study_rows(spark, data_dir)))
         return tuning.curve_table(spark, tried).drop("lambda_no")
 
-    report = output_folder(spark, output_dir).build("lambdas_tried", search)
+    report = output.build("lambdas_tried", search)
     return report.where("is_best").drop("is_best")
 
 
@@ -71,7 +71,7 @@ def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_lambda_per_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give movies and users their own lambdas, tuning each in turn until neither changes."""
-    path = tuning.tune_in_turn(train_test_trial(nested_split(read_valid_ratings(spark, data_dir, spread=True))))
+    path = tuning.tune_in_turn(train_test_trial(split_ratings(spark, data_dir)))
     return local_table(
         spark,
         [(number, *pair) for number, pair in enumerate(path, 1)],

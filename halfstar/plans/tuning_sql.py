@@ -30,7 +30,8 @@ folded AS MATERIALIZED (
     SELECT *, ('0x' || md5('2024:' || user_id || ':' || movie_id)[:8])::BIGINT % 5 AS fold
     FROM ({with_keys("valid")})),
 {fitted("model", _FOLD_TRIALS)},
-errors AS (SELECT lam, sqrt(avg(r5 * r5) FILTER (NOT is_train)) AS rmse FROM model GROUP BY trial, lam)
+errors AS (
+    SELECT lam, sqrt(avg(r5 * r5) FILTER (NOT is_train)) AS rmse FROM model GROUP BY trial, lam)
 SELECT lam::INTEGER AS lambda_value, avg(rmse) AS mean_rmse, min(rmse) AS min_rmse,
     max(rmse) AS max_rmse, row_number() OVER (ORDER BY avg(rmse), lam) = 1 AS is_best
 FROM errors GROUP BY lam"""

@@ -13,7 +13,7 @@ from halfstar.sources.workspace import materialize, output_folder
 
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, ratings off the scale or its steps, unknown movies, repeats and shared titles."""
+    """Count nulls, odd rating values, unknown and unrated movies, repeats and shared titles."""
     return count_violations(
         read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
     )
@@ -27,8 +27,8 @@ def append_new_ratings(
     The table ``ratings`` starts from the history. Each delivery adds one batch, and a delivery
     that was appended before adds nothing. ``origin`` tells 'history' and 'feed' rows apart.
     """
-    folder = output_folder(spark, output_dir) / "ratings"
-    table = AppendTable(folder, f"{RATING_SCHEMA}, origin STRING")
+    output = output_folder(spark, output_dir, "append_new_ratings")
+    table = AppendTable(output / "ratings", f"{RATING_SCHEMA}, origin STRING")
     table.write(0, read_table(spark, data_dir, "ratings").withColumn("origin", F.lit("history")))
     events = distinct_events(read_table(spark, data_dir, "rating_feed")).select(*RATING_FIELDS)
     _add_batch(table, rows_not_in(events, table.read()).withColumn("origin", F.lit("feed")))
@@ -43,8 +43,8 @@ def upsert_latest_ratings(
     The table ``current_ratings`` starts from the history. A merge stores only what it inserts or
     updates, in one step, so a stop leaves the table as it was. ``outcome`` says what happened.
     """
-    folder = output_folder(spark, output_dir) / "current_ratings"
-    table = UpsertTable(folder, f"{RATING_SCHEMA}, outcome STRING", PAIR)
+    output = output_folder(spark, output_dir, "upsert_latest_ratings")
+    table = UpsertTable(output / "current_ratings", f"{RATING_SCHEMA}, outcome STRING", PAIR)
     history = newest_ratings(read_valid_ratings(spark, data_dir))
     table.write(0, history.withColumn("outcome", F.lit("kept")))
     delivered = newest_ratings(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()))

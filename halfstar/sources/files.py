@@ -1,5 +1,6 @@
 """Folders of raw input files, read with each row's file name attached."""
 
+import hashlib
 import re
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -21,6 +22,12 @@ class InputFiles:
     names: list[str]
     rows: DataFrame
 
+    @property
+    def fingerprint(self) -> str:
+        """Short text that changes when a file is added or taken away."""
+        digest = hashlib.sha256("\n".join(self.names).encode()).hexdigest()
+        return f"{len(self.names)} files, {digest}"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the text files at or below ``path``, blank ones included."""

@@ -57,6 +57,19 @@ class Folder:
             self._files.deleteOnExit(folder._location)
         return folder
 
+    def claim(self, *purpose: object) -> Self:
+        """Record what the folder is used for, or insist on the purpose recorded earlier.
+
+        Without this, a different job or input would resume from outputs that are not its own.
+        """
+        wanted = [str(part) for part in purpose]
+        if not (self / "_claim").exists():
+            with self.publishing("_claim") as attempt:
+                attempt.write_json("purpose.json", wanted)
+        elif (recorded := self.read_json("_claim/purpose.json")) != wanted:
+            raise ValueError(f"{self.path} holds the outputs of {recorded}, not of {wanted}")
+        return self
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Self]:
         """Give a hidden folder to fill, and publish it as ``name`` if the block succeeds."""

@@ -1,6 +1,7 @@
 """Restoring archived deliveries as files, so that a backfill runs the same loaders as live data."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,24 +28,33 @@ def restore_text_files(data_dir: str, table: str, output: Folder) -> str:
 
     Each original file becomes a folder of parts, so a huge one is written by many tasks.
     """
-    landing = output / "landing"
-    if not (landing / table).exists():
+
+    def write(folder: Folder) -> None:
         lines = read_table(output.spark, data_dir, table)
         parts = lines.select(F.sha2("file_name", 256).alias("file"), "line")
-        with landing.publishing(table) as attempt:
-            parts.write.mode("append").partitionBy("file").text(attempt.path)
-    return (landing / table).path
+        parts.write.mode("append").partitionBy("file").text(folder.path)
+
+    return _restore_once(data_dir, table, output, write)
 
 
 def restore_archives(data_dir: str, output: Folder) -> str:
     """Write the archived downloads back as ``<archive_id>.zip``, and return their folder."""
-    landing, table = output / "landing", "rating_archives"
-    if not (landing / table).exists():
-        archives = read_table(output.spark, data_dir, table).select("archive_id", "content")
-        with landing.publishing(table) as attempt:
-            uri = attempt.uri()
-            archives.mapInArrow(lambda batches: _write_files(batches, uri), "n BIGINT").count()
-    return (landing / table).path
+
+    def write(folder: Folder) -> None:
+        archives = read_table(output.spark, data_dir, "rating_archives").drop("file_name")
+        archives.mapInArrow(partial(_write_files, uri=folder.uri()), "n BIGINT").count()
+
+    return _restore_once(data_dir, "rating_archives", output, write)
+
+
+def _restore_once(
+    data_dir: str, table: str, output: Folder, write: Callable[[Folder], None]
+) -> str:
+    landing = (output / f"landing/{table}").claim(data_dir)
+    if not (landing / "files").exists():
+        with landing.publishing("files") as attempt:
+            write(attempt)
+    return (landing / "files").path
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.session import local_table
 from halfstar.sources.archives import ARCHIVE_LINE_SCHEMA, DAMAGED, archive_lines, inspect_archives
 from halfstar.sources.delimited import parse_lines
-from halfstar.sources.files import InputFiles, list_binary_files, list_text_files
+from halfstar.sources.files import InputFiles
 from halfstar.sources.folder import Folder
 from halfstar.sources.tables import RATING_SCHEMA
 
@@ -51,19 +51,18 @@ def stage_files(
     return stored("rows", schema)
 
 
-def stage_ratings(input_dir: str, target: Folder) -> DataFrame:
-    """Stage a folder of rating files as typed rows with their ``file_name``."""
+def stage_ratings(files: InputFiles, target: Folder) -> DataFrame:
+    """Stage rating files as typed rows with their ``file_name``."""
 
     def write_batch(lines: DataFrame, listed: DataFrame, batch: Folder) -> None:
         rows = parse_lines(lines, RATING_SCHEMA, keep=["file_name"])
         batch.write_all({"rows": rows, "ledger": listed.coalesce(1)})
 
-    files = list_text_files(target.spark, input_dir)
     return stage_files(files, write_batch, target, f"{LEDGER_SCHEMA}, {RATING_SCHEMA}")
 
 
-def stage_archives(input_dir: str, target: Folder) -> DataFrame:
-    """Stage a folder of zip files as their members' lines, and list the ``damaged`` archives."""
+def stage_archives(files: InputFiles, target: Folder) -> DataFrame:
+    """Stage zip files as their members' lines, and list the ``damaged`` archives."""
 
     def write_batch(archives: DataFrame, listed: DataFrame, batch: Folder) -> None:
         inspected = listed.join(inspect_archives(archives).drop("content"), "file_name", "left")
@@ -73,5 +72,4 @@ def stage_archives(input_dir: str, target: Folder) -> DataFrame:
         damaged = stored["ledger"].where(F.col("status") == DAMAGED)
         batch.write("damaged", damaged.select("file_name"))
 
-    files = list_binary_files(target.spark, input_dir)
     return stage_files(files, write_batch, target, ARCHIVE_LINE_SCHEMA)

@@ -26,11 +26,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder at ``path``, or a new one under the shared folder if no path is given."""
-    if path is not None:
-        return Folder(spark, path)
-    return Folder(spark, shared_root(spark)).new_subfolder("halfstar-output")
+def output_folder(spark: SparkSession, path: str | None, *purpose: object) -> Folder:
+    """The folder at ``path``, or a new one under the shared folder if no path is given.
+
+    A ``purpose``, such as a job's name and inputs, reserves the given folder for it.
+    """
+    if path is None:
+        return Folder(spark, shared_root(spark)).new_subfolder("halfstar-output")
+    return Folder(spark, path).claim(*purpose) if purpose else Folder(spark, path)
 
 
 def materialize(table: DataFrame) -> DataFrame:

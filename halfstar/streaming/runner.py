@@ -24,16 +24,17 @@ class FileStream:
 
     Without an ``interval`` such as '1 minute', a run takes in what has arrived and then returns.
     With one it keeps watching. Either way the next run goes on where the last one stopped.
+    ``bytes_per_batch`` cuts a backlog into pieces, and so bounds what any one task can receive.
     """
 
     input_path: str
     output: Folder
     interval: str | None = None
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = 256 << 20
 
     def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
         reader = self.output.spark.readStream.schema(schema).format(file_format)
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        options = {"maxBytesPerTrigger": self.bytes_per_batch, "recursiveFileLookup": True}
         return reader.options(**options).load(self.input_path)
 
     def run(

@@ -13,6 +13,7 @@ from tests import support
 HOT_USER, HOT_MOVIE = 2**40, 7
 START = 1_700_000_000
 DAY = 86_400
+RECEIVED = START + 380 * DAY
 
 ODD_MOVIES = [
     (101, None, None),
@@ -111,7 +112,7 @@ def make_tables(seed: int = 11) -> dict[str, list[tuple]]:
 
     fresh = [rating(rng.randrange(80, 600), rng.choice([*rated, 78, 902]), 190) for _ in range(300)]
     events = fresh + fresh[:5] + ratings[:40] + odd_ratings() + [(5, 9, 4.5, START)]
-    feed = [(no, *row, START + rng.randrange(380 * DAY, 395 * DAY)) for no, row in enumerate(events)]
+    feed = [(no, *row, RECEIVED + rng.randrange(15 * DAY)) for no, row in enumerate(events)]
     feed += feed[:20] + [feed[25]] * 150
     rng.shuffle(feed)
 

@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
