@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_pieces
-from halfstar.functions.ratings import RATING_FIELDS
+from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_FIELDS
 from halfstar.models.bias import BiasModel, effect_column
 from halfstar.operators.copies import number_copies
 from halfstar.operators.joins import Side, lookup_all
@@ -107,6 +107,25 @@ def errors_by_support(plain: BiasModel, shrunk: BiasModel, test: DataFrame) -> D
     )
 
 
+def calibration(model: BiasModel, test: DataFrame) -> DataFrame:
+    """Predicted against actual ratings, by the half star that the prediction is nearest to.
+
+    ``clipped_rmse`` is the error once predictions are held within the rating scale.
+    """
+    clipped = F.expr(f"least(greatest(prediction, {LOWEST_RATING}D), {HIGHEST_RATING}D)")
+    return (
+        model.predict(test)
+        .groupBy(F.expr("floor(2 * prediction + 0.5D) / 2 AS predicted_stars"))
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg("rating").alias("mean_rating"),
+            rmse().alias("rmse"),
+            rmse(clipped).alias("clipped_rmse"),
+        )
+    )
+
+
 def errors_by_familiarity(model: BiasModel, events: DataFrame) -> DataFrame:
     """The model's and the mean's error, by whether the model knows the user and the movie."""
     return (

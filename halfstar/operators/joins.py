@@ -14,6 +14,7 @@ from halfstar.sources.workspace import materialize
 # affects the balance of a join and never its result.
 HOT_KEY_SAMPLE = 0.02
 MAX_HOT_KEYS = 500
+MIN_SALTS = 128
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,12 @@ def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, side: Side, hot: Sequence[int]) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
     is_hot = F.xxhash64(*side.keys).isin(*hot)
-    # The input partition is the salt: it also separates identical rows, and unlike a random
-    # number it stays the same when a lost task runs again.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # Unlike a random number, this salt stays the same when a lost task runs again. The input
+    # partition is part of it so that identical rows are separated too.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # Keys are hashed by type, so both sides must agree on it to agree on what is hot.
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in side.keys}

@@ -1,5 +1,6 @@
-"""Splits of valid ratings in which every held-out user and movie can be predicted."""
+"""Splits of valid ratings into parts for training, testing and the final hold-out."""
 
+import math
 from fractions import Fraction
 from functools import reduce
 
@@ -85,6 +86,17 @@ def random_split(ratings: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
     return decided.selectExpr("* EXCEPT (held_out)", "IF(held_out, 'test', 'train') AS split")
 
 
+def split_by_time(ratings: DataFrame, share: float) -> DataFrame:
+    """Label as 'test' the latest whole review weeks that hold at most ``share`` of the ratings."""
+    if not 0 < share < 1:
+        raise ValueError(f"the share must lie between 0 and 1, not {share}")
+    week = F.coalesce(review_week("ts"), "ts")
+    weeks = SortedValues.of(ratings.select(week.alias("week")))
+    n_train = weeks.size - math.floor(Fraction(str(share)) * weeks.size)
+    last_trained = weeks.at(n_train).value.week if n_train else 0
+    return ratings.withColumn("split", F.when(week > last_trained, "test").otherwise("train"))
+
+
 def audit_split(labelled: DataFrame) -> DataFrame:
     """Per part of a nested split: its size and mean, and how well 'train' covers its keys.
 

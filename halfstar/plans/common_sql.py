@@ -138,9 +138,9 @@ def swept(name: str, mixed: bool) -> str:
 {name} AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY rmse, lambda_no) = 1 AS is_best
     FROM (
-        SELECT trial::INTEGER AS lambda_no, lam AS lambda_value,
+        SELECT trial::INTEGER AS lambda_no, trial / 10::DOUBLE AS lambda_value,
             sqrt(avg(r5 * r5) FILTER (NOT is_train)) AS rmse
-        FROM {name}_model GROUP BY trial, lam))"""
+        FROM range(101) AS grid(trial) LEFT JOIN {name}_model USING (trial) GROUP BY trial))"""
 
 
 SWEEP = swept("sweep", mixed=True)

@@ -10,7 +10,7 @@ from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage, fit_effects
 from halfstar.operators.deliveries import valid_events
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import rows_not_in
-from halfstar.operators.splits import dev_holdout_split, nested_split, part
+from halfstar.operators.splits import dev_holdout_split, nested_split, part, split_by_time
 from halfstar.plans.common import serving_model, study_rows
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -61,6 +61,25 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_support(plain, shrunk, part(rows, "test"))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that test ratings average what the shrunk model predicts, and what clipping gains."""
+    rows = study_rows(spark, data_dir)
+    model = fit_effects(part(rows, "train"), Shrinkage.mixed())
+    return evaluation.calibration(model, part(rows, "test"))
+
+
+def backtest_latest_weeks(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+    """Fit the shrunk model on the past, and score it on the latest weeks of the history.
+
+    A random split lets a model learn from the future and hides new users and movies. Here the
+    test set is the last whole review weeks that together hold at most ``share`` of the ratings.
+    """
+    ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    rows = with_model_keys(split_by_time(ratings, share), movies)
+    model = fit_effects(part(rows, "train"), Shrinkage.mixed())
+    return evaluation.errors_by_familiarity(model, part(rows, "test"))
+
+
 def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test the serving model on later ratings, separately for known and new users and movies.
 

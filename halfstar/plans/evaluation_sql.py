@@ -10,7 +10,10 @@ from halfstar.plans.common_sql import (
     STUDY_ROWS,
     TERMS,
     VALID,
+    fitted,
+    one_trial,
     served,
+    with_keys,
 )
 
 NAIVE_ERRORS = f"WITH {NESTED}" + " UNION ALL ".join(
@@ -61,10 +64,29 @@ JOIN plain_effects_1 AS by_movie ON by_movie.level = movie_id
 JOIN plain_effects_2 AS by_user ON by_user.level = user_id
 GROUP BY user_band, movie_band"""
 
+CALIBRATION = f"""
+WITH {STUDY_ROWS}, {SHRUNK_MODEL}
+SELECT floor(2 * prediction + 0.5) / 2 AS predicted_stars, count(*) AS n_test,
+    avg(prediction) AS mean_prediction, avg(rating) AS mean_rating, sqrt(avg(r5 * r5)) AS rmse,
+    sqrt(avg((least(greatest(prediction, 0.5), 5) - rating) ^ 2)) AS clipped_rmse
+FROM shrunk WHERE split = 'test' GROUP BY predicted_stars"""
+
+_BY_FAMILIARITY = """
+SELECT b2 IS NOT NULL AS known_user, b1 IS NOT NULL AS known_movie, count(*) AS n_events,
+    sqrt(avg(r5 * r5)) AS rmse, sqrt(avg(r0 * r0)) AS baseline_rmse
+FROM scored GROUP BY known_user, known_movie"""
+
+ERRORS_ON_LATEST_WEEKS = f"""
+WITH {VALID}, {ATTRIBUTES},
+dated AS (
+    SELECT *, 10 * count(*) OVER (ORDER BY review_week DESC) <= count(*) OVER () AS is_latest
+    FROM ({with_keys("valid")})),
+{fitted("model", one_trial("dated", "NOT is_latest"))},
+scored AS (SELECT * FROM model WHERE is_latest)
+{_BY_FAMILIARITY}"""
+
 ERRORS_ON_FEED = f"""
 WITH {VALID}, {ATTRIBUTES}, {EVENTS},
 fresh AS (SELECT * FROM valid_events ANTI JOIN ratings USING (user_id, movie_id, rating, ts)),
 {served("scored", "fresh", "event_id")}
-SELECT b2 IS NOT NULL AS known_user, b1 IS NOT NULL AS known_movie, count(*) AS n_events,
-    sqrt(avg(r5 * r5)) AS rmse, sqrt(avg(r0 * r0)) AS baseline_rmse
-FROM scored GROUP BY known_user, known_movie"""
+{_BY_FAMILIARITY}"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import STUDY_LAMBDA, Shrinkage, fit_effects
+from halfstar.models.bias import STUDY_LAMBDA, Shrinkage, effect_column, fit_effects
 from halfstar.models.recommend import best_per_genre, recommend_by_effects
 from halfstar.operators.features import with_model_keys
 from halfstar.plans.common import serving_model
@@ -19,11 +19,24 @@ def score_request_batch(
     """
     output = output_folder(spark, output_dir, "score_request_batch", data_dir, model_dir)
     model = serving_model(data_dir, output, model_dir)
-    requests = with_model_keys(
-        read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "movies")
+    answers = model.predict(_keyed_requests(spark, data_dir))
+    return output.write("predictions", answers.select("request_id", "prediction", "n_unseen"))
+
+
+def explain_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Break each request's prediction down into the mean and the five effects.
+
+    An effect is null where the model has never seen the key, and then adds nothing.
+    """
+    model = serving_model(data_dir, output_folder(spark, None), model_dir)
+    return model.with_effects(_keyed_requests(spark, data_dir)).select(
+        "request_id",
+        model.intercept.alias("mu"),
+        *map(effect_column, model.effects),
+        model.prediction(list(model.effects)).alias("prediction"),
     )
-    answers = model.predict(requests).select("request_id", "prediction", "n_unseen")
-    return output.write("predictions", answers)
 
 
 def recommend_unrated_movies(
@@ -44,3 +57,8 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_valid_ratings(spark, data_dir)
     model = fit_effects(ratings, Shrinkage(STUDY_LAMBDA), ["movie_id"])
     return best_per_genre(model, read_table(spark, data_dir, "movies"))
+
+
+def _keyed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "score_requests")
+    return with_model_keys(requests, read_table(spark, data_dir, "movies"))

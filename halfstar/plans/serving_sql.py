@@ -11,6 +11,12 @@ WITH {ANSWERS}
 SELECT request_id, prediction, (5 - list_count([b1, b2, b3, b4, b5]))::INTEGER AS n_unseen
 FROM answers"""
 
+PREDICTION_PARTS = f"""
+WITH {ANSWERS}
+SELECT request_id, mu, b1 AS movie_id_effect, b2 AS user_id_effect, b3 AS genres_effect,
+    b4 AS release_year_effect, b5 AS review_week_effect, prediction
+FROM answers"""
+
 # Scores are ordered at twelve decimals, so that the order of a sum cannot break a true tie.
 RECOMMENDATIONS = f"""
 WITH {VALID}, {ATTRIBUTES}, features AS ({with_keys("valid")}),

@@ -31,7 +31,8 @@ folded AS MATERIALIZED (
     FROM ({with_keys("valid")})),
 {fitted("model", _FOLD_TRIALS)},
 errors AS (
-    SELECT lam, sqrt(avg(r5 * r5) FILTER (NOT is_train)) AS rmse FROM model GROUP BY trial, lam)
+    SELECT trial // 5 AS lam, sqrt(avg(r5 * r5) FILTER (NOT is_train)) AS rmse
+    FROM range(55) AS grid(trial) LEFT JOIN model USING (trial) GROUP BY trial)
 SELECT lam::INTEGER AS lambda_value, avg(rmse) AS mean_rmse, min(rmse) AS min_rmse,
     max(rmse) AS max_rmse, row_number() OVER (ORDER BY avg(rmse), lam) = 1 AS is_best
 FROM errors GROUP BY lam"""

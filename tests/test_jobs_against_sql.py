@@ -84,8 +84,11 @@ STATEMENTS = {
     evaluation.predict_test_ratings: evaluation_sql.TEST_PREDICTIONS,
     evaluation.error_by_genre: evaluation_sql.ERRORS_BY_GENRE,
     evaluation.error_by_support: evaluation_sql.ERRORS_BY_SUPPORT,
+    evaluation.prediction_calibration: evaluation_sql.CALIBRATION,
+    evaluation.backtest_latest_weeks: evaluation_sql.ERRORS_ON_LATEST_WEEKS,
     evaluation.evaluate_on_feed: evaluation_sql.ERRORS_ON_FEED,
     serving.score_request_batch: serving_sql.REQUEST_PREDICTIONS,
+    serving.explain_predictions: serving_sql.PREDICTION_PARTS,
     serving.recommend_unrated_movies: serving_sql.RECOMMENDATIONS,
     serving.top_movies_per_genre: serving_sql.GENRE_CHARTS,
     streams.stream_ingest_ratings: ingest_sql.VALID_TYPED_RATINGS,
