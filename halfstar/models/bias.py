@@ -167,8 +167,7 @@ def fit_effects(
         if position == 1:
             cells = materialize(residual_totals(cells, unapplied, later[position:]))
             unapplied = {}
-        effect = shrinkage.effect(term, F.col("total"), n).alias("effect")
-        table = residual_totals(cells, unapplied, [term]).select(term, n, effect)
+        table = solve_term(residual_totals(cells, unapplied, [term]), term, shrinkage)
         effects[term] = unapplied[term] = materialize(table)
     return BiasModel(mu, n_ratings, shrinkage, effects)
 
@@ -231,5 +230,13 @@ def residual_totals(
     )
 
 
+def solve_term(
+    totals: DataFrame, term: str, shrinkage: Shrinkage, weight: str = "n_ratings"
+) -> DataFrame:
+    """A term's table of effects, from the residual totals of its keys."""
+    effect = shrinkage.effect(term, F.col("total"), F.col(weight))
+    return totals.select(term, "n_ratings", effect.alias("effect"))
+
+
 def _both(penalty: float) -> list[tuple[str, Shrinkage]]:
     return [("effect", NO_SHRINKAGE), ("shrunk_effect", Shrinkage(penalty))]

@@ -1,15 +1,17 @@
 """Latent user and movie factors, learned by ALS from what the movie and user effects leave."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import ID_TERMS, STUDY_LAMBDA, BiasModel, Shrinkage, fit_effects
+from halfstar.models.evaluation import rmse
 from halfstar.operators.joins import Side, lookup_all
 from halfstar.operators.ordering import with_position
 from halfstar.operators.vectors import elementwise, inner_product
@@ -39,6 +41,15 @@ TUNING_GRID = tuple(
 )
 
 
+class FactorScore(NamedTuple):
+    """A setting's error on some ratings, beside that of the effects alone."""
+
+    settings: FactorSettings
+    n_scored: int
+    base_rmse: float | None
+    rmse: float | None
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A movie-and-user bias model plus a ``vector`` for each of its movies and users."""
@@ -59,6 +70,10 @@ class FactorModel:
         predicted = joined.withColumn("prediction", F.col("base_prediction") + product)
         return predicted.drop("n_unseen", *names.values())
 
+    def score(self, ratings: DataFrame) -> FactorScore:
+        errors = self.predict(ratings).agg(F.count("*"), rmse("base_prediction"), rmse()).first()
+        return FactorScore(self.settings, *errors)
+
     def save(self, folder: Folder, name: str = "model") -> Self:
         """Publish the effects and both factor tables as one unit, and return them as loaded."""
         with folder.publishing(name) as attempt:
@@ -127,6 +142,18 @@ class FactorTrainer:
         return FactorModel(self.base, settings, dict(zip(by_slot, vectors)))
 
 
+def score_settings(
+    train: DataFrame, test: DataFrame, grid: Sequence[FactorSettings] = TUNING_GRID
+) -> list[FactorScore]:
+    """Fit every setting on ``train``, side by side, and score it on ``test``."""
+    trainer = FactorTrainer(train)
+
+    def try_out(settings: FactorSettings) -> FactorScore:
+        return trainer.fit(settings).score(test)
+
+    return concurrently(train.sparkSession, [partial(try_out, settings) for settings in grid])
+
+
 def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
     """The user-by-movie matrix: each rated pair's mean residual as its ``value``."""
     residuals = model.with_residual(ratings)

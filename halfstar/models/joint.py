@@ -6,7 +6,7 @@ most of their rows, so they are extrapolated by Anderson acceleration (Walker an
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,8 +19,11 @@ from halfstar.models.bias import (
     Shrinkage,
     centred_cells,
     effect_column,
+    effect_side,
     residual_totals,
+    solve_term,
 )
+from halfstar.operators.joins import lookup_all
 from halfstar.sources.workspace import materialize
 
 # Terms that are the same for all ratings of a movie, in the order in which a sweep fits them.
@@ -157,35 +160,47 @@ def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
 
 def _sweep(
     cells: DataFrame, terms: Sequence[str], shrinkage: Shrinkage, history: _History
-) -> Mapping[str, DataFrame]:
+) -> dict[str, DataFrame]:
+    """Refit the movies together with their traits, and then each other term."""
     traits = [term for term in MOVIE_TRAITS if term in terms]
     others = [term for term in terms if term not in ("movie_id", *traits)]
-    effects = dict(history.start)
+    current = {term: history.start[term] for term in others if term in history.start}
+    movies = materialize(residual_totals(cells, current, ["movie_id", *traits]))
+    trait_effects = _fit_traits(movies, traits, shrinkage, history)
+
+    # The later passes look up a movie and its traits at once, as one combined effect.
+    of_traits = sum((F.col(effect_column(trait)) for trait in traits), F.lit(0.0))
+    n = F.col("n_ratings")
+    own = shrinkage.effect("movie_id", F.col("total") - n * of_traits, n)
+    sides = [effect_side(trait, table) for trait, table in trait_effects.items()]
+    movies = lookup_all(movies, sides).select(
+        "movie_id", n, own.alias("effect"), (own + of_traits).alias("combined")
+    )
+    movies = materialize(movies) if traits else movies
+    current["movie_id"] = movies.selectExpr("movie_id", "combined AS effect")
+    for term in others:
+        current.pop(term, None)
+        totals = residual_totals(cells, current, [term])
+        current[term] = history.record(term, solve_term(totals, term, shrinkage))
+    return {**current, **trait_effects, "movie_id": movies}
 
-    def known(names: Sequence[str], but: str | None = None) -> dict[str, DataFrame]:
-        return {name: effects[name] for name in names if name in effects and name != but}
 
-    def solved(term: str, totals: DataFrame, weight: str = "n_ratings") -> DataFrame:
-        effect = shrinkage.effect(term, F.col("total"), F.col(weight))
-        return totals.select(term, "n_ratings", effect.alias("effect"))
+def _fit_traits(
+    movies: DataFrame, traits: Sequence[str], shrinkage: Shrinkage, history: _History
+) -> dict[str, DataFrame]:
+    """Fit the traits on the share of each movie's residuals that its own effect will not absorb.
 
-    movies = materialize(residual_totals(cells, known(others), ["movie_id", *traits]))
-    # A movie's own effect will absorb all but this share of its residuals. Fitting its traits on
-    # that share alone spares the many sweeps in which they would hand the rest back and forth.
+    That spares the many sweeps in which a movie and its traits would hand the rest back and forth.
+    """
     share = f"{shrinkage.penalty}D / (n_ratings + {shrinkage.penalty}D)"
     unabsorbed = movies.selectExpr(
         *traits, "n_ratings", f"n_ratings * {share} AS weight", f"total * {share} AS total"
     )
-    for trait in traits:
-        totals = residual_totals(unabsorbed, known(traits, but=trait), [trait], "weight")
-        fitted = solved(trait, totals, "weight")
+    current = {trait: history.start[trait] for trait in traits if trait in history.start}
+    for position, trait in enumerate(traits):
+        current.pop(trait, None)
+        totals = residual_totals(unabsorbed, current, [trait], "weight")
+        fitted = solve_term(totals, trait, shrinkage, "weight")
         # The first trait is refitted before anything reads it, so it needs no starting value.
-        is_first = trait == traits[0]
-        effects[trait] = materialize(fitted) if is_first else history.record(trait, fitted)
-    if traits:
-        movies = materialize(residual_totals(movies, known(traits), ["movie_id"]))
-    effects["movie_id"] = solved("movie_id", movies)
-    for term in others:
-        totals = residual_totals(cells, known(terms, but=term), [term])
-        effects[term] = history.record(term, solved(term, totals))
-    return effects
+        current[trait] = history.record(trait, fitted) if position else materialize(fitted)
+    return current

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.session import local_table, shuffle_partitions
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # The most distinct values that are collected and searched locally.
@@ -74,15 +74,13 @@ class SortedValues:
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 0 in a total order: within ranges, plus each range's offset."""
+    """Store the rows numbered from 0 in a total order: within ranges, plus each range's offset."""
     ranges = _store_in_ranges(rows, order)
-    sizes = sorted(ranges.groupBy("_range").count().collect())
-    starts = accumulate((size for _, size in sizes), initial=0)
-    offsets = [(range_no, start) for (range_no, _), start in zip(sizes, starts)]
-    offset_table = local_table(rows.sparkSession, offsets, "_range INT, _offset BIGINT")
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.lit(list(offsets)), "_range").cast("bigint")
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    numbered = lookup(ranges, offset_table, "_range").withColumn(name, F.col("_offset") + inside)
-    return numbered.drop("_range", "_offset")
+    return materialize(ranges.withColumn(name, offset + inside).drop("_range"))
 
 
 def top_with_ties(rows: DataFrame, by: str, places: int) -> DataFrame:

@@ -1,43 +1,79 @@
-"""Steps that several jobs begin with."""
+"""Steps that several jobs share, and the helpers that let a job skip what it has stored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import ID_TERMS, STUDY_LAMBDA, BiasModel, Shrinkage, fit_effects
+from halfstar.models.factors import FactorModel
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.splits import nested_split, part
 from halfstar.sources.folder import Folder
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import scratch_scope
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings, stored with their ``split``: 'train', 'test' or 'holdout'."""
-    return materialize(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
+    with scratch_scope(spark) as keep:
+        return keep(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
 
 
 def study_rows(spark: SparkSession, data_dir: str, *, holdout: bool = False) -> DataFrame:
     """The train and test ratings, and on request the hold-out, stored with their model keys."""
-    labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
-    wanted = labelled if holdout else part(labelled, "train", "test")
-    return materialize(with_model_keys(wanted, read_table(spark, data_dir, "movies")))
+    with scratch_scope(spark) as keep:
+        labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
+        wanted = labelled if holdout else part(labelled, "train", "test")
+        return keep(with_model_keys(wanted, read_table(spark, data_dir, "movies")))
 
 
-def store_parts(output: Folder, names: Sequence[str], split: Callable[[], DataFrame]) -> DataFrame:
-    """Store each named part of a split as its own table, and read them back as one."""
+def stored_tables(
+    output: Folder, names: Sequence[str], compute: Callable[[], Sequence[DataFrame]]
+) -> list[DataFrame]:
+    """Read tables from the output folder, first computing and storing any that are missing.
+
+    The computation must be repeatable, since a stopped run may have stored only some of them.
+    """
+    if all(output.has_table(name) for name in names):
+        return [output.read(name) for name in names]
+    with scratch_scope(output.spark):
+        return list(output.write_all(dict(zip(names, compute(), strict=True))).values())
+
+
+def stored_table(output: Folder, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read one table from the output folder, first computing and storing it if it is missing."""
+    return stored_tables(output, [name], lambda: [compute()])[0]
+
+
+def stored_unit(
+    output: Folder, name: str, compute: Callable[[], Mapping[str, DataFrame]]
+) -> Folder:
+    """A subfolder of tables that only make sense together, and so are published in one step."""
+    if not (output / name).exists():
+        with scratch_scope(output.spark), output.publishing(name) as attempt:
+            attempt.write_all(compute())
+    return output / name
+
+
+def stored_parts(output: Folder, names: Sequence[str], split: Callable[[], DataFrame]) -> DataFrame:
+    """Keep each named part of a split as its own table, and read them back as one."""
 
     def parts() -> list[DataFrame]:
         labelled = split()
         return [part(labelled, name) for name in names]
 
-    return reduce(DataFrame.unionByName, output.build_all(names, parts))
+    return reduce(DataFrame.unionByName, stored_tables(output, names, parts))
 
 
-def stored_model(output: Folder, fit: Callable[[], BiasModel], name: str = "model") -> BiasModel:
-    """Load a model from the output folder, fitting and saving it first if it is missing."""
-    return BiasModel.load(output, name) if (output / name).exists() else fit().save(output, name)
+def stored_model[Model: (BiasModel, FactorModel)](
+    output: Folder, fit: Callable[[], Model], name: str = "model", kind: type[Model] = BiasModel
+) -> Model:
+    """Load a model from the output folder, first fitting and saving it if it is missing."""
+    if (output / name).exists():
+        return kind.load(output, name)
+    with scratch_scope(output.spark):
+        return fit().save(output, name)
 
 
 def model_of_all_ratings(data_dir: str, output: Folder, shrinkage: Shrinkage) -> BiasModel:

@@ -12,10 +12,11 @@ from halfstar.operators.histogram import histogram, histogram_by_width
 from halfstar.operators.splits import dev_holdout_split, part
 from halfstar.operators.trend import local_quadratic_trend
 from halfstar.plans.charts import RATING_BIN_WIDTH
+from halfstar.plans.common import stored_table
 from halfstar.session import concurrently
 from halfstar.sources.folder import Folder
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.sources.workspace import output_folder
+from halfstar.sources.workspace import output_folder, scratch_scope
 
 
 def exploration_report(
@@ -26,9 +27,10 @@ def exploration_report(
     The hold-out is left unseen. See :func:`write_exploration` for the tables written.
     """
     output = output_folder(spark, output_dir, "exploration_report", data_dir)
-    dev = part(dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True)), "dev")
-    movies = read_table(spark, data_dir, "movies")
-    return write_exploration(dev, movies, output)
+    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    with scratch_scope(spark):
+        dev = part(dev_holdout_split(ratings), "dev")
+        return write_exploration(dev, read_table(spark, data_dir, "movies"), output)
 
 
 def write_exploration(ratings: DataFrame, movies: DataFrame, output: Folder) -> DataFrame:
@@ -63,7 +65,7 @@ def write_exploration(ratings: DataFrame, movies: DataFrame, output: Folder) ->
         "user_mean_histogram": lambda: histogram(by_user, "mean_rating", "n_users"),
         "user_activity_histogram": lambda: histogram(by_user, "n_ratings", "n_users", log=True),
     }
-    builds = [partial(output.build, name, compute) for name, compute in tables.items()]
+    builds = [partial(stored_table, output, name, compute) for name, compute in tables.items()]
     return dict(zip(tables, concurrently(output.spark, builds)))["figures"]
 
 

@@ -1,5 +1,7 @@
 """Fitting effects on all valid ratings, and jointly on the training set."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import (
@@ -11,11 +13,11 @@ from halfstar.models.bias import (
     plain_and_shrunk_movie_effects,
     plain_and_shrunk_user_effects,
 )
-from halfstar.models.evaluation import rmse
+from halfstar.models.evaluation import model_rmse
 from halfstar.models.joint import check_fit, fit_jointly
 from halfstar.operators.splits import part
 from halfstar.plans.common import model_of_all_ratings, stored_model, study_rows
-from halfstar.session import local_table
+from halfstar.session import concurrently, local_table
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
@@ -86,7 +88,8 @@ def joint_regression_rmse(
         output,
         lambda: fit_jointly(train, ALL_TERMS, penalty, max_loss_gap=SETTLED_LOSS_GAP),
     )
-    fit = check_fit(model, train)
-    (test_rmse,) = model.predict(test).agg(rmse()).first()
+    fit, test_rmse = concurrently(
+        spark, [partial(check_fit, model, train), partial(model_rmse, model, test)]
+    )
     row = (fit.n_effects, fit.loss, test_rmse)
     return local_table(spark, [row], "n_effects BIGINT, loss DOUBLE, test_rmse DOUBLE")

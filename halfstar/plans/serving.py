@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage, effect_column, fit_effects
 from halfstar.models.recommend import best_per_genre, recommend_by_effects
 from halfstar.operators.features import with_model_keys
-from halfstar.plans.common import serving_model
+from halfstar.plans.common import serving_model, stored_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
@@ -49,7 +49,9 @@ def recommend_unrated_movies(
     output = output_folder(spark, output_dir, "recommend_unrated_movies", data_dir)
     ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
     model = serving_model(data_dir, output)
-    return output.build("recommendations", lambda: recommend_by_effects(model, ratings, movies))
+    return stored_table(
+        output, "recommendations", lambda: recommend_by_effects(model, ratings, movies)
+    )
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:

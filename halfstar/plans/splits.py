@@ -14,7 +14,7 @@ from halfstar.operators.splits import (
     part,
     random_split,
 )
-from halfstar.plans.common import split_ratings, store_parts
+from halfstar.plans.common import split_ratings, stored_parts, stored_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
@@ -32,7 +32,7 @@ def split_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = output_folder(spark, output_dir, "split_holdout", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
-    return store_parts(output, ["dev", "holdout"], lambda: dev_holdout_split(ratings))
+    return stored_parts(output, ["dev", "holdout"], lambda: dev_holdout_split(ratings))
 
 
 def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = output_folder(spark, output_dir, "split_nested", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
-    return store_parts(output, ["train", "test", "holdout"], lambda: nested_split(ratings))
+    return stored_parts(output, ["train", "test", "holdout"], lambda: nested_split(ratings))
 
 
 def approx_stratified_split(
@@ -54,7 +54,7 @@ def approx_stratified_split(
     """
     output = output_folder(spark, output_dir, "approx_stratified_split", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
-    return store_parts(output, ["train", "test"], lambda: random_split(ratings))
+    return stored_parts(output, ["train", "test"], lambda: random_split(ratings))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def repair_feed_holdout(
         marked = mark_known(feed, history, known_user="user_id", known_movie="movie_id")
         return marked.selectExpr("*", "IF(known_user AND known_movie, 'test', 'train') AS split")
 
-    events = output.build("events", judge_events)
+    events = stored_table(output, "events", judge_events)
     test, returned = (part(events, name).select(*RATING_FIELDS) for name in ("test", "train"))
     output.write_all({"test": test, "train": history.unionByName(returned)})
     return events

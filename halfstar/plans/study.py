@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import NO_SHRINKAGE, BiasModel, Shrinkage, fit_effects
-from halfstar.models.evaluation import OBJECTIVE_RMSE, rmse
+from halfstar.models.evaluation import OBJECTIVE_RMSE, model_rmse, rmse
 from halfstar.models.grid import score_grid
 from halfstar.models.tuning import MIXED_GRID, best_of, curve_table
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.features import unique_catalogue, with_model_keys
 from halfstar.operators.joins import lookup
 from halfstar.operators.splits import dev_holdout_split, nested_split, part, train_test_split
-from halfstar.plans.common import store_parts, stored_model, study_rows
+from halfstar.plans.common import (
+    stored_model,
+    stored_parts,
+    stored_table,
+    stored_tables,
+    study_rows,
+)
 from halfstar.plans.exploration import write_exploration
 from halfstar.session import concurrently, local_table
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
@@ -69,13 +75,14 @@ def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         catalogue = unique_catalogue(entries).drop("n_entries")
         return [catalogue, accepted_ratings(checked), rejected_lines(checked)]
 
-    catalogue, ratings, _ = output.build_all(["catalogue", "valid_ratings", "quarantine"], parse)
+    names = ["catalogue", "valid_ratings", "quarantine"]
+    catalogue, ratings, _ = stored_tables(output, names, parse)
 
     def split() -> DataFrame:
         described = lookup(dev_holdout_split(ratings), catalogue, "movie_id")
         return described.select(*ratings.columns, "title", "genres", "split")
 
-    return store_parts(output, ["dev", "holdout"], split)
+    return stored_parts(output, ["dev", "holdout"], split)
 
 
 def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -90,7 +97,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     catalogue, dev = output.read("catalogue", MOVIE_SCHEMA), part(prepared, "dev")
 
     def model_and_score() -> DataFrame:
-        rows = store_parts(
+        rows = stored_parts(
             output,
             ["train", "test"],
             lambda: with_model_keys(train_test_split(dev).drop("returned"), catalogue),
@@ -100,7 +107,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 
         def holdout_error() -> float | None:
             model = stored_model(output, partial(fit_effects, rows, chosen), "holdout_model")
-            return _error(model, holdout)
+            return model_rmse(model, holdout)
 
         in_sample, held_out = concurrently(
             spark, [partial(_in_sample_error, rows, chosen, output), holdout_error]
@@ -112,7 +119,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     results, _ = concurrently(
         spark,
         [
-            partial(output.build, "results", model_and_score),
+            partial(stored_table, output, "results", model_and_score),
             partial(write_exploration, dev, catalogue, output / "exploration"),
         ],
     )
@@ -143,7 +150,7 @@ def model_leaderboard(
     output = output_folder(spark, output_dir, "model_leaderboard", data_dir)
     ratings = read_valid_ratings(spark, data_dir, spread=True)
     movies = read_table(spark, data_dir, "movies")
-    rows = store_parts(
+    rows = stored_parts(
         output, ["train", "test"], lambda: with_model_keys(nested_split(ratings), movies)
     )
     leaderboard, _ = _develop(rows, output)
@@ -167,7 +174,7 @@ def final_model_summary(
         summary = _result_table(spark, [OBJECTIVE, final])
         return summary.withColumn("in_sample", F.col("method") == FINAL_METHOD)
 
-    return output.build("summary", summarise).orderBy("step").drop("step", "in_sample")
+    return stored_table(output, "summary", summarise).orderBy("step").drop("step", "in_sample")
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +209,7 @@ def _develop(rows: DataFrame, output: Folder) -> tuple[DataFrame, Shrinkage]:
         return [errors, errors.where("is_best"), _result_table(spark, [OBJECTIVE, *steps, tuned])]
 
     names = ["tuning_curve", "chosen_lambda", "leaderboard"]
-    _, chosen, leaderboard = output.build_all(names, score)
+    _, chosen, leaderboard = stored_tables(output, names, score)
     return leaderboard, Shrinkage.mixed(chosen.first().lambda_value)
 
 
@@ -213,11 +220,7 @@ def _in_sample_error(rows: DataFrame, shrinkage: Shrinkage, output: Folder) -> f
         (train_mean,) = part(rows, "train").agg(F.avg("rating")).first()
         return fit_effects(rows, shrinkage, mu=train_mean)
 
-    return _error(stored_model(output, refit, "final_model"), part(rows, "test"))
-
-
-def _error(model: BiasModel, rows: DataFrame) -> float | None:
-    return model.predict(rows).agg(rmse()).first()[0]
+    return model_rmse(stored_model(output, refit, "final_model"), part(rows, "test"))
 
 
 def _result_table(spark: SparkSession, results: Sequence[Result]) -> DataFrame:

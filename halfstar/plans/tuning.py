@@ -7,7 +7,7 @@ from halfstar.models.bias import NO_SHRINKAGE, Shrinkage
 from halfstar.models.grid import score_grid
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.features import with_model_keys
-from halfstar.plans.common import split_ratings, study_rows
+from halfstar.plans.common import split_ratings, stored_table, study_rows
 from halfstar.session import local_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
@@ -34,7 +34,7 @@ def approx_best_lambda(
         tried = tuning.search_coarse_to_fine(train_test_trial(study_rows(spark, data_dir)))
         return tuning.curve_table(spark, tried).drop("lambda_no")
 
-    report = output.build("lambdas_tried", search)
+    report = stored_table(output, "lambdas_tried", search)
     return report.where("is_best").drop("is_best")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -32,8 +34,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks should share a shuffle whose partitions Spark will not merge by itself.
+
+    That is the session's setting, but on a single machine no more than it has cores.
+    """
+    configured, context = int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext
+    is_single_machine = context.master.startswith("local")
+    return min(configured, context.defaultParallelism) if is_single_machine else configured
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -51,5 +58,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

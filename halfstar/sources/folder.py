@@ -1,7 +1,7 @@
 """Folders on any Hadoop file system, with outputs that appear whole or not at all."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, Self
@@ -49,14 +49,23 @@ class Folder:
         """The folder's absolute URI, for use inside tasks."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
-    def new_subfolder(self, prefix: str, *, temporary: bool = False) -> Self:
-        """Create a uniquely named subfolder; a temporary one goes when the application ends."""
+    def new_subfolder(self, prefix: str, *, until_exit: bool = False) -> Self:
+        """Create a uniquely named subfolder, for good or only until the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
         self._files.mkdirs(folder._location)
-        if temporary:
+        if until_exit:
             self._files.deleteOnExit(folder._location)
         return folder
 
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[Self]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        folder = self.new_subfolder(prefix)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._location, True)
+
     def claim(self, *purpose: object) -> Self:
         """Record what the folder is used for, or insist on the purpose recorded earlier.
 
@@ -104,18 +113,6 @@ class Folder:
         writes = [partial(self.write, name, table) for name, table in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
-    def build(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """Read a table, calling ``compute`` and storing its result only if it is missing."""
-        return self.read(name) if self.has_table(name) else self.write(name, compute())
-
-    def build_all(
-        self, names: Sequence[str], compute: Callable[[], Sequence[DataFrame]]
-    ) -> list[DataFrame]:
-        """Like :meth:`build`, for tables that one repeatable computation yields together."""
-        if all(self.has_table(name) for name in names):
-            return [self.read(name) for name in names]
-        return list(self.write_all(dict(zip(names, compute(), strict=True))).values())
-
     def has_table(self, name: str) -> bool:
         """Whether a finished table is stored under this name."""
         table = self / name

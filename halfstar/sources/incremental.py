@@ -62,7 +62,8 @@ class UpsertTable(AppendTable):
     """A keyed table whose batches hold only inserted and changed rows, one per key.
 
     Writing costs as much as the change, not as much as the table. Reading takes every key's
-    newest row. A full snapshot now and then keeps the number of batches to merge small.
+    newest row. A full snapshot now and then keeps the number of batches to merge small, and lets
+    a writer retire its own parts from before the previous snapshot.
     """
 
     def __init__(
@@ -76,6 +77,7 @@ class UpsertTable(AppendTable):
         super().write(batch_no, rows)
         if batch_no - self._base()[1] >= self.snapshot_every:
             self.folder.write(f"snapshot-{self.batches()[-1]}", self.read())
+            self.folder.retire_own_outputs(keep=2 * (self.snapshot_every + 1))
 
     def read(self) -> DataFrame:
         batches = self.batches()

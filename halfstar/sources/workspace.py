@@ -1,6 +1,9 @@
 """Intermediate tables and default output folders under the cluster's checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from halfstar.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[Folder | None] = ContextVar("open_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -40,12 +45,10 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, store it in the shared folder and read it back.
 
     The copy survives the loss of any executor, ends the lineage, and has a measured size, which
-    is what decides whether a later join may broadcast it. It lasts as long as the application.
+    is what decides whether a later join may broadcast it. It lasts until the enclosing
+    :func:`scratch_scope` ends, or else as long as the application.
     """
-    spark = table.sparkSession
-    path = _scratch(spark, shared_root(spark)).new_subfolder("table").path
-    table.write.mode("append").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _store(_current_scratch(table.sparkSession), table)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -53,6 +56,31 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables materialized inside the block as soon as it ends.
+
+    The block is given a function that materializes a result outside the scope, to outlive it.
+    """
+    outer = _current_scratch(spark)
+    with outer.temporary_subfolder("scope") as inner:
+        token = _open_scope.set(inner)
+        try:
+            yield partial(_store, outer)
+        finally:
+            _open_scope.reset(token)
+
+
+def _store(scratch: Folder, table: DataFrame) -> DataFrame:
+    path = scratch.new_subfolder("table").path
+    table.write.mode("append").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _current_scratch(spark: SparkSession) -> Folder:
+    return _open_scope.get() or _session_scratch(spark, shared_root(spark))
+
+
 @cache
-def _scratch(spark: SparkSession, root: str) -> Folder:
-    return Folder(spark, root).new_subfolder("halfstar-scratch", temporary=True)
+def _session_scratch(spark: SparkSession, root: str) -> Folder:
+    return Folder(spark, root).new_subfolder("halfstar-scratch", until_exit=True)

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import PARTITIONS_SETTING, shuffle_partitions
 from halfstar.sources.folder import Folder
 
 # State is never expired, because events may be years late, so it has to live on disk.
@@ -59,22 +59,27 @@ class FileStream:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with self._state_on_disk():
+        with _state_settings(rows.sparkSession):
             query = writer.start(checkpointLocation=(self.output / "checkpoint").path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    @contextmanager
-    def _state_on_disk(self) -> Iterator[None]:
-        """Apply the state defaults while a query starts; it keeps its own copy of the settings."""
-        conf = self.output.spark.conf
-        unset = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, STATE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                conf.unset(key)
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session just while a query starts, which takes its own copy of the settings."""
+    wanted = {key: spark.conf.get(key, None) or default for key, default in STATE_DEFAULTS.items()}
+    wanted[PARTITIONS_SETTING] = str(shuffle_partitions(spark))
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

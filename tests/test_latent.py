@@ -44,7 +44,7 @@ def test_the_residual_svd_matches_a_dense_one(spark, sample_dir, output):
     values = found.singular_value.to_numpy()
     assert values == pytest.approx(exact[:5], rel=0.005)
     assert found.energy_share.tolist() == pytest.approx(exact[:5] ** 2 / (exact**2).sum(), rel=0.01)
-    users, movies = (vectors_of(output.read(f"{side}_vectors")) for side in ("user", "movie"))
+    users, movies = (vectors_of(output.read(f"svd/{side}")) for side in ("users", "movies"))
     assert (users.T @ users).to_numpy() == pytest.approx(np.eye(5), abs=1e-4)
     assert (movies.T @ movies).to_numpy() == pytest.approx(np.eye(5), abs=1e-4)
     assert (users.T @ matrix @ movies).to_numpy() == pytest.approx(np.diag(values), abs=1e-3)
@@ -68,7 +68,7 @@ def test_taste_components_match_a_dense_pca(spark, any_dir, output):
     ]
     assert_same_rows(latent.genre_taste_pca(spark, any_dir, output.path), expected)
     scores = ((profiles - profiles.mean()) @ axes).to_numpy()
-    assert vectors_of(output.read("user_scores")).to_numpy() == pytest.approx(scores, abs=1e-9)
+    assert vectors_of(output.read("pca/user_scores")).to_numpy() == pytest.approx(scores, abs=1e-9)
 
 
 def test_taste_groups_are_tight_and_settled(spark, sample_dir, output):
@@ -84,7 +84,7 @@ def test_taste_groups_are_tight_and_settled(spark, sample_dir, output):
     assert found.distance.to_numpy() == pytest.approx(own, abs=1e-9)
     assert (own <= distances.min(axis=1)).mean() >= 0.95
     assert (own**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    sizes = output.read("groups").select("group_no", "n_users")
+    sizes = output.read("groups/summary").select("group_no", "n_users")
     assert_same_rows(sizes, found.group_no.value_counts().items())
 
 
@@ -159,21 +159,23 @@ def test_similar_movies_equal_comparing_every_pair(spark, sample_dir, output):
 
 def test_the_search_is_exact_across_many_cells_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ITEMS", 40)
-    monkeypatch.setattr(neighbours, "TILE_REQUESTS", 150)
+    monkeypatch.setattr(neighbours, "TILE_LOAD", 150)
     rng = np.random.default_rng(5)
-    items = rng.normal(size=(900, 3)) * rng.lognormal(size=(900, 1))
-    items[:200], items[200:210] = items[0], 0.0
-    queries = rng.normal(size=(120, 3))
+    vectors = rng.normal(size=(900, 3)) * rng.lognormal(size=(900, 1))
+    offsets = rng.normal(size=900) - 1
+    vectors[:200], offsets[:200], vectors[200:210] = vectors[0], offsets[0], 0.0
+    queries = rng.normal(size=(120, 3)) * rng.lognormal(size=(120, 1))
     queries[0] = 0.0
     is_barred = rng.random((120, 900)) < 0.05
     is_barred[1], is_barred[2, 3:] = True, True
 
+    items = zip(range(900), vectors.tolist(), offsets)
     found = neighbours.top_inner_products(
         local_table(spark, enumerate(queries.tolist()), "query_id BIGINT, vector ARRAY<DOUBLE>"),
-        local_table(spark, enumerate(items.tolist()), "item_id BIGINT, vector ARRAY<DOUBLE>"),
+        local_table(spark, items, "item_id BIGINT, vector ARRAY<DOUBLE>, offset DOUBLE"),
         local_table(spark, np.argwhere(is_barred).tolist() * 2, "query_id BIGINT, item_id BIGINT"),
         places=5,
         cell_items=30,
     )
-    scores = pd.DataFrame(queries @ items.T).mask(is_barred)
+    scores = pd.DataFrame(queries @ vectors.T + offsets).mask(is_barred)
     assert_best_lists(found.select("query_id", "rank", "item_id", "score"), scores, 5)
