@@ -62,9 +62,9 @@ def check_rating_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_ratings(checked: DataFrame) -> DataFrame:
     """The typed rows of the checked lines that are valid."""
-    return checked.where(F.isnull("reason")).select(*RATING_FIELDS)
+    return checked.where(is_valid_rating()).select(*RATING_FIELDS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that are not valid, unchanged, with their reason."""
-    return checked.where(F.isnotnull("reason")).drop(*RATING_FIELDS)
+    return checked.where(~is_valid_rating()).drop(*RATING_FIELDS)
