@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import Side, lookup, lookup_all
 from halfstar.operators.profile import rating_totals
 from halfstar.session import local_table
@@ -147,28 +148,32 @@ def fit_effects(
     shrinkage: Shrinkage = NO_SHRINKAGE,
     terms: Sequence[str] = ALL_TERMS,
     mu: float | None = None,
+    movies: DataFrame | None = None,
 ) -> BiasModel:
     """Fit the terms in order on valid ratings; ``mu`` defaults to their mean.
 
     The first two terms, which have many keys, each take one scan of the ratings. A third scan
     sums the residuals per combination of all later terms, and those are fitted on the sums.
+    Ratings that lack their model keys get them from ``movies``, in that third scan only.
     """
-    first, later = terms[0], terms[1:]
+    first, later = terms[0], terms[2:]
     totals = materialize(rating_totals(train, first))
     n_ratings, mean = overall_mean(totals)
     mu = mean if mu is None else mu
-    intercept, n = F.lit(mu).cast("double"), F.col("n_ratings")
-    first_effect = shrinkage.effect(first, F.col("rating_sum") - n * intercept, n)
-    effects = {first: totals.select(first, n, first_effect.alias("effect"))}
-
-    cells = centred_cells(train, terms, mu)
-    unapplied = dict(effects)
-    for position, term in enumerate(later):
-        if position == 1:
-            cells = materialize(residual_totals(cells, unapplied, later[position:]))
-            unapplied = {}
-        table = solve_term(residual_totals(cells, unapplied, [term]), term, shrinkage)
-        effects[term] = unapplied[term] = materialize(table)
+    above_mean = F.col("rating_sum") - F.col("n_ratings") * F.lit(mu).cast("double")
+    effects = {first: solve_term(totals.withColumn("total", above_mean), first, shrinkage)}
+
+    def fit(term: str, cells: DataFrame, after: Sequence[str]) -> DataFrame:
+        earlier = {name: effects[name] for name in after}
+        return materialize(solve_term(residual_totals(cells, earlier, [term]), term, shrinkage))
+
+    if len(terms) > 1:
+        effects[terms[1]] = fit(terms[1], centred_cells(train, terms[:2], mu), after=[first])
+    if later:
+        keyed = train if movies is None else with_model_keys(train, movies)
+        sums = materialize(residual_totals(centred_cells(keyed, terms, mu), effects, later))
+        for position, term in enumerate(later):
+            effects[term] = fit(term, sums, after=later[:position])
     return BiasModel(mu, n_ratings, shrinkage, effects)
 
 

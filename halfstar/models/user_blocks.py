@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.vectors import as_matrix
-from halfstar.session import concurrently
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 # The fold of rows that are only ever trained on.
@@ -100,29 +100,35 @@ def summarize_blocks(
 
     ``penalties`` apply to the movie effects, and the blocks hold the extra ``columns``.
     """
-    means, block_rows = trials.means, trials.block_rows
+    spark, means = trials.rows.sparkSession, trials.means
+    cores = spark.sparkContext.defaultParallelism
+    blocks = math.ceil(max(trials.n_rows, 1) / trials.block_rows / cores) * cores
+    heavy_block_rows = trials.block_rows * HEAVY_BLOCK_SHARE
 
-    def run(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-        for block in _gather(batches, limit):
-            for fold, mu in enumerate(means):
-                yield from summarize(_block_trial(block, fold, mu, penalties))
-
-    needed = trials.rows.select("movie_id", "user_id", "rating", "fold", *columns)
-    rows = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(trials.n_rows, 1) / block_rows / cores) * cores
+    def of_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
+        for fold, mu in enumerate(means):
+            yield from summarize(_block_trial(block, fold, mu, penalties))
 
     def by_user(whole_users: DataFrame) -> DataFrame:
-        in_blocks = whole_users.repartition(blocks, "user_id")
-        return in_blocks.mapInArrow(lambda batches: run(batches, math.inf), schema)
+        return (
+            whole_users.selectExpr("*", f"pmod(hash(user_id), {blocks}) AS block")
+            .repartitionById(min(blocks, shuffle_partitions(spark)), "block")
+            .groupBy("block")
+            .applyInArrow(lambda block: pa.Table.from_batches(of_block(block)), schema)
+        )
 
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _gather(batches, heavy_block_rows):
+            yield from of_block(block)
+
+    needed = trials.rows.select("movie_id", "user_id", "rating", "fold", *columns)
+    rows = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id")
     if trials.heavy_users is None:
         return by_user(rows)
     marked = lookup(rows, trials.heavy_users, "user_id")
-    heavy = marked.where("is_heavy").drop("is_heavy")
+    light, heavy = (marked.where(it).drop("is_heavy") for it in ("is_heavy IS NULL", "is_heavy"))
     with_totals = lookup(heavy, materialize(_user_totals(heavy, means, penalties)), "user_id")
-    in_place = with_totals.mapInArrow(lambda batches: run(batches, block_rows / 8), schema)
-    return by_user(marked.where("is_heavy IS NULL").drop("is_heavy")).unionByName(in_place)
+    return by_user(light).unionByName(with_totals.mapInArrow(in_place, schema))
 
 
 def key_codes(keys: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:

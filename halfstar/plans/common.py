@@ -82,7 +82,7 @@ def model_of_all_ratings(data_dir: str, output: Folder, shrinkage: Shrinkage) ->
     def fit() -> BiasModel:
         ratings = read_valid_ratings(output.spark, data_dir)
         movies = read_table(output.spark, data_dir, "movies")
-        return fit_effects(with_model_keys(ratings, movies), shrinkage)
+        return fit_effects(ratings, shrinkage, movies=movies)
 
     return stored_model(output, fit)
 

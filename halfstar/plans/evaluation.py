@@ -14,7 +14,7 @@ from halfstar.operators.splits import dev_holdout_split, nested_split, part, spl
 from halfstar.plans.common import serving_model, study_rows
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.sources.workspace import materialize, output_folder
+from halfstar.sources.workspace import output_folder
 
 STEP_COLUMNS = ("with_movie", "with_user", "with_genres", "with_year", "with_week")
 
@@ -75,9 +75,9 @@ def backtest_latest_weeks(spark: SparkSession, data_dir: str, share: float = 0.1
     test set is the last whole review weeks that together hold at most ``share`` of the ratings.
     """
     ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
-    rows = with_model_keys(split_by_time(ratings, share), movies)
-    model = fit_effects(part(rows, "train"), Shrinkage.mixed())
-    return evaluation.errors_by_familiarity(model, part(rows, "test"))
+    rows = split_by_time(ratings, share)
+    model = fit_effects(part(rows, "train"), Shrinkage.mixed(), movies=movies)
+    return evaluation.errors_by_familiarity(model, with_model_keys(part(rows, "test"), movies))
 
 
 def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -99,8 +99,8 @@ def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around the hold-out error, to tell a real gap to a target from chance."""
-    labelled = dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True)).drop("returned")
-    rows = materialize(with_model_keys(labelled, read_table(spark, data_dir, "movies")))
-    model = fit_effects(part(rows, "dev"), Shrinkage.mixed())
-    interval = evaluation.bootstrap_rmse(model.predict(part(rows, "holdout")))
-    return interval.withColumnRenamed("n_rows", "n_holdout")
+    rows = dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True))
+    movies = read_table(spark, data_dir, "movies")
+    model = fit_effects(part(rows, "dev"), Shrinkage.mixed(), movies=movies)
+    scored = model.predict(with_model_keys(part(rows, "holdout"), movies))
+    return evaluation.bootstrap_rmse(scored).withColumnRenamed("n_rows", "n_holdout")
