@@ -20,14 +20,16 @@ SEPARATOR = "::"
 _PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal, StringType(): lambda text: text}
 
 
-def parse_lines(lines: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: str, keep: Sequence[str] = (), separator: str = SEPARATOR
+) -> DataFrame:
     """Turn ``line`` into the typed fields of ``schema`` by position, beside the ``keep`` columns.
 
     Fields beyond the schema are ignored, and text fields stay exactly as written.
     """
     fields = StructType.fromDDL(schema).fields
     # No line holds a line feed, and splitting at a single character needs no pattern matching.
-    one_per_line = F.replace("line", F.lit(SEPARATOR), F.lit("\n"))
+    one_per_line = F.replace("line", F.lit(separator), F.lit("\n"))
     pieces = lines.select(*keep, F.split(one_per_line, "\n", len(fields) + 1).alias("_pieces"))
     typed = [
         _PARSERS[field.dataType](F.get("_pieces", position)).alias(field.name)
@@ -37,14 +39,21 @@ def parse_lines(lines: DataFrame, schema: str, keep: Sequence[str] = ()) -> Data
     return pieces.select(*keep, F.inline(F.array(F.struct(*typed))))
 
 
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, separator: str = SEPARATOR
+) -> DataFrame:
+    """One row per line, for any schema of BIGINT, DOUBLE and STRING and any literal separator."""
+    return parse_lines(read_lines(spark, path), schema, separator=separator)
+
+
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per line of 'user_id::movie_id::rating::ts'."""
-    return parse_lines(read_lines(spark, path), RATING_SCHEMA)
+    return read_delimited(spark, path, RATING_SCHEMA)
 
 
 def read_movie_files(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per line of 'movie_id::title::genres'."""
-    return parse_lines(read_lines(spark, path), MOVIE_SCHEMA)
+    return read_delimited(spark, path, MOVIE_SCHEMA)
 
 
 def check_rating_lines(lines: DataFrame) -> DataFrame:

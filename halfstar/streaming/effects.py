@@ -40,8 +40,9 @@ def keep_movie_effects(stream: FileStream, history: DataFrame, shrinkage: Shrink
         totals = both.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in sums))
         effects.write(batch_no + 1, with_effects(totals))
 
-    start = rating_totals(history, "movie_id").selectExpr("*", "0L AS n_new")
-    effects.write(0, with_effects(start))
+    if not effects.batches():
+        start = rating_totals(history, "movie_id").selectExpr("*", "0L AS n_new")
+        effects.write(0, with_effects(start))
     stream.run(valid_events(stream.read(FEED_SCHEMA)), store)
     return effects.read().drop("rating_sum", "mu")
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries start one at a time, since each changes the session's settings while it does.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -59,7 +63,7 @@ class FileStream:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with _state_settings(rows.sparkSession):
+        with _STARTING, _state_settings(rows.sparkSession):
             query = writer.start(checkpointLocation=(self.output / "checkpoint").path)
         try:
             query.awaitTermination()

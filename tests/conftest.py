@@ -8,6 +8,7 @@ import pytest
 from halfstar.session import build_session
 from halfstar.sources.folder import Folder
 from tests import awkward
+from tests.support import NO_BROADCAST, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny queries end before the optimizing JIT compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -58,6 +61,5 @@ def output(spark, tmp_path) -> Folder:
 @pytest.fixture
 def no_broadcast(spark):
     """Make every side table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, NO_BROADCAST):
+        yield

@@ -3,17 +3,19 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "DOUBLE": pa.float64(),
@@ -22,6 +24,18 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = (field.split() for field in SCHEMAS[name].split(","))
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])

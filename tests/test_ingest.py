@@ -1,11 +1,14 @@
 """Zip archives, incremental staging, and deliveries that are applied more than once."""
 
+import gzip
+
 import pytest
 
 from halfstar.plans import ingest, upkeep
 from halfstar.session import local_table
 from halfstar.sources import archives
 from halfstar.sources.archives import MEMBERS, RATINGS_MEMBER
+from halfstar.sources.delimited import read_delimited
 from halfstar.sources.files import list_text_files
 from halfstar.sources.staging import stage_files
 from tests.brute_force import unzip_whole
@@ -68,6 +71,12 @@ def test_blocks_split_neither_characters_nor_line_ends(spark, monkeypatch):
     assert_same_rows(found, enumerate(lines, 1))
 
 
+def test_any_literal_separator_works_also_in_compressed_files(spark, tmp_path):
+    (tmp_path / "tags.gz").write_bytes(gzip.compress(b'1|.|"a|b|.|2.5|.|extra\n\nx|.|\n'))
+    rows = read_delimited(spark, str(tmp_path), "id BIGINT, tag STRING, weight DOUBLE", "|.|")
+    assert_same_rows(rows, [(1, '"a|b', 2.5), (None, None, None), (None, "", None)])
+
+
 def test_only_new_files_are_staged(spark, tmp_path):
     landing, target = tmp_path / "in box", tmp_path / "out"
     (landing / "2024").mkdir(parents=True)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from halfstar.plans import (
@@ -30,7 +32,7 @@ from halfstar.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql, session_settings
 
 STATEMENTS = {
     study.model_leaderboard: study_sql.LEADERBOARD,
@@ -102,16 +104,26 @@ STATEMENTS = {
     streams.stream_rmse_monitor: streams_sql.DAILY_ERRORS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """Start the selected comparisons side by side; on such small tables they mostly wait.
+
+    The awkward tables are run without broadcasts, so that their hot keys take the salted joins.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@each_job
-def test_job_matches_sql_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+    settings = NO_BROADCAST if request.param == "awkward_dir" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_job_matches_sql_on_awkward_tables_without_broadcasts(
-    spark, awkward_dir, no_broadcast, job
-):
-    assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import fits_broadcast, hot_keys, lookup, mark_known, rows_not_in
 from halfstar.session import local_table
 from halfstar.sources.workspace import materialize
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.fixture
@@ -46,12 +46,9 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(skewed, side, no_broadca
 
 
 def test_identical_hot_rows_are_spread_over_tasks(spark, skewed, side, no_broadcast):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = lookup(skewed, side, "key").withColumn("task", F.spark_partition_id())
         per_task = placed.groupBy("task", "key").count().where("key = 7").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(per_task) >= 4
     assert max(row["count"] for row in per_task) <= 10_000
 
