@@ -74,9 +74,9 @@ def fitted(name: str, source: str, mu: str = "avg(rating) FILTER (is_train)") ->
     ``b5`` (null if unseen), and the residuals ``r0`` to ``r5``.
     """
     steps = [
-        f"{name}_rows AS ({source})",
+        f"{name}_rows AS NOT MATERIALIZED ({source})",
         f"{name}_means AS (SELECT trial, {mu} AS mu FROM {name}_rows GROUP BY trial)",
-        f"{name}_0 AS (SELECT *, rating - mu AS r0"
+        f"{name}_0 AS NOT MATERIALIZED (SELECT *, rating - mu AS r0"
         f" FROM {name}_rows JOIN {name}_means USING (trial))",
     ]
     for k, term in enumerate(TERMS, 1):
@@ -133,7 +133,7 @@ def swept(name: str, mixed: bool) -> str:
     """Define ``name``: the test error for each of the 101 lambdas, with the best one flagged."""
     trials = f"""
     SELECT *, trial / 10::DOUBLE AS lam, {mixed} AS mixed, {IS_TRAIN} AS is_train
-    FROM (SELECT *, unnest(range(101)) AS trial FROM study WHERE split != 'holdout')"""
+    FROM study, range(101) AS grid(trial) WHERE split != 'holdout'"""
     return f"""{fitted(f"{name}_model", trials)},
 {name} AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY rmse, lambda_no) = 1 AS is_best
