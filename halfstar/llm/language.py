@@ -141,7 +141,7 @@ def fit_languages(
                     )
 
     labelled = docs.select(
-        F.col(doc_id).alias("doc_id"),
+        F.col(doc_id).alias("key"),
         F.col(lang).cast("string").alias("label"),
         F.col(text).cast("string").alias("text"),
         text_bytes(text).alias("n_bytes"),

@@ -14,8 +14,8 @@ from halfstar.llm.ragged import Ragged, runs
 from halfstar.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 1_024
+END_OF_DOCUMENT = 2
 PIECES_PER_GROUP = 32_768
-TOKEN_TYPE = np.dtype("<u4")
 PIECE = pa.struct(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "tokens": pa.binary()}
 )
@@ -24,21 +24,25 @@ PIECE = pa.struct(
 def cut_pieces(
     docs: DataFrame,
     tokenizer: Tokenizer,
-    end_id: int,
+    end_id: int = END_OF_DOCUMENT,
     sequence_length: int = SEQUENCE_LENGTH,
     text: str = "text",
     doc_id: str = "doc_id",
+    token_bytes: int = 2,
 ) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut it only if no sequence could hold it.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``tokens``, the ids as
-    little-endian unsigned 32-bit numbers. All pieces but a document's first fill a sequence. A null
-    or empty text is one piece of just ``end_id``, and a repeated row gives its pieces again.
+    little-endian unsigned numbers of ``token_bytes`` each. All pieces but a document's first fill a
+    sequence. A null or empty text is one piece of just ``end_id``, and a repeated row gives its
+    pieces again.
     """
+    if max(end_id + 1, len(tokenizer.automaton.labels)) > 256**token_bytes:
+        raise ValueError(f"the ids of this vocabulary do not fit in {token_bytes} bytes")
 
     def cut(texts: pa.Array) -> pa.Array:
         encoded = tokenizer.encode(texts)
-        ids = np.insert(encoded.values, encoded.offsets[1:], end_id).astype(TOKEN_TYPE)
+        ids = np.insert(encoded.values, encoded.offsets[1:], end_id).astype(f"<u{token_bytes}")
         n_full, first_lengths = np.divmod(encoded.lengths, sequence_length)
         numbers = Ragged.of_lengths(runs(0, n_full + 1), n_full + 1)
         ends = first_lengths[numbers.owners()] + 1 + numbers.values * sequence_length
@@ -83,7 +87,8 @@ def pack_pieces(
     stored = materialize(pieces.drop("sequence_id", "offset"))
     n_groups = max(1, math.ceil(stored.count() / pieces_per_group))
     # A stored row's position separates equal rows, and is the same when a lost task runs again.
-    group = F.pmod(F.xxhash64("doc_id", stored.metadataColumn("_metadata").row_index), F.lit(n_groups))
+    position = stored.metadataColumn("_metadata").row_index
+    group = F.pmod(F.xxhash64("doc_id", position), F.lit(n_groups))
     schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
     grouped = stored.withColumn("sequence_id", F.shiftleft(group, 32)).groupBy("sequence_id")
     return grouped.applyInArrow(place, schema)

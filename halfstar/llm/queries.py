@@ -3,25 +3,48 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.ann import index_vectors, nearest_neighbours
 from halfstar.llm.bpe import load_tokenizer, with_round_trip
+from halfstar.llm.fingerprints import fingerprint_classes
 from halfstar.llm.language import fit_languages, with_language
 from halfstar.llm.license_templates import MENTIONS
 from halfstar.llm.licenses import build_index, with_licenses
+from halfstar.llm.near_dedup import near_duplicate_classes
 from halfstar.llm.packing import cut_pieces, pack_pieces
 from halfstar.llm.pii import BASE_KINDS, with_pii_spans
-from halfstar.llm.tables import read_documents
+from halfstar.llm.tables import read_documents, read_embeddings, read_labels
+from halfstar.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
 
-END_OF_DOCUMENT = 2
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by ``query_every``."""
+    embeddings = read_embeddings(spark, data_dir)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return nearest_neighbours(queries, index_vectors(embeddings))
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of look-alikes, found through the bands of its fingerprint."""
+    return fingerprint_classes(read_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_documents(spark, data_dir), min_percent)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its tokens."""
     docs = read_documents(spark, data_dir)
-    pieces = cut_pieces(docs, load_tokenizer(tokenizer_file), END_OF_DOCUMENT)
+    pieces = cut_pieces(docs, load_tokenizer(tokenizer_file), token_bytes=4)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     encoded = with_round_trip(read_documents(spark, data_dir), load_tokenizer(tokenizer_file))
     return encoded.select(
@@ -74,6 +97,18 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels marked ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, read_labels(spark, data_dir).where(~_in_fold(0, of=5)))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        _in_fold(0, of=5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id falls in a fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

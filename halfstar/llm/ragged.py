@@ -1,4 +1,4 @@
-"""Lists of different lengths, held as one flat NumPy array so that a task can work on all at once."""
+"""Lists of different lengths in one flat NumPy array, so that a task can work on all at once."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -57,10 +57,26 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Self:
         taken = self.of_texts(self.to_binary().take(rows))
-        return type(self)(taken.values.view(self.values.dtype), taken.offsets // self.values.itemsize)
+        values = taken.values.view(self.values.dtype)
+        return type(self)(values, taken.offsets // values.itemsize)
+
+    def where(self, is_kept: np.ndarray) -> Self:
+        """The same rows with only the marked values."""
+        kept = np.flatnonzero(is_kept)
+        return type(self)(self.values[kept], np.searchsorted(kept, self.offsets))
+
+    def distinct(self) -> Self:
+        """Each row's distinct values in ascending order."""
+        ordered = type(self)(self.values.copy(), self.offsets)
+        for row in ordered:
+            row.sort()
+        is_new = np.ones(len(self.values) + 1, bool)
+        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[self.offsets] = True
+        return ordered.where(is_new[:-1])
 
     def chunks(self, size: int) -> Iterator[Self]:
-        """Consecutive rows in chunks of about ``size`` values, for work that should stay in cache."""
+        """Consecutive rows in chunks of about ``size`` values, for work that stays in cache."""
         cuts = np.searchsorted(self.offsets, np.arange(size, len(self.values), size))
         for first, last in pairwise(sorted({0, *cuts.tolist(), len(self)})):
             offsets = self.offsets[first : last + 1]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,6 +21,13 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def ids_and_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Only ``doc_id`` and ``text``, so that no other column can clash with a working column."""
+    return docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
+    )
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a batch between rows into blocks of at most ``block_bytes``, or of one longer text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)

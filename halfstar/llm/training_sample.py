@@ -8,19 +8,19 @@ from halfstar.llm.texts import ROW_BYTES
 TIERS_PER_HALVING = 64
 
 
-def text_bytes(text: str) -> Column:
+def text_bytes(text: Column | str) -> Column:
     """What a document counts for in a sample's budget."""
     return F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES
 
 
 def bounded_sample(rows: DataFrame, bytes_per_label: int) -> DataFrame:
-    """Of rows with ``doc_id``, ``label`` and ``n_bytes``, at most ``bytes_per_label`` per label.
+    """Of rows with ``key``, ``label`` and ``n_bytes``, at most ``bytes_per_label`` per label.
 
-    A hash of the id puts each row in a tier, and tiers shrink geometrically. The smallest tiers
+    A hash of the key puts each row in a tier, and tiers shrink geometrically. The smallest tiers
     are taken whole while they fit, so the bound is strict at any table size and no row is sorted.
     A label that fits is taken whole; a document that alone exceeds the bound is passed over.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2.0**53
+    uniform = (F.shiftrightunsigned(F.xxhash64("key"), 11) + 1) / 2.0**53
     tiered = rows.where(F.col("n_bytes") <= bytes_per_label).withColumn(
         "tier", F.floor(F.log2(uniform) * TIERS_PER_HALVING)
     )
