@@ -1,19 +1,19 @@
 """Joins of a large table to keyed side tables, safe for hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import concurrently, estimated_bytes, shuffle_partitions
+from halfstar.session import PARTITIONS_SETTING, concurrently, estimated_bytes
 from halfstar.sources.workspace import materialize
 
 # Hot keys are found on a sample. A key that the sample misses is joined unsalted, so the sample
 # affects the balance of a join and never its result.
 HOT_KEY_SAMPLE = 0.02
-MAX_HOT_KEYS = 500
 MIN_SALTS = 128
 
 
@@ -54,20 +54,60 @@ def lookup_all(rows: DataFrame, sides: Sequence[Side]) -> DataFrame:
     hot = dict(zip(large, concurrently(rows.sparkSession, searches)))
     for index, side in enumerate(sides):
         if hot.get(index):
-            rows = _salted_join(rows, side, hot[index])
+            rows = _join_salted(_salted(rows, side.keys, hot[index]), side, hot[index])
         else:
             table = side.table if index in large else F.broadcast(side.table)
             rows = _join(rows, table, side.keys, side.match_nulls, "left")
     return rows
 
 
+@contextmanager
+def laid_out(table: DataFrame, n_partitions: int, *keys: str) -> Iterator[DataFrame]:
+    """Cache a table partitioned and sorted by ``keys``, so that joins on them leave it in place.
+
+    The cache keeps its lineage, so what a lost executor held is computed again.
+    """
+    cached = table.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner relies on a cache's layout only once it has been filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+@contextmanager
+def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[Side], DataFrame]]:
+    """Give a function that left-joins one side to the same stored rows, as often as needed.
+
+    The first time a key has a large side, its hot values are found and the rows are cached, salted
+    and partitioned by it. From then on only the sides are shuffled.
+    """
+
+    @cache
+    def salted_by(*keys: str) -> tuple[DataFrame, list[int]]:
+        hot = hot_keys(rows, keys)
+        layout = laid_out(_salted(rows, keys, hot), _join_partitions(rows), *keys, "_salt")
+        return cleanup.enter_context(layout), hot
+
+    def join(side: Side) -> DataFrame:
+        if fits_broadcast(side.table):
+            return lookup_all(rows, [side])
+        cached, hot = salted_by(*side.keys)
+        return _join_salted(cached, side, hot)
+
+    with ExitStack() as cleanup:
+        yield join
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill half a shuffle partition or more on their own."""
+    """Hashes of all keys that would fill half a shuffle partition or more on their own."""
+    most_hot_keys = 2 * _join_partitions(rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = counts.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    largest = counts.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1)
     if not largest:
         return []
-    threshold = largest[0]["count"] / (2 * shuffle_partitions(rows.sparkSession))
+    threshold = largest[0]["count"] / most_hot_keys
     return [key for key, count in largest if key is not None and count >= threshold]
 
 
@@ -100,18 +140,28 @@ def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     return marked.where(~F.col("_known")).drop("_known")
 
 
-def _salted_join(rows: DataFrame, side: Side, hot: Sequence[int]) -> DataFrame:
-    salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
-    is_hot = F.xxhash64(*side.keys).isin(*hot)
+def _join_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
+
+
+def _n_salts(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    return F.when(is_hot, max(_join_partitions(rows), MIN_SALTS)).otherwise(1)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
     # Unlike a random number, this salt stays the same when a lost task runs again. The input
     # partition is part of it so that identical rows are separated too.
     ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), _n_salts(rows, keys, hot))
+    return rows.withColumn("_salt", salt)
+
+
+def _join_salted(salted: DataFrame, side: Side, hot: Sequence[int]) -> DataFrame:
+    all_salts = F.sequence(F.lit(0), _n_salts(salted, side.keys, hot) - 1)
     # Keys are hashed by type, so both sides must agree on it to agree on what is hot.
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in side.keys}
+    same_types = {key: F.col(key).cast(salted.schema[key].dataType) for key in side.keys}
     table = side.table.withColumns(same_types).withColumn("_salt", F.explode(all_salts))
-    salted = rows.withColumn("_salt", salt)
     return _join(salted, table, [*side.keys, "_salt"], side.match_nulls, "left").drop("_salt")
 
 

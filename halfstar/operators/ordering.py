@@ -35,13 +35,13 @@ class SortedValues:
     """
 
     def __init__(self, counts: DataFrame) -> None:
-        """Index distinct rows with their number of ``copies``; see :meth:`of` for plain rows."""
+        """Index distinct rows with their number of ``copies``, which are cheap to read again."""
         self._ranges = None
         self._opened: dict[int, SortedValues] = {}
         parts = counts.take(MAX_LOCAL_VALUES + 1)
         if len(parts) > MAX_LOCAL_VALUES:
             order = [name for name in counts.columns if name != "copies"]
-            self._ranges = _store_in_ranges(materialize(counts), order)
+            self._ranges = _store_in_ranges(counts, order)
             parts = self._ranges.groupBy("_range").agg(F.sum("copies").alias("copies")).collect()
         self._parts = sorted(parts)
         self._ends = list(accumulate((part.copies for part in self._parts), initial=0))
@@ -49,7 +49,8 @@ class SortedValues:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SortedValues":
-        return cls(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+        """Index plain rows, which are read once."""
+        return cls(materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))))
 
     def at(self, position: int) -> Located:
         """The row at a position counted from 1."""

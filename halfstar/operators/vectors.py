@@ -32,20 +32,20 @@ def elementwise(template: str, width: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
 
 
-def vector_sum(vector: str) -> Column:
+def vector_sum(vector: str, weight: Column | None = None) -> Column:
     """An aggregate that adds up arrays of doubles; it suits few rows with long arrays."""
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weight))
 
 
 def inner_product(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
 
 
-def times(vector: str, matrix: np.ndarray, centre: np.ndarray | float = 0.0) -> Column:
-    """``(vector - centre) @ matrix`` for a small local matrix."""
+def times(vector: str, matrix: np.ndarray) -> Column:
+    """``vector @ matrix`` for a small local matrix."""
 
     def multiply(vectors: pa.Array) -> pa.Array:
-        return as_lists((as_matrix(vectors) - centre) @ matrix)
+        return as_lists(as_matrix(vectors) @ matrix)
 
     return F.arrow_udf(multiply, "array<double>")(vector)
 

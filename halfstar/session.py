@@ -36,11 +36,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks should share a shuffle whose partitions Spark will not merge by itself.
 
-    That is the session's setting, but on a single machine no more than it has cores.
+    That is the session's setting or, where none was made, one task for each core.
     """
-    configured, context = int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext
-    is_single_machine = context.master.startswith("local")
-    return min(configured, context.defaultParallelism) if is_single_machine else configured
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """Folders on any Hadoop file system, with outputs that appear whole or not at all."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, Self
@@ -41,6 +41,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._location))
+
     def depth(self) -> int:
         """The number of components in the folder's absolute path."""
         return self._files.makeQualified(self._location).depth()
@@ -82,8 +86,12 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[Self]:
         """Give a hidden folder to fill, and publish it as ``name`` if the block succeeds."""
-        attempt, target = self.new_subfolder("_attempt"), self / name
+        attempt = self.new_subfolder("_attempt")
         yield attempt
+        self._publish(attempt, name)
+
+    def _publish(self, attempt: Self, name: str) -> None:
+        target = self / name
         if target.exists():
             raise FileExistsError(f"{target.path} already exists; outputs are never replaced")
         if not self._files.rename(attempt._location, target._location):
@@ -113,6 +121,18 @@ class Folder:
         writes = [partial(self.write, name, table) for name, table in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def write_parts(self, table: DataFrame, column: str, names: Sequence[str]) -> None:
+        """In one pass, store the rows whose ``column`` is one of ``names`` under that name."""
+        wanted = table.where(table[column].isin(*names)).withColumn("part", table[column])
+        with self.temporary_subfolder("_attempt") as attempt:
+            wanted.write.mode("append").partitionBy("part").parquet(attempt.path)
+            for name in names:
+                if (part := attempt / f"part={name}").exists():
+                    self._files.createNewFile((part / "_SUCCESS")._location)
+                    self._publish(part, name)
+                else:
+                    self.write(name, table.limit(0))
+
     def has_table(self, name: str) -> bool:
         """Whether a finished table is stored under this name."""
         table = self / name

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def output_folder(spark: SparkSession, path: str | None, *purpose: object) -> Folder:
@@ -41,14 +41,15 @@ def output_folder(spark: SparkSession, path: str | None, *purpose: object) -> Fo
     return Folder(spark, path).claim(*purpose) if purpose else Folder(spark, path)
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a table once, store it in the shared folder and read it back.
 
     The copy survives the loss of any executor, ends the lineage, and has a measured size, which
     is what decides whether a later join may broadcast it. It lasts until the enclosing
-    :func:`scratch_scope` ends, or else as long as the application.
+    :func:`scratch_scope` ends, or else as long as the application. A filter on a ``partition_by``
+    column reads only its own rows; those columns come last.
     """
-    return _store(_current_scratch(table.sparkSession), table)
+    return _store(_current_scratch(table.sparkSession), table, *partition_by)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -71,9 +72,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _open_scope.reset(token)
 
 
-def _store(scratch: Folder, table: DataFrame) -> DataFrame:
+def _store(scratch: Folder, table: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch.new_subfolder("table").path
-    table.write.mode("append").parquet(path)
+    table.write.mode("append").parquet(path, partitionBy=list(partition_by))
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -81,6 +82,11 @@ def _current_scratch(spark: SparkSession) -> Folder:
     return _open_scope.get() or _session_scratch(spark, shared_root(spark))
 
 
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="halfstar-")).as_uri()
+
+
 @cache
 def _session_scratch(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, root).new_subfolder("halfstar-scratch", until_exit=True)

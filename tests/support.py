@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -26,14 +27,35 @@ ARROW_TYPES = {
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the test session otherwise leaves at their defaults."""
+    """Apply settings, and afterwards put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the dictionary holds how many rows its jobs have read and shuffled."""
+    context, group, rows = spark.sparkContext, uuid4().hex, {"read": 0, "shuffled": 0}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        rows["read"] += stage.inputRecords()
+        rows["shuffled"] += stage.shuffleWriteRecords()
 
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:

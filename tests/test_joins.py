@@ -37,6 +37,11 @@ def test_hot_keys_are_found_and_null_is_one(skewed):
     assert hot_keys(skewed.limit(0), ["key"]) == []
 
 
+def test_any_number_of_hot_keys_is_found(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_keys(spark.range(3_000_000).selectExpr("id % 600 AS key"), ["key"])) == 600
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(skewed, side, no_broadcast, match_nulls):
     joined = lookup(skewed, side, "key", match_nulls=match_nulls)
