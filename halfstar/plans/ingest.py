@@ -12,7 +12,7 @@ from halfstar.operators.features import unique_catalogue
 from halfstar.operators.joins import lookup
 from halfstar.operators.profile import null_counts
 from halfstar.session import concurrently
-from halfstar.sources.archives import inspect_archives
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, inspect_archives
 from halfstar.sources.delimited import (
     accepted_ratings,
     check_rating_lines,
@@ -26,7 +26,7 @@ from halfstar.sources.replay import (
     restore_archives,
     restore_text_files,
     restored_archive_id,
-    restored_folder_name,
+    restored_file_digest,
 )
 from halfstar.sources.staging import stage_archives, stage_ratings
 from halfstar.sources.tables import read_table
@@ -80,14 +80,21 @@ def load_new_rating_files(spark: SparkSession, input_dir: str, output_dir: str)
     )
 
 
-def extract_archives(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def extract_archives(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    ratings_member: str = RATINGS_MEMBER,
+    movies_member: str = MOVIES_MEMBER,
+) -> DataFrame:
     """Extract the rating and catalogue lines of the zip files that are not extracted yet.
 
     Writes batches to ``extracted``; each has the lines, every archive's status, and a list of the
     damaged archives. Returns all lines extracted so far.
     """
-    output = output_folder(spark, output_dir, "extract_archives", input_dir)
-    return stage_archives(list_binary_files(spark, input_dir), output / "extracted")
+    members = Members((ratings_member,), (movies_member,))
+    output = output_folder(spark, output_dir, "extract_archives", input_dir, members)
+    return stage_archives(list_binary_files(spark, input_dir), output / "extracted", members)
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,11 +131,11 @@ def stage_rating_files(
     output = output_folder(spark, output_dir)
     landing = restore_text_files(data_dir, "rating_lines", output)
     parts = load_new_rating_files(spark, landing, output.path)
-    files = parts.groupBy(F.substring_index("file_name", "/", 1).alias("folder")).agg(
+    files = parts.groupBy(restored_file_digest("file_name").alias("digest")).agg(
         *(F.sum(name).alias(name) for name in ("n_rows", "n_valid", "rating_sum"))
     )
     names = read_table(spark, data_dir, "rating_lines").select("file_name").distinct()
-    return names.join(files, restored_folder_name("file_name") == F.col("folder")).drop("folder")
+    return names.join(files, F.sha2("file_name", 256) == F.col("digest")).drop("digest")
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,7 +164,7 @@ def quarantine_rating_lines(
     Writes ``accepted`` and ``quarantine``.
     """
     output = output_folder(spark, output_dir, "quarantine_rating_lines", data_dir)
-    checked = check_rating_lines(read_table(spark, data_dir, "rating_lines", spread=True))
+    checked = check_rating_lines(read_table(spark, data_dir, "rating_lines"))
     tables = {"accepted": accepted_ratings(checked), "quarantine": rejected_lines(checked)}
     return output.write_all(tables)["quarantine"]
 

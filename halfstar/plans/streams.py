@@ -1,7 +1,8 @@
 """The streaming jobs, run over the files that have arrived in the service's tables.
 
 Each call takes in what is new since the last call with the same ``output_dir`` and returns the
-current table. With an ``interval`` such as '1 minute' it keeps watching instead.
+current table. With an ``interval`` such as '1 minute' it keeps watching instead. A backlog is
+taken in ``batch_mb`` megabytes of files at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,81 +13,112 @@ from halfstar.sources.replay import restore_text_files
 from halfstar.sources.tables import read_table, read_valid_ratings, table_path
 from halfstar.sources.workspace import output_folder
 from halfstar.streaming import activity, effects, loading, scoring
-from halfstar.streaming.runner import FileStream
+from halfstar.streaming.runner import BATCH_MEGABYTES, FileStream
 
 
 def watch_rating_files(
-    spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Load rating files as they land in a folder, each line exactly once.
 
     Keeps ``ratings`` and ``quarantine``.
     """
     output = output_folder(spark, output_dir, "watch_rating_files", input_dir)
-    return loading.load_rating_lines(FileStream(input_dir, output, interval))
+    return loading.load_rating_lines(FileStream(input_dir, output, interval, _bytes(batch_mb)))
 
 
 def stream_ingest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Load the archived rating files through the streaming loader."""
     output = output_folder(spark, output_dir)
     landing = restore_text_files(data_dir, "rating_lines", output)
-    return watch_rating_files(spark, landing, output.path)
+    return watch_rating_files(spark, landing, output.path, batch_mb=batch_mb)
 
 
 def stream_rating_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Turn arriving events into model input rows, dropping redeliveries."""
     output = output_folder(spark, output_dir, "stream_rating_features", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     return loading.load_event_features(feed, read_table(spark, data_dir, "movies"))
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep each user's current rating of each movie as events arrive late and out of order."""
     output = output_folder(spark, output_dir, "stream_latest_ratings", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     return loading.keep_latest_ratings(feed)
 
 
 def stream_weekly_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep the number and mean of ratings per review week, correcting past weeks as needed."""
     output = output_folder(spark, output_dir, "stream_weekly_ratings", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     return activity.keep_weekly_ratings(feed)
 
 
 def stream_top_titles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep a live chart of the ten titles rated most in the feed."""
     output = output_folder(spark, output_dir, "stream_top_titles", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     return activity.keep_title_chart(feed, read_table(spark, data_dir, "movies"))
 
 
 def stream_movie_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep the overall mean and every movie's shrunk effect current without refitting."""
     output = output_folder(spark, output_dir, "stream_movie_effects", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     history = read_valid_ratings(spark, data_dir)
     return effects.keep_movie_effects(feed, history, Shrinkage(STUDY_LAMBDA))
 
 
 def stream_user_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Update user effects as ratings arrive, so that new users get personal predictions."""
     output = output_folder(spark, output_dir, "stream_user_effects", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     history = read_valid_ratings(spark, data_dir)
     model = stored_model(output, lambda: movie_user_model(history))
     return effects.keep_user_effects(feed, model)
@@ -98,10 +130,11 @@ def stream_score_requests(
     output_dir: str | None = None,
     interval: str | None = None,
     model_dir: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Answer arriving prediction requests from the serving model, each exactly once."""
     output = output_folder(spark, output_dir, "stream_score_requests", data_dir)
-    requests = FileStream(_watched(data_dir, "score_requests"), output, interval)
+    requests = FileStream(_watched(data_dir, "score_requests"), output, interval, _bytes(batch_mb))
     model = serving_model(data_dir, output, model_dir)
     return scoring.answer_requests(requests, model, read_table(spark, data_dir, "movies"))
 
@@ -112,14 +145,19 @@ def stream_rmse_monitor(
     output_dir: str | None = None,
     interval: str | None = None,
     model_dir: str | None = None,
+    batch_mb: float = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Watch the serving model's daily error on arriving ratings, and flag the days that miss."""
     output = output_folder(spark, output_dir, "stream_rmse_monitor", data_dir)
-    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval)
+    feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
     model = serving_model(data_dir, output, model_dir)
     return scoring.watch_daily_error(feed, model, read_table(spark, data_dir, "movies"))
 
 
+def _bytes(megabytes: float) -> int:
+    return round(megabytes * 2**20)
+
+
 def _watched(data_dir: str, table: str) -> str:
     # A stream's plain path must be a folder, but a glob may match a single file as well.
     return table_path(data_dir, f"{{{table}}}")

@@ -7,6 +7,8 @@ block: a task holds an archive's compressed bytes but never a whole unpacked mem
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,25 @@ ARCHIVE_LINE_SCHEMA = "file_name STRING, member STRING, line_no BIGINT, line STR
 BLOCK_BYTES = 4 << 20
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
+class Members(NamedTuple):
+    """The full names of the members that hold ratings, and of those that hold the catalogue."""
+
+    ratings: tuple[str, ...] = (RATINGS_MEMBER,)
+    movies: tuple[str, ...] = (MOVIES_MEMBER,)
+
+
+def inspect_archives(archives: DataFrame, members: Members = Members()) -> DataFrame:
     """Add ``status``, ``n_rating_lines`` and ``n_movie_lines`` to rows with zip ``content``.
 
     An archive is damaged if it is no complete zip file or a wanted member fails to unpack, and
-    incomplete if a wanted member is missing. A count is null where there is nothing to count.
+    incomplete if it lacks ratings or catalogue. A count is null where there is nothing to count.
     """
-    line_counts = F.arrow_udf(_count_lines, "array<bigint>")
+
+    def count_lines(contents: pa.Array) -> pa.Array:
+        sizes = [_member_sizes(content.as_py(), members) for content in contents]
+        return pa.array(sizes, pa.list_(pa.int64()))
+
+    line_counts = F.arrow_udf(count_lines, "array<bigint>")
     counts = F.col("_line_counts")
     status = (
         F.when(counts.isNull(), DAMAGED)
@@ -44,33 +58,29 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, members: Members = Members()) -> DataFrame:
     """One row per line of the wanted members of rows with ``file_name`` and zip ``content``.
 
-    Lines end at LF or CRLF, and bytes that are not UTF-8 become U+FFFD. A damaged archive gives
-    no rows at all, not even from a member that is sound.
+    Lines end at LF or CRLF, and bytes that are not UTF-8 become U+FFFD. A checksum is known only
+    at a member's end, so :func:`inspect_archives` must have sorted out the damaged archives.
     """
-    return archives.select("file_name", "content").mapInArrow(_unpack, ARCHIVE_LINE_SCHEMA)
-
+    unpack = partial(_unpack, wanted={*members.ratings, *members.movies})
+    return archives.select("file_name", "content").mapInArrow(unpack, ARCHIVE_LINE_SCHEMA)
 
-def _count_lines(contents: pa.Array) -> pa.Array:
-    return pa.array([_member_sizes(content.as_py()) for content in contents], pa.list_(pa.int64()))
 
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], wanted: set[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_name, content in zip(batch["file_name"], batch["content"]):
-            data = content.as_py()
-            # A checksum is known only at a member's end, so the archive is read through once
-            # before any of its lines is released.
-            for member, n_lines in zip(MEMBERS, _member_sizes(data) or ()):
-                if n_lines:
-                    yield from _line_batches(file_name, member, data)
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                for member in sorted(wanted.intersection(archive.namelist())):
+                    yield from _line_batches(file_name, archive, member)
 
 
-def _line_batches(file_name: pa.Scalar, member: str, data: bytes) -> Iterator[pa.RecordBatch]:
+def _line_batches(
+    file_name: pa.Scalar, archive: zipfile.ZipFile, member: str
+) -> Iterator[pa.RecordBatch]:
     next_line_no = 1
-    with zipfile.ZipFile(io.BytesIO(data)) as archive, archive.open(member) as stream:
+    with archive.open(member) as stream:
         while block := stream.read(BLOCK_BYTES) + stream.readline():
             text = block.decode("utf-8", errors="replace").replace("\r\n", "\n")
             lines = text.removesuffix("\n").split("\n")
@@ -85,12 +95,13 @@ def _line_batches(file_name: pa.Scalar, member: str, data: bytes) -> Iterator[pa
             next_line_no += len(lines)
 
 
-def _member_sizes(data: bytes) -> list[int | None] | None:
-    """The line count of each wanted member, None if it is missing; None if there is damage."""
+def _member_sizes(data: bytes, members: Members) -> list[int | None] | None:
+    """The line count of each kind of member, None if it is missing; None if there is damage."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            present = set(archive.namelist())
-            return [_line_count(archive, name) if name in present else None for name in MEMBERS]
+            kinds = (set(names).intersection(archive.namelist()) for names in members)
+            count = partial(_line_count, archive)
+            return [sum(map(count, names)) if names else None for names in kinds]
     except MemoryError:
         raise
     except Exception:

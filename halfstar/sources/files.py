@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -28,6 +29,13 @@ class InputFiles:
         digest = hashlib.sha256("\n".join(self.names).encode()).hexdigest()
         return f"{len(self.names)} files, {digest}"
 
+    def rows_of(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the files. Their digests make one filter that needs no quoting."""
+        if len(names) == len(self.names):
+            return self.rows
+        digests = ", ".join(f"'{hashlib.sha256(name.encode()).hexdigest()}'" for name in names)
+        return self.rows.where(f"sha2(file_name, 256) IN ({digests})")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the text files at or below ``path``, blank ones included."""

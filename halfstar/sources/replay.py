@@ -1,21 +1,26 @@
 """Restoring archived deliveries as files, so that a backfill runs the same loaders as live data."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.folder import Folder
 from halfstar.sources.tables import read_table
 
+# Each batch lists the ids of the rows that it restored, where readers of the files do not look.
+LEDGER = "_restored/ids"
+BYTE_ORDER_MARK = "\ufeff"
+MARKED_LINES_PER_PART = 10_000
 
-def restored_folder_name(file_name: Column | str) -> Column:
-    """The folder that holds a restored text file; a digest, since names may hold anything."""
-    return F.concat(F.lit("file="), F.sha2(file_name, 256))
+
+def restored_file_digest(file_name: Column | str) -> Column:
+    """The SHA-256 of the original name of a restored text file; names may hold anything."""
+    return F.regexp_extract(file_name, "/file=([0-9a-f]+)/", 1)
 
 
 def restored_archive_id(file_name: Column | str) -> Column:
@@ -24,37 +29,55 @@ def restored_archive_id(file_name: Column | str) -> Column:
 
 
 def restore_text_files(data_dir: str, table: str, output: Folder) -> str:
-    """Write a table of raw lines back as text files, and return their folder.
+    """Write the raw lines that are not restored yet back as text files, and return their folder.
 
     Each original file becomes a folder of parts, so a huge one is written by many tasks.
     """
-
-    def write(folder: Folder) -> None:
-        lines = read_table(output.spark, data_dir, table)
-        parts = lines.select(F.sha2("file_name", 256).alias("file"), "line")
-        parts.write.mode("append").partitionBy("file").text(folder.path)
-
-    return _restore_once(data_dir, table, output, write)
+    landing, lines = _unrestored(data_dir, table, "line_id", output)
+    if lines is not None:
+        with landing.publishing(f"batch-{uuid4().hex}") as batch:
+            _text_parts(lines).write.mode("append").partitionBy("file", "part").text(batch.path)
+            lines.select("line_id").write.parquet((batch / LEDGER).path)
+    return landing.path
 
 
 def restore_archives(data_dir: str, output: Folder) -> str:
-    """Write the archived downloads back as ``<archive_id>.zip``, and return their folder."""
-
-    def write(folder: Folder) -> None:
-        archives = read_table(output.spark, data_dir, "rating_archives").drop("file_name")
-        archives.mapInArrow(partial(_write_files, uri=folder.uri()), "n BIGINT").count()
-
-    return _restore_once(data_dir, "rating_archives", output, write)
-
-
-def _restore_once(
-    data_dir: str, table: str, output: Folder, write: Callable[[Folder], None]
-) -> str:
-    landing = (output / f"landing/{table}").claim(data_dir)
-    if not (landing / "files").exists():
-        with landing.publishing("files") as attempt:
-            write(attempt)
-    return (landing / "files").path
+    """Write the downloads not restored yet as ``<archive_id>.zip``, and return their folder."""
+    landing, archives = _unrestored(data_dir, "rating_archives", "archive_id", output)
+    if archives is not None:
+        with landing.publishing(f"batch-{uuid4().hex}") as batch:
+            write = partial(_write_files, uri=landing.uri())
+            written = archives.drop("file_name").mapInArrow(write, "archive_id BIGINT")
+            written.write.parquet((batch / LEDGER).path)
+    return landing.path
+
+
+def _unrestored(
+    data_dir: str, table: str, key: str, output: Folder
+) -> tuple[Folder, DataFrame | None]:
+    """The landing folder and the rows that it lacks, or None if it is up to date."""
+    landing = (output / f"landing/{table}").claim(data_dir) / "files"
+    rows = read_table(output.spark, data_dir, table)
+    if not landing.has_match("batch-*"):
+        return landing, rows
+    new = rows.join(landing.read(f"batch-*/{LEDGER}", f"{key} BIGINT"), key, "anti")
+    return landing, None if new.isEmpty() else new
+
+
+def _text_parts(lines: DataFrame) -> DataFrame:
+    """Assign each ``line`` a ``file`` and a ``part``.
+
+    Text readers drop a byte order mark that opens a file. So lines that start with one get parts
+    of their own, which open with a spare mark.
+    """
+    file, is_marked = F.sha2("file_name", 256), F.col("line").startswith(BYTE_ORDER_MARK)
+    plain = lines.where(~is_marked).select(file, F.lit("plain"), "line")
+    marked = (
+        lines.where(is_marked)
+        .groupBy(file, F.expr(f"string(line_id div {MARKED_LINES_PER_PART})"))
+        .agg(F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n")))
+    )
+    return plain.union(marked).toDF("file", "part", "line")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -62,8 +85,9 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
             # A hidden name until the file is whole makes a retried task harmless.
-            unfinished = f"{folder}/.{uuid4().hex}"
-            with files.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(unfinished, f"{folder}/{archive_id}.zip")
-        yield pa.record_batch({"n": [batch.num_rows]})
+            unfinished, finished = f"{folder}/.{uuid4().hex}", f"{folder}/{archive_id}.zip"
+            if not files.get_file_info(finished).is_file:
+                with files.open_output_stream(unfinished, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                files.move(unfinished, finished)
+        yield batch.select(["archive_id"])

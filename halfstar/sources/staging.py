@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import local_table
-from halfstar.sources.archives import ARCHIVE_LINE_SCHEMA, DAMAGED, archive_lines, inspect_archives
+from halfstar.sources.archives import (
+    ARCHIVE_LINE_SCHEMA,
+    DAMAGED,
+    Members,
+    archive_lines,
+    inspect_archives,
+)
 from halfstar.sources.delimited import parse_lines
 from halfstar.sources.files import InputFiles
 from halfstar.sources.folder import Folder
@@ -33,7 +39,8 @@ def stage_files(
 
     Files are staged in batches. One rename publishes a batch's rows together with the ledger of
     the files they came from. A stop thus loses at most the open batch, whose files are in no
-    ledger and are staged again.
+    ledger and are staged again. Spark compares the listing with the ledgers; the new names are
+    then fetched piece by piece, because a scan can skip the other files only by name.
     """
     spark = target.spark
 
@@ -42,12 +49,14 @@ def stage_files(
             return local_table(spark, [], columns)
         return target.read(f"batch-*/{name}", columns)
 
-    done = {name for (name,) in stored("ledger", LEDGER_SCHEMA).collect()}
-    for names in batched((name for name in files.names if name not in done), files_per_batch):
-        is_all = len(names) == len(files.names)
-        raw = files.rows if is_all else files.rows.where(F.col("file_name").isin(*names))
+    pending = files.names
+    if target.names():
+        listed = local_table(spark, zip(files.names), LEDGER_SCHEMA)
+        new = listed.join(stored("ledger", LEDGER_SCHEMA), "file_name", "anti").sort("file_name")
+        pending = (name for (name,) in new.toLocalIterator())
+    for names in batched(pending, files_per_batch):
         with target.publishing(f"batch-{uuid4().hex}") as batch:
-            write_batch(raw, local_table(spark, zip(names), LEDGER_SCHEMA), batch)
+            write_batch(files.rows_of(names), local_table(spark, zip(names), LEDGER_SCHEMA), batch)
     return stored("rows", schema)
 
 
@@ -61,15 +70,16 @@ def stage_ratings(files: InputFiles, target: Folder) -> DataFrame:
     return stage_files(files, write_batch, target, f"{LEDGER_SCHEMA}, {RATING_SCHEMA}")
 
 
-def stage_archives(files: InputFiles, target: Folder) -> DataFrame:
-    """Stage zip files as their members' lines, and list the ``damaged`` archives."""
+def stage_archives(files: InputFiles, target: Folder, members: Members = Members()) -> DataFrame:
+    """Stage zip files as the lines of the wanted ``members``, and list the ``damaged`` archives."""
 
     def write_batch(archives: DataFrame, listed: DataFrame, batch: Folder) -> None:
-        inspected = listed.join(inspect_archives(archives).drop("content"), "file_name", "left")
+        inspected = inspect_archives(archives, members).drop("content")
         # An empty file is listed but never read, and it is no zip file.
-        ledger = inspected.fillna({"status": DAMAGED})
-        stored = batch.write_all({"rows": archive_lines(archives), "ledger": ledger})
-        damaged = stored["ledger"].where(F.col("status") == DAMAGED)
-        batch.write("damaged", damaged.select("file_name"))
+        ledger = listed.join(inspected, "file_name", "left").fillna({"status": DAMAGED})
+        damaged = batch.write("ledger", ledger).where(F.col("status") == DAMAGED)[["file_name"]]
+        # A batch has a bounded number of files.
+        sound = archives.join(F.broadcast(damaged), "file_name", "anti")
+        batch.write_all({"rows": archive_lines(sound, members), "damaged": damaged})
 
     return stage_files(files, write_batch, target, ARCHIVE_LINE_SCHEMA)

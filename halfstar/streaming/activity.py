@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.weeks import HALF_WEEK, review_week
 from halfstar.operators.deliveries import valid_events
-from halfstar.operators.profile import title_chart
+from halfstar.operators.ordering import top_with_ties
 from halfstar.sources.incremental import UpsertTable, VersionedTable
 from halfstar.sources.tables import FEED_SCHEMA
-from halfstar.streaming.runner import FileStream
+from halfstar.streaming.runner import FileStream, join_side
 
 
 def keep_weekly_ratings(stream: FileStream) -> DataFrame:
@@ -36,17 +36,19 @@ def keep_weekly_ratings(stream: FileStream) -> DataFrame:
     return weeks.read()
 
 
-def keep_title_chart(stream: FileStream, movies: DataFrame) -> DataFrame:
-    """Keep the ten most rated titles in ``chart``, from running counts in ``movie_counts``."""
-    counts = UpsertTable(
-        stream.output / "movie_counts", "movie_id BIGINT, n_ratings BIGINT", ["movie_id"]
-    )
+def keep_title_chart(stream: FileStream, movies: DataFrame, places: int = 10) -> DataFrame:
+    """Keep the most rated titles in ``chart``.
+
+    Counts only grow, so a new chart is made from the last one and the titles that a batch changed.
+    """
     chart = VersionedTable(stream.output / "chart", "title STRING, n_ratings BIGINT, rank INT")
 
     def store(batch_no: int, changed: DataFrame) -> None:
-        counts.write(batch_no, changed)
-        chart.write(batch_no, title_chart(counts.read(), movies))
-
-    events = valid_events(stream.read(FEED_SCHEMA))
-    stream.run(events.groupBy("movie_id").agg(F.count("*").alias("n_ratings")), store, "update")
-    return chart.read()
+        contenders = chart.read().drop("rank").unionByName(changed).groupBy("title")
+        counts = contenders.agg(F.max("n_ratings").alias("n_ratings"))
+        chart.write(batch_no, top_with_ties(counts, "n_ratings", places))
+
+    with join_side(movies.select("movie_id", "title"), "movie_id") as titles:
+        events = valid_events(stream.read(FEED_SCHEMA)).join(titles, "movie_id", "left")
+        stream.run(events.groupBy("title").agg(F.count("*").alias("n_ratings")), store, "update")
+    return chart.read().orderBy("rank", "title")

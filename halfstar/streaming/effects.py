@@ -1,4 +1,8 @@
-"""Streams that update movie and user effects between refits."""
+"""Streams that update movie and user effects between refits.
+
+Running totals live in the stream's state, and a batch upserts only the keys that it changed.
+Effects are derived from the stored totals on reading, so they are current after every batch.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,83 +10,61 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel, Shrinkage
 from halfstar.operators.deliveries import valid_events
 from halfstar.operators.profile import rating_totals
-from halfstar.sources.incremental import UpsertTable, VersionedTable
+from halfstar.sources.folder import Folder
+from halfstar.sources.incremental import UpsertTable
 from halfstar.sources.tables import FEED_SCHEMA
-from halfstar.streaming.runner import FileStream
+from halfstar.streaming.runner import FileStream, join_side
 
 
 def keep_movie_effects(stream: FileStream, history: DataFrame, shrinkage: Shrinkage) -> DataFrame:
-    """Keep every movie's effect in ``movie_effects``, starting from the valid ``history``.
+    """Store the valid ``history`` once as ``history_totals``, and keep ``feed_totals`` current."""
+    stream.output.write("history_totals", rating_totals(history, "movie_id"))
+    changed = rating_totals(valid_events(stream.read(FEED_SCHEMA)), "movie_id")
+    stream.run(changed, _movie_totals(stream.output).write, "update")
+    return read_movie_effects(stream.output, shrinkage)
 
-    The history is read once. After that a batch adds its totals to the stored ones, and since
-    that moves the overall mean, it rewrites every movie's effect.
-    """
-    effects = VersionedTable(
-        stream.output / "movie_effects",
-        "movie_id BIGINT, n_ratings BIGINT, n_new BIGINT, rating_sum DOUBLE,"
-        " mu DOUBLE, mean_rating DOUBLE, shrunk_effect DOUBLE",
-    )
-    sums = ("n_ratings", "n_new", "rating_sum")
-
-    def with_effects(totals: DataFrame) -> DataFrame:
-        mu = totals.selectExpr("sum(rating_sum) / sum(n_ratings)").scalar()
-        above_mean = F.expr("rating_sum - n_ratings * mu")
-        return totals.withColumn("mu", mu).withColumns(
-            {
-                "mean_rating": F.expr("rating_sum / n_ratings"),
-                "shrunk_effect": shrinkage.effect("movie_id", above_mean, F.col("n_ratings")),
-            }
-        )
-
-    def store(batch_no: int, events: DataFrame) -> None:
-        added = rating_totals(events, "movie_id").withColumn("n_new", F.col("n_ratings"))
-        both = effects.read().select("movie_id", *sums).unionByName(added)
-        totals = both.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in sums))
-        effects.write(batch_no + 1, with_effects(totals))
-
-    if not effects.batches():
-        start = rating_totals(history, "movie_id").selectExpr("*", "0L AS n_new")
-        effects.write(0, with_effects(start))
-    stream.run(valid_events(stream.read(FEED_SCHEMA)), store)
-    return effects.read().drop("rating_sum", "mu")
+
+def read_movie_effects(output: Folder, shrinkage: Shrinkage) -> DataFrame:
+    """Every movie's effect around the mean of all ratings that have been stored so far."""
+    feed = _movie_totals(output).read().selectExpr("*", "n_ratings AS n_new")
+    both = output.read("history_totals").selectExpr("*", "0L AS n_new").unionByName(feed)
+    totals = both.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+    mu = both.selectExpr("sum(rating_sum) / sum(n_ratings)").scalar()
+    n, total = F.col("n_ratings"), F.col("rating_sum")
+    effect = shrinkage.effect("movie_id", total - n * mu, n).alias("shrunk_effect")
+    return totals.select("movie_id", n, "n_new", (total / n).alias("mean_rating"), effect)
 
 
 def keep_user_effects(stream: FileStream, model: BiasModel) -> DataFrame:
-    """Keep the effects of users with new events in ``user_effects``.
+    """Keep the residual totals of the users with new events current in ``feed_totals``.
 
-    ``model`` has movie and user effects. Its mean and its movie effects stay fixed, so a batch
-    changes only the users in it, each from their stored row or else from their history.
+    ``model`` has movie and user effects. Its mean and its movie effects stay fixed.
     """
-    effects = UpsertTable(
-        stream.output / "user_effects",
-        "user_id BIGINT, n_history BIGINT, n_new BIGINT, total DOUBLE, shrunk_effect DOUBLE",
-        ["user_id"],
-    )
-    sums = ("n_history", "n_new", "total")
-    history = model.effects["user_id"].selectExpr(
-        "user_id",
-        "n_ratings AS n_history",
-        "0L AS n_new",
-        f"effect * (n_ratings + {model.shrinkage.penalty}D) AS total",
+    residual = F.col("rating") - model.intercept - F.zeroifnull("effect")
+    with join_side(model.effects["movie_id"].drop("n_ratings"), "movie_id") as movies:
+        events = valid_events(stream.read(FEED_SCHEMA)).join(movies, "movie_id", "left")
+        by_user = events.groupBy("user_id")
+        changed = by_user.agg(F.count("*").alias("n_new"), F.sum(residual).alias("total"))
+        stream.run(changed, _user_totals(stream.output).write, "update")
+    return read_user_effects(stream.output, model)
+
+
+def read_user_effects(output: Folder, model: BiasModel) -> DataFrame:
+    """The effect of every user with new events, from those and from their history in ``model``."""
+    n_history = F.zeroifnull("n_ratings")
+    total = F.col("total") + F.zeroifnull("effect") * (n_history + model.shrinkage.penalty)
+    effect = model.shrinkage.effect("user_id", total, n_history + F.col("n_new"))
+    users = _user_totals(output).read().join(model.effects["user_id"], "user_id", "left")
+    return users.select(
+        "user_id", n_history.alias("n_history"), "n_new", effect.alias("shrunk_effect")
     )
-    effect = model.shrinkage.effect("user_id", F.col("total"), F.expr("n_history + n_new"))
-
-    def store(batch_no: int, events: DataFrame) -> None:
-        added = (
-            model.only("movie_id")
-            .with_residual(events)
-            .selectExpr("user_id", "0L AS n_history", "1L AS n_new", "residual AS total")
-        )
-        active = events.select("user_id").distinct()
-        stored = effects.read().select("user_id", *sums).join(active, "user_id", "semi")
-        unstored = history.join(active, "user_id", "semi").join(stored, "user_id", "anti")
-        changed = (
-            added.unionByName(stored)
-            .unionByName(unstored)
-            .groupBy("user_id")
-            .agg(*(F.sum(name).alias(name) for name in sums))
-        )
-        effects.write(batch_no, changed.withColumn("shrunk_effect", effect))
-
-    stream.run(valid_events(stream.read(FEED_SCHEMA)), store)
-    return effects.read().drop("total")
+
+
+def _movie_totals(output: Folder) -> UpsertTable:
+    schema = "movie_id BIGINT, n_ratings BIGINT, rating_sum DOUBLE"
+    return UpsertTable(output / "feed_totals", schema, ["movie_id"])
+
+
+def _user_totals(output: Folder) -> UpsertTable:
+    schema = "user_id BIGINT, n_new BIGINT, total DOUBLE"
+    return UpsertTable(output / "feed_totals", schema, ["user_id"])

@@ -1,12 +1,13 @@
 """Reading arriving files as a stream, and running a query so that it can resume."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.joins import laid_out
 from halfstar.session import PARTITIONS_SETTING, shuffle_partitions
 from halfstar.sources.folder import Folder
 
@@ -18,6 +19,10 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCH_MEGABYTES = 256
+# By default Spark skips a new file that is dated a week before the newest, as a backfill may be.
+ANY_FILE_AGE = f"{2**62}ms"
+
 # Queries start one at a time, since each changes the session's settings while it does.
 _STARTING = Lock()
 
@@ -34,12 +39,16 @@ class FileStream:
     input_path: str
     output: Folder
     interval: str | None = None
-    bytes_per_batch: int = 256 << 20
+    bytes_per_batch: int = BATCH_MEGABYTES << 20
 
     def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
         reader = self.output.spark.readStream.schema(schema).format(file_format)
-        options = {"maxBytesPerTrigger": self.bytes_per_batch, "recursiveFileLookup": True}
-        return reader.options(**options).load(self.input_path)
+        return reader.load(
+            self.input_path,
+            maxBytesPerTrigger=self.bytes_per_batch,
+            maxFileAge=ANY_FILE_AGE,
+            recursiveFileLookup=True,
+        )
 
     def run(
         self, rows: DataFrame, store: Callable[[int, DataFrame], None], mode: str = "append"
@@ -71,6 +80,11 @@ class FileStream:
             query.stop()
 
 
+def join_side(table: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """Cache a static table laid out by ``key``, so that no micro-batch shuffles it again."""
+    return laid_out(table, shuffle_partitions(table.sparkSession), key)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Change the session just while a query starts, which takes its own copy of the settings."""

@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from halfstar.plans import ingest, upkeep
+from halfstar.plans import ingest, streams, upkeep
 from halfstar.session import local_table
 from halfstar.sources import archives
 from halfstar.sources.archives import MEMBERS, RATINGS_MEMBER
@@ -95,6 +95,37 @@ def test_only_new_files_are_staged(spark, tmp_path):
     assert written.items() <= files_below(target).items()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [ingest.stage_rating_files, ingest.unpack_archives, streams.stream_ingest_ratings],
+    ids=lambda job: job.__name__,
+)
+def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, tmp_path, output, job):
+    lines = [(1, "a", "1::2::3::4"), (2, "b", "5::6::4::8"), (3, "a", "1::2::3::4")]
+    downloads = [(no, "export.zip", zip_bytes({RATINGS_MEMBER: line})) for no, _, line in lines]
+    data_dir = write_tables(tmp_path, rating_lines=lines[:1], rating_archives=downloads[:1])
+    assert job(spark, data_dir, output.path).count() == 1
+    written = files_below(output.path)
+
+    write_tables(tmp_path, rating_lines=lines, rating_archives=downloads)
+    assert_same_rows(job(spark, data_dir, output.path), job(spark, data_dir))
+    assert written.items() <= files_below(output.path).items()
+
+
+def test_a_byte_order_mark_spoils_an_id_wherever_its_line_lands(spark, tmp_path):
+    marked, plain = "\ufeff1::2::3::4", "1::2::3::4"
+    lines = [(1, "a", marked), (2, "a", marked), (3, "b", plain), (4, "b", marked)]
+    found = ingest.ingest_ratings(spark, write_tables(tmp_path, rating_lines=lines))
+    assert_same_rows(found, [(1, 2, 3.0, 4), *[(None, 2, 3.0, 4)] * 3])
+
+
+def test_other_members_can_be_extracted(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.zip").write_bytes(zip_bytes({"v2/stars": "new", RATINGS_MEMBER: "old"}))
+    found = ingest.extract_archives(spark, str(tmp_path / "in"), output.path, "v2/stars")
+    assert_same_rows(found, [("a.zip", "v2/stars", 1, "new")])
+
+
 def test_a_half_written_batch_is_staged_again(spark, tmp_path, output):
     landing, staged = tmp_path / "in", []
     landing.mkdir()

@@ -1,6 +1,8 @@
 """Streams that get their input in several deliveries and are stopped along the way."""
 
+import os
 import threading
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from halfstar.plans import ingest_sql, streams, streams_sql
 from halfstar.sources.incremental import AppendTable
 from halfstar.streaming.runner import STATE_DEFAULTS, FileStream
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, table_rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, table_rows
 
 FINAL_RESULTS = {
     streams.stream_rating_features: streams_sql.EVENT_FEATURES,
@@ -24,6 +26,11 @@ FINAL_RESULTS = {
 }
 
 
+def date_back(file: Path, years: int) -> None:
+    """Make a file look like a backfill that was copied with its old modification time."""
+    os.utime(file, (time.time() - years * 365 * 86_400,) * 2)
+
+
 def stop_in_next_batch(monkeypatch, run, *, after_storing: bool) -> None:
     """Run a stream and break it before the batch is committed, with its output stored or not."""
     real_run = FileStream.run
@@ -56,6 +63,7 @@ def test_deliveries_and_stops_do_not_change_the_result(
             rows = pq.read_table(Path(awkward_dir, name))
             (live / name).mkdir(exist_ok=True)
             pq.write_table(rows[third::3], live / name / f"delivery-{third}.parquet")
+            date_back(live / name / f"delivery-{third}.parquet", years=third)
 
     def run():
         return job(spark, str(live), output.path)
@@ -84,11 +92,25 @@ def test_every_landed_line_is_loaded_or_quarantined_once(
     (landing / "first.dat").write_bytes("".join(lines[0::2]).encode())
     stop_in_next_batch(monkeypatch, run, after_storing=True)
     (landing / "second.dat").write_bytes("".join(lines[1::2]).encode())
+    date_back(landing / "second.dat", years=1)
     assert_matches_sql(run(), ingest_sql.VALID_TYPED_RATINGS, awkward_dir)
     rejected = run_sql(ingest_sql.REJECTED_LINES, awkward_dir).select(["line", "reason"])
     assert_same_rows(output.read("quarantine").select("line", "reason"), rejected)
 
 
+@pytest.mark.parametrize("job", [streams.stream_movie_effects, streams.stream_user_effects])
+def test_a_batch_writes_only_the_keys_that_it_changed(spark, tmp_path, output, job):
+    history = [(no, no, 3.0, 0) for no in range(50)]
+    pq.write_table(arrow_table("ratings", history), tmp_path / "ratings.parquet")
+    (tmp_path / "rating_feed.parquet").mkdir()
+    for age, ids in enumerate([[50], range(50)]):
+        file = tmp_path / "rating_feed.parquet" / f"{age}.parquet"
+        pq.write_table(arrow_table("rating_feed", [(no, *history[no % 50], 9) for no in ids]), file)
+        date_back(file, years=age)
+    assert job(spark, str(tmp_path), output.path, batch_mb=1 / 1024).count() == 50
+    assert [output.read(f"feed_totals/batch={no}").count() for no in (0, 1)] == [50, 1]
+
+
 def test_a_backlog_is_cut_into_batches(tmp_path, output):
     for name in "abc":
         (tmp_path / f"{name}.txt").write_text(f"{name}\n")
