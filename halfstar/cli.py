@@ -3,12 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from halfstar.plans import (
     catalogue,
     charts,
+    comparison,
     estimates,
     evaluation,
     exploration,
@@ -27,6 +29,7 @@ from halfstar.session import build_session
 
 JOB_MODULES = (
     study,
+    comparison,
     ingest,
     upkeep,
     catalogue,
@@ -44,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules that start from a session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -57,15 +60,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose options follow each job's parameters."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="also write the result to a new folder")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -73,19 +76,26 @@ def build_parser() -> argparse.ArgumentParser:
             is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=parameter.annotation if parameter.annotation in (int, float) else str,
+                type=_reader(parameter.annotation),
                 required=is_required,
                 default=None if is_required else parameter.default,
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _reader(annotation: object) -> Callable[[str], object]:
+    """Numbers are read as such, settings as JSON, and all else as text."""
+    return annotation if annotation in (int, float) else getattr(annotation, "from_json", str)
+
+
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     master, settings, rows, save, name = map(options.pop, ("master", "conf", "rows", "save", "job"))
     spark = build_session(master, dict(setting.split("=", 1) for setting in settings))
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -1,28 +1,22 @@
 """Latent user and movie factors, learned by ALS from what the movie and user effects leave."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import ID_TERMS, STUDY_LAMBDA, BiasModel, Shrinkage, fit_effects
 from halfstar.models.evaluation import rmse
 from halfstar.operators.joins import Side, lookup_all
-from halfstar.operators.ordering import with_position
+from halfstar.operators.sparse import CELLS_PER_BLOCK, blocked_matrix
 from halfstar.operators.vectors import elementwise, inner_product
 from halfstar.session import concurrently
 from halfstar.sources.folder import Folder
-from halfstar.sources.workspace import materialize, materialize_all
-
-# ALS solves each id in one task. An id with more ratings than this is dealt out to several slots,
-# and its vector is the mean of theirs.
-RATINGS_PER_SLOT = 50_000
-RATINGS_PER_BLOCK = 5_000_000
+from halfstar.sources.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -92,66 +86,45 @@ class FactorModel:
         )
 
 
-class FactorTrainer:
-    """Prepares stored ratings once, so that several settings can be fitted on them."""
-
-    def __init__(self, train: DataFrame, ratings_per_slot: int = RATINGS_PER_SLOT) -> None:
-        self.base = fit_effects(train, Shrinkage(STUDY_LAMBDA), ID_TERMS)
-        numbering = [
-            partial(_number_slots, effects, key, ratings_per_slot)
-            for key, effects in self.base.effects.items()
-        ]
-        self._slots = dict(zip(ID_TERMS, concurrently(train.sparkSession, numbering)))
-        sides = [
-            Side(slots.where("part = 0").selectExpr(key, f"slot {key}_at", f"parts {key}_n"), key)
-            for key, slots in self._slots.items()
-        ]
-        pair_hash = "xxhash64(user_id, movie_id)"
-        self._cells = materialize(
-            lookup_all(residual_cells(self.base, train), sides).selectExpr(
-                *(f"{key}_at + pmod({pair_hash}, {key}_n) AS {key}" for key in ID_TERMS), "value"
-            )
-        )
-
-    def fit(self, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-        spark = self._cells.sparkSession
-        if not self.base.n_ratings:
-            empty = {key: spark.createDataFrame([], _vector_schema(key)) for key in ID_TERMS}
-            return FactorModel(self.base, settings, empty)
-        cores = spark.sparkContext.defaultParallelism
-        blocks = max(cores, math.ceil(self.base.n_ratings / RATINGS_PER_BLOCK))
-        learned = ALS(
-            rank=settings.rank,
-            regParam=settings.penalty,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="user_id",
-            itemCol="movie_id",
-            ratingCol="value",
-        ).fit(self._cells)
-        by_slot = {"movie_id": learned.itemFactors, "user_id": learned.userFactors}
-        mean_vector = elementwise("avg(features[{i}])", settings.rank).alias("vector")
-        vectors = materialize_all(
-            *(
-                self._slots[key].join(factors, F.expr("slot = id")).groupBy(key).agg(mean_vector)
-                for key, factors in by_slot.items()
-            )
-        )
-        return FactorModel(self.base, settings, dict(zip(by_slot, vectors)))
+def fit_factors(
+    train: DataFrame,
+    grid: Sequence[FactorSettings] = (DEFAULT_SETTINGS,),
+    cells_per_block: int = CELLS_PER_BLOCK,
+) -> list[FactorModel]:
+    """Fit a model for each setting on stored ratings, which are laid out once for all of them.
+
+    Users and movies take turns, and every turn solves each id's ridge regression exactly. Its
+    normal equations are sums over its ratings, so a popular movie can be spread over many tasks.
+    """
+    spark, base = train.sparkSession, fit_effects(train, Shrinkage(STUDY_LAMBDA), ID_TERMS)
+
+    def fit(settings: FactorSettings) -> FactorModel:
+        scale = (3 / settings.rank) ** 0.5 / 2.0**63
+        start = elementwise(f"xxhash64({settings.seed}, movie_id, {{i}}) * {scale}D", settings.rank)
+        movies = base.effects["movie_id"].select("movie_id", start.alias("vector"))
+        solve = partial(_solve_ridge, settings=settings)
+        for _ in range(settings.iterations):
+            users = by_user.reduce(movies, _normal_terms, solve)
+            movies = by_movie.reduce(users, _normal_terms, solve)
+        widened = F.col("vector").cast("array<double>")
+        vectors = (keep(table.withColumn("vector", widened)) for table in (movies, users))
+        return FactorModel(base, settings, dict(zip(ID_TERMS, vectors)))
+
+    with scratch_scope(spark) as keep:
+        cells = materialize(residual_cells(base, train))
+        with (
+            blocked_matrix(cells, "user_id", "movie_id", cells_per_block) as by_user,
+            blocked_matrix(cells, "movie_id", "user_id", cells_per_block) as by_movie,
+        ):
+            return concurrently(spark, [partial(fit, settings) for settings in grid])
 
 
 def score_settings(
     train: DataFrame, test: DataFrame, grid: Sequence[FactorSettings] = TUNING_GRID
 ) -> list[FactorScore]:
     """Fit every setting on ``train``, side by side, and score it on ``test``."""
-    trainer = FactorTrainer(train)
-
-    def try_out(settings: FactorSettings) -> FactorScore:
-        return trainer.fit(settings).score(test)
-
-    return concurrently(train.sparkSession, [partial(try_out, settings) for settings in grid])
+    models = fit_factors(train, grid)
+    return concurrently(train.sparkSession, [partial(model.score, test) for model in models])
 
 
 def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
@@ -160,11 +133,20 @@ def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
     return residuals.groupBy("user_id", "movie_id").agg(F.avg("residual").alias("value"))
 
 
-def _number_slots(effects: DataFrame, key: str, ratings_per_slot: int) -> DataFrame:
-    """Give every 64-bit id its run of consecutive slots, since ALS takes only 32-bit ids."""
-    parts = effects.selectExpr(key, f"ceil(n_ratings / {ratings_per_slot}) AS parts")
-    slots = parts.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    return with_position(slots, [key, "part"], "slot")
+def _normal_terms(residuals: np.ndarray, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """What a rating adds to its id's count, right-hand side and upper triangle of the matrix."""
+    yield np.ones_like(residuals)
+    yield from (residuals * coordinate for coordinate in vectors)
+    yield from (vectors[i] * vectors[j] for i, j in zip(*np.triu_indices(len(vectors))))
+
+
+def _solve_ridge(sums: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    rank = settings.rank
+    counts, targets, triangles = np.hsplit(sums, [1, 1 + rank])
+    matrices, (rows, columns) = np.empty((len(sums), rank, rank)), np.triu_indices(rank)
+    penalised = triangles + settings.penalty * counts * (rows == columns)
+    matrices[:, rows, columns] = matrices[:, columns, rows] = penalised
+    return np.linalg.solve(matrices, targets[..., None])[..., 0]
 
 
 def _vector_schema(key: str) -> str:

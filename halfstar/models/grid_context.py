@@ -1,34 +1,33 @@
 """The genres, year and week effects of a whole grid, fitted on sums instead of ratings.
 
 A term's effects need the residual total of each of its keys. What an earlier term takes off that
-total is its effects times how often their keys occur together with this one. These tables stop
-growing once all genres, years and weeks have been seen, so they are normally small enough for
-NumPy. Their size is checked, and beyond the limit the same steps run as Spark joins.
+total is its effects times how often their keys occur together with this one. Totals and effects
+are arrays with one slot per setting, so a term costs one aggregation however large the grid is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_array
 from halfstar.models.bias import ID_TERMS, Shrinkage
-from halfstar.models.user_blocks import shrunk
 from halfstar.operators.joins import lookup
-from halfstar.operators.vectors import as_matrix
-from halfstar.session import concurrently
+from halfstar.operators.vectors import vector_sum
 from halfstar.sources.workspace import materialize
 
-# The most values, of any one table, that are collected.
-MAX_LOCAL_ENTRIES = 20_000_000
 
-SUMS = ("n_train", "n_test", "train_total", "test_total")
+def count_pairs(rows: DataFrame, context: Sequence[str]) -> DataFrame:
+    """In one scan, the ratings per ``fold`` and pair of keys, for every two ``context`` terms."""
+    sets = [["fold", *pair] for pair in combinations(context, 2)] or [["fold", *context]]
+    grouped = (F.when(F.grouping(term) == 0, term) for term in context)
+    return rows.groupingSets(sets, "fold", *context).agg(
+        F.concat_ws(" ", *grouped).alias("pair"), F.count("*").alias("n_ratings")
+    )
 
 
 @dataclass(frozen=True)
@@ -38,118 +37,64 @@ class ContextProblem:
     ``totals`` has a row per ``term``, ``fold`` and key. Its ``sums`` are the key's training rows,
     their residual total in each setting, and then the same for its test rows. The movie and user
     terms have one row each, whose test totals are their change to the squared test error.
-    ``keys`` has the ``fold`` and the context keys of every rating.
+    ``pair_counts`` comes from :func:`count_pairs`. Both tables are stored.
     """
 
     totals: DataFrame
-    keys: DataFrame
+    pair_counts: DataFrame
     context: Sequence[str]
     settings: Sequence[Shrinkage]
     folds: int
 
-    @property
-    def terms(self) -> list[str]:
-        return [*ID_TERMS, *self.context]
-
-    def error_changes(self, max_local_entries: int = MAX_LOCAL_ENTRIES) -> np.ndarray:
+    def error_changes(self) -> np.ndarray:
         """How much each term changes the squared test error, by fold, setting and term."""
-        pairs = {it: self.keys.groupBy("fold", *it).count() for it in combinations(self.context, 2)}
-        widths = [2 * (len(self.settings) + 1), *(len(it.columns) for it in pairs.values())]
-        collected = concurrently(
-            self.keys.sparkSession,
-            [
-                partial(_collect_up_to, table, max_local_entries // width)
-                for table, width in zip([self.totals, *pairs.values()], widths)
-            ],
-        )
-        if any(table is None for table in collected):
-            return self._fit_by_joins(pairs)
-        totals, local_pairs = collected[0], dict(zip(pairs, collected[1:]))
-        return np.array([self._fit_locally(totals, local_pairs, it) for it in range(self.folds)])
-
-    def _fit_locally(
-        self, totals: pa.Table, pairs: Mapping[tuple[str, str], pa.Table], fold: int
-    ) -> np.ndarray:
-        changes = np.zeros((len(self.settings), len(self.terms)))
-        if not totals.num_rows:
-            return changes
-        penalties = np.array([setting.penalty for setting in self.settings])
-        levels, effects = {}, {}
-        for position, term in enumerate(self.terms):
-            own = totals.filter((pc.field("term") == term) & (pc.field("fold") == fold))
-            # Each key becomes two rows, for training and for test.
-            n, remaining = np.hsplit(as_matrix(own["sums"]).reshape(2 * len(own), -1).copy(), [1])
-            if term in ID_TERMS:
-                changes[:, position] = remaining[1]
-                continue
-            levels[term] = own[term].combine_chunks()
-            for other, known in effects.items():
-                together = pairs[other, term]
-                theirs, ours = (_positions(together[it], levels[it]) for it in (other, term))
-                rows = 2 * ours + (together["fold"].to_numpy() == fold)
-                counts = together["count"].to_numpy().astype(float)
-                for slot, effect in enumerate(known.T):
-                    remaining[:, slot] -= np.bincount(rows, counts * effect[theirs], len(remaining))
-            n_train, n_test = n[0::2], n[1::2]
-            damping = np.maximum(n_train, 1) ** [term in it.damped for it in self.settings]
-            effects[term] = shrunk(remaining[0::2], n_train, penalties) / damping
-            changes[:, position] = _error_change(effects[term], n_test, remaining[1::2]).sum(axis=0)
-        return changes
-
-    def _fit_by_joins(self, pairs: Mapping[tuple[str, str], DataFrame]) -> np.ndarray:
-        width = len(self.settings)
-        totals = materialize(self.totals).selectExpr("*", f"explode(sequence(0, {width - 1})) slot")
-        places = ("0", f"{width + 1}", "slot + 1", f"slot + {width + 2}")
-        totals = totals.selectExpr("*", *(f"sums[{at}] {name}" for at, name in zip(places, SUMS)))
-
-        of_ids = totals.where(F.col("term").isin(*ID_TERMS))
-        parts = [of_ids.select("fold", "slot", "term", F.col("test_total").alias("change"))]
-        change = _error_change(F.col("effect"), F.col("n_test"), F.col("test_total"))
+        terms, width = [*ID_TERMS, *self.context], len(self.settings)
+        of_ids = self.totals.where(F.col("term").isin(*ID_TERMS))
+        parts = [of_ids.select("fold", "term", F.slice("sums", -width, width).alias("change"))]
+        # Taking e off n residuals that sum to t changes their squares by e * (n * e - 2 * t).
+        change = F.expr("zip_with(effect, test_total, (e, t) -> e * (n_test * e - 2 * t))")
         effects: dict[str, DataFrame] = {}
         for term in self.context:
-            own = totals.where(F.col("term") == term).select("fold", term, "slot", *SUMS)
-            taken = [self._taken_off(term, it, pairs[it, term], effects[it]) for it in effects]
-            effects[term] = materialize(self._effects(term, reduce(DataFrame.union, taken, own)))
-            parts.append(effects[term].select("fold", "slot", F.lit(term), change))
-
-        changes = np.zeros((self.folds, width, len(self.terms)))
-        summed = reduce(DataFrame.union, parts).groupBy("fold", "slot", "term").sum("change")
-        for fold, slot, term, total in summed.collect():
-            changes[fold, slot, self.terms.index(term)] = total
+            taken = [self._taken_off(term, other, known) for other, known in effects.items()]
+            fitted = self._effects(term, reduce(DataFrame.union, taken, self._own_sums(term)))
+            effects[term] = fitted if term == self.context[-1] else materialize(fitted)
+            parts.append(effects[term].select("fold", F.lit(term), change))
+
+        changes = np.zeros((self.folds, width, len(terms)))
+        summed = reduce(DataFrame.union, parts).groupBy("fold", "term").agg(vector_sum("change"))
+        for fold, term, by_setting in summed.collect():
+            changes[fold, :, terms.index(term)] = by_setting
         return changes
 
-    def _taken_off(self, term: str, other: str, together: DataFrame, known: DataFrame) -> DataFrame:
-        """What the ``known`` effects of an earlier term take off the sums of this term's keys."""
+    def _own_sums(self, term: str) -> DataFrame:
+        """Each key's training and test rows: their number ``n`` and ``total`` per setting."""
+        width = len(self.settings)
+        train = f"false, sums[0], 1D, slice(sums, 2, {width})"
+        test = f"true, sums[{width + 1}], 1D, slice(sums, {-width}, {width})"
+        halves = f"stack(2, {train}, {test}) AS (is_test, n, times, total)"
+        return self.totals.where(F.col("term") == term).selectExpr("fold", term, halves)
+
+    def _taken_off(self, term: str, other: str, known: DataFrame) -> DataFrame:
+        """What the ``known`` effects of an earlier term take off, in the form of the own sums."""
         every_fold = f"explode(sequence(0, {self.folds - 1})) AS fold"
-        per_trial = together.selectExpr(other, term, "count", "fold AS own_fold", every_fold)
-        effects = known.select("fold", other, "slot", "effect")
-        return lookup(per_trial, effects, ["fold", other], match_nulls=True).selectExpr(
-            *("fold", term, "slot", "0D AS n_train", "0D AS n_test"),
-            "IF(own_fold != fold, -count * effect, 0D) AS train_total",
-            "IF(own_fold = fold, -count * effect, 0D) AS test_total",
+        together = self.pair_counts.where(F.col("pair") == f"{other} {term}")
+        per_trial = together.selectExpr(other, term, "n_ratings", "fold AS own_fold", every_fold)
+        negated = known.selectExpr("fold", other, "transform(effect, e -> -e) AS total")
+        return lookup(per_trial, negated, ["fold", other], match_nulls=True).selectExpr(
+            "fold", term, "own_fold = fold", "0D", "double(n_ratings)", "total"
         )
 
     def _effects(self, term: str, sums: DataFrame) -> DataFrame:
-        penalty = F.get(double_array(it.penalty for it in self.settings), "slot")
-        is_damped = F.get(double_array(term in it.damped for it in self.settings), "slot")
-        divisor = (F.col("n_train") + penalty) * F.pow("n_train", is_damped)
-        return (
-            sums.groupBy("fold", term, "slot")
-            .agg(*(F.sum(name).alias(name) for name in SUMS))
-            .withColumn("effect", F.zeroifnull(F.try_divide("train_total", divisor)))
-        )
-
-
-def _error_change[T](effect: T, n: T, total: T) -> T:
-    """How taking ``effect`` off ``n`` residuals that sum to ``total`` changes their squares."""
-    return effect * (n * effect - 2 * total)
-
-
-def _collect_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:
-    """The whole table, or None if it has more rows than allowed."""
-    head = table.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
-
-
-def _positions(keys: pa.ChunkedArray, levels: pa.Array) -> np.ndarray:
-    return pc.index_in(keys, levels).to_numpy().astype(np.intp)
+        penalties = double_array(it.penalty for it in self.settings)
+        is_damped = double_array(term in it.damped for it in self.settings)
+
+        def shrunk(total: Column, slot: Column) -> Column:
+            divisor = (F.col("n_train") + penalties[slot]) * F.pow("n_train", is_damped[slot])
+            return F.zeroifnull(F.try_divide(total, divisor))
+
+        figures = []
+        for half, is_in in (("train", "int(NOT is_test)"), ("test", "int(is_test)")):
+            figures.append(F.expr(f"sum(n * {is_in}) AS n_{half}"))
+            figures.append(vector_sum("total", F.expr(f"times * {is_in}")).alias(f"{half}_total"))
+        by_key = sums.groupBy("fold", term).agg(*figures)
+        return by_key.withColumn("effect", F.transform("train_total", shrunk)).drop("train_total")

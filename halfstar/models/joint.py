@@ -6,9 +6,9 @@ most of their rows, so they are extrapolated by Anderson acceleration (Walker an
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ from halfstar.models.bias import (
     residual_totals,
     solve_term,
 )
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import Side, fits_broadcast, lookup_all, repeated_lookups
 from halfstar.sources.workspace import materialize
 
 # Terms that are the same for all ratings of a movie, in the order in which a sweep fits them.
@@ -35,6 +35,9 @@ MAX_SWEEPS = 300
 # Checking a fit costs a pass, which is not worth it while effects still move by more than this.
 UNSETTLED_CHANGE = 0.008
 
+# Gives the ratings' residual totals after some effects, by some keys.
+type Totals = Callable[[Mapping[str, DataFrame], Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class FitCheck:
@@ -65,14 +68,15 @@ def fit_jointly(
     n_ratings, mu = train.agg(F.count("*"), F.avg("rating")).first()
     cells, shrinkage = centred_cells(train, terms, mu), Shrinkage(penalty)
     history = _History(penalty)
-    for _ in range(MAX_SWEEPS):
-        effects = _sweep(cells, terms, shrinkage, history)
-        if history.extrapolate() <= min(UNSETTLED_CHANGE, max_step):
-            ordered = {term: effects[term].select(term, "n_ratings", "effect") for term in terms}
-            model = BiasModel(mu, n_ratings, shrinkage, ordered)
-            fit = check_fit(model, train)
-            if fit.largest_step <= max_step and fit.loss_gap <= max_loss_gap:
-                return model
+    with repeated_lookups(cells) as join:
+        for _ in range(MAX_SWEEPS):
+            effects = _sweep(partial(_totals_in_place, cells, join), terms, shrinkage, history)
+            if history.extrapolate() <= min(UNSETTLED_CHANGE, max_step):
+                ordered = {it: effects[it].select(it, "n_ratings", "effect") for it in terms}
+                model = BiasModel(mu, n_ratings, shrinkage, ordered)
+                fit = check_fit(model, train)
+                if fit.largest_step <= max_step and fit.loss_gap <= max_loss_gap:
+                    return model
     raise RuntimeError(f"the joint fit did not converge in {MAX_SWEEPS} sweeps")
 
 
@@ -158,14 +162,34 @@ def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
+def _totals_in_place(
+    cells: DataFrame,
+    join: Callable[[Side], DataFrame],
+    effects: Mapping[str, DataFrame],
+    keys: Sequence[str],
+) -> DataFrame:
+    """Residual totals without a shuffle of the cells.
+
+    Effects add up, so each large table of them is taken off by itself, in the layout of its key.
+    """
+    sides = {term: effect_side(term, table) for term, table in effects.items()}
+    small = {term: effects[term] for term, side in sides.items() if fits_broadcast(side.table)}
+    totals = residual_totals(cells, small, keys)
+    if len(small) == len(sides):
+        return totals
+    for term in sides.keys() - small.keys():
+        totals = totals.union(join(sides[term]).selectExpr(*keys, "0L", f"-{effect_column(term)}"))
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_ratings", "total")))
+
+
 def _sweep(
-    cells: DataFrame, terms: Sequence[str], shrinkage: Shrinkage, history: _History
+    totals_after: Totals, terms: Sequence[str], shrinkage: Shrinkage, history: _History
 ) -> dict[str, DataFrame]:
     """Refit the movies together with their traits, and then each other term."""
     traits = [term for term in MOVIE_TRAITS if term in terms]
     others = [term for term in terms if term not in ("movie_id", *traits)]
     current = {term: history.start[term] for term in others if term in history.start}
-    movies = materialize(residual_totals(cells, current, ["movie_id", *traits]))
+    movies = materialize(totals_after(current, ["movie_id", *traits]))
     trait_effects = _fit_traits(movies, traits, shrinkage, history)
 
     # The later passes look up a movie and its traits at once, as one combined effect.
@@ -180,7 +204,7 @@ def _sweep(
     current["movie_id"] = movies.selectExpr("movie_id", "combined AS effect")
     for term in others:
         current.pop(term, None)
-        totals = residual_totals(cells, current, [term])
+        totals = totals_after(current, [term])
         current[term] = history.record(term, solve_term(totals, term, shrinkage))
     return {**current, **trait_effects, "movie_id": movies}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.ratings import fold_number
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage
-from halfstar.models.grid import Score, score_grid, score_penalty_pairs
+from halfstar.models.grid import GridScorer, Score, score_grid, score_penalty_pairs
 from halfstar.models.user_blocks import Trials, prepare_trials
 from halfstar.session import local_table
 from halfstar.sources.workspace import materialize
@@ -54,13 +54,19 @@ def search_coarse_to_fine(trial: Trials, grid: Sequence[Shrinkage] = MIXED_GRID)
     """Score a few evenly spaced settings, then those around the best; return all that were tried.
 
     If the error has a single minimum along the grid, this finds it exactly: for 101 settings with
-    27 fits or fewer, in two passes.
+    27 fits or fewer, in two passes over ratings that are shuffled once.
     """
-    stride = max(math.isqrt(len(grid) // 2), 1)
-    coarse = score_grid(trial, grid[::stride])
-    centre = grid.index(best_of(coarse).shrinkage)
-    nearby = [*grid[max(centre - stride + 1, 0) : centre], *grid[centre + 1 : centre + stride]]
-    fine = score_grid(trial, nearby) if nearby else []
+    stride, scorer = max(math.isqrt(len(grid) // 2), 1), GridScorer(trial)
+    scorer.blocks.light.persist()
+    try:
+        # The planner relies on a cache's layout only once it has been filled.
+        scorer.blocks.light.count()
+        coarse = scorer.score(grid[::stride])
+        centre = grid.index(best_of(coarse).shrinkage)
+        nearby = [*grid[max(centre - stride + 1, 0) : centre], *grid[centre + 1 : centre + stride]]
+        fine = scorer.score(nearby) if nearby else []
+    finally:
+        scorer.blocks.light.unpersist()
     return sorted(coarse + fine, key=lambda score: score.shrinkage.penalty)
 
 

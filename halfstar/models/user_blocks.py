@@ -89,46 +89,55 @@ def train_test_trial(labelled: DataFrame, block_rows: int = BLOCK_ROWS) -> Trial
     return prepare_trials(rows, 1, block_rows)
 
 
-def summarize_blocks(
-    trials: Trials,
-    penalties: Sequence[float],
-    columns: Sequence[str],
-    summarize: Callable[[BlockTrial], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Call ``summarize`` on every block in every trial; its output must be additive over blocks.
-
-    ``penalties`` apply to the movie effects, and the blocks hold the extra ``columns``.
-    """
-    spark, means = trials.rows.sparkSession, trials.means
+@dataclass(frozen=True)
+class Blocks:
+    """The ratings with their movies' totals: ``light`` users by block, and any ``heavy`` ones."""
+
+    trials: Trials
+    light: DataFrame
+    heavy: DataFrame | None
+
+    def summarize(
+        self,
+        penalties: Sequence[float],
+        summarize: Callable[[BlockTrial], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``summarize`` on every block in every trial; its output must add up over blocks.
+
+        ``penalties`` apply to the movie effects.
+        """
+        means, heavy_block_rows = self.trials.means, self.trials.block_rows * HEAVY_BLOCK_SHARE
+
+        def of_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
+            for fold, mu in enumerate(means):
+                yield from summarize(_block_trial(block, fold, mu, penalties))
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _gather(batches, heavy_block_rows):
+                yield from of_block(block)
+
+        by_block = self.light.groupBy("block")
+        sums = by_block.applyInArrow(lambda block: pa.Table.from_batches(of_block(block)), schema)
+        if self.heavy is None:
+            return sums
+        totals = materialize(_user_totals(self.heavy, means, penalties))
+        return sums.unionByName(lookup(self.heavy, totals, "user_id").mapInArrow(in_place, schema))
+
+
+def in_blocks(trials: Trials, columns: Sequence[str] = ()) -> Blocks:
+    """Deal the ratings into blocks of whole users, taking some extra ``columns`` along."""
+    spark = trials.rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    blocks = math.ceil(max(trials.n_rows, 1) / trials.block_rows / cores) * cores
-    heavy_block_rows = trials.block_rows * HEAVY_BLOCK_SHARE
-
-    def of_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        for fold, mu in enumerate(means):
-            yield from summarize(_block_trial(block, fold, mu, penalties))
-
-    def by_user(whole_users: DataFrame) -> DataFrame:
-        return (
-            whole_users.selectExpr("*", f"pmod(hash(user_id), {blocks}) AS block")
-            .repartitionById(min(blocks, shuffle_partitions(spark)), "block")
-            .groupBy("block")
-            .applyInArrow(lambda block: pa.Table.from_batches(of_block(block)), schema)
-        )
-
-    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _gather(batches, heavy_block_rows):
-            yield from of_block(block)
-
+    n_blocks = math.ceil(max(trials.n_rows, 1) / trials.block_rows / cores) * cores
     needed = trials.rows.select("movie_id", "user_id", "rating", "fold", *columns)
-    rows = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id")
-    if trials.heavy_users is None:
-        return by_user(rows)
-    marked = lookup(rows, trials.heavy_users, "user_id")
-    light, heavy = (marked.where(it).drop("is_heavy") for it in ("is_heavy IS NULL", "is_heavy"))
-    with_totals = lookup(heavy, materialize(_user_totals(heavy, means, penalties)), "user_id")
-    return by_user(light).unionByName(with_totals.mapInArrow(in_place, schema))
+    light, heavy = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id"), None
+    if trials.heavy_users is not None:
+        marked = lookup(light, trials.heavy_users, "user_id")
+        light, heavy = marked.where("is_heavy IS NULL").drop("is_heavy"), marked.where("is_heavy")
+    dealt = light.selectExpr("*", f"pmod(hash(user_id), {n_blocks}) AS block")
+    n_tasks = min(n_blocks, shuffle_partitions(spark))
+    return Blocks(trials, dealt.repartitionById(n_tasks, "block"), heavy)
 
 
 def key_codes(keys: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:

@@ -1,5 +1,7 @@
 """Counts of rows that break what the models assume about ratings and the catalogue."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,12 @@ def count_violations(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _as_checks(counts: DataFrame) -> DataFrame:
     return counts.fillna(0).unpivot([], counts.columns, "check_name", "n_found")
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """Short text that changes with the tables' rows, but not with their order or their files."""
+    figures = []
+    for table in tables:
+        row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        figures += table.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
+    return hashlib.sha256(repr(figures).encode()).hexdigest()[:16]

@@ -1,7 +1,7 @@
 """Repeatable samples of ratings that do not depend on the order or layout of the input."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS, pair_digest
 from halfstar.operators.copies import number_copies
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import Located, SortedValues
 from halfstar.sources.workspace import materialize
 
@@ -25,8 +26,14 @@ TIE_BREAKS = ("ts", "rating", "user_id", "movie_id")
 STORED_DIGITS = 8
 BUCKET_DIGITS = 2
 
+# The drawn rows nearly always lie among this multiple of their share of the digests, the "front".
+FRONT_MARGIN = Fraction(11, 10)
+
 COPIES_PER_TASK = 5_000_000
 
+# A group of n rows is out of balance if a random draw misses its share by this times sqrt(n).
+BALANCE_BOUND = 3
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -46,6 +53,21 @@ class Draw:
         """The column in which :func:`store_for_draws` keeps the start of this draw's digest."""
         return f"_digest_{self.seed}"
 
+    @property
+    def zone(self) -> str:
+        """The stored column that tells whether the digest lies behind the front."""
+        return f"behind_{self.seed}_{self.front_end}"
+
+    @property
+    def front_end(self) -> str:
+        """The last bucket of digests in the front."""
+        last = math.floor(self.share * FRONT_MARGIN * 16**BUCKET_DIGITS)
+        return f"{min(last, 16**BUCKET_DIGITS - 1):0{BUCKET_DIGITS}x}"
+
+    def zones_up_to(self, digests: Iterable[str]) -> Column:
+        """A filter that skips the files behind the front, if all of ``digests`` lie within it."""
+        return F.col(self.zone) <= any(it[:BUCKET_DIGITS] > self.front_end for it in digests)
+
 
 class _Cut(NamedTuple):
     """A stratum's last drawn row, and whether the next row has the same stored digits."""
@@ -55,9 +77,14 @@ class _Cut(NamedTuple):
 
 
 def store_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the ratings' four fields with the start of each draw's digest, hashing them once."""
+    """Store the ratings' four fields with the start of each draw's digest, hashing them once.
+
+    Each draw's front gets files of its own, so the drawn rows can be read without the others.
+    """
     starts = {it.column: F.expr(f"left({pair_digest(it.seed)}, {STORED_DIGITS})") for it in draws}
-    return materialize(ratings.select(*RATING_FIELDS).withColumns(starts))
+    zones = {it.zone: F.substring(it.column, 1, BUCKET_DIGITS) > it.front_end for it in draws}
+    digested = ratings.select(*RATING_FIELDS).withColumns(starts)
+    return materialize(digested.withColumns(zones), *zones)
 
 
 def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
@@ -66,36 +93,63 @@ def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
     Strata lie between the distinct quartiles of the rating. Of a stratum's n rows, exactly the
     first ceil(share * n) by seeded digest, then time, then rating, are candidates.
 
-    The ratings are neither sorted nor shuffled: counting scans find the last row of each quota,
-    and every row then compares itself with that cut. The ratings are first passed through
-    :func:`store_for_draws`, unless they come from there.
+    The ratings are not shuffled: one counting scan and a look at the front find the last row of
+    each quota, and every row then compares itself with that cut. The ratings are first passed
+    through :func:`store_for_draws`, unless they come from there.
     """
-    stored = ratings if draw.column in ratings.columns else store_for_draws(ratings, draw)
-    bounds, sizes = _strata(SortedValues.of(stored.select("rating")))
+    stored = ratings if draw.zone in ratings.columns else store_for_draws(ratings, draw)
+    bucket = F.substring(draw.column, 1, BUCKET_DIGITS).alias("bucket")
+    counts, copies = materialize(stored.groupBy("rating", bucket).count()), F.sum("count")
+    bounds, sizes = _strata(SortedValues(counts.groupBy("rating").agg(copies.alias("copies"))))
     stratum = " + ".join(["1", *(f"int(rating > {bound!r}D)" for bound in bounds)])
-    keyed = stored.selectExpr("*", f"{stratum} AS stratum")
-    cuts = _find_cuts(keyed, sizes, draw)
-    last_start = _by_stratum({no: cut.last.value[draw.column] for no, cut in cuts.items()})
-    marked = keyed.withColumn("candidate", F.col(draw.column) <= last_start)
+    keyed, counts = (it.withColumn("stratum", F.expr(stratum)) for it in (stored, counts))
+    by_bucket = SortedValues(counts.groupBy("stratum", "bucket").agg(copies.alias("copies")))
+    cuts = _find_cuts(keyed, by_bucket, sizes, draw)
+    starts = {no: cut.last.value[draw.column] for no, cut in cuts.items()}
+    is_drawn = draw.zones_up_to(starts.values()) & (F.col(draw.column) <= _by_stratum(starts))
+    marked = keyed.withColumn("candidate", is_drawn)
     if close := {no: cut.last for no, cut in cuts.items() if cut.is_close}:
         close_start = _by_stratum({no: last.value[draw.column] for no, last in close.items()})
         undecided = keyed.where(F.col(draw.column) == close_start)
         settled = [_settle_close_cut(undecided, last, draw) for last in close.values()]
         decided = marked.where(F.col(draw.column) != close_start)
         marked = decided.unionByName(materialize(reduce(DataFrame.unionByName, settled)))
-    return marked.drop(draw.column)
+    return marked.drop(*(name for name in stored.columns if name not in ratings.columns))
 
 
 def mark_random_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
     """Flag about ``draw.share`` of the rows as ``candidate``, each by a hash of its fields.
 
-    Identical rows would all hash alike, so a group of copies is sampled systematically: its hash
-    is a random start, from which every copy steps on by the share.
+    Identical rows hash alike, so many copies of one can upset the share of their movie, of their
+    rating value or of the table. That is checked. Only the rows of a movie that is out of balance
+    are then shuffled to tell their copies apart, and all rows only if that does not suffice.
     """
-    steps = draw.share.denominator
-    start = F.pmod(F.xxhash64(F.lit(draw.seed), *ratings.columns), F.lit(steps))
-    is_drawn = (start + F.col("copy_no") * draw.share.numerator) % steps < draw.share.numerator
-    return number_copies(ratings).withColumn("candidate", is_drawn).drop("copy_no")
+    marked = _drawn_by_hash(ratings.withColumn("copy_no", F.lit(0)), draw)
+    upset = _out_of_balance(marked, draw)
+    if upset.isEmpty():
+        return marked
+    flagged = lookup(marked, upset.dropna(), "movie_id")
+    again = number_copies(flagged.where("is_upset").select(*ratings.columns))
+    marked = flagged.where("is_upset IS NULL").drop("is_upset").union(_drawn_by_hash(again, draw))
+    if _out_of_balance(marked, draw).isEmpty():
+        return marked
+    return _drawn_by_hash(number_copies(ratings), draw)
+
+
+def _drawn_by_hash(numbered: DataFrame, draw: Draw) -> DataFrame:
+    """A row's hash is a random start, from which each further ``copy_no`` steps on by the share."""
+    steps, drawn = draw.share.denominator, draw.share.numerator
+    start = F.pmod(F.xxhash64(F.lit(draw.seed), *RATING_FIELDS), F.lit(steps))
+    is_drawn = (start + F.col("copy_no") * drawn) % steps < drawn
+    return numbered.withColumn("candidate", is_drawn).drop("copy_no")
+
+
+def _out_of_balance(marked: DataFrame, draw: Draw) -> DataFrame:
+    """A row per group whose share is off; ``movie_id`` is null for a rating value or the table."""
+    gap = F.abs(F.count_if("candidate") - float(draw.share) * F.count("*"))
+    is_upset = (gap > BALANCE_BOUND * F.sqrt(F.count("*"))).alias("is_upset")
+    groups = marked.groupingSets([["movie_id"], ["rating"], []], "movie_id", "rating")
+    return materialize(groups.agg(is_upset).where("is_upset").drop("rating"))
 
 
 def _strata(ratings: SortedValues) -> tuple[list[float], dict[int, int]]:
@@ -108,16 +162,18 @@ def _strata(ratings: SortedValues) -> tuple[list[float], dict[int, int]]:
     return [bound for bound, _ in inner], sizes
 
 
-def _find_cuts(keyed: DataFrame, sizes: Mapping[int, int], draw: Draw) -> dict[int, _Cut]:
+def _find_cuts(
+    keyed: DataFrame, by_bucket: SortedValues, sizes: Mapping[int, int], draw: Draw
+) -> dict[int, _Cut]:
     """Locate the last drawn row of every stratum: first its bucket of digests, then the row."""
     bucket = F.substring(draw.column, 1, BUCKET_DIGITS)
-    by_bucket = SortedValues.of(keyed.select("stratum", bucket.alias("bucket")))
     buckets = {
         no: by_bucket.at(rows_before + math.ceil(draw.share * size))
         for (no, size), rows_before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
     }
 
-    inside = keyed.where(bucket == _by_stratum({no: it.value.bucket for no, it in buckets.items()}))
+    wanted = {no: located.value.bucket for no, located in buckets.items()}
+    inside = keyed.where(draw.zones_up_to(wanted.values()) & (bucket == _by_stratum(wanted)))
     order = dict.fromkeys(["stratum", "digest", *TIE_BREAKS, *keyed.columns])
     digested = inside.withColumn("digest", F.expr(pair_digest(draw.seed)))
     by_row = SortedValues.of(digested.select(*order))

@@ -18,7 +18,7 @@ from halfstar.operators.sampling import (
     mark_stratified_sample,
     store_for_draws,
 )
-from halfstar.sources.workspace import materialize, materialize_all
+from halfstar.sources.workspace import materialize
 
 # The study's two draws: the hold-out from all ratings, then the test set from what remains.
 HOLDOUT_DRAW = Draw(Fraction(1, 10), seed=1)
@@ -26,26 +26,28 @@ TEST_DRAW = Draw(Fraction(1, 5), seed=2024)
 
 PARTS = ("train", "test", "holdout")
 
+NEARLY_ALL = Fraction(99, 100)
+YEAR_SECONDS = 365 * 86_400
+
 
 def hold_out_known(marked: DataFrame) -> DataFrame:
     """Add ``held_out``: true for a candidate whose user and movie each have a non-candidate row.
 
-    Candidates that fail this test do not vouch for one another. Only the candidates are joined,
-    and only to the few ids that have no other rows. ``marked`` is read several times.
+    Candidates that fail this test do not vouch for one another. One scan finds the few users and
+    movies that have no other rows, and only the candidates are joined to those.
     """
     keys = ("user_id", "movie_id")
     flags = [f"_only_drawn_{key}" for key in keys]
-    stranded = materialize_all(
-        *(
-            marked.groupBy(key).agg(F.bool_and("candidate").alias(flag)).where(flag)
-            for key, flag in zip(keys, flags)
-        )
-    )
-    sides = [Side(table, key) for table, key in zip(stranded, keys)]
+    by_id = marked.groupingSets([[key] for key in keys], *keys)
+    stranded = materialize(by_id.agg(F.bool_and("candidate").alias("flag")).where("flag"))
+    sides = [
+        Side(stranded.select(key, F.col("flag").alias(flag)).dropna(), key)
+        for key, flag in zip(keys, flags)
+    ]
     candidates = lookup_all(marked.where("candidate"), sides)
     decided = candidates.withColumn("held_out", F.isnull(F.coalesce(*flags))).drop(*flags)
     others = marked.where("NOT candidate").selectExpr("*", "false AS held_out")
-    return others.unionByName(materialize(decided))
+    return others.unionByName(materialize(decided, "held_out"))
 
 
 def stratified_split(ratings: DataFrame, draw: Draw, kept: str, held_out: str) -> DataFrame:
@@ -87,15 +89,25 @@ def random_split(ratings: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
     return decided.selectExpr("* EXCEPT (held_out)", "IF(held_out, 'test', 'train') AS split")
 
 
-def split_by_time(ratings: DataFrame, share: float) -> DataFrame:
-    """Label as 'test' the latest whole review weeks that hold at most ``share`` of the ratings."""
+def split_by_time(ratings: DataFrame, share: float) -> tuple[DataFrame, int | None]:
+    """Label as 'test' the latest whole review weeks that hold at most ``share`` of the ratings.
+
+    Also returns the last week of 'train'. Ratings dated over a year after nearly all others come
+    from wrong clocks, and are left out rather than taken for the latest.
+    """
     if not 0 < share < 1:
         raise ValueError(f"the share must lie between 0 and 1, not {share}")
     week = F.coalesce(review_week("ts"), "ts")
-    weeks = SortedValues.of(ratings.select(week.alias("week")))
-    n_train = weeks.size - math.floor(Fraction(str(share)) * weeks.size)
-    last_trained = weeks.at(n_train).value.week if n_train else 0
-    return ratings.withColumn("split", F.when(week > last_trained, "test").otherwise("train"))
+    counts = materialize(ratings.groupBy(week.alias("week")).agg(F.count("*").alias("copies")))
+
+    def week_at(weeks: SortedValues, part_of_all: Fraction) -> int | None:
+        return weeks.at(math.ceil(part_of_all * weeks.size)).value.week if weeks.size else None
+
+    horizon = min((week_at(SortedValues(counts), NEARLY_ALL) or 0) + YEAR_SECONDS, 2**63 - 1)
+    plausible = SortedValues(counts.where(F.col("week") <= horizon))
+    last_trained = week_at(plausible, 1 - Fraction(str(share)))
+    label = F.when(week > last_trained, "test").otherwise("train")
+    return ratings.where(week <= horizon).withColumn("split", label), last_trained
 
 
 def audit_split(labelled: DataFrame) -> DataFrame:

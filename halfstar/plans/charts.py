@@ -1,10 +1,11 @@
 """The data behind the charts: histograms and the trend over release years."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from halfstar.models.bias import fit_effects
+from halfstar.models.bias import overall_mean
 from halfstar.operators.histogram import histogram, histogram_by_width
-from halfstar.operators.profile import rating_means
+from halfstar.operators.profile import rating_means, rating_totals
 from halfstar.operators.trend import local_quadratic_trend
 from halfstar.plans.profile import release_year_stats
 from halfstar.sources.tables import read_valid_ratings
@@ -36,8 +37,14 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies in 30 bins of how far their mean lies from the overall mean."""
-    model = fit_effects(read_valid_ratings(spark, data_dir), terms=["movie_id"])
-    return histogram(model.effects["movie_id"], "effect", "n_movies")
+    return effect_histogram(read_valid_ratings(spark, data_dir))
+
+
+def effect_histogram(ratings: DataFrame) -> DataFrame:
+    """The histogram of movie effects. Means are taken first, so that equal ones stay equal."""
+    totals = materialize(rating_totals(ratings, "movie_id").drop("movie_id"))
+    effect = F.expr("rating_sum / n_ratings") - F.lit(overall_mean(totals)[1])
+    return histogram(totals.withColumn("effect", effect), "effect", "n_movies")
 
 
 def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import ID_TERMS, STUDY_LAMBDA, BiasModel, Shrinkage, fit_effects
 from halfstar.models.factors import FactorModel
+from halfstar.models.registry import ModelRegistry
 from halfstar.operators.features import with_model_keys
-from halfstar.operators.splits import nested_split, part
+from halfstar.operators.splits import PARTS, nested_split, part
 from halfstar.sources.folder import Folder
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.sources.workspace import scratch_scope
+from halfstar.sources.workspace import output_folder, scratch_scope
 
 
-def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings, stored with their ``split``: 'train', 'test' or 'holdout'."""
+def split_ratings(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+    """The valid ratings, stored by their ``split``: 'train', 'test' or 'holdout'.
+
+    Jobs that are given the same ``split_dir`` share one split, which the first of them makes.
+    """
+    ratings = read_valid_ratings(spark, data_dir)
+    if split_dir is not None:
+        shared = output_folder(spark, split_dir, "split_nested", data_dir)
+        return stored_parts(shared, PARTS, lambda: nested_split(ratings))
     with scratch_scope(spark) as keep:
-        return keep(nested_split(read_valid_ratings(spark, data_dir, spread=True)))
+        return keep(nested_split(ratings), "split")
 
 
-def study_rows(spark: SparkSession, data_dir: str, *, holdout: bool = False) -> DataFrame:
+def study_rows(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, *, holdout: bool = False
+) -> DataFrame:
     """The train and test ratings, and on request the hold-out, stored with their model keys."""
     with scratch_scope(spark) as keep:
-        labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
+        if split_dir is None:
+            labelled = nested_split(read_valid_ratings(spark, data_dir))
+        else:
+            labelled = split_ratings(spark, data_dir, split_dir)
         wanted = labelled if holdout else part(labelled, "train", "test")
-        return keep(with_model_keys(wanted, read_table(spark, data_dir, "movies")))
+        return keep(with_model_keys(wanted, read_table(spark, data_dir, "movies")), "split")
 
 
 def stored_tables(
@@ -58,12 +71,11 @@ def stored_unit(
 
 def stored_parts(output: Folder, names: Sequence[str], split: Callable[[], DataFrame]) -> DataFrame:
     """Keep each named part of a split as its own table, and read them back as one."""
-
-    def parts() -> list[DataFrame]:
-        labelled = split()
-        return [part(labelled, name) for name in names]
-
-    return reduce(DataFrame.unionByName, stored_tables(output, names, parts))
+    if missing := [name for name in names if not output.has_table(name)]:
+        with scratch_scope(output.spark):
+            output.write_parts(split(), "split", missing)
+    first = output.read(names[0])
+    return reduce(DataFrame.union, (output.read(name, first.schema) for name in names[1:]), first)
 
 
 def stored_model[Model: (BiasModel, FactorModel)](
@@ -90,7 +102,7 @@ def model_of_all_ratings(data_dir: str, output: Folder, shrinkage: Shrinkage) ->
 def serving_model(data_dir: str, output: Folder, model_dir: str | None = None) -> BiasModel:
     """The shrunk model that answers requests: the one in ``model_dir``, or else a fresh fit."""
     if model_dir is not None:
-        return BiasModel.load(Folder(output.spark, model_dir))
+        return ModelRegistry(Folder(output.spark, model_dir)).load()
     return model_of_all_ratings(data_dir, output, Shrinkage.mixed())
 
 

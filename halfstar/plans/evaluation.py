@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS
 from halfstar.models import evaluation
@@ -10,8 +11,8 @@ from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage, fit_effects
 from halfstar.operators.deliveries import valid_events
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import rows_not_in
-from halfstar.operators.splits import dev_holdout_split, nested_split, part, split_by_time
-from halfstar.plans.common import serving_model, study_rows
+from halfstar.operators.splits import dev_holdout_split, part, split_by_time
+from halfstar.plans.common import serving_model, split_ratings, study_rows
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
@@ -19,24 +20,25 @@ from halfstar.sources.workspace import output_folder
 STEP_COLUMNS = ("with_movie", "with_user", "with_genres", "with_year", "with_week")
 
 
-def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Score the two naive predictors that any model must beat: the training mean and 2.5."""
-    labelled = nested_split(read_valid_ratings(spark, data_dir, spread=True))
-    return evaluation.naive_errors(part(labelled, "train", "test"))
+    return evaluation.naive_errors(part(split_ratings(spark, data_dir, split_dir), "train", "test"))
 
 
-def model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_ladder(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Measure the training and test errors after adding each of the five unshrunk effects."""
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     return evaluation.errors_by_step(fit_effects(part(rows, "train")), rows)
 
 
-def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_test_ratings(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Predict every test rating with the first one to five unshrunk effects.
 
     A key that training lacks makes that prediction and the later ones null.
     """
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     model = fit_effects(part(rows, "train"))
     predictions = [
         model.prediction(ALL_TERMS[:step], strict=True).alias(name)
@@ -45,25 +47,27 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_effects(part(rows, "test")).select(*RATING_FIELDS, *predictions)
 
 
-def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_genre(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Show in which genres the shrunk model predicts well, and where it runs high or low."""
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     model = fit_effects(part(rows, "train"), Shrinkage.mixed())
     return evaluation.errors_by_genre(model, part(rows, "test"))
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Show where shrinkage pays: test errors with and without it, by amount of evidence."""
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     rules = (NO_SHRINKAGE, Shrinkage.mixed())
     fits = [partial(fit_effects, part(rows, "train"), rule) for rule in rules]
     plain, shrunk = concurrently(spark, fits)
     return evaluation.errors_by_support(plain, shrunk, part(rows, "test"))
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Check that test ratings average what the shrunk model predicts, and what clipping gains."""
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     model = fit_effects(part(rows, "train"), Shrinkage.mixed())
     return evaluation.calibration(model, part(rows, "test"))
 
@@ -73,11 +77,13 @@ def backtest_latest_weeks(spark: SparkSession, data_dir: str, share: float = 0.1
 
     A random split lets a model learn from the future and hides new users and movies. Here the
     test set is the last whole review weeks that together hold at most ``share`` of the ratings.
+    ``last_trained_week`` is the cut-off. Ratings from clocks far in the future are left out.
     """
     ratings, movies = read_valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
-    rows = split_by_time(ratings, share)
+    rows, cut_off = split_by_time(ratings, share)
     model = fit_effects(part(rows, "train"), Shrinkage.mixed(), movies=movies)
-    return evaluation.errors_by_familiarity(model, with_model_keys(part(rows, "test"), movies))
+    errors = evaluation.errors_by_familiarity(model, with_model_keys(part(rows, "test"), movies))
+    return errors.withColumn("last_trained_week", F.lit(cut_off).cast("long"))
 
 
 def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -99,7 +105,7 @@ def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around the hold-out error, to tell a real gap to a target from chance."""
-    rows = dev_holdout_split(read_valid_ratings(spark, data_dir, spread=True))
+    rows = dev_holdout_split(read_valid_ratings(spark, data_dir))
     movies = read_table(spark, data_dir, "movies")
     model = fit_effects(part(rows, "dev"), Shrinkage.mixed(), movies=movies)
     scored = model.predict(with_model_keys(part(rows, "holdout"), movies))

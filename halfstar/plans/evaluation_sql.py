@@ -78,12 +78,17 @@ FROM scored GROUP BY known_user, known_movie"""
 
 ERRORS_ON_LATEST_WEEKS = f"""
 WITH {VALID}, {ATTRIBUTES},
+counted AS (
+    SELECT *, 100 * count(*) OVER (ORDER BY review_week) >= 99 * count(*) OVER () AS is_last_percent
+    FROM ({with_keys("valid")})),
+horizon AS (SELECT min(review_week) + 365 * 86400 FROM counted WHERE is_last_percent),
 dated AS (
     SELECT *, 10 * count(*) OVER (ORDER BY review_week DESC) <= count(*) OVER () AS is_latest
-    FROM ({with_keys("valid")})),
+    FROM counted WHERE review_week <= (SELECT * FROM horizon)),
 {fitted("model", one_trial("dated", "NOT is_latest"))},
 scored AS (SELECT * FROM model WHERE is_latest)
-{_BY_FAMILIARITY}"""
+SELECT *, (SELECT max(review_week) FROM dated WHERE NOT is_latest) AS last_trained_week
+FROM ({_BY_FAMILIARITY})"""
 
 ERRORS_ON_FEED = f"""
 WITH {VALID}, {ATTRIBUTES}, {EVENTS},

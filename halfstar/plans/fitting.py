@@ -75,14 +75,18 @@ def joint_movie_user_effects(
 
 
 def joint_regression_rmse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = STUDY_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = STUDY_LAMBDA,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Fit all five terms as one ridge regression on the training set, and score the test set.
 
     Writes ``model``.
     """
     output = output_folder(spark, output_dir, "joint_regression_rmse", data_dir, penalty)
-    rows = study_rows(spark, data_dir)
+    rows = study_rows(spark, data_dir, split_dir)
     train, test = part(rows, "train"), part(rows, "test")
     model = stored_model(
         output,

@@ -10,7 +10,6 @@ from halfstar.operators.splits import (
     TEST_DRAW,
     audit_split,
     dev_holdout_split,
-    nested_split,
     part,
     random_split,
 )
@@ -21,7 +20,7 @@ from halfstar.sources.workspace import output_folder
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable 20% sample with an exact quota from each rating quartile."""
-    marked = mark_stratified_sample(read_valid_ratings(spark, data_dir, spread=True), TEST_DRAW)
+    marked = mark_stratified_sample(read_valid_ratings(spark, data_dir), TEST_DRAW)
     return marked.where("candidate").drop("candidate")
 
 
@@ -31,18 +30,17 @@ def split_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``dev`` and ``holdout``.
     """
     output = output_folder(spark, output_dir, "split_holdout", data_dir)
-    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    ratings = read_valid_ratings(spark, data_dir)
     return stored_parts(output, ["dev", "holdout"], lambda: dev_holdout_split(ratings))
 
 
 def split_nested(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside the hold-out, then a 20% test set from what remains.
 
-    Writes ``train``, ``test`` and ``holdout``.
+    Writes ``train``, ``test`` and ``holdout``. The modelling jobs accept this job's output folder
+    as their ``split_dir``.
     """
-    output = output_folder(spark, output_dir, "split_nested", data_dir)
-    ratings = read_valid_ratings(spark, data_dir, spread=True)
-    return stored_parts(output, ["train", "test", "holdout"], lambda: nested_split(ratings))
+    return split_ratings(spark, data_dir, output_folder(spark, output_dir).path)
 
 
 def approx_stratified_split(
@@ -53,7 +51,7 @@ def approx_stratified_split(
     Writes ``train`` and ``test``.
     """
     output = output_folder(spark, output_dir, "approx_stratified_split", data_dir)
-    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    ratings = read_valid_ratings(spark, data_dir)
     return stored_parts(output, ["train", "test"], lambda: random_split(ratings))
 
 
@@ -70,7 +68,7 @@ def repair_feed_holdout(
     Writes ``events`` with each event's verdict, ``test``, and ``train`` with the history.
     """
     output = output_folder(spark, output_dir, "repair_feed_holdout", data_dir)
-    output, history = output, read_valid_ratings(spark, data_dir)
+    history = read_valid_ratings(spark, data_dir)
 
     def judge_events() -> DataFrame:
         feed = valid_events(read_table(spark, data_dir, "rating_feed")).drop("received_ts")

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import NO_SHRINKAGE, BiasModel, Shrinkage, fit_effects
-from halfstar.models.evaluation import OBJECTIVE_RMSE, model_rmse, rmse
+from halfstar.models.evaluation import OBJECTIVE_RMSE, model_rmse, naive_errors, rmse
 from halfstar.models.grid import score_grid
 from halfstar.models.tuning import MIXED_GRID, best_of, curve_table
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.features import unique_catalogue, with_model_keys
+from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import lookup
-from halfstar.operators.splits import dev_holdout_split, nested_split, part, train_test_split
+from halfstar.operators.profile import rating_means
+from halfstar.operators.splits import dev_holdout_split, part, train_test_split
+from halfstar.plans.charts import effect_histogram
 from halfstar.plans.common import (
     stored_model,
     stored_parts,
@@ -22,8 +25,9 @@ from halfstar.plans.common import (
     study_rows,
 )
 from halfstar.plans.exploration import write_exploration
+from halfstar.plans.profile import FREQUENT_USER_RATINGS
+from halfstar.plans.settings import StudySettings
 from halfstar.session import concurrently, local_table
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.sources.delimited import (
     accepted_ratings,
     check_rating_lines,
@@ -34,8 +38,8 @@ from halfstar.sources.files import list_binary_files
 from halfstar.sources.folder import Folder
 from halfstar.sources.replay import restore_archives
 from halfstar.sources.staging import stage_archives
-from halfstar.sources.tables import MOVIE_SCHEMA, read_table, read_valid_ratings
-from halfstar.sources.workspace import output_folder
+from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
+from halfstar.sources.workspace import materialize, output_folder
 
 # The names under which the results are reported, in the order of the study's steps.
 OBJECTIVE_METHOD = "Objective"
@@ -56,22 +60,22 @@ REPORTED_DECIMALS = 5
 # A result: the method, its lambda if it has one, and its unrounded error.
 type Result = tuple[str, float | None, float | None]
 
-OBJECTIVE: Result = (OBJECTIVE_METHOD, None, OBJECTIVE_RMSE)
 
-
-def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def prepare_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Turn a folder of zipped exports into a development set and a hold-out, and return both.
 
     Writes ``extracted`` with its lists of damaged archives, ``catalogue``, ``valid_ratings``,
     ``quarantine``, ``dev`` and ``holdout``.
     """
-    archives = list_binary_files(spark, input_dir)
-    output = output_folder(spark, output_dir, "study", archives.fingerprint)
-    lines = stage_archives(archives, output / "extracted")
+    archives, members = list_binary_files(spark, input_dir), settings.members
+    output = output_folder(spark, output_dir, "study", archives.fingerprint, settings)
+    lines = stage_archives(archives, output / "extracted", members)
 
     def parse() -> list[DataFrame]:
-        checked = check_rating_lines(lines.where(F.col("member") == RATINGS_MEMBER))
-        entries = parse_lines(lines.where(F.col("member") == MOVIES_MEMBER), MOVIE_SCHEMA)
+        checked = check_rating_lines(lines.where(F.col("member").isin(*members.ratings)))
+        entries = parse_lines(lines.where(F.col("member").isin(*members.movies)), MOVIE_SCHEMA)
         catalogue = unique_catalogue(entries).drop("n_entries")
         return [catalogue, accepted_ratings(checked), rejected_lines(checked)]
 
@@ -79,51 +83,71 @@ def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     catalogue, ratings, _ = stored_tables(output, names, parse)
 
     def split() -> DataFrame:
-        described = lookup(dev_holdout_split(ratings), catalogue, "movie_id")
+        described = lookup(dev_holdout_split(ratings, settings.holdout), catalogue, "movie_id")
         return described.select(*ratings.columns, "title", "genres", "split")
 
     return stored_parts(output, ["dev", "holdout"], split)
 
 
-def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StudySettings = StudySettings()
+) -> DataFrame:
     """Run the whole study on a folder of zipped exports, and return its nine results.
 
-    On top of what :func:`prepare_exports` writes, this stores ``train``, ``test``, ``exploration``,
-    ``tuning_curve``, ``chosen_lambda``, ``leaderboard``, ``final_model``, ``holdout_model`` and
-    ``results``. Started again on the same folders, it computes only what is missing.
+    Writes what :func:`prepare_exports` and :func:`write_results` write, and ``exploration``.
+    Started again on the same folders with the same settings, it computes only what is missing.
     """
     output = Folder(spark, output_dir)
-    prepared = prepare_exports(spark, input_dir, output_dir).drop("title", "genres")
-    catalogue, dev = output.read("catalogue", MOVIE_SCHEMA), part(prepared, "dev")
+    dev = part(prepare_exports(spark, input_dir, output_dir, settings), "dev")
+    catalogue = output.read("catalogue", MOVIE_SCHEMA)
+    explore = partial(write_exploration, dev, catalogue, output / "exploration")
+    results, _ = concurrently(spark, [partial(write_results, output, settings), explore])
+    return results.drop("exact_rmse").orderBy("step")
+
+
+def write_results(output: Folder, settings: StudySettings) -> DataFrame:
+    """Develop and score the models in a folder that :func:`prepare_exports` has filled.
+
+    Writes ``settings``, ``train``, ``test``, ``baselines``, the training set's
+    ``movie_effect_histogram`` and ``frequent_user_histogram``, ``tuning_curve``, ``chosen_lambda``,
+    ``leaderboard``, ``final_model``, ``holdout_model``, and the ``results`` that it returns.
+    """
+    spark, catalogue = output.spark, output.read("catalogue", MOVIE_SCHEMA)
+    dev, holdout = (output.read(name, RATING_SCHEMA) for name in ("dev", "holdout"))
+    if not (output / "settings").exists():
+        with output.publishing("settings") as attempt:
+            attempt.write_json("settings.json", settings.to_dict())
+
+    def split() -> DataFrame:
+        return with_model_keys(train_test_split(dev, settings.test).drop("returned"), catalogue)
 
     def model_and_score() -> DataFrame:
-        rows = stored_parts(
-            output,
-            ["train", "test"],
-            lambda: with_model_keys(train_test_split(dev).drop("returned"), catalogue),
-        )
-        leaderboard, chosen = _develop(rows, output)
-        holdout = with_model_keys(part(prepared, "holdout"), catalogue)
+        leaderboard, chosen = _develop(rows, output, settings)
 
         def holdout_error() -> float | None:
             model = stored_model(output, partial(fit_effects, rows, chosen), "holdout_model")
-            return model_rmse(model, holdout)
+            return model_rmse(model, with_model_keys(holdout, catalogue))
 
         in_sample, held_out = concurrently(
             spark, [partial(_in_sample_error, rows, chosen, output), holdout_error]
         )
         errors = {FINAL_METHOD: in_sample, HOLDOUT_METHOD: held_out}
         last = [(method, chosen.penalty, error) for method, error in errors.items()]
-        return leaderboard.unionByName(_result_table(spark, last))
-
-    results, _ = concurrently(
-        spark,
-        [
-            partial(stored_table, output, "results", model_and_score),
-            partial(write_exploration, dev, catalogue, output / "exploration"),
-        ],
-    )
-    return results.orderBy("step")
+        return leaderboard.unionByName(_result_table(spark, last, settings.objective))
+
+    def user_histogram() -> DataFrame:
+        means = rating_means(part(rows, "train"), "user_id")
+        frequent = materialize(means.where(F.col("n_ratings") >= FREQUENT_USER_RATINGS))
+        return histogram(frequent, "mean_rating", "n_users")
+
+    rows = stored_parts(output, ["train", "test"], split)
+    tables = {
+        "results": model_and_score,
+        "baselines": partial(naive_errors, rows),
+        "movie_effect_histogram": partial(effect_histogram, part(rows, "train")),
+        "frequent_user_histogram": user_histogram,
+    }
+    return concurrently(spark, [partial(stored_table, output, *it) for it in tables.items()])[0]
 
 
 def prepare_dev_holdout(
@@ -141,24 +165,20 @@ def run_full_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Add the five effects in turn, tune the shrinkage, and rank each test error by the objective.
 
     Writes ``train``, ``test``, ``tuning_curve``, ``chosen_lambda`` and ``leaderboard``.
     """
     output = output_folder(spark, output_dir, "model_leaderboard", data_dir)
-    ratings = read_valid_ratings(spark, data_dir, spread=True)
-    movies = read_table(spark, data_dir, "movies")
-    rows = stored_parts(
-        output, ["train", "test"], lambda: with_model_keys(nested_split(ratings), movies)
-    )
-    leaderboard, _ = _develop(rows, output)
-    return leaderboard.drop("lambda_value").orderBy("step")
+    rows = stored_parts(output, ["train", "test"], lambda: study_rows(spark, data_dir, split_dir))
+    leaderboard, _ = _develop(rows, output, StudySettings())
+    return leaderboard.drop("lambda_value", "exact_rmse").orderBy("step")
 
 
 def final_model_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Refit the tuned model on train and test, and compare its test error with the objective.
 
@@ -168,18 +188,19 @@ def final_model_summary(
     output = output_folder(spark, output_dir, "final_model_summary", data_dir)
 
     def summarise() -> DataFrame:
-        rows = study_rows(spark, data_dir)
+        rows = study_rows(spark, data_dir, split_dir)
         chosen = _tuned_shrinkage(rows)
         final = (FINAL_METHOD, chosen.penalty, _in_sample_error(rows, chosen, output))
-        summary = _result_table(spark, [OBJECTIVE, final])
+        results = [(OBJECTIVE_METHOD, None, OBJECTIVE_RMSE), final]
+        summary = _result_table(spark, results, OBJECTIVE_RMSE).drop("exact_rmse")
         return summary.withColumn("in_sample", F.col("method") == FINAL_METHOD)
 
     return stored_table(output, "summary", summarise).orderBy("step").drop("step", "in_sample")
 
 
-def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Refit the tuned model on the development set, and score the untouched hold-out."""
-    rows = study_rows(spark, data_dir, holdout=True)
+    rows = study_rows(spark, data_dir, split_dir, holdout=True)
     chosen = _tuned_shrinkage(rows)
     model = fit_effects(part(rows, "train", "test"), chosen)
     return model.predict(part(rows, "holdout")).agg(
@@ -196,17 +217,20 @@ def _tuned_shrinkage(rows: DataFrame) -> Shrinkage:
     return best_of(score_grid(train_test_trial(rows), MIXED_GRID)).shrinkage
 
 
-def _develop(rows: DataFrame, output: Folder) -> tuple[DataFrame, Shrinkage]:
+def _develop(
+    rows: DataFrame, output: Folder, settings: StudySettings
+) -> tuple[DataFrame, Shrinkage]:
     """Score the unshrunk steps and the whole grid in one go, and store what was found."""
-    spark = output.spark
+    spark, objective = output.spark, settings.objective
 
     def score() -> list[DataFrame]:
-        plain, *curve = score_grid(train_test_trial(rows), [NO_SHRINKAGE, *MIXED_GRID])
+        plain, *curve = score_grid(train_test_trial(rows), [NO_SHRINKAGE, *settings.grid])
         best = best_of(curve)
         steps = [(method, None, error) for method, error in zip(MODEL_METHODS, plain.rmse_by_term)]
         tuned = (MODEL_METHODS[-1], best.shrinkage.penalty, best.rmse)
         errors = curve_table(spark, curve)
-        return [errors, errors.where("is_best"), _result_table(spark, [OBJECTIVE, *steps, tuned])]
+        results = [(OBJECTIVE_METHOD, None, objective), *steps, tuned]
+        return [errors, errors.where("is_best"), _result_table(spark, results, objective)]
 
     names = ["tuning_curve", "chosen_lambda", "leaderboard"]
     _, chosen, leaderboard = stored_tables(output, names, score)
@@ -223,9 +247,11 @@ def _in_sample_error(rows: DataFrame, shrinkage: Shrinkage, output: Folder) -> f
     return model_rmse(stored_model(output, refit, "final_model"), part(rows, "test"))
 
 
-def _result_table(spark: SparkSession, results: Sequence[Result]) -> DataFrame:
+def _result_table(spark: SparkSession, results: Sequence[Result], objective: float) -> DataFrame:
+    """Results as they are reported, and beside them the ``exact_rmse``."""
     rows = [(METHODS.index(result[0]), *result) for result in results]
     table = local_table(spark, rows, "step INT, method STRING, lambda_value DOUBLE, rmse DOUBLE")
-    gap = F.when(F.col("method") != OBJECTIVE_METHOD, F.col("rmse") - OBJECTIVE_RMSE)
+    gap = F.when(F.col("method") != OBJECTIVE_METHOD, F.col("rmse") - objective)
     exact = {"rmse": F.col("rmse"), "difference": gap}
-    return table.withColumns({name: F.bround(it, REPORTED_DECIMALS) for name, it in exact.items()})
+    rounded = {name: F.bround(it, REPORTED_DECIMALS) for name, it in exact.items()}
+    return table.withColumns(rounded | {"exact_rmse": F.col("rmse")})

@@ -15,14 +15,14 @@ from halfstar.sources.workspace import output_folder
 WHOLE_LAMBDAS = range(11)
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_sweep(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Score the shrunk five-effect model on the test set for 101 lambdas, and flag the best."""
-    trial = train_test_trial(study_rows(spark, data_dir))
+    trial = train_test_trial(study_rows(spark, data_dir, split_dir))
     return tuning.curve_table(spark, score_grid(trial, tuning.MIXED_GRID))
 
 
 def approx_best_lambda(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Find the best lambda with about a quarter of the full sweep's fits.
 
@@ -31,14 +31,16 @@ def approx_best_lambda(
     output = output_folder(spark, output_dir, "approx_best_lambda", data_dir)
 
     def search() -> DataFrame:
-        tried = tuning.search_coarse_to_fine(train_test_trial(study_rows(spark, data_dir)))
-        return tuning.curve_table(spark, tried).drop("lambda_no")
+        trial = train_test_trial(study_rows(spark, data_dir, split_dir))
+        return tuning.curve_table(spark, tuning.search_coarse_to_fine(trial)).drop("lambda_no")
 
     report = stored_table(output, "lambdas_tried", search)
     return report.where("is_best").drop("is_best")
 
 
-def compare_shrinkage_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_shrinkage_rules(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Compare no shrinkage, the study's mixed rule, and shrinking all five sums alike.
 
     Each rule is shown at its own best lambda.
@@ -48,7 +50,7 @@ def compare_shrinkage_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "mixed": tuning.MIXED_GRID,
         "sum": [Shrinkage(penalty) for penalty in tuning.LAMBDAS],
     }
-    trial = train_test_trial(study_rows(spark, data_dir))
+    trial = train_test_trial(study_rows(spark, data_dir, split_dir))
     scores = {it.shrinkage: it for it in score_grid(trial, [*rules["mixed"], *rules["sum"]])}
     best = {rule: tuning.best_of(scores[it] for it in grid) for rule, grid in rules.items()}
     rows = [(rule, score.shrinkage.penalty, score.rmse) for rule, score in best.items()]
@@ -57,7 +59,7 @@ def compare_shrinkage_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among the whole lambdas from 0 to 10 by five-fold cross-validation."""
-    ratings = read_valid_ratings(spark, data_dir, spread=True)
+    ratings = read_valid_ratings(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
     grid = [Shrinkage.mixed(penalty) for penalty in WHOLE_LAMBDAS]
     errors = tuning.cross_validate(with_model_keys(ratings, movies), grid)
@@ -69,9 +71,11 @@ def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_lambda_per_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_lambda_per_effect(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Give movies and users their own lambdas, tuning each in turn until neither changes."""
-    path = tuning.tune_in_turn(train_test_trial(split_ratings(spark, data_dir)))
+    path = tuning.tune_in_turn(train_test_trial(split_ratings(spark, data_dir, split_dir)))
     return local_table(
         spark,
         [(number, *pair) for number, pair in enumerate(path, 1)],

@@ -1,16 +1,38 @@
-"""Keeping the stored ratings sound and current: checks, appends and merges."""
+"""Keeping the stored ratings and the model sound and current: checks, merges and retraining."""
+
+import math
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS, is_valid_rating
-from halfstar.operators.deliveries import PAIR, distinct_events, newest_ratings, rating_changes
-from halfstar.operators.integrity import count_violations
+from halfstar.models.bias import Shrinkage, fit_effects
+from halfstar.models.evaluation import rmse
+from halfstar.models.registry import ModelRegistry
+from halfstar.operators.deliveries import (
+    PAIR,
+    distinct_events,
+    newest_ratings,
+    rating_changes,
+    valid_events,
+)
+from halfstar.operators.features import with_model_keys
+from halfstar.operators.integrity import content_digest, count_violations
 from halfstar.operators.joins import rows_not_in
+from halfstar.operators.ordering import with_position
+from halfstar.plans.common import stored_table
+from halfstar.session import concurrently, local_table
 from halfstar.sources.incremental import AppendTable, UpsertTable
 from halfstar.sources.tables import RATING_SCHEMA, read_table, read_valid_ratings
 from halfstar.sources.workspace import materialize, output_folder
 
+TRIAL_SHARE = Fraction(1, 5)
+TRIAL_SCHEMA = """
+    model STRING, version STRING, n_fitted BIGINT, mu DOUBLE, n_trial BIGINT, n_unseen BIGINT,
+    rmse DOUBLE"""
+
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, odd rating values, unknown and unrated movies, repeats and shared titles."""
@@ -52,6 +74,50 @@ def upsert_latest_ratings(
     return table.read()
 
 
+def retrain_and_publish_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain with the received events, try old and new on the latest, and publish the better.
+
+    The last fifth of the new events is kept back for the trial, which the retrained model must win
+    outright. Writes ``versions``, ``comparisons`` and ``releases``. Versions are named after what
+    they were fitted on, so a rerun on the same input adds nothing. The scoring jobs accept this
+    job's output folder as their ``model_dir``.
+    """
+    output = output_folder(spark, output_dir, "retrain_and_publish_model")
+    registry, movies = ModelRegistry(output), read_table(spark, data_dir, "movies")
+    history = read_valid_ratings(spark, data_dir)
+    fresh = rows_not_in(valid_events(read_table(spark, data_dir, "rating_feed")), history)
+    events = with_position(fresh, [F.desc("received_ts"), F.desc("event_id")], "age")
+    is_trial = F.col("age") < math.ceil(TRIAL_SHARE * events.count())
+    trial, earlier = (events.where(it).select(*RATING_FIELDS) for it in (is_trial, ~is_trial))
+
+    base, added = content_digest(history, movies), content_digest(earlier)
+    versions = {"current": f"current-{base}", "retrained": f"retrained-{base}-{added}"}
+
+    def try_out(name: str, ratings: DataFrame) -> tuple:
+        fit = partial(fit_effects, ratings, Shrinkage.mixed(), movies=movies)
+        model = registry.version(versions[name], fit)
+        if name == "current" and registry.published() is None:
+            registry.publish(versions[name])
+        scored = model.predict(with_model_keys(trial, movies))
+        errors = scored.agg(F.count("*"), F.count_if(F.col("n_unseen") > 0), rmse()).first()
+        return name, versions[name], model.n_ratings, model.mu, *errors
+
+    def compare() -> DataFrame:
+        inputs = {"current": history, "retrained": history.unionByName(earlier)}
+        rows = concurrently(spark, [partial(try_out, *named) for named in inputs.items()])
+        old, new = (row[-1] for row in rows)
+        winner = "retrained" if None not in (old, new) and new < old else "current"
+        table = local_table(spark, rows, TRIAL_SCHEMA)
+        return table.withColumn("published", F.col("model") == winner)
+
+    name = f"{base}-{added}-{content_digest(trial)}"
+    comparison = stored_table(output / "comparisons", name, compare)
+    registry.publish(comparison.where("published").first().version)
+    return comparison.drop("version")
+
+
 def _add_batch(table: AppendTable, rows: DataFrame) -> None:
     changes = materialize(rows)
     if not changes.isEmpty():

@@ -38,13 +38,20 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
-def predict(train: pd.DataFrame, rows: pd.DataFrame, penalties: Mapping[str, float]) -> pd.Series:
+def predict(
+    train: pd.DataFrame,
+    rows: pd.DataFrame,
+    penalties: Mapping[str, float],
+    damped: Sequence[str] = (),
+) -> pd.Series:
     """Fit shrunk effects one term after another, and predict ``rows``."""
+    null_keys = {"genres": "no genres known", "release_year": -1}
+    train, rows = train.fillna(null_keys), rows.fillna(null_keys)
     residual = train.rating - train.rating.mean()
     prediction = pd.Series(train.rating.mean(), rows.index)
     for term, penalty in penalties.items():
         groups = residual.groupby(train[term])
-        effects = groups.sum() / (groups.size() + penalty)
+        effects = (groups.mean() if term in damped else groups.sum()) / (groups.size() + penalty)
         residual = residual - train[term].map(effects)
         prediction += rows[term].map(effects).fillna(0)
     return prediction

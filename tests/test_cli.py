@@ -1,9 +1,14 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from halfstar import cli
+from halfstar.operators.sampling import Draw
 from halfstar.plans import serving_sql
+from halfstar.plans.comparison import STANDARD_RUNS
+from halfstar.plans.settings import StudySettings
 from tests.support import assert_matches_sql
 
 
@@ -23,6 +28,16 @@ def test_options_follow_the_parameters_of_the_job():
         parser.parse_args(["run_study", "--input-dir", "downloads"])
 
 
+def test_the_settings_of_a_study_are_given_as_json():
+    command = ["run_study", "--input-dir", "in", "--output-dir", "out", "--settings"]
+    options = cli.build_parser().parse_args([*command, '{"test": {"share": 0.3, "seed": 7}}'])
+    assert options.settings == StudySettings(test=Draw(0.3, seed=7))
+    for settings in STANDARD_RUNS.values():
+        assert StudySettings.from_json(json.dumps(settings.to_dict())) == settings
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*command, '{"seed": 7}'])
+
+
 def test_one_command_stores_a_model_and_another_scores_with_it(spark, sample_dir, tmp_path, capsys):
     model_dir, saved = str(tmp_path / "fit"), str(tmp_path / "saved")
     tables = ["--data-dir", sample_dir]

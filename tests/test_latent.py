@@ -5,14 +5,17 @@ import pandas as pd
 import pytest
 
 from halfstar.models import taste
-from halfstar.models.factors import TUNING_GRID, FactorModel, FactorTrainer
+from halfstar.models.bias import ALL_TERMS, STUDY_DAMPED_TERMS
+from halfstar.models.factors import TUNING_GRID, FactorModel, fit_factors
+from halfstar.models.neighbourhood import predict_with_neighbours
 from halfstar.operators import neighbours
 from halfstar.operators.svd import truncated_svd
 from halfstar.plans import latent
+from halfstar.plans.common import movie_user_model
 from halfstar.session import local_table
 from halfstar.sources.tables import RATING_SCHEMA
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, table_rows, write_tables
 
 
 def vectors_of(table) -> pd.DataFrame:
@@ -56,24 +59,48 @@ def test_components_beyond_the_rank_are_zero(spark):
     assert truncated_svd(cells, "row", "col", 3).values == pytest.approx([(14 * 21) ** 0.5, 0, 0])
 
 
-def test_taste_components_match_a_dense_pca(spark, any_dir, output):
-    profiles = brute_force.taste_profiles(any_dir)
-    variances, axes = np.linalg.eigh(profiles.cov())
-    axes = axes[:, :-4:-1]
+@pytest.fixture(scope="module")
+def tagged_dir(tmp_path_factory) -> str:
+    """Eight crowds of users who like their own genre, and movies with 5,000 further labels."""
+    rng = np.random.default_rng(3)
+    tags = np.arange(5_000).reshape(200, 25)
+    movies = [(no, "", "|".join([f"g{no % 8}", *map(str, own)])) for no, own in enumerate(tags)]
+    ratings = [
+        (user, movie, 5.0 if movie % 8 == user % 8 else rng.integers(1, 5) / 2, 0)
+        for user in range(200)
+        for movie in [*range(16), user]
+    ]
+    return write_tables(tmp_path_factory.mktemp("tagged"), ratings=ratings, movies=movies)
+
+
+@pytest.fixture(scope="module")
+def train_and_test(spark, sample_dir):
+    parts = map(brute_force.study_parts(sample_dir).get, ("train", "test"))
+    return [local_table(spark, it.iloc[:, :4].itertuples(False), RATING_SCHEMA) for it in parts]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "tagged_dir"])
+def test_taste_components_match_a_dense_pca(spark, request, tables, output):
+    data_dir = request.getfixturevalue(tables)
+    profiles = brute_force.taste_profiles(data_dir)
+    _, spreads, directions = np.linalg.svd(profiles - profiles.mean(), full_matrices=False)
+    variances, axes = spreads**2, directions[:3].T
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
     expected = [
-        (no + 1, genre, axes[position, no], variances[-1 - no] / variances.sum())
+        (no + 1, genre, axes[position, no], variances[no] / variances.sum())
         for no in range(3)
         for position, genre in enumerate(profiles.columns)
     ]
-    assert_same_rows(latent.genre_taste_pca(spark, any_dir, output.path), expected)
+    assert_same_rows(latent.genre_taste_pca(spark, data_dir, output.path), expected)
     scores = ((profiles - profiles.mean()) @ axes).to_numpy()
     assert vectors_of(output.read("pca/user_scores")).to_numpy() == pytest.approx(scores, abs=1e-9)
 
 
-def test_taste_groups_are_tight_and_settled(spark, sample_dir, output):
-    profiles = brute_force.taste_profiles(sample_dir)
-    found = latent.user_taste_groups(spark, sample_dir, output.path).toPandas()
+@pytest.mark.parametrize("tables", ["sample_dir", "tagged_dir"])
+def test_taste_groups_are_tight_and_settled(spark, request, tables, output):
+    data_dir = request.getfixturevalue(tables)
+    profiles = brute_force.taste_profiles(data_dir)
+    found = latent.user_taste_groups(spark, data_dir, output.path).toPandas()
     found = found.set_index("user_id").sort_index()
     assert found.index.tolist() == profiles.index.tolist()
 
@@ -91,9 +118,9 @@ def test_taste_groups_are_tight_and_settled(spark, sample_dir, output):
 @pytest.mark.parametrize("distinct", [1, 3, 9])
 def test_there_are_fewer_groups_only_if_there_are_fewer_profiles(spark, distinct):
     """Profiles at such different scales make k-means overlook the small ones."""
-    rare = [[10.0**-no, 0.0] for no in range(distinct - 1)]
-    rows = enumerate([[0.0, 0.0]] * 200 + rare)
-    users = local_table(spark, rows, "user_id BIGINT, profile ARRAY<DOUBLE>")
+    rare = [[(0, 10.0**-no)] for no in range(distinct - 1)]
+    rows = enumerate([[(no % 2, 0.0)] for no in range(200)] + rare)
+    users = local_table(spark, rows, "user_id INT, profile ARRAY<STRUCT<label INT, liking DOUBLE>>")
     members, _ = taste.taste_groups(taste.TasteProfiles(["A", "B"], users))
     assert {group_no for _, group_no, _ in rows_of(members)} == set(range(min(distinct, 8)))
 
@@ -110,14 +137,18 @@ def test_factors_beat_the_bias_model_on_held_out_ratings(spark, sample_dir):
     assert brute_force.root_mean_square(rows.prediction - rows.rating) <= 0.97 * base_error
 
 
-def test_dealing_a_hot_movie_out_to_slots_keeps_the_gain(spark, sample_dir):
-    train, test = (
-        local_table(spark, part.iloc[:, :4].itertuples(index=False), RATING_SCHEMA)
-        for part in map(brute_force.study_parts(sample_dir).get, ("train", "test"))
-    )
-    largest = train.groupBy("movie_id").count().agg({"count": "max"}).first()[0]
-    model = FactorTrainer(train, ratings_per_slot=largest // 4).fit()
-    assert model.vectors["movie_id"].count() == model.base.effects["movie_id"].count()
+def test_a_movie_that_is_cut_into_parts_gets_its_exact_ridge_solution(sample_dir, train_and_test):
+    train, test = train_and_test
+    residuals = brute_force.with_residuals(brute_force.study_parts(sample_dir)["train"])
+    cells = residuals.groupby(["movie_id", "user_id"]).residual.mean()
+    (model,) = fit_factors(train, cells_per_block=int(cells.groupby("movie_id").size().max()))
+    movies, users = (vectors_of(model.vectors[key]) for key in ("movie_id", "user_id"))
+    assert len(movies) == model.base.effects["movie_id"].count()
+    for movie_id, vector in movies.iterrows():
+        design = users.loc[cells[movie_id].index].to_numpy()
+        curvature = design.T @ design + model.settings.penalty * len(design) * np.eye(len(vector))
+        exact = np.linalg.solve(curvature, design.T @ cells[movie_id])
+        assert vector.to_numpy() == pytest.approx(exact, abs=1e-6)
     rows = model.predict(test).toPandas()
     base_error = brute_force.root_mean_square(rows.base_prediction - rows.rating)
     assert brute_force.root_mean_square(rows.prediction - rows.rating) <= 0.97 * base_error
@@ -179,3 +210,75 @@ def test_the_search_is_exact_across_many_cells_and_tiles(spark, monkeypatch):
     )
     scores = pd.DataFrame(queries @ vectors.T + offsets).mask(is_barred)
     assert_best_lists(found.select("query_id", "rank", "item_id", "score"), scores, 5)
+    in_order = [row.dropna().round(9).nlargest(5).index for _, row in scores.iterrows()]
+    expected = [(no, *entry) for no, best in enumerate(in_order) for entry in enumerate(best, 1)]
+    assert_same_rows(found.select("query_id", "rank", "item_id"), expected)
+
+
+def test_the_search_scores_an_ever_smaller_share_of_all_pairs(spark):
+    def scored_per_query(n_items: int) -> float:
+        vectors = np.random.default_rng(0).normal(size=(n_items, 8))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = local_table(spark, enumerate(vectors.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+        asking, n_scored = rows.where("id < 200"), spark.sparkContext.accumulator(0)
+        neighbours.top_inner_products(
+            asking.toDF("query_id", "vector"),
+            rows.selectExpr("id AS item_id", "vector", "0D AS offset"),
+            asking.selectExpr("id AS query_id", "id AS item_id"),
+            places=10,
+            n_scored=n_scored,
+        ).collect()
+        return n_scored.value / 200
+
+    few, many = scored_per_query(5_000), scored_per_query(40_000)
+    assert many < min(3 * few, 0.1 * 40_000)
+
+
+def test_neighbour_corrections_equal_those_of_dense_matrices(spark, sample_dir, train_and_test):
+    train, test = map(brute_force.study_parts(sample_dir).get, ("train", "test"))
+    cells = brute_force.with_residuals(train).pivot_table("residual", "user_id", "movie_id")
+    residuals, is_rated = cells.fillna(0).to_numpy(), cells.notna().to_numpy(float)
+    others = 1 - np.eye(cells.shape[1])
+    shared = is_rated.T @ is_rated * others
+    weights = residuals.T @ residuals * others / (shared + 4.7)
+    at = cells.index.get_indexer(test.user_id), cells.columns.get_indexer(test.movie_id)
+    base = brute_force.predict(train, test, {"movie_id": 4.7, "user_id": 4.7})
+    corrected = base + (residuals @ weights / (is_rated @ abs(weights) + 4.7))[at]
+    counts = (is_rated @ (shared > 0))[at].astype(int)
+    expected = list(test.iloc[:, :4].assign(n=counts, a=base, b=corrected).itertuples(index=False))
+
+    assert_same_rows(latent.neighbour_model_predictions(spark, sample_dir), expected)
+    model = movie_user_model(train_and_test[0])
+    tiled = predict_with_neighbours(model, *train_and_test, movies_per_block=20, rows_per_slice=900)
+    assert_same_rows(tiled, expected)
+
+
+def test_hit_rates_equal_ranking_every_candidate(spark, sample_dir, output):
+    found = rows_of(latent.recommendation_hit_rate(spark, sample_dir, output.path))
+    train, test = map(brute_force.study_parts(sample_dir).get, ("train", "test"))
+    listed = train[train.movie_id.isin([row[0] for row in table_rows(sample_dir, "movies")])]
+    offers = listed.drop_duplicates("movie_id")[["movie_id", "genres", "release_year"]]
+    pairs = test[["user_id"]].drop_duplicates().merge(offers, "cross")
+    pairs = pairs.set_index(["user_id", "movie_id"], drop=False).sort_index()
+    pairs = pairs[~pairs.index.isin([*zip(train.user_id, train.movie_id)])]
+    is_high = test.rating >= 4
+    pairs["liked"] = pairs.index.isin([*zip(test.user_id[is_high], test.movie_id[is_high])])
+
+    def effects(n_terms: int) -> pd.Series:
+        penalties = dict.fromkeys(ALL_TERMS[:n_terms], 4.7)
+        return brute_force.predict(train, pairs, penalties, STUDY_DAMPED_TERMS)
+
+    stored = FactorModel.load(output).vectors
+    movies, users = (vectors_of(stored[key]).loc[pairs[key]].to_numpy() for key in stored)
+    pairs = pairs.assign(bias=effects(4), factor=effects(2) + (movies * users).sum(axis=1))
+    expected = []
+    for user_id, own in pairs.round(11).groupby(level="user_id"):
+        if n_liked := int(own.liked.sum()):
+            tops = (own.nlargest(10, name) for name in ("bias", "factor"))
+            lists = [(top.movie_id.tolist(), int(top.liked.sum())) for top in tops]
+            figures = (figure for ids, hits in lists for figure in (ids, hits, hits / n_liked))
+            expected.append((user_id, n_liked, *figures))
+    assert_same_rows(found, expected)
+    n_liked, *hits = (sum(row[at] for row in expected) for at in (1, 3, 6))
+    overall = [(name, n, n_liked, n / n_liked) for name, n in zip(("bias", "factor"), hits)]
+    assert_same_rows(output.read("overall"), overall)

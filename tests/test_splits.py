@@ -104,3 +104,12 @@ def test_a_random_split_is_balanced_repaired_and_repeatable(spark, any_dir):
     others = rows[~rows.candidate]
     is_known = rows.user_id.isin(others.user_id) & rows.movie_id.isin(others.movie_id)
     assert (rows.split == np.where(rows.candidate & is_known, "test", "train")).all()
+
+
+def test_copies_that_upset_only_a_rating_value_are_told_apart(spark):
+    """Each movie's ten copies are within its own bound, but all of them would be drawn."""
+    singles = spark.range(500).selectExpr("1L user_id", "id movie_id", "3D rating", "0L ts")
+    drawn = rows_of(sampling.mark_random_sample(singles, Draw(0.2, 1)).where("candidate"))
+    copies = local_table(spark, [row[:4] for row in drawn] * 10, RATING_SCHEMA)
+    marked = sampling.mark_random_sample(copies, Draw(0.2, 1))
+    assert marked.where("candidate").count() == 2 * len(drawn)

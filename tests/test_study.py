@@ -2,19 +2,25 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from halfstar.models.bias import ALL_TERMS, STUDY_DAMPED_TERMS
 from halfstar.plans import (
     charts_sql,
+    common_sql,
+    comparison,
     exploration_sql,
     ingest_sql,
     profile_sql,
     splits_sql,
     study,
     study_sql,
+    tuning_sql,
 )
-from halfstar.sources.archives import MEMBERS
-from tests.brute_force import unzip_whole
+from halfstar.sources.archives import MEMBERS, RATINGS_MEMBER
+from halfstar.sources.tables import RATING_SCHEMA
+from tests.brute_force import predict, root_mean_square, unzip_whole
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -23,7 +29,9 @@ from tests.support import (
     run_sql,
     table_rows,
     write_tables,
+    zip_bytes,
 )
+from tests.test_splits import draw_by_sorting
 
 EXPLORATION_TABLES = {
     "null_counts": profile_sql.NULL_COUNTS,
@@ -90,6 +98,14 @@ def test_a_stopped_study_resumes_and_reaches_the_right_results(
     for name, sql in EXPLORATION_TABLES.items():
         assert_matches_sql(output.read(f"exploration/{name}"), sql, dev)
     assert_matches_sql(output.read("exploration/figures"), exploration_sql.HEADLINE_FIGURES, typed)
+    curve = rows_of(run_sql(tuning_sql.ERROR_PER_LAMBDA, typed))
+    assert_same_rows(output.read("tuning_curve"), curve)
+    assert_same_rows(output.read("chosen_lambda"), [row for row in curve if row[1] == best])
+    train = write_tables(tmp_path / "train", ratings=rows_of(output.read("train", RATING_SCHEMA)))
+    effects = output.read("movie_effect_histogram")
+    assert_matches_sql(effects, charts_sql.MOVIE_EFFECT_HISTOGRAM, train)
+    n_frequent = sum(row.n_users for row in output.read("frequent_user_histogram").collect())
+    assert n_frequent == len(run_sql(profile_sql.FREQUENT_USER_MEANS, train))
 
     finished = files_below(output.path)
     assert_same_rows(study.run_full_study(spark, any_dir, output.path), expected)
@@ -104,3 +120,54 @@ def test_a_study_does_not_resume_on_other_archives(spark, tmp_path, output):
     (downloads / "second.zip").write_bytes(b"")
     with pytest.raises(ValueError, match="holds the outputs of"):
         study.prepare_exports(spark, str(downloads), output.path)
+
+
+def split_by_sorting(rows: pd.DataFrame, draw) -> tuple[pd.DataFrame, pd.DataFrame]:
+    fields = list(rows.columns[:4])
+    drawn = draw_by_sorting(list(rows[fields].itertuples(index=False)), draw)
+    marked = rows.drop_duplicates().merge(pd.DataFrame(drawn, columns=[*fields, "no", "drawn"]))
+    rest = marked[~marked.drawn]
+    is_held = marked.drawn & marked.user_id.isin(rest.user_id) & marked.movie_id.isin(rest.movie_id)
+    return marked.loc[~is_held, rows.columns], marked.loc[is_held, rows.columns]
+
+
+def comparison_by_hand(typed_dir: str, settings) -> tuple:
+    def error(fitted: pd.DataFrame, scored: pd.DataFrame, penalty: float, damped) -> float:
+        predicted = predict(fitted, scored, dict.fromkeys(ALL_TERMS, penalty), damped)
+        return root_mean_square(predicted - scored.rating)
+
+    sql = f"WITH {common_sql.VALID}, {common_sql.ATTRIBUTES} {common_sql.with_keys('valid')}"
+    dev, holdout = split_by_sorting(run_sql(sql, typed_dir).to_pandas(), settings.holdout)
+    train, test = split_by_sorting(dev, settings.test)
+    tuned, best = min((error(train, test, it, STUDY_DAMPED_TERMS), it) for it in settings.lambdas)
+    held_out = error(dev, holdout, best, STUDY_DAMPED_TERMS)
+    naive = (root_mean_square(test.rating - guess) for guess in (2.5, train.rating.mean()))
+    errors = (*naive, error(train, test, 0, ()), best, tuned, held_out)
+    return len(train), len(test), len(holdout), *errors, held_out <= settings.objective
+
+
+def test_each_compared_run_follows_its_own_settings(spark, sample_dir, tmp_path, output):
+    ratings = [row for row in table_rows(sample_dir, "ratings") if None not in row][:3_000]
+    usual, misnamed = (
+        "".join("{}::{}::{}::{}\n".format(*row) for row in rows)
+        for rows in (ratings[:2_500], ratings[2_500:])
+    )
+    archive = zip_bytes({RATINGS_MEMBER: usual, "export/Ratings.DAT": misnamed})
+    data_dir = write_tables(tmp_path / "raw", rating_archives=[(1, "export.zip", archive)])
+    expected = {}
+    for name, settings in comparison.STANDARD_RUNS.items():
+        read = ratings if name == "recovered" else ratings[:2_500]
+        expected[name] = comparison_by_hand(write_tables(tmp_path / name, ratings=read), settings)
+    found = comparison.compare_study_settings(spark, data_dir, output.path)
+    assert_same_rows(found, [(name, *figures) for name, figures in expected.items()])
+
+    changed = comparison.Runs(default=comparison.STANDARD_RUNS["strict"])
+    found = comparison.compare_study_settings(spark, data_dir, output.path, changed)
+    assert_same_rows(found, [("default", *expected["strict"])])
+
+
+def test_the_stored_summary_marks_its_error_as_in_sample(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 3.0, ts) for ts in range(20)])
+    study.final_model_summary(spark, data_dir, output.path)
+    stored = output.read("summary").select("method", "rmse", "in_sample")
+    assert_same_rows(stored, [("Objective", 0.8649, False), ("Final RMSE", 0.0, True)])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.functions.ratings import fold_number
+from halfstar.models import joint
 from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage
 from halfstar.models.evaluation import bootstrap_rmse
 from halfstar.models.grid import score_grid
@@ -43,7 +44,7 @@ def test_tuning_in_turn_takes_the_same_path_as_refitting(spark, sample_dir):
     assert_same_rows(tuning.tune_lambda_per_effect(spark, sample_dir), expected)
 
 
-def test_heavy_users_and_joined_context_give_the_same_fold_errors(spark, awkward_dir):
+def test_heavy_users_give_the_same_fold_errors(spark, awkward_dir):
     movies = read_table(spark, awkward_dir, "movies")
     rows = with_model_keys(read_valid_ratings(spark, awkward_dir), movies)
     rows = rows.withColumn("fold", fold_number(seed=1, folds=3))
@@ -52,7 +53,7 @@ def test_heavy_users_and_joined_context_give_the_same_fold_errors(spark, awkward
     usual = score_grid(prepare_trials(rows, folds=3), settings)
     crowded = prepare_trials(rows, folds=3, block_rows=400)
     assert crowded.heavy_users.count() == 2
-    unusual = score_grid(crowded, settings, max_local_entries=0)
+    unusual = score_grid(crowded, settings)
     for found, wanted in zip(unusual, usual, strict=True):
         assert found.rmse_by_term == pytest.approx(wanted.rmse_by_term, abs=1e-10)
 
@@ -68,7 +69,9 @@ def test_joint_effects_have_settled(spark, any_dir):
         assert (own.effect - groups.sum() / (groups.size() + 4.7)).abs().max() <= 0.001
 
 
-def test_the_joint_regression_reaches_the_exact_solution(spark, sample_dir):
+def test_the_joint_regression_reaches_the_exact_solution(spark, sample_dir, monkeypatch):
+    """The movie and user effects are treated as too large to go along with the others."""
+    monkeypatch.setattr(joint, "fits_broadcast", lambda table: "review_week" in table.columns)
     parts = brute_force.study_parts(sample_dir)
     n_effects, loss, error = brute_force.ridge(parts["train"], parts["test"], ALL_TERMS, 4.7)
     found = fitting.joint_regression_rmse(spark, sample_dir).first()
