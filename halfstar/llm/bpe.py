@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from halfstar.llm.automaton import TokenAutomaton
 from halfstar.llm.presplit import word_starts
 from halfstar.llm.ragged import Ragged
-from halfstar.llm.texts import block_slices, fields_of
+from halfstar.llm.texts import as_text, block_slices, fields_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 IDS = pa.list_(pa.int32())
@@ -114,14 +114,14 @@ def with_round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -
 def per_encoding_block(
     function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: str
 ) -> Column:
-    """Apply ``function`` to blocks of texts and hand each result back at once, as tokens are bulky."""
+    """Apply ``function`` to blocks of texts, and hand back each bulky result at once."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in block_slices(texts, ENCODING_BLOCK_BYTES):
                 yield function(texts[rows])
 
-    return F.arrow_udf(apply, from_arrow_type(result))(F.make_valid_utf8(text))
+    return F.arrow_udf(apply, from_arrow_type(result))(as_text(text))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

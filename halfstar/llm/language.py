@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.ragged import Ragged, factorize
-from halfstar.llm.texts import block_slices, fields_of, per_block
+from halfstar.llm.texts import as_text, block_slices, fields_of, per_block
 from halfstar.llm.training_sample import bounded_sample, text_bytes
 
 UNDETERMINED = "und"
@@ -143,7 +143,7 @@ def fit_languages(
     labelled = docs.select(
         F.col(doc_id).alias("key"),
         F.col(lang).cast("string").alias("label"),
-        F.col(text).cast("string").alias("text"),
+        as_text(text).alias("text"),
         text_bytes(text).alias("n_bytes"),
     ).where("label IS NOT NULL AND text != ''")
     counts = (

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's wording. The parts in square brackets are key phrases, which a match must hold."""
+    """A licence's wording. Parts in square brackets are key phrases, which a match must hold."""
 
     label: str
     wording: str

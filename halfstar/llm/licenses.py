@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.llm.license_templates import TEMPLATES, Template
 from halfstar.llm.ragged import Ragged
-from halfstar.llm.texts import block_slices, byte_class, fields_of, per_block, word_hashes
+from halfstar.llm.texts import as_text, block_slices, byte_class, fields_of, per_block, word_hashes
 
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 MATCH = pa.struct(
@@ -154,7 +153,7 @@ def build_index(
                 counts += np.bincount(np.unique(pairs) % size, minlength=size + 1)
         yield pa.record_batch({"word": np.arange(size + 1), "n": counts})
 
-    texts = docs.select(F.col(text).cast("string"))
+    texts = docs.select(as_text(text))
     totals = texts.mapInArrow(count_documents, "word BIGINT, n BIGINT").groupBy("word").sum("n")
     counts = np.zeros(size + 1)
     for word, total in totals.collect():

@@ -111,7 +111,9 @@ ADDRESS_CUES = "address client host ip ipv login server"
 RECOGNIZERS = (
     Recognizer(
         kind="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+        ),
         trigger="@",
         validator=bool,
         score=0.85,
@@ -255,7 +257,7 @@ def find_spans(
 def _redact_block(recognizers: Sequence[Recognizer], min_score: float, texts: pa.Array) -> pa.Array:
     """The redacted texts, with null for those that need no change and need not travel back."""
     found = find_spans(texts, recognizers, min_score)
-    redacted = [_redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+    redacted = [_redact(it.as_py(), spans) if spans else None for it, spans in zip(texts, found)]
     return pa.array(redacted, pa.string())
 
 

@@ -21,11 +21,14 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def as_text(column: Column | str) -> Column:
+    """A column as strings, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
+
+
 def ids_and_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working column."""
-    return docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
-    )
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), as_text(text).alias("text"))
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -51,8 +54,7 @@ def per_block(
         results = [function(texts[rows].fill_null("")) for rows in block_slices(texts)]
         return pa.chunked_array(results, result_type).combine_chunks()
 
-    text = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(apply, from_arrow_type(result_type))(text.cast("string"))
+    return F.arrow_udf(apply, from_arrow_type(result_type))(as_text(text))
 
 
 def fields_of(struct: Column, struct_type: pa.StructType) -> dict[str, Column]:

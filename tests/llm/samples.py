@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "Five little words stand here",
     "five LITTLE words\nstand  here ",
     "12345 !?",
-    "nul\x00byte ﻿   ǅ İ ß é \U0001f9ea 数据 <|endoftext|> it's",
+    "nul\x00byte \ufeff\u00a0\u2028 ǅ İ ß e\u0301 \U0001f9ea 数据 <|endoftext|> it's",
     "x" * 40_000,
     " ".join(prose(250_000)),
 ]

@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, rows_of, table_rows
 LABELS = [b"a", b"b", b"aa", b"ab", b"aab", b"ba", b"abab"]
 MERGES = [(0, 0, 2), (0, 1, 3), (2, 1, 4), (1, 0, 5), (3, 3, 6)]
 FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'ll", "'", "the", "ing", "00", "é", "<|endoftext|>", "="]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 def merge_in_order(word: bytes) -> list[int]:
@@ -48,7 +49,7 @@ def test_the_accepted_path_is_found_for_every_word():
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_text_encodes_as_in_the_library_and_decodes_again(tokenizer, library_tokenizer, texts):
     ids = tokenizer.encode(pa.array(texts))
     expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)

@@ -63,7 +63,8 @@ def test_code_lengths_are_exact(model):
 
 
 def test_ties_and_texts_without_letters(spark, model):
-    docs = documents(spark, enumerate(["DIE KATZE UND DER HUND", "the cat and the dog", "1 2", None]))
+    texts = ["DIE KATZE UND DER HUND", "the cat and the dog", "1 2", None]
+    docs = documents(spark, enumerate(texts))
     found = with_language(docs, model).select("doc_id", "lang_pred", "score")
     assert_same_rows(found, [(0, "de", 1.0), (1, "en", 0.5), (2, "und", 0.0), (3, "und", 0.0)])
 

@@ -70,7 +70,8 @@ def test_notices_may_vary_but_not_in_their_key_phrases(index, text, expected):
 
 def test_only_the_rarest_words_are_indexed(spark):
     docs = documents(spark, enumerate(["use it as you like"] * 50))
-    index = build_index(docs, templates=[Template("free", "use it [frivolously gratis] as you like")])
+    template = Template("free", "use it [frivolously gratis] as you like")
+    index = build_index(docs, templates=[template])
     assert sorted(index.postings.values()) == [[(0, 2)], [(0, 3)]]
 
 

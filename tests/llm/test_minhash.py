@@ -14,7 +14,7 @@ from halfstar.llm.shingles import may_be_similar, parity_sketches, shingle_sets
 from halfstar.session import local_table
 from tests.llm.brute_force import jaccard, shingles
 from tests.llm.samples import ODD_TEXTS, no_rows, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_hashed_sets_overlap_exactly_as_the_shingles_do():
@@ -71,7 +71,7 @@ def test_there_are_enough_bands(percent):
 def test_fingerprints_depend_on_the_whole_text_and_on_nothing_else(odd_docs):
     prints = rows_of(odd_docs.select("doc_id", fingerprint("text")))
     by_id = dict(prints)
-    assert set(prints) == set(rows_of(odd_docs.repartition(5).select("doc_id", fingerprint("text"))))
+    assert_same_rows(odd_docs.repartition(5).select("doc_id", fingerprint("text")), prints)
     assert by_id[0] == by_id[1] == by_id[2] == by_id[None] == b"\xff" * 4 * N_HASHES
     assert by_id[3] != by_id[4] == by_id[5]
     assert rows_of(no_rows(odd_docs).select(fingerprint("text"))) == []
@@ -79,7 +79,7 @@ def test_fingerprints_depend_on_the_whole_text_and_on_nothing_else(odd_docs):
 
 def test_likeness_estimates_the_jaccard_similarity(spark):
     words = prose(40_000)
-    edits = [" ".join(words[:kept] + prose(40_000 - kept, 1)) for kept in (0, 20_000, 36_000, 40_000)]
+    edits = [" ".join(words[:n] + prose(40_000 - n, 1)) for n in (0, 20_000, 36_000, 40_000)]
     rows = local_table(spark, [(edits[-1], it) for it in edits], "text STRING, edited STRING")
     own, edited = fingerprint("text"), fingerprint("edited")
     others = (edited, fingerprint("edited", n_hashes=8), F.lit(None).cast("binary"))

@@ -78,7 +78,7 @@ def test_odd_rows_are_packed_whole_across_groups(odd_docs, tokenizer, library_to
 def test_copies_of_one_row_are_dealt_to_all_groups(spark):
     copies = spark.range(4_000).selectExpr("7L doc_id", "0 piece", "3L length", "0 AS offset")
     packed = pack_pieces(copies, sequence_length=10, pieces_per_group=500)
-    per_group = rows_of(packed.selectExpr("shiftright(sequence_id, 32) AS no").groupBy("no").count())
+    per_group = rows_of(packed.selectExpr("sequence_id >> 32 AS no").groupBy("no").count())
     assert len(per_group) == 8
     assert max(count for _, count in per_group) < 800
 

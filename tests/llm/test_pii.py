@@ -95,6 +95,12 @@ def test_redaction_reaches_the_end_of_a_text_and_merges_overlaps(spark):
     assert_same_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT concat(string(X'FF'), ' ada@example.org') AS text")
+    assert rows_of(with_pii_spans(docs).selectExpr("inline(pii)")) == [("email", 2, 17, 0.85)]
+
+
 def test_odd_rows_and_empty_tables_pass_through(odd_docs):
     assert_keeps_input(with_pii_spans(odd_docs), odd_docs, "pii")
     assert_keeps_input(redact_pii(odd_docs), odd_docs)

@@ -24,8 +24,8 @@ def write_corpus(folder, source_dir: str, keep: slice, extra=()) -> str:
 def trace(spark, corpus_dir, tmp_path_factory):
     """What each stage was given, by its name, and the final ``pieces``."""
     odd = [{}, {"doc_id": -1}, {"doc_id": -2, "text": ""}, {"doc_id": -3, "text": "1 2 3"}]
-    repeated = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()[:5]
-    folder = write_corpus(tmp_path_factory.mktemp("corpus"), corpus_dir, slice(None), odd + repeated)
+    odd += pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()[:5]
+    folder = write_corpus(tmp_path_factory.mktemp("corpus"), corpus_dir, slice(None), odd)
     seen = {}
 
     def watched(name, stage):

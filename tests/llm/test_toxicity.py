@@ -36,7 +36,8 @@ def with_insults(words: list[str], seed: int) -> str:
 @pytest.fixture(scope="module")
 def lessons(spark):
     """Documents and their labels, with repeats, nulls and labels that name no document."""
-    texts = [" ".join(prose(90, no)) if no % 4 else with_insults(prose(90, no), no) for no in range(80)]
+    drafts = enumerate(prose(90, seed) for seed in range(80))
+    texts = [" ".join(words) if no % 4 else with_insults(words, no) for no, words in drafts]
     marks = [(no, int(no % 4 == 0)) for no in range(82)] + [(0, 1), (1, None), (None, 1), (2, 7)]
     docs = documents(spark, [*enumerate([*texts, None]), (0, texts[0]), (None, texts[1])])
     return docs, local_table(spark, marks, "doc_id BIGINT, toxic INT")
