@@ -140,7 +140,9 @@ def genre_means(movie_totals: DataFrame, movies: DataFrame) -> DataFrame:
     pieces = movie_totals.join(movies, "movie_id", "left").withColumn(
         "genre", F.explode(genre_pieces("genres"))
     )
-    means = _pooled_means(pieces, "genre").withColumn("mean_rating", F.bround("mean_rating", 2))
+    # Rounding off the noise first keeps an exact half from depending on the order of the sum.
+    rounded = F.bround(F.round("mean_rating", 12), 2)
+    means = _pooled_means(pieces, "genre").withColumn("mean_rating", rounded)
     return means.orderBy(F.desc("n_ratings"), "genre")
 
 

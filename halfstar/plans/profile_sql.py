@@ -68,7 +68,8 @@ FROM valid GROUP BY user_id HAVING count(*) >= 100"""
 
 GENRE_STATS = f"""
 WITH {VALID}
-SELECT genre, count(*) AS n_ratings, {half_even("100 * sum(rating) / count(*)", 100)} AS mean_rating
+SELECT genre, count(*) AS n_ratings,
+    {half_even("round(100 * sum(rating) / count(*), 10)", 100)} AS mean_rating
 FROM (SELECT rating, {GENRE_PIECE} AS genre FROM valid LEFT JOIN movies USING (movie_id))
 GROUP BY genre"""
 
