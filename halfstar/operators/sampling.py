@@ -106,11 +106,11 @@ def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
     by_bucket = SortedValues(counts.groupBy("stratum", "bucket").agg(copies.alias("copies")))
     cuts = _find_cuts(keyed, by_bucket, sizes, draw)
     starts = {no: cut.last.value[draw.column] for no, cut in cuts.items()}
-    is_drawn = draw.zones_up_to(starts.values()) & (F.col(draw.column) <= _by_stratum(starts))
-    marked = keyed.withColumn("candidate", is_drawn)
+    in_zones = draw.zones_up_to(starts.values())
+    marked = keyed.withColumn("candidate", in_zones & (F.col(draw.column) <= _by_stratum(starts)))
     if close := {no: cut.last for no, cut in cuts.items() if cut.is_close}:
         close_start = _by_stratum({no: last.value[draw.column] for no, last in close.items()})
-        undecided = keyed.where(F.col(draw.column) == close_start)
+        undecided = keyed.where(in_zones & (F.col(draw.column) == close_start))
         settled = [_settle_close_cut(undecided, last, draw) for last in close.values()]
         decided = marked.where(F.col(draw.column) != close_start)
         marked = decided.unionByName(materialize(reduce(DataFrame.unionByName, settled)))

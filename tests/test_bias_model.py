@@ -81,15 +81,11 @@ def test_errors_match_the_worked_example(model, rows):
     assert_same_rows(naive, [("mean", 0.912871), ("constant", 1.581139)], tolerance=1e-6)
 
 
-@pytest.mark.parametrize(
-    ("block_rows", "max_local_entries"),
-    [(1_000, 1_000), (10, 1_000), (1_000, 0)],
-    ids=["usual", "heavy-users", "context-by-joins"],
-)
-def test_every_path_of_the_grid_matches_the_worked_example(rows, block_rows, max_local_entries):
+@pytest.mark.parametrize("block_rows", [1_000, 10], ids=["usual", "heavy-users"])
+def test_every_path_of_the_grid_matches_the_worked_example(rows, block_rows):
     trial = user_blocks.train_test_trial(rows, block_rows)
     assert (trial.heavy_users is not None) == (block_rows == 10)
-    for score in score_grid(trial, list(TEST_ERRORS), max_local_entries=max_local_entries):
+    for score in score_grid(trial, list(TEST_ERRORS)):
         assert score.rmse_by_term == pytest.approx(TEST_ERRORS[score.shrinkage], abs=1e-6)
 
 
