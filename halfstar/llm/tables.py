@@ -4,9 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import table_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    A batch is buffered several times outside the JVM's heap, so Spark's default costs every
+    executor some hundred megabytes. The setting stays, since plans run after they are returned.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, to be read in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

@@ -11,6 +11,7 @@ from halfstar.llm.ragged import Ragged, factorize
 from halfstar.llm.texts import GOLDEN_GAMMA, hash_spans
 
 GRAM_SIZES = (3, 4, 5)
+WORDS_AT_ONCE = 2_048
 BLANKED_PUNCTUATION = bytes(it if it > 127 or chr(it).isalnum() else 32 for it in range(256))
 # The likelihood-ratio statistic that one feature in a thousand reaches by chance.
 CHANCE_ASSOCIATION = 10.83
@@ -34,20 +35,24 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 
 def features_of(words: pa.Array) -> tuple[Ragged, Ragged]:
     """For each word its own hash, and the hashes of the character n-grams of ``<word>``."""
-    opening, closing, nothing = (pa.scalar(mark, words.type) for mark in ("<", ">", ""))
-    marked = pc.binary_join_element_wise(opening, words, closing, nothing)
-    data, lengths = Ragged.of_texts(marked), pc.utf8_length(marked).to_numpy()
+    data = Ragged.of_texts(words)
     whole = Ragged(hash_spans(data.values, data.starts, data.lengths), np.arange(len(words) + 1))
+    parts = [_grams(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return whole, Ragged.of_lengths(np.concatenate([part.values for part in parts]), lengths)
 
-    padded = data.values.tobytes().decode() + " " * max(GRAM_SIZES)
-    points, n_points = np.frombuffer(padded.encode("utf-32-le"), "<u4"), lengths.sum()
-    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(n_points)
-    hashes = [np.zeros(n_points, np.uint64)]
+
+def _grams(words: pa.Array) -> Ragged:
+    marked = f"<{'><'.join(words.to_pylist())}>"
+    points = np.frombuffer((marked + " " * max(GRAM_SIZES)).encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(words).to_numpy() + 2
+    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(marked))
+    hashes = [np.zeros(len(marked), np.uint64)]
     for place in range(max(GRAM_SIZES)):
-        hashes.append(hashes[-1] * GOLDEN_GAMMA + points[place : place + n_points])
+        hashes.append(hashes[-1] * GOLDEN_GAMMA + points[place : place + len(marked)])
     grams = np.column_stack([hashes[size] for size in GRAM_SIZES]).ravel()
     fits = np.column_stack([room >= size for size in GRAM_SIZES]).ravel()
-    return whole, Ragged.of_lengths(grams, lengths * len(GRAM_SIZES)).where(fits)
+    return Ragged.of_lengths(grams, lengths * len(GRAM_SIZES)).where(fits)
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,9 @@ class Embedding:
         which lets the network learn from few labels.
         """
         hashes, numbers = factorize(features.values)
-        owners = features.owners()
-        seen = np.array([np.bincount(numbers, it[owners], len(hashes)) for it in class_counts])
+        seen = np.zeros((2, len(hashes)), np.int32)
+        for totals, counts in zip(seen, class_counts.astype(np.int32)):
+            np.add.at(totals, numbers, np.repeat(counts, features.lengths))
         shares = class_counts.sum(axis=1, keepdims=True) / class_counts.sum()
         ratios = (seen + shares) / (shares * (seen.sum(axis=0) + 1))
         association = 2 * (seen * np.log(ratios)).sum(axis=0)
