@@ -12,33 +12,38 @@ from halfstar.llm.language import fit_languages, keep_identified
 from halfstar.llm.near_dedup import drop_near_duplicates
 from halfstar.llm.packing import cut_pieces, pack_pieces
 from halfstar.llm.pii import redact_pii
-from halfstar.llm.tables import read_documents, read_labels
+from halfstar.llm.tables import read_documents, read_labels, use_small_batches
 from halfstar.llm.toxicity import drop_toxic, fit_toxicity
 from halfstar.sources.workspace import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_labels(spark, sf_dir)))
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages."""
+    use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and bring the lengths up to date."""
+    use_small_batches(spark)
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of every piece of every document, with its place in a training sequence."""
+    use_small_batches(spark)
     return pack_pieces(cut_pieces(docs, load_tokenizer()))
 
 
