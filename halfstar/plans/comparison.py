@@ -1,4 +1,4 @@
-"""Running the study under several settings, to see whether its verdict holds."""
+"""Running the study under several settings, to see whether its conclusion holds."""
 
 import hashlib
 import json

@@ -65,7 +65,7 @@ def repair_feed_holdout(
 ) -> DataFrame:
     """Make the received events a test set; those with an unseen user or movie join training.
 
-    Writes ``events`` with each event's verdict, ``test``, and ``train`` with the history.
+    Writes ``events`` with each event's part, ``test``, and ``train`` with the history.
     """
     output = output_folder(spark, output_dir, "repair_feed_holdout", data_dir)
     history = read_valid_ratings(spark, data_dir)
