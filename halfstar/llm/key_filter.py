@@ -22,7 +22,10 @@ def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
 
 
 def join_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join to a stored table that matches few of ``rows``."""
+    """An inner join to a stored table that matches few of ``rows``.
+
+    As the table is stored, the join has its shuffles to itself and Spark can split a hot key.
+    """
     likely, _ = split_by_keys(rows, key, table.select(key))
     return likely.join(table, key)
 

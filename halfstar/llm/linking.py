@@ -146,7 +146,7 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     n_to_meet = F.when(is_major, n_minor).otherwise(n_minor + F.col("n_major"))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        members.join(mixed, "bucket")
+        join_sparse(members, materialize(mixed), "bucket")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_to_meet - 1)))
         .where("other != block")
