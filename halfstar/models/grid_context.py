@@ -5,19 +5,23 @@ total is its effects times how often their keys occur together with this one. To
 are arrays with one slot per setting, so a term costs one aggregation however large the grid is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.numbers import double_array
 from halfstar.models.bias import ID_TERMS, Shrinkage
-from halfstar.operators.joins import lookup
-from halfstar.operators.vectors import vector_sum
+from halfstar.models.user_blocks import key_codes
+from halfstar.operators.vectors import as_lists, as_matrix, vector_sum
+from halfstar.session import shuffle_partitions
 from halfstar.sources.workspace import materialize
 
 
@@ -49,15 +53,18 @@ class ContextProblem:
     def error_changes(self) -> np.ndarray:
         """How much each term changes the squared test error, by fold, setting and term."""
         terms, width = [*ID_TERMS, *self.context], len(self.settings)
+        n_test, test_totals = f"sums[{width + 1}]", f"slice(sums, {-width}, {width})"
         of_ids = self.totals.where(F.col("term").isin(*ID_TERMS))
-        parts = [of_ids.select("fold", "term", F.slice("sums", -width, width).alias("change"))]
+        parts = [of_ids.selectExpr("fold", "term", f"{test_totals} AS change")]
         # Taking e off n residuals that sum to t changes their squares by e * (n * e - 2 * t).
-        change = F.expr("zip_with(effect, test_total, (e, t) -> e * (n_test * e - 2 * t))")
+        change = F.expr(f"zip_with(effect, {test_totals}, (e, t) -> e * ({n_test} * e - 2 * t))")
         effects: dict[str, DataFrame] = {}
         for term in self.context:
-            taken = [self._taken_off(term, other, known) for other, known in effects.items()]
-            fitted = self._effects(term, reduce(DataFrame.union, taken, self._own_sums(term)))
-            effects[term] = fitted if term == self.context[-1] else materialize(fitted)
+            sums = self.totals.where(F.col("term") == term).select("fold", term, "sums")
+            if effects:
+                both = sums.union(self._taken_off(term, effects, sums.schema))
+                sums = materialize(both.groupBy("fold", term).agg(vector_sum("sums").alias("sums")))
+            effects[term] = sums.withColumn("effect", self._effect(term))
             parts.append(effects[term].select("fold", F.lit(term), change))
 
         changes = np.zeros((self.folds, width, len(terms)))
@@ -66,35 +73,47 @@ class ContextProblem:
             changes[fold, :, terms.index(term)] = by_setting
         return changes
 
-    def _own_sums(self, term: str) -> DataFrame:
-        """Each key's training and test rows: their number ``n`` and ``total`` per setting."""
-        width = len(self.settings)
-        train = f"false, sums[0], 1D, slice(sums, 2, {width})"
-        test = f"true, sums[{width + 1}], 1D, slice(sums, {-width}, {width})"
-        halves = f"stack(2, {train}, {test}) AS (is_test, n, times, total)"
-        return self.totals.where(F.col("term") == term).selectExpr("fold", term, halves)
-
-    def _taken_off(self, term: str, other: str, known: DataFrame) -> DataFrame:
-        """What the ``known`` effects of an earlier term take off, in the form of the own sums."""
-        every_fold = f"explode(sequence(0, {self.folds - 1})) AS fold"
-        together = self.pair_counts.where(F.col("pair") == f"{other} {term}")
-        per_trial = together.selectExpr(other, term, "n_ratings", "fold AS own_fold", every_fold)
-        negated = known.selectExpr("fold", other, "transform(effect, e -> -e) AS total")
-        return lookup(per_trial, negated, ["fold", other], match_nulls=True).selectExpr(
-            "fold", term, "own_fold = fold", "0D", "double(n_ratings)", "total"
-        )
-
-    def _effects(self, term: str, sums: DataFrame) -> DataFrame:
+    def _taken_off(
+        self, term: str, effects: Mapping[str, DataFrame], schema: StructType
+    ) -> DataFrame:
+        """What the effects of the earlier terms take off the sums of this term's keys.
+
+        An effect's long array is joined to lists of the keys that it meets, not to each of them.
+        """
+        piece = F.expr(f"pmod(hash({term}), {shuffle_partitions(self.totals.sparkSession)})")
+        meetings = F.collect_list(F.struct(term, "fold", "n_ratings")).alias("meetings")
+        joined = []
+        for other, known in effects.items():
+            together = self.pair_counts.where(F.col("pair") == f"{other} {term}")
+            listed = together.groupBy(F.col(other).alias("other"), piece).agg(meetings)
+            met = known.join(listed, F.expr(f"{other} <=> other"))
+            joined.append(met.select("fold", "effect", "meetings"))
+        return reduce(DataFrame.union, joined).mapInArrow(partial(_take_off, term=term), schema)
+
+    def _effect(self, term: str) -> Column:
         penalties = double_array(it.penalty for it in self.settings)
         is_damped = double_array(term in it.damped for it in self.settings)
+        n_train = F.col("sums")[0]
 
         def shrunk(total: Column, slot: Column) -> Column:
-            divisor = (F.col("n_train") + penalties[slot]) * F.pow("n_train", is_damped[slot])
+            divisor = (n_train + penalties[slot]) * F.pow(n_train, is_damped[slot])
             return F.zeroifnull(F.try_divide(total, divisor))
 
-        figures = []
-        for half, is_in in (("train", "int(NOT is_test)"), ("test", "int(is_test)")):
-            figures.append(F.expr(f"sum(n * {is_in}) AS n_{half}"))
-            figures.append(vector_sum("total", F.expr(f"times * {is_in}")).alias(f"{half}_total"))
-        by_key = sums.groupBy("fold", term).agg(*figures)
-        return by_key.withColumn("effect", F.transform("train_total", shrunk)).drop("train_total")
+        return F.transform(F.slice("sums", 2, len(self.settings)), shrunk)
+
+
+def _take_off(batches: Iterator[pa.RecordBatch], term: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for fold in batch["fold"].unique():
+            trial = batch.filter(pc.equal(batch["fold"], fold))
+            keys, own_folds, counts = trial["meetings"].flatten().flatten()
+            owners, counts = pc.list_parent_indices(trial["meetings"]).to_numpy(), counts.to_numpy()
+            codes, levels = key_codes(pa.chunked_array([keys]))
+            bins = 2 * codes + (own_folds.to_numpy() == fold.as_py())
+            # Each key has a row for training and one for test. Their first slots stay 0.
+            effects = as_matrix(trial["effect"]).T
+            sums = np.zeros((2 * len(levels), 1 + len(effects)))
+            for slot, effect in enumerate(effects, 1):
+                sums[:, slot] -= np.bincount(bins, counts * effect[owners], len(sums))
+            folds, by_key = pa.repeat(fold, len(levels)), as_lists(sums.reshape(len(levels), -1))
+            yield pa.record_batch({"fold": folds, term: levels, "sums": by_key})
