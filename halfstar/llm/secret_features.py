@@ -1,5 +1,6 @@
 """The numbers by which a classifier tells a secret from a harmless look-alike."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -18,7 +19,8 @@ CODE_WORDS = """
 
 DICTIONARY_SIZE = 5_000
 SHORTEST_WORD = 3
-CUES_PER_PLACE = 48
+# A cue word counts as seen this often with either label, which keeps rare words near neutral.
+CUE_SMOOTHING = 10
 NEIGHBOUR_WORDS = 2
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -47,7 +49,7 @@ class Finding(NamedTuple):
 class FindingFeatures:
     """Learns its dictionary, letter transitions and cue words from the text around findings."""
 
-    def __init__(self, findings: Sequence[Finding]) -> None:
+    def __init__(self, findings: Sequence[Finding], labels: Sequence[int]) -> None:
         around = (_words(f"{finding.before} {finding.after}") for finding in findings)
         words = CODE_WORDS + _most_common(around, DICTIONARY_SIZE)
         self.dictionary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -59,13 +61,16 @@ class FindingFeatures:
         prose, counts = _bytes(" ".join(words)), np.full((256, 256), 0.1, np.float32)
         np.add.at(counts, (prose[:-1], prose[1:]), 1)
         self.surprise = -np.log2(counts / counts.sum(axis=1, keepdims=True))
-        self.cues = [_most_common(it, CUES_PER_PLACE) for it in zip(*map(Finding.cues, findings))]
+        self.cues = [_log_odds(words, labels) for words in zip(*map(Finding.cues, findings))]
 
     def of(self, finding: Finding) -> list[float]:
-        """Length, character statistics, dictionary coverage, and a flag for each cue word."""
-        flags = (cue in words for cues, words in zip(self.cues, finding.cues()) for cue in cues)
+        """Length, character statistics, coverage, and each place's strongest cues either way."""
         value = finding.value
-        return [len(value), *self.transitions(value), self.coverage(value), *flags]
+        features = [len(value), *self.transitions(value), self.coverage(value)]
+        for odds, words in zip(self.cues, finding.cues()):
+            present = [0.0, *(odds.get(word, 0.0) for word in words)]
+            features += [min(present), max(present)]
+        return features
 
     def transitions(self, value: str) -> list[float]:
         """Entropy, the mean surprise of each next character, and which class follows which."""
@@ -95,6 +100,18 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
+def _log_odds(word_sets: Iterable[set[str]], labels: Sequence[int]) -> dict[str, int]:
+    """How much more often each word stands by a secret than by a false alarm.
+
+    Whole numbers leave no faint trace of single findings for the forest to memorise.
+    """
+    seen = Counter((word, label) for words, label in zip(word_sets, labels) for word in words)
+    return {
+        word: round(math.log((seen[word, 1] + CUE_SMOOTHING) / (seen[word, 0] + CUE_SMOOTHING)))
+        for word, _ in seen
+    }
+
+
 def _most_common(groups: Iterable[Iterable[str]], n: int) -> list[str]:
     counts = Counter(word for group in groups for word in group)
     return sorted(counts, key=lambda word: (-counts[word], word))[:n]

@@ -46,9 +46,10 @@ def fit_secret_filter(
     sample = bounded_sample(keyed, sample_bytes).repartition(1).sortWithinPartitions("key", "label")
     sample = materialize(sample.select(*Finding._fields, "label"))
     rows = sample.collect()
-    if len({row["label"] for row in rows}) < 2:
+    labels = [row["label"] for row in rows]
+    if len(set(labels)) < 2:
         return None
-    features = FindingFeatures([Finding(*row[:-1]) for row in rows])
+    features = FindingFeatures([Finding(*row[:-1]) for row in rows], labels)
     examples = materialize(sample.select("label", _feature_vector(features)))
     forest = RandomForestClassifier(
         numTrees=N_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="onethird", seed=0
