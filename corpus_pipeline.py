@@ -2,6 +2,10 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. Its result is stored as Parquet in ``spark.checkpoint.dir`` before the next stage starts.
+
+A null or empty text is not toxic, has no language and so goes in the second stage; a later stage
+that is given one keeps it. Of repeated rows, one outlasts the third stage. Nulls in other columns
+and extra columns pass through to the last stage, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
