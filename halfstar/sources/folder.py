@@ -108,11 +108,11 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.path}/{name}")
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, **options: int | str) -> DataFrame:
         """Store a table as Parquet unless it is already there, and read it back."""
         if not self.has_table(name):
             with self.publishing(name) as attempt:
-                table.write.mode("append").parquet(attempt.path)
+                table.write.mode("append").options(**options).parquet(attempt.path)
                 self._files.createNewFile((attempt / "_SUCCESS")._location)
         return self.read(name, table.schema)
 

@@ -21,6 +21,8 @@ from halfstar.sources.folder import Folder
 from halfstar.sources.tables import RATING_SCHEMA
 
 FILES_PER_BATCH = 20_000
+# One task inflates a whole archive, but with its lines in several files many tasks can parse them.
+LINES_PER_FILE = 1_000_000
 LEDGER_SCHEMA = "file_name STRING"
 
 # Takes the raw rows of some files, the table of their names and a batch folder. Writes there the
@@ -80,6 +82,7 @@ def stage_archives(files: InputFiles, target: Folder, members: Members = Members
         damaged = batch.write("ledger", ledger).where(F.col("status") == DAMAGED)[["file_name"]]
         # A batch has a bounded number of files.
         sound = archives.join(F.broadcast(damaged), "file_name", "anti")
-        batch.write_all({"rows": archive_lines(sound, members), "damaged": damaged})
+        batch.write("rows", archive_lines(sound, members), maxRecordsPerFile=LINES_PER_FILE)
+        batch.write("damaged", damaged)
 
     return stage_files(files, write_batch, target, ARCHIVE_LINE_SCHEMA)
