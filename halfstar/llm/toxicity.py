@@ -100,7 +100,10 @@ def fit_toxicity(
     chosen = F.broadcast(bounded_sample(labelled, training.sample_bytes))
     sample = texts.join(chosen, "key").select("key", "label", "text").distinct().toArrow()
     sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    model = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    # Arrow would otherwise hold on to the training's buffers for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
