@@ -1,12 +1,15 @@
-"""Connected components by alternating star contractions (Kiveris et al., 2014).
+"""Connected components by hooking and pointer jumping (Liu and Tarjan, 2019).
 
-Each step is an aggregate and a join, so no node's neighbours are ever gathered in one place, and
-the number of steps grows with the logarithm of the longest chain.
+Edges lead from a child to a smaller parent. In each step a node keeps only its lowest parent, hands
+its other parents on to that one, and every edge skips ahead to its parent's lowest parent. A step
+is one aggregate and two salted joins, so no node's neighbours are gathered in one place, and chains
+halve in length.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import Side, lookup_all
 from halfstar.sources.workspace import materialize
 
 
@@ -15,34 +18,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest id of a component has no row of its own.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    oriented = ends.selectExpr("greatest(one, other) AS child", "least(one, other) AS parent")
-    edges = materialize(oriented.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = _stored_edges(links)
+    while not (unsettled := materialize(_unsettled_nodes(edges))).isEmpty():
+        sides = [Side(unsettled.toDF(end, f"above_{end}"), end) for end in edges.columns]
+        moved = lookup_all(edges, sides).selectExpr(
+            "IF(parent != above_child, above_child, child)", "coalesce(above_parent, parent)"
+        )
+        edges = _stored_edges(moved)
     return edges.toDF("doc_id", "component_id")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand the children of each node to its lowest parent."""
-    lowest = _lowest_parents(edges).withColumnRenamed("child", "parent")
-    moved = edges.join(lowest, "parent", "left")
-    return moved.selectExpr("child", "coalesce(lowest, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node, and its other parents, to its lowest parent."""
-    joined = edges.join(_lowest_parents(edges), "child")
-    moved = joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
-    return moved.distinct()
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+def _stored_edges(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one != other")
+    oriented = ends.selectExpr("greatest(one, other) AS child", "least(one, other) AS parent")
+    return materialize(oriented.distinct())
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every child has one parent and no children."""
-    roles = edges.selectExpr("stack(2, child, 1, 0, parent, 0, 1) AS (node, as_child, as_parent)")
-    totals = roles.groupBy("node").agg((F.sum("as_child") + F.max("as_parent")).alias("n_roles"))
-    return totals.where("n_roles > 1").count() == 0
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with several parents, or with a parent and children, and their lowest parents."""
+    roles = edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, above)")
+    n_roles = F.count("above") + F.bool_or(F.isnull("above")).cast("int")
+    nodes = roles.groupBy("node").agg(F.min("above").alias("lowest"), n_roles.alias("n_roles"))
+    return nodes.where("n_roles > 1").drop("n_roles")
