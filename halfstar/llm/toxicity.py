@@ -29,7 +29,8 @@ class Training:
     """The network's size and how it is trained.
 
     At most ``sample_bytes`` of distinct whole texts are learned from per label, and at most
-    ``n_features`` words and as many character n-grams get a vector.
+    ``n_features`` words and as many character n-grams get a vector. ``label_noise`` is the share
+    of labels that are taken to be arbitrary, so that the network need not invent reasons for them.
     """
 
     sample_bytes: int = 2 << 20
@@ -41,6 +42,7 @@ class Training:
     toxic_per_step: int = 8
     network_rate: float = 0.02
     embedding_rate: float = 0.3
+    label_noise: float = 0.05
     seed: int = 0
 
 
@@ -149,15 +151,28 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
     draws = ((clean, training.clean_per_step), (toxic, training.toxic_per_step))
     for decay in np.linspace(1, 0, training.n_steps, endpoint=False).tolist():
         batch = np.concatenate([random.choice(*draw) for draw in draws])
-        used, d_weights, d_vectors = _gradients(model, rows, numbers.take(batch), labels[batch])
+        used, d_weights, d_vectors = _gradients(
+            model, rows, numbers.take(batch), labels[batch], training.label_noise
+        )
         optimizer.step(d_weights, decay * training.network_rate)
         for table, table_rows, d_part in zip(embeddings, rows, np.hsplit(d_vectors, 2)):
             table.descend(table_rows.take(used), decay * training.embedding_rate * d_part)
     return model
 
 
+def loss_slopes(logits: np.ndarray, labels: np.ndarray, label_noise: float) -> np.ndarray:
+    """The cross-entropy's derivatives by the logits, if a coin decided ``label_noise`` of labels.
+
+    A label pulls only as far as it is likely to be meant, so one that contradicts a confident
+    score is all but ignored.
+    """
+    errors = sigmoid(logits) - labels
+    meant = (1 - label_noise) * (1 - np.abs(errors))
+    return errors * meant / (meant + label_noise / 2) if label_noise else errors
+
+
 def _gradients(
-    model: ToxicityModel, rows: list[Ragged], texts: Ragged, labels: np.ndarray
+    model: ToxicityModel, rows: list[Ragged], texts: Ragged, labels: np.ndarray, label_noise: float
 ) -> tuple[np.ndarray, Weights, np.ndarray]:
     """The words of the worst windows, and the loss's gradients by the weights and those words."""
     words, numbers = factorize(texts.values)
@@ -166,7 +181,7 @@ def _gradients(
     logits = Ragged(model.logits(vectors, windows.values), windows.offsets)
     worst = windows.values[logits.starts + [row.argmax() for row in logits]]
     forward = model.read(vectors, worst)
-    errors = (sigmoid(forward.logits) - labels).astype(np.float32)
+    errors = loss_slopes(forward.logits, labels, label_noise).astype(np.float32)
     d_weights, d_inputs = forward.gradients(errors / len(labels))
     is_word = worst.T != PADDING
     return words[worst.T[is_word]], d_weights, d_inputs[is_word]

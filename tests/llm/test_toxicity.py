@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
-from halfstar.llm.gru import ForwardPass, initial_weights
+from halfstar.llm.gru import ForwardPass, initial_weights, sigmoid
 from halfstar.llm.ragged import Ragged
 from halfstar.llm.toxicity import (
     PADDING,
@@ -16,6 +16,7 @@ from halfstar.llm.toxicity import (
     Training,
     drop_toxic,
     fit_toxicity,
+    loss_slopes,
     overlapping_windows,
     with_toxicity,
 )
@@ -66,6 +67,18 @@ def test_gradients_agree_with_finite_differences():
             assert found[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.05])
+def test_slopes_follow_the_likelihood_of_noisy_labels(noise):
+    logits, labels = np.tile([-9.0, -1.0, 0.0, 2.0, 9.0], 2), np.repeat([0, 1], 5)
+
+    def losses(at):
+        return -np.log(noise / 2 + (1 - noise) * sigmoid(np.where(labels, at, -at)))
+
+    slopes = loss_slopes(logits, labels, noise)
+    assert slopes == pytest.approx((losses(logits + 1e-4) - losses(logits - 1e-4)) / 2e-4, abs=1e-6)
+    assert slopes[4] == pytest.approx(0 if noise else 1, abs=0.01)
+
+
 @pytest.mark.parametrize("n_words", [1, WINDOW_WORDS, WINDOW_WORDS + 1, 1_000])
 def test_windows_overlap_and_cover_every_word(n_words):
     windows = overlapping_windows(Ragged.of_lengths(np.arange(n_words + 2), [0, n_words, 2]))
