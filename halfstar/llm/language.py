@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.ragged import Ragged, factorize
-from halfstar.llm.texts import as_text, block_slices, fields_of, per_block
+from halfstar.llm.texts import BLOCK_BYTES, as_text, block_slices, fields_of, per_block
 from halfstar.llm.training_sample import bounded_sample, text_bytes
 
 UNDETERMINED = "und"
@@ -87,15 +87,22 @@ class LanguageModel:
     trees: dict[str, ContextTree]
     max_order: int
 
-    def code_lengths(self, texts: Ragged) -> np.ndarray:
-        """The bits that each text (row) costs in each language (column)."""
-        distinct, numbers = factorize(_longest_grams(texts, self.max_order))
-        order = np.argsort(distinct)
-        bits, columns = np.empty(len(distinct)), []
-        for tree in self.trees.values():
-            bits[order] = tree.code_lengths(distinct[order])
-            columns.append(Ragged(bits.take(numbers), texts.offsets).reduce(np.add, 0.0))
-        return np.column_stack(columns)
+    def code_lengths(self, texts: Ragged, stretch_bytes: int = BLOCK_BYTES) -> np.ndarray:
+        """The bits that each text (row) costs in each language (column).
+
+        Bits add up, so a long text is coded stretch by stretch, each with the context before it.
+        """
+        totals = np.zeros((len(self.trees), len(texts)))
+        for start in range(0, len(texts.values), stretch_bytes):
+            lead, end = min(start, self.max_order), start + stretch_bytes
+            grams = _longest_grams(texts.between(start - lead, end), self.max_order)
+            distinct, numbers = factorize(grams[lead:])
+            order, offsets = np.argsort(distinct), texts.between(start, end).offsets
+            bits = np.empty(len(distinct))
+            for total, tree in zip(totals, self.trees.values()):
+                bits[order] = tree.code_lengths(distinct[order])
+                total += Ragged(bits.take(numbers), offsets).reduce(np.add, 0.0)
+        return totals.T
 
     def predict(self, texts: pa.Array) -> pa.Array:
         unknown = pa.scalar((UNDETERMINED, 0.0, None), PREDICTION)

@@ -65,6 +65,10 @@ class Ragged:
         kept = np.flatnonzero(is_kept)
         return type(self)(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def between(self, start: int, end: int) -> Self:
+        """The same rows with only what they hold of ``values[start:end]``."""
+        return type(self)(self.values[start:end], self.offsets.clip(start, end) - start)
+
     def distinct(self) -> Self:
         """Each row's distinct values in ascending order."""
         ordered = type(self)(self.values.copy(), self.offsets)

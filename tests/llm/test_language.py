@@ -1,6 +1,7 @@
 """Language identification, against byte-by-byte coding and on held-out documents."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -53,15 +54,27 @@ def model(lessons):
     return fit_languages(lessons)
 
 
-def test_code_lengths_are_exact(model):
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 7, 1_000])
+def test_code_lengths_are_exact(model, stretch_bytes):
     texts = ["the fox and the hund", "über", "t", "", "qqq 数据 the the", *LESSONS.values()]
-    found = model.code_lengths(Ragged.of_texts(pa.array(texts)))
+    found = model.code_lengths(Ragged.of_texts(pa.array(texts)), stretch_bytes)
     assert list(model.trees) == list(LESSONS)
     for text, bits in zip(texts, found):
         expected = [bits_by_hand(lesson.encode(), text.encode(), 4) for lesson in LESSONS.values()]
         assert bits == pytest.approx(expected)
 
 
+def test_a_long_text_is_coded_in_less_memory_than_it_fills(model):
+    text = Ragged.of_texts(pa.array([LESSONS["en"] * 100_000]))
+    tracemalloc.start()
+    try:
+        model.code_lengths(text, stretch_bytes=1 << 16)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text.values)
+
+
 def test_ties_and_texts_without_letters(spark, model):
     texts = ["DIE KATZE UND DER HUND", "the cat and the dog", "1 2", None]
     docs = documents(spark, enumerate(texts))
