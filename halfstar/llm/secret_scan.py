@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.secret_features import Finding, FindingFeatures
+from halfstar.llm.texts import as_text
 from halfstar.llm.training_sample import bounded_sample, text_bytes
 from halfstar.operators.vectors import as_lists
 from halfstar.sources.workspace import materialize
@@ -62,7 +63,8 @@ def with_secret_scores(
 ) -> DataFrame:
     """Add the forest's ``score``, from 0 to 1, and ``is_secret``; other columns are kept.
 
-    Without a filter no candidate is cleared: all score 1.
+    Null texts count as empty, and bytes that are not UTF-8 as U+FFFD. Without a filter no candidate
+    is cleared: all score 1.
     """
     if secret_filter is None:
         scored = candidates.withColumn("score", F.lit(1.0))
@@ -83,4 +85,4 @@ def _feature_vector(features: FindingFeatures) -> Column:
 
 
 def _texts() -> list[Column]:
-    return [F.coalesce(name, F.lit("")).alias(name) for name in Finding._fields]
+    return [F.coalesce(as_text(name), F.lit("")).alias(name) for name in Finding._fields]
