@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
-tables. Its result is stored as Parquet in ``spark.checkpoint.dir`` before the next stage starts.
+tables. Its result is stored as Parquet in ``spark.checkpoint.dir`` before the next stage starts,
+and freed when that stage ends, so the corpus is never held there more than twice.
 
 A null or empty text is not toxic, has no language and so goes in the second stage; a later stage
 that is given one keeps it. Of repeated rows, one outlasts the third stage. Nulls in other columns
@@ -62,8 +63,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _result_after(len(STAGES), spark, sf_dir)
+
+
+def _result_after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's input is made inside its own scope, so that only its result outlives it."""
+    if n_stages == 0:
+        return read_documents(spark, sf_dir)
+    _, stage = STAGES[n_stages - 1]
+    with scratch_scope(spark) as keep:
+        return keep(stage(spark, _result_after(n_stages - 1, spark, sf_dir), sf_dir))
