@@ -1,5 +1,8 @@
 """The stages of the corpus pipeline, each judged on what the one before it kept."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -78,3 +81,18 @@ def test_the_pieces_spell_the_masked_texts(trace, library_tokenizer):
 
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, sample_dir, slice(0)))) == []
+
+
+def test_a_result_is_freed_once_the_next_stage_has_stored_its_own(spark, sample_dir, monkeypatch):
+    inputs, present = [], []
+
+    def note_input(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noted", note_input)] * 3)
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert present == [[True], [True, True], [True, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False]
+    assert result.count() == len(table_rows(sample_dir, "documents"))
