@@ -1,5 +1,9 @@
 """Reconciling delivered rating events with the ratings already stored."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +18,10 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     A stream remembers every id, because a redelivery may come arbitrarily late. In a batch,
     redeliveries are dropped as the exact copies that they are, which needs no ordering.
     """
-    return feed.dropDuplicates(["event_id"]) if feed.isStreaming else feed.distinct()
+    if not feed.isStreaming:
+        return feed.distinct()
+    # Streaming deduplication shuffles every copy, so a storm of one event is thinned beforehand.
+    return feed.mapInArrow(_first_of_each_id, feed.schema).dropDuplicates(["event_id"])
 
 
 def valid_events(feed: DataFrame) -> DataFrame:
@@ -42,3 +49,8 @@ def rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     compared = delivered.join(stored, PAIR, "left").select(*RATING_FIELDS, outcome.alias("outcome"))
     return compared.dropna(subset="outcome")
+
+
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))

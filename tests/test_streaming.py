@@ -9,10 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.operators.deliveries import distinct_events
 from halfstar.plans import ingest_sql, streams, streams_sql
 from halfstar.sources.incremental import AppendTable
+from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.streaming.runner import STATE_DEFAULTS, FileStream
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, table_rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    measured,
+    rows_of,
+    run_sql,
+    table_rows,
+)
 
 FINAL_RESULTS = {
     streams.stream_rating_features: streams_sql.EVENT_FEATURES,
@@ -111,6 +121,23 @@ def test_a_batch_writes_only_the_keys_that_it_changed(spark, tmp_path, output, j
     assert [output.read(f"feed_totals/batch={no}").count() for no in (0, 1)] == [50, 1]
 
 
+def test_a_storm_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path, output):
+    events = [(no, no, 1, 3.0, 0, 9) for no in range(100)] + [(None,) * 6]
+    pq.write_table(arrow_table("rating_feed", events[:1] * 50_000 + events), tmp_path / "a.parquet")
+    seen = {}
+
+    def note(batch, _):
+        with measured(spark) as work:
+            seen["events"] = rows_of(batch)
+        seen.update(work)
+
+    feed = FileStream(str(tmp_path / "*.parquet"), output).read(FEED_SCHEMA)
+    writer = distinct_events(feed).writeStream.foreachBatch(note).trigger(availableNow=True)
+    writer.start(checkpointLocation=output.path).awaitTermination()
+    assert_same_rows(seen["events"], events)
+    assert len(events) <= seen["shuffled"] < 2 * len(events)
+
+
 def test_a_backlog_is_cut_into_batches(tmp_path, output):
     for name in "abc":
         (tmp_path / f"{name}.txt").write_text(f"{name}\n")
