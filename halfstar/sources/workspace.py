@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
 from halfstar.sources.folder import Folder
@@ -52,6 +54,19 @@ def materialize(table: DataFrame, *partition_by: str) -> DataFrame:
     return _store(_current_scratch(table.sparkSession), table, *partition_by)
 
 
+def materialize_measured(
+    table: DataFrame,
+    *partition_by: str,
+    store: Callable[..., DataFrame] = materialize,
+    **figures: str,
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a table, and take the named SQL aggregates of its rows in the same pass."""
+    observation = Observation()
+    aggregates = [F.expr(figure).alias(name) for name, figure in figures.items()]
+    stored = store(table.observe(observation, *aggregates), *partition_by)
+    return stored, observation.get
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several independent tables at once."""
     return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
@@ -72,6 +87,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _open_scope.reset(token)
 
 
+@contextmanager
+def scratch_shelf(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that materializes tables until the block ends.
+
+    Unlike scopes, shelves may end in any order, so a loop can free one step's tables as soon as
+    the next step has stored its own.
+    """
+    with _current_scratch(spark).temporary_subfolder("shelf") as shelf:
+        yield partial(_store, shelf)
+
+
 def _store(scratch: Folder, table: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch.new_subfolder("table").path
     table.write.mode("append").parquet(path, partitionBy=list(partition_by))
