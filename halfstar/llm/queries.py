@@ -1,17 +1,22 @@
 """Jobs that run one operator over a whole corpus table and report its results in short form."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.ann import index_vectors, nearest_neighbours
 from halfstar.llm.bpe import load_tokenizer, with_round_trip
+from halfstar.llm.clustering import cluster_points, first_centroids, quantize
 from halfstar.llm.fingerprints import fingerprint_classes
 from halfstar.llm.language import fit_languages, with_language
 from halfstar.llm.license_templates import MENTIONS
 from halfstar.llm.licenses import build_index, with_licenses
 from halfstar.llm.near_dedup import near_duplicate_classes
 from halfstar.llm.packing import cut_pieces, pack_pieces
+from halfstar.llm.periodic_runs import with_periodic_runs
 from halfstar.llm.pii import BASE_KINDS, with_pii_spans
+from halfstar.llm.simhash import MAX_DISTANCE, simhash_classes
 from halfstar.llm.tables import read_documents, read_embeddings, read_labels
 from halfstar.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
 
@@ -33,6 +38,37 @@ def near_duplicates(spark: SparkSession, data_dir: str, min_percent: int = 85) -
     return near_duplicate_classes(read_documents(spark, data_dir), min_percent)
 
 
+def simhash_duplicates(
+    spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """Each document's SimHash in hexadecimal digits, and its class of near copies."""
+    classes = simhash_classes(read_documents(spark, data_dir), max_distance)
+    return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, dimension: int = 64, n_clusters: int = 8, seed: int = 3
+) -> DataFrame:
+    """Each embedding's cluster and squared distance, with its cluster's inertia and digest."""
+    points = quantize(read_embeddings(spark, data_dir), dimension)
+    clustering = cluster_points(points, first_centroids(points, n_clusters, seed))
+    inertias = clustering.inertias()
+    digests = [sha256(",".join(map(str, it)).encode()).hexdigest() for it in clustering.centroids]
+    return clustering.members.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(inertias).cast("array<bigint>"), "cluster"),
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of repeating words, and its text with every run cut to one period."""
+    found = with_periodic_runs(read_documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "runs", "collapsed")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:

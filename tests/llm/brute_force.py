@@ -1,7 +1,7 @@
-"""Shingle sets and classes of similar texts, worked out the slow and obvious way."""
+"""Shingle sets, classes of similar texts and runs of words, worked out the slow and obvious way."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, groupby
 
 
 def shingles(text: str | None, size: int = 5) -> set[tuple[bytes, ...]]:
@@ -25,3 +25,22 @@ def similarity_classes(rows: Sequence[tuple], percent: int) -> list[tuple]:
             merged = classes[one] | classes[other]
             classes |= dict.fromkeys(merged, merged)
     return [(doc_id, len(found), min(classes[doc_id])) for doc_id, found in sets]
+
+
+def runs_by_period(words: Sequence, min_repeats: int = 2, min_words: int = 2) -> list[tuple]:
+    """Each run's start, length and period, from trying every period at every word."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for is_same, group in groupby(one == other for one, other in zip(words, words[period:])):
+            n_compared = len(list(group))
+            if is_same and n_compared + period >= max(min_words, min_repeats * period):
+                periods.setdefault((start, n_compared + period), period)
+            start += n_compared
+    runs = [(start, length, period) for (start, length), period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[bytes], runs: Sequence[tuple]) -> bytes:
+    dropped = {no for start, length, period in runs for no in range(start + period, start + length)}
+    return b" ".join(word for no, word in enumerate(words) if no not in dropped)
