@@ -1,11 +1,14 @@
 """Building small tables, and comparing results as bags of rows."""
 
 import io
+import json
 import math
 import zipfile
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 import duckdb
@@ -42,20 +45,50 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def measured(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """After the block, the dictionary holds how many rows its jobs have read and shuffled."""
-    context, group, rows = spark.sparkContext, uuid4().hex, {"read": 0, "shuffled": 0}
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the block's ``jobs``, and the rows that they have ``read``, ``shuffled``, ``written``.
+
+    They are summed from every task's own event. Spark's status store would not do, as it forgets
+    stages in a long session.
+    """
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield rows
+        with _logged_events(spark) as events:
+            yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
-        rows["read"] += stage.inputRecords()
-        rows["shuffled"] += stage.shuffleWriteRecords()
+    stages = set()
+    for event in events:
+        if "Stage IDs" in event and event["Properties"].get("spark.jobGroup.id") == group:
+            stages.update(event["Stage IDs"])
+            work["jobs"] += 1
+        elif "Task Metrics" in event and event["Stage ID"] in stages:
+            metrics = event["Task Metrics"]
+            work["read"] += metrics["Input Metrics"]["Records Read"]
+            work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["written"] += metrics["Output Metrics"]["Records Written"]
+
+
+@contextmanager
+def _logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the list holds the events of an event log that was kept just for it."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = jvm.org.apache.spark.SparkConf(False)
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            yield events
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        events += map(json.loads, Path(folder, "events").read_bytes().splitlines())
 
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
