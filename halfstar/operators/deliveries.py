@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS, is_valid_rating
+from halfstar.operators.joins import mark_known, matching_rows
 
 PAIR = ["user_id", "movie_id"]
 
@@ -29,6 +30,19 @@ def valid_events(feed: DataFrame) -> DataFrame:
     return distinct_events(feed.where(is_valid_rating()))
 
 
+def with_novelty(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each valid event's ``novelty``, the first of these that holds against the history.
+
+    'resent': the very rating is there. 'rerated': its user has rated its movie. 'new_pair': both
+    occur, but not together. 'new_user', 'new_movie' or 'new_both': these do not occur.
+    """
+    keys = {"_row": RATING_FIELDS, "_pair": PAIR, "_user": "user_id", "_movie": "movie_id"}
+    novelty = """CASE
+        WHEN _row THEN 'resent' WHEN _pair THEN 'rerated' WHEN _user AND _movie THEN 'new_pair'
+        WHEN _movie THEN 'new_user' WHEN _user THEN 'new_movie' ELSE 'new_both' END AS novelty"""
+    return mark_known(events, history, **keys).selectExpr(*events.columns, novelty)
+
+
 def newest_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's newest rating of each movie: the latest, and the highest among equally late."""
     newest = ratings.groupBy(*PAIR).agg(F.max(F.struct("ts", "rating")).alias("newest"))
@@ -38,10 +52,10 @@ def newest_ratings(ratings: DataFrame) -> DataFrame:
 def rating_changes(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered ratings that are new or newer, with ``outcome`` 'inserted' or 'updated'.
 
-    Both tables have one row per user and movie, so no key of the join is hot. The semi-join lets
-    Spark filter ``current`` where it lies, without a shuffle, whenever the delivery is small.
+    Both tables have one row per user and movie, so no key of the join is hot. Of ``current``, only
+    the delivered pairs and a few others are shuffled.
     """
-    stored = current.join(delivered, PAIR, "semi").select(
+    stored = matching_rows(current, delivered.select(*PAIR)).select(
         *PAIR, F.struct("ts", "rating").alias("stored")
     )
     outcome = F.when(F.isnull("stored"), "inserted").when(

@@ -1,21 +1,28 @@
 """Joins of a large table to keyed side tables, safe for hot keys."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.bloom import possible_matches
 from halfstar.session import PARTITIONS_SETTING, concurrently, estimated_bytes
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, materialize_measured
 
 # Hot keys are found on a sample. A key that the sample misses is joined unsalted, so the sample
 # affects the balance of a join and never its result.
 HOT_KEY_SAMPLE = 0.02
 MIN_SALTS = 128
 
+SALT = "_salt"
+# Rows stored in buckets keep their salt in this column, and their hot keys in its metadata.
+BUCKET_SALT = "_bucket_salt"
+
 
 @dataclass(frozen=True)
 class Side:
@@ -30,6 +37,48 @@ class Side:
         return [self.on] if isinstance(self.on, str) else list(self.on)
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Key columns, the hashes of their ``hot`` values, and how many salts spread each of those."""
+
+    keys: list[str]
+    hot: list[int]
+    n_salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> Self:
+        """The salting that is saved with the rows, or else one that a sample of them suggests."""
+        for saved in cls.saved_with(rows):
+            if saved.keys == list(keys):
+                return saved
+        n_partitions = n_partitions or join_partitions(rows)
+        return cls(list(keys), hot_keys(rows, keys, n_partitions), max(n_partitions, MIN_SALTS))
+
+    @classmethod
+    def saved_with(cls, rows: DataFrame) -> list[Self]:
+        """The saltings of rows that are stored in buckets, that of the buckets first."""
+        if BUCKET_SALT not in rows.columns:
+            return []
+        return [cls(**it) for it in json.loads(rows.schema[BUCKET_SALT].metadata["saltings"])]
+
+    def salted(self, rows: DataFrame, name: str = SALT) -> DataFrame:
+        # Unlike a random number, this salt stays the same when a lost task runs again. The input
+        # partition is part of it so that identical rows are separated too.
+        ids = [column for column, kind in rows.dtypes if kind == "bigint"]
+        return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *ids), self._spread()))
+
+    def join(self, salted: DataFrame, side: Side, name: str = SALT) -> DataFrame:
+        """Left-join a side, whose rows for a hot key are repeated for each salt."""
+        # Keys are hashed by type, so both sides must agree on it to agree on what is hot.
+        same_types = {key: F.col(key).cast(salted.schema[key].dataType) for key in self.keys}
+        all_salts = F.explode(F.sequence(F.lit(0), self._spread() - 1))
+        table = side.table.withColumns(same_types).withColumn(name, all_salts)
+        return _join(salted, table, [*self.keys, name], side.match_nulls, "left")
+
+    def _spread(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(self.hot), self.n_salts).otherwise(1)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind a table are within the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
@@ -47,17 +96,22 @@ def lookup_all(rows: DataFrame, sides: Sequence[Side]) -> DataFrame:
     """Left-join side tables to ``rows``, which gain the sides' other columns.
 
     A side of checked, small size is broadcast. A larger one is shuffled, with the rows of each
-    hot key spread over all partitions and its side rows repeated to meet them.
+    hot key spread over all partitions and its side rows repeated to meet them. Rows that are
+    stored in buckets by a side's key stay where they are, up to the first side that moves them.
     """
     large = [index for index, side in enumerate(sides) if not fits_broadcast(side.table)]
-    searches = [partial(hot_keys, rows, sides[index].keys) for index in large]
-    hot = dict(zip(large, concurrently(rows.sparkSession, searches)))
+    searches = [partial(Salting.of, rows, sides[index].keys) for index in large]
+    saltings = dict(zip(large, concurrently(rows.sparkSession, searches)))
+    of_buckets = Salting.saved_with(rows)[:1]
     for index, side in enumerate(sides):
-        if hot.get(index):
-            rows = _join_salted(_salted(rows, side.keys, hot[index]), side, hot[index])
+        if index not in large:
+            rows = _join(rows, F.broadcast(side.table), side.keys, side.match_nulls, "left")
+        elif (salting := saltings[index]) in of_buckets:
+            rows = salting.join(rows, side, BUCKET_SALT)
+        elif salting.hot:
+            rows = salting.join(salting.salted(rows), side).drop(SALT)
         else:
-            table = side.table if index in large else F.broadcast(side.table)
-            rows = _join(rows, table, side.keys, side.match_nulls, "left")
+            rows = _join(rows, side.table, side.keys, side.match_nulls, "left")
     return rows
 
 
@@ -85,24 +139,24 @@ def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[Side], DataFrame]]:
     """
 
     @cache
-    def salted_by(*keys: str) -> tuple[DataFrame, list[int]]:
-        hot = hot_keys(rows, keys)
-        layout = laid_out(_salted(rows, keys, hot), _join_partitions(rows), *keys, "_salt")
-        return cleanup.enter_context(layout), hot
+    def salted_by(*keys: str) -> tuple[DataFrame, Salting]:
+        salting = Salting.of(rows, keys)
+        layout = laid_out(salting.salted(rows), join_partitions(rows), *keys, SALT)
+        return cleanup.enter_context(layout), salting
 
     def join(side: Side) -> DataFrame:
         if fits_broadcast(side.table):
             return lookup_all(rows, [side])
-        cached, hot = salted_by(*side.keys)
-        return _join_salted(cached, side, hot)
+        cached, salting = salted_by(*side.keys)
+        return salting.join(cached, side).drop(SALT)
 
     with ExitStack() as cleanup:
         yield join
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of all keys that would fill half a shuffle partition or more on their own."""
-    most_hot_keys = 2 * _join_partitions(rows)
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> list[int]:
+    """Hashes of all keys that would fill half a partition or more on their own."""
+    most_hot_keys = 2 * (n_partitions or join_partitions(rows))
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     largest = counts.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1)
     if not largest:
@@ -111,22 +165,40 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in largest if key is not None and count >= threshold]
 
 
+def matching_rows(
+    rows: DataFrame, keys: DataFrame, *, match_nulls: bool = False, distinct: bool = False
+) -> DataFrame:
+    """A semi-join on all columns of ``keys`` that shuffles hardly any row without a match.
+
+    Keys of a checked, small size are broadcast. More keys are condensed into a Bloom filter, and
+    only the rows that pass it meet them in a shuffle. With ``distinct``, equal rows are merged
+    before they do, so that a hot key weighs no more than another.
+    """
+    names, wanted = keys.columns, keys.distinct()
+    if not fits_broadcast(wanted):
+        wanted, counted = materialize_measured(wanted, n_keys="count(*)")
+        if not fits_broadcast(wanted):
+            likely = possible_matches(rows, wanted, **counted)
+            likely = likely.distinct() if distinct else likely
+            return _join(likely, wanted, names, match_nulls, "semi")
+    matched = _join(rows, F.broadcast(wanted), names, match_nulls, "semi")
+    return matched.distinct() if distinct else matched
+
+
 def mark_known(
     rows: DataFrame, other: DataFrame, *, match_nulls: bool = False, **flags: str | Sequence[str]
 ) -> DataFrame:
     """Add boolean columns that say whether a row's key occurs in ``other``.
 
     Each keyword names a new column and gives its key columns. Filtering on such a column is a
-    semi-join or an anti-join that keeps repeated rows and tolerates hot keys on both sides.
+    semi-join or an anti-join that keeps repeated rows and tolerates hot keys on both sides. The
+    larger table is filtered where it lies, by the keys of the smaller.
     """
 
     def shared_keys(flag: str) -> Side:
         keys = Side(other, flags[flag]).keys
-        wanted, present = rows.select(*keys).distinct(), other.select(*keys)
-        if fits_broadcast(wanted):
-            shared = _join(present, F.broadcast(wanted), keys, match_nulls, "semi").distinct()
-        else:
-            shared = _join(present.distinct(), wanted, keys, match_nulls, "semi")
+        smaller, larger = sorted([rows.select(*keys), other.select(*keys)], key=estimated_bytes)
+        shared = matching_rows(larger, smaller, match_nulls=match_nulls, distinct=True)
         return Side(materialize(shared.withColumn(flag, F.lit(True))), keys, match_nulls)
 
     sides = concurrently(rows.sparkSession, [partial(shared_keys, flag) for flag in flags])
@@ -140,31 +212,11 @@ def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     return marked.where(~F.col("_known")).drop("_known")
 
 
-def _join_partitions(rows: DataFrame) -> int:
+def join_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a join of these rows starts from."""
     return int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
 
 
-def _n_salts(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    return F.when(is_hot, max(_join_partitions(rows), MIN_SALTS)).otherwise(1)
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    # Unlike a random number, this salt stays the same when a lost task runs again. The input
-    # partition is part of it so that identical rows are separated too.
-    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), _n_salts(rows, keys, hot))
-    return rows.withColumn("_salt", salt)
-
-
-def _join_salted(salted: DataFrame, side: Side, hot: Sequence[int]) -> DataFrame:
-    all_salts = F.sequence(F.lit(0), _n_salts(salted, side.keys, hot) - 1)
-    # Keys are hashed by type, so both sides must agree on it to agree on what is hot.
-    same_types = {key: F.col(key).cast(salted.schema[key].dataType) for key in side.keys}
-    table = side.table.withColumns(same_types).withColumn("_salt", F.explode(all_salts))
-    return _join(salted, table, [*side.keys, "_salt"], side.match_nulls, "left").drop("_salt")
-
-
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool, how: str
 ) -> DataFrame:

@@ -27,6 +27,7 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: list[Self] = []
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
@@ -45,9 +46,16 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._files.globStatus((self / pattern)._location))
 
-    def depth(self) -> int:
-        """The number of components in the folder's absolute path."""
-        return self._files.makeQualified(self._location).depth()
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
+    def n_bytes(self) -> int:
+        """The size of the files directly in the folder."""
+        return sum(status.getLen() for status in self._files.listStatus(self._location))
+
+    def qualified_path(self) -> str:
+        """The folder's absolute path with its scheme."""
+        return self._files.makeQualified(self._location).toString()
 
     def uri(self) -> str:
         """The folder's absolute URI, for use inside tasks."""
@@ -55,8 +63,10 @@ class Folder:
 
     def new_subfolder(self, prefix: str, *, until_exit: bool = False) -> Self:
         """Create a uniquely named subfolder, for good or only until the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
+        name = f"{prefix}-{uuid4().hex}"
+        folder = self / name
         self._files.mkdirs(folder._location)
+        self._made.add(name)
         if until_exit:
             self._files.deleteOnExit(folder._location)
         return folder
@@ -103,6 +113,14 @@ class Folder:
         while len(self._published) > keep:
             self._files.delete(self._published.pop(0)._location, True)
 
+    def remove_if_own(self, name: str) -> bool:
+        """Remove an entry only if this very object made it, or the subfolder that it lies in."""
+        is_own = name.partition("/")[0] in self._made
+        if is_own:
+            self._files.delete((self / name)._location, True)
+            self._made.discard(name)
+        return is_own
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a Parquet table; a known schema saves a look at the file footers."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -149,6 +167,7 @@ class Folder:
             stream.write(json.dumps(value, indent=2).encode())
         finally:
             stream.close()
+        self._made.add(name)
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open((self / name)._location)

@@ -98,6 +98,11 @@ def scratch_shelf(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield partial(_store, shelf)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that lasts as long as a table that is materialized now."""
+    return _current_scratch(spark).new_subfolder("folder")
+
+
 def _store(scratch: Folder, table: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch.new_subfolder("table").path
     table.write.mode("append").parquet(path, partitionBy=list(partition_by))

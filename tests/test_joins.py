@@ -3,10 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import fits_broadcast, hot_keys, lookup, mark_known, rows_not_in
+from halfstar.operators import bloom
+from halfstar.operators.bloom import possible_matches
+from halfstar.operators.deliveries import rating_changes
+from halfstar.operators.joins import (
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    mark_known,
+    matching_rows,
+    rows_not_in,
+)
 from halfstar.session import local_table
 from halfstar.sources.workspace import materialize
-from tests.support import assert_same_rows, plan_of, session_settings
+from tests.support import assert_same_rows, measured, plan_of, session_settings
 
 
 @pytest.fixture
@@ -78,3 +88,40 @@ def test_rows_not_in_compares_shared_columns_and_matches_nulls(spark):
     rows = local_table(spark, [(1, None, "x"), (2, 2, "y"), (2, 2, "y")], "a INT, b INT, c STRING")
     other = local_table(spark, [(None, 1, 0), (9, 2, 0)], "b INT, a INT, d INT")
     assert_same_rows(rows_not_in(rows, other), [(2, 2, "y")] * 2)
+
+
+def test_a_bloom_filter_passes_every_match_and_few_others(spark):
+    rows = spark.range(300_000).selectExpr("nullif(id, 7) AS id", "string(id % 3) AS kind")
+    keys = rows.where("id % 10 = 0 OR id IS NULL")
+    passed = possible_matches(rows, keys, n_keys=30_001)
+    assert keys.exceptAll(passed).isEmpty()
+    assert 30_001 <= passed.count() < 30_001 + 0.002 * 270_000
+    assert "Python" not in plan_of(passed)
+
+
+@pytest.mark.parametrize(("max_blocks", "most_passing"), [(100, 35_000), (10, 100_000)])
+def test_a_full_bloom_filter_loses_no_match(spark, monkeypatch, max_blocks, most_passing):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    passed = possible_matches(spark.range(100_000), spark.range(10_000), n_keys=10_000)
+    assert passed.where("id < 10000").count() == 10_000
+    assert passed.count() <= most_passing
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_filtered_semi_join_matches_equal_values_of_any_type(spark, no_broadcast, match_nulls):
+    matched = [(1, -0.0, "zero"), (2, 0.5, "twice"), (2, 0.5, "twice")]
+    others = [(None, 0.5, "null"), (1, 0.5, "unmatched")]
+    rows = local_table(spark, matched + others, "a BIGINT, b DOUBLE, label STRING")
+    keys = local_table(spark, [(1, 0.0), (2, 0.5), (2, 0.5), (None, 0.5)], "a INT, b FLOAT")
+    found = matching_rows(rows, keys, match_nulls=match_nulls)
+    assert_same_rows(found, matched + others[:match_nulls])
+
+
+def test_a_delivery_too_large_to_broadcast_leaves_the_history_in_place(spark, no_broadcast):
+    columns = ("id AS user_id", "id % 100 AS movie_id", "3D AS rating", "id AS ts")
+    history = spark.range(400_000).selectExpr(*columns)
+    delivery = spark.range(399_000, 401_000).selectExpr(*columns)
+    with measured(spark) as work:
+        assert_same_rows(rows_not_in(delivery, history), delivery.where("ts >= 400000"))
+        assert rating_changes(history, delivery).count() == 1_000
+    assert work["shuffled"] < 0.1 * 400_000
