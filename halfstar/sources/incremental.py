@@ -1,15 +1,13 @@
 """Parquet tables that change batch by batch and are whole at every moment."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import local_table
 from halfstar.sources.folder import Folder
-
-KEPT_VERSIONS = 5
-SNAPSHOT_EVERY = 20
+from halfstar.sources.manifest import KEPT_VERSIONS, N_BUCKETS, ManifestTable, Part, by_bucket
 
 
 class AppendTable:
@@ -20,7 +18,8 @@ class AppendTable:
         self.schema = schema
 
     def batches(self) -> list[int]:
-        return self._numbers("batch=")
+        names = self.folder.names()
+        return sorted(int(it.removeprefix("batch=")) for it in names if it.startswith("batch="))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -30,17 +29,9 @@ class AppendTable:
         self.folder.write(f"batch={batch_no}", rows)
 
     def read(self) -> DataFrame:
-        return self._read_batches().drop("batch")
-
-    def _read_batches(self) -> DataFrame:
-        spark, path, schema = self.folder.spark, self.folder.path, f"{self.schema}, batch BIGINT"
         if not self.batches():
-            return local_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*")
-
-    def _numbers(self, prefix: str) -> list[int]:
-        names = self.folder.names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+            return local_table(self.folder.spark, [], self.schema)
+        return self.folder.read("batch=*", self.schema)
 
 
 class VersionedTable(AppendTable):
@@ -58,48 +49,50 @@ class VersionedTable(AppendTable):
         return self.folder.read(f"batch={batches[-1]}", self.schema) if batches else super().read()
 
 
-class UpsertTable(AppendTable):
+class UpsertTable:
     """A keyed table whose batches hold only inserted and changed rows, one per key.
 
     Writing costs as much as the change, not as much as the table. Reading takes every key's
-    newest row. A full snapshot now and then keeps the number of batches to merge small, and lets
-    a writer retire its own parts from before the previous snapshot.
+    newest row. To keep that cheap, a batch also merges the small parts of a few crowded buckets.
+    A bucket's large first part is rewritten only once the changes to it have grown comparable.
+    Each batch is one version of a :class:`ManifestTable`, and an earlier one can be opened too.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        n_buckets: int = N_BUCKETS,
+        version: int | None = None,
     ) -> None:
-        super().__init__(folder, schema)
+        self.stored = ManifestTable(folder, schema, keys, n_buckets, version)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+
+    def next_batch(self) -> int:
+        return self.stored.notes.get("batch_no", -1) + 1
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
-        super().write(batch_no, rows)
-        if batch_no - self._base()[1] >= self.snapshot_every:
-            self.folder.write(f"snapshot-{self.batches()[-1]}", self.read())
-            self.folder.retire_own_outputs(keep=2 * (self.snapshot_every + 1))
+        """Merge a batch. Writing the same number again does nothing, so replays are safe."""
+        if batch_no < self.next_batch():
+            return
+        parts = {*self.stored.parts, *self.stored.store(rows)}
+        if due := self.stored.due_for_compaction(parts):
+            parts = (parts - due).union(self.stored.store(self._newest(due)))
+        self.stored.commit(parts, batch_no=batch_no)
 
     def read(self) -> DataFrame:
-        batches = self.batches()
-        if not batches:
-            return super().read()
-        base_name, base_no = self._base()
-        base = self.folder.read(base_name, self.schema)
-        if base_no == batches[-1]:
+        """Every key's newest row. While the changes are few, the other rows are not shuffled."""
+        buckets = by_bucket(self.stored.parts).values()
+        base = self.stored.read([parts[0] for parts in buckets])
+        if not (later := [part for parts in buckets for part in parts[1:]]):
             return base
-        values = [name for name in base.columns if name not in self.keys]
-        changed = (
-            self._read_batches()
-            .where(F.col("batch") > base_no)
-            .groupBy(*self.keys)
-            .agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        )
+        changed = self._newest(later)
         same_key = [base[key].eqNullSafe(changed[key]) for key in self.keys]
         return base.join(changed, same_key, "anti").unionByName(changed)
 
-    def _base(self) -> tuple[str, int]:
-        """The newest part that holds the whole table, and the last batch that it includes."""
-        if snapshots := self._numbers("snapshot-"):
-            return f"snapshot-{snapshots[-1]}", snapshots[-1]
-        first = self.batches()[0]
-        return f"batch={first}", first
+    def _newest(self, parts: Collection[Part]) -> DataFrame:
+        values = [name for name in self.stored.read([]).columns if name not in self.keys]
+        version = F.substring_index("write_id", "-", 1).cast("bigint")
+        by_key = self.stored.read_placed(parts).groupBy(*self.keys)
+        return by_key.agg(*(F.max_by(name, version).alias(name) for name in values))

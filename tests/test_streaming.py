@@ -118,7 +118,8 @@ def test_a_batch_writes_only_the_keys_that_it_changed(spark, tmp_path, output, j
         pq.write_table(arrow_table("rating_feed", [(no, *history[no % 50], 9) for no in ids]), file)
         date_back(file, years=age)
     assert job(spark, str(tmp_path), output.path, batch_mb=1 / 1024).count() == 50
-    assert [output.read(f"feed_totals/batch={no}").count() for no in (0, 1)] == [50, 1]
+    parts = output / "feed_totals/parts"
+    assert [parts.read(write).count() for write in parts.names()] == [50, 1]
 
 
 def test_a_storm_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path, output):
