@@ -16,8 +16,8 @@ from halfstar.plans.settings import StudySettings
 from halfstar.plans.study import HOLDOUT_METHOD, MODEL_METHODS, prepare_exports, write_results
 from halfstar.session import concurrently, local_table
 from halfstar.sources.archives import RATINGS_MEMBER, Members
-from halfstar.sources.files import list_binary_files
 from halfstar.sources.folder import Folder
+from halfstar.sources.listing import list_files
 from halfstar.sources.replay import restore_archives
 from halfstar.sources.workspace import output_folder
 
@@ -56,7 +56,7 @@ def compare_studies(
     Each run writes to its own folder in ``runs``, named after its settings and the exports, so it
     resumes only from work that still applies. The table goes to ``comparisons`` likewise.
     """
-    output, exports = Folder(spark, output_dir), list_binary_files(spark, input_dir).fingerprint
+    output, exports = Folder(spark, output_dir), list_files(spark, input_dir).fingerprint
 
     def run(name: str, settings: StudySettings) -> tuple:
         folder = output / f"runs/{name}-{_digest(exports, settings)}"

@@ -1,9 +1,12 @@
 """Loading raw text files and zip archives.
 
-The ``load_*`` and ``extract_*`` jobs read folders of files. The others run those loaders over the
-deliveries that the service has archived in its tables.
+The jobs with an ``input_dir`` or two read folders of files. The others run those loaders over the
+deliveries that the service has archived in its tables. No rerun returns stale rows: a loader either
+takes in what has changed, or refuses an output folder that was filled from other files.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,13 @@ from halfstar.operators.features import unique_catalogue
 from halfstar.operators.joins import lookup
 from halfstar.operators.profile import null_counts
 from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, inspect_archives
+from halfstar.sources.archives import (
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    Members,
+    check_archives,
+    inspect_archives,
+)
 from halfstar.sources.delimited import (
     accepted_ratings,
     check_rating_lines,
@@ -20,8 +29,11 @@ from halfstar.sources.delimited import (
     read_rating_files,
     rejected_lines,
 )
-from halfstar.sources.files import list_binary_files, list_text_files
+from halfstar.sources.fact_store import FactStore
+from halfstar.sources.files import input_fingerprint
 from halfstar.sources.folder import Folder
+from halfstar.sources.listing import list_files
+from halfstar.sources.manifest import N_BUCKETS
 from halfstar.sources.replay import (
     restore_archives,
     restore_text_files,
@@ -29,7 +41,7 @@ from halfstar.sources.replay import (
     restored_file_digest,
 )
 from halfstar.sources.staging import stage_archives, stage_ratings
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, table_path
 from halfstar.sources.workspace import materialize, output_folder
 
 
@@ -38,7 +50,7 @@ def load_ratings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
     Writes ``ratings`` and ``ratings_null_counts``.
     """
-    output = output_folder(spark, output_dir, "load_ratings", input_dir)
+    output = _output_for(spark, output_dir, "load_ratings", input_dir)
     return _store_profiled(output, "ratings", read_rating_files(spark, input_dir))
 
 
@@ -47,7 +59,7 @@ def load_movies(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
 
     Writes ``movies`` and ``movies_null_counts``.
     """
-    output = output_folder(spark, output_dir, "load_movies", input_dir)
+    output = _output_for(spark, output_dir, "load_movies", input_dir)
     return _store_profiled(output, "movies", read_movie_files(spark, input_dir))
 
 
@@ -59,20 +71,48 @@ def load_facts(
     An id that the catalogue repeats is resolved to one entry, so it cannot multiply ratings.
     Writes ``facts``, ``facts_null_counts`` and ``repeated_movie_ids``.
     """
-    output = output_folder(spark, output_dir, "load_facts", ratings_dir, movies_dir)
+    output = _output_for(spark, output_dir, "load_facts", ratings_dir, movies_dir)
     catalogue = materialize(unique_catalogue(read_movie_files(spark, movies_dir)))
     facts = lookup(read_rating_files(spark, ratings_dir), catalogue.drop("n_entries"), "movie_id")
     output.write("repeated_movie_ids", catalogue.where("n_entries > 1"))
     return _store_profiled(output, "facts", facts)
 
 
+def refresh_facts(
+    spark: SparkSession,
+    ratings_dir: str,
+    movies_dir: str,
+    output_dir: str,
+    compare: str = "content",
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """Load the fact table, or bring it up to date with files that came, changed or went.
+
+    The result always equals that of ``load_facts`` on the files as they are now. To ``compare``
+    files by 'content' reads them all once; by 'time' it trusts their sizes and times, and opens
+    only the changed ones. Keeps ``facts``; ``last_fact_changes`` reports the changed files.
+    """
+    if compare not in ("content", "time"):
+        raise ValueError(f"files are compared by 'content' or by 'time', not by {compare!r}")
+    output = output_folder(spark, output_dir, "refresh_facts", ratings_dir, movies_dir)
+    listings = [partial(list_files, spark, folder) for folder in (ratings_dir, movies_dir)]
+    store = FactStore(output / "facts", n_buckets)
+    store.refresh(*concurrently(spark, listings), by_content=compare == "content")
+    return store.facts()
+
+
+def last_fact_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the files added, rewritten or removed in the last refresh that changed the facts."""
+    return FactStore(Folder(spark, output_dir) / "facts").changes()
+
+
 def load_new_rating_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Stage the rating files that are not staged yet, and summarise all staged data per file.
 
     Writes batches of typed rows to ``staged``. A run that finds nothing new writes nothing.
     """
     output = output_folder(spark, output_dir, "load_new_rating_files", input_dir)
-    rows = stage_ratings(list_text_files(spark, input_dir), output / "staged")
+    rows = stage_ratings(list_files(spark, input_dir), output / "staged")
     return rows.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_valid_rating()).alias("n_valid"),
@@ -94,7 +134,18 @@ def extract_archives(
     """
     members = Members((ratings_member,), (movies_member,))
     output = output_folder(spark, output_dir, "extract_archives", input_dir, members)
-    return stage_archives(list_binary_files(spark, input_dir), output / "extracted", members)
+    return stage_archives(list_files(spark, input_dir), output / "extracted", members)
+
+
+def check_archive_files(
+    spark: SparkSession,
+    input_dir: str,
+    ratings_member: str = RATINGS_MEMBER,
+    movies_member: str = MOVIES_MEMBER,
+) -> DataFrame:
+    """Give each zip file of a folder its status, line counts and damage, without extracting it."""
+    members = Members((ratings_member,), (movies_member,))
+    return check_archives(list_files(spark, input_dir), members).report()
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,6 +197,21 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lines.select(archive_id, "member", "line_no", "line")
 
 
+def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the ratings and catalogue members of the archived downloads, each checked on its own.
+
+    This shows what can be saved from a damaged archive. ``n_bytes`` and ``n_lines`` are null for a
+    member that ``is_damaged``. An archive without a readable directory, or without either member,
+    has one row whose ``member`` is null.
+    """
+    downloads = list_files(spark, restore_archives(data_dir, output_folder(spark, output_dir)))
+    return check_archives(downloads).members.select(
+        restored_archive_id("file_name").alias("archive_id"),
+        *("member", "packed_bytes", "n_bytes", "n_lines"),
+        F.isnotnull("damage").alias("is_damaged"),
+    )
+
+
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each download before loading: its status, its line counts and its earliest copy."""
     inspected = inspect_archives(read_table(spark, data_dir, "rating_archives"))
@@ -163,12 +229,18 @@ def quarantine_rating_lines(
 
     Writes ``accepted`` and ``quarantine``.
     """
-    output = output_folder(spark, output_dir, "quarantine_rating_lines", data_dir)
+    lines_path = table_path(data_dir, "rating_lines")
+    output = _output_for(spark, output_dir, "quarantine_rating_lines", lines_path)
     checked = check_rating_lines(read_table(spark, data_dir, "rating_lines"))
     tables = {"accepted": accepted_ratings(checked), "quarantine": rejected_lines(checked)}
     return output.write_all(tables)["quarantine"]
 
 
+def _output_for(spark: SparkSession, output_dir: str | None, job: str, *inputs: str) -> Folder:
+    """An output folder that is reserved for a job and for its input files as they are now."""
+    return output_folder(spark, output_dir, job, *inputs, input_fingerprint(spark, *inputs))
+
+
 def _store_profiled(output: Folder, name: str, table: DataFrame) -> DataFrame:
     stored = output.write(name, table)
     output.write(f"{name}_null_counts", null_counts(stored))

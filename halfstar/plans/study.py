@@ -34,8 +34,8 @@ from halfstar.sources.delimited import (
     parse_lines,
     rejected_lines,
 )
-from halfstar.sources.files import list_binary_files
 from halfstar.sources.folder import Folder
+from halfstar.sources.listing import list_files
 from halfstar.sources.replay import restore_archives
 from halfstar.sources.staging import stage_archives
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
@@ -69,7 +69,7 @@ def prepare_exports(
     Writes ``extracted`` with its lists of damaged archives, ``catalogue``, ``valid_ratings``,
     ``quarantine``, ``dev`` and ``holdout``.
     """
-    archives, members = list_binary_files(spark, input_dir), settings.members
+    archives, members = list_files(spark, input_dir), settings.members
     output = output_folder(spark, output_dir, "study", archives.fingerprint, settings)
     lines = stage_archives(archives, output / "extracted", members)
 

@@ -1,19 +1,32 @@
-"""Zipped exports, checked and unpacked in parallel across archives.
+"""Zipped exports of any size, checked and unpacked member by member.
 
-Spark has no zip reader, so tasks inflate the members with ``zipfile``. They do so block by
-block: a task holds an archive's compressed bytes but never a whole unpacked member.
+Spark has no zip reader, so tasks open the archives with ``zipfile``, by ranged reads:
+
+1. They read only the directory at each archive's end. That gives a table of members.
+2. The members are dealt out, a large one to a task of its own, and read once to their checksums.
+   That gives their lines' count, and the places where they can be cut into slices.
+3. The slices of the sound archives are dealt out and turned into numbered lines.
+
+A task holds a few megabytes at a time, never an archive or a member, and ZIP64 lifts the limits on
+their sizes. A failure of the storage fails its task; it is never taken for damage.
 """
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from halfstar.sources.listing import Listing, share_out
+from halfstar.sources.storage import Storage, StorageError, line_blocks, records, split_lines
+from halfstar.sources.workspace import materialize_measured
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
@@ -23,7 +36,25 @@ OK, INCOMPLETE, DAMAGED = "ok", "incomplete", "damaged"
 
 ARCHIVE_LINE_SCHEMA = "file_name STRING, member STRING, line_no BIGINT, line STRING"
 
-BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 32 << 20
+# The task for a slice of a compressed member must inflate all that lies before it. That is many
+# times faster than making rows of it, but it limits how many slices pay.
+MAX_COMPRESSED_SLICES = 16
+
+_SLICE = pa.struct({"start": pa.int64(), "length": pa.int64(), "first_line_no": pa.int64()})
+_MEMBER_ROWS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "size": pa.int64(),
+        "modified": pa.int64(),
+        "member": pa.string(),
+        "packed_bytes": pa.int64(),
+        "n_bytes": pa.int64(),
+        "n_lines": pa.int64(),
+        "damage": pa.string(),
+        "slices": pa.list_(_SLICE),
+    }
+)
 
 
 class Members(NamedTuple):
@@ -32,87 +63,161 @@ class Members(NamedTuple):
     ratings: tuple[str, ...] = (RATINGS_MEMBER,)
     movies: tuple[str, ...] = (MOVIES_MEMBER,)
 
+    def found_in(self, archive: zipfile.ZipFile) -> list[str]:
+        return sorted({*self.ratings, *self.movies}.intersection(archive.namelist()))
+
+
+@dataclass(frozen=True)
+class CheckedArchives:
+    """The zip files of a listing, with a stored row for each of their wanted ``members``.
+
+    A row has the member's ``packed_bytes``, ``n_bytes`` and ``n_lines``, or else the ``damage``
+    that was found. An archive without a readable directory or a wanted member has one row, whose
+    ``member`` is null.
+    """
+
+    listing: Listing
+    wanted: Members
+    members: DataFrame
+    n_slices: int
+    n_bytes: int
+
+    def report(self) -> DataFrame:
+        """Each file with the columns that :func:`inspect_archives` adds, and its ``damage``."""
+        damage = F.min("damage")
+        counts = (
+            F.sum(F.when(F.col("member").isin(*names), F.col("n_lines"))) for names in self.wanted
+        )
+        summary = _summary(F.when(damage.isNull(), F.array(*counts))) | {"damage": damage}
+        by_file = self.members.groupBy(*self.listing.files.columns)
+        return by_file.agg(*(column.alias(name) for name, column in summary.items()))
+
+    def lines(self) -> DataFrame:
+        """One row per line of the wanted members; a damaged archive gives none.
+
+        Lines end at LF or CRLF, and bytes that are not UTF-8 become U+FFFD.
+        """
+        n_damaged = F.count("damage").over(Window.partitionBy("file_name"))
+        slices = (
+            self.members.withColumn("n_damaged", n_damaged)
+            .where("n_damaged = 0")
+            .select(*self.listing.files.columns, "member", F.inline("slices"))
+        )
+        dealt = share_out(slices, self.n_slices, self.n_bytes)
+        return dealt.mapInArrow(partial(_unpack, uri=self.listing.uri), ARCHIVE_LINE_SCHEMA)
+
+
+def check_archives(listing: Listing, wanted: Members = Members()) -> CheckedArchives:
+    """Find the wanted members of the listed zip files, and read each to its checksum."""
+    schema = from_arrow_schema(_MEMBER_ROWS)
+    find = partial(_find_members, uri=listing.uri, wanted=wanted)
+    found = share_out(listing.files, listing.n_files, 0).mapInArrow(find, schema)
+    most_members = listing.n_files * sum(map(len, wanted))
+    check = partial(_check_members, uri=listing.uri)
+    members, totals = materialize_measured(
+        share_out(found, most_members, listing.n_bytes).mapInArrow(check, schema),
+        n_slices="coalesce(sum(array_size(slices)), 0)",
+        n_bytes="coalesce(sum(n_bytes), 0)",
+    )
+    return CheckedArchives(listing, wanted, members, **totals)
 
-def inspect_archives(archives: DataFrame, members: Members = Members()) -> DataFrame:
+
+def inspect_archives(archives: DataFrame, wanted: Members = Members()) -> DataFrame:
     """Add ``status``, ``n_rating_lines`` and ``n_movie_lines`` to rows with zip ``content``.
 
     An archive is damaged if it is no complete zip file or a wanted member fails to unpack, and
     incomplete if it lacks ratings or catalogue. A count is null where there is nothing to count.
     """
 
+    def count_by_kind(archive: zipfile.ZipFile) -> list[int | None]:
+        counts = {name: _measure(archive, name)["n_lines"] for name in wanted.found_in(archive)}
+        kinds = (counts.keys() & names for names in wanted)
+        return [sum(counts[name] for name in names) if names else None for names in kinds]
+
     def count_lines(contents: pa.Array) -> pa.Array:
-        sizes = [_member_sizes(content.as_py(), members) for content in contents]
-        return pa.array(sizes, pa.list_(pa.int64()))
+        counts = [_try_zip(io.BytesIO(it.as_py()), count_by_kind)[0] for it in contents]
+        return pa.array(counts, pa.list_(pa.int64()))
+
+    counted = archives.withColumn("_counts", F.arrow_udf(count_lines, "array<bigint>")("content"))
+    return counted.withColumns(_summary(F.col("_counts"))).drop("_counts")
 
-    line_counts = F.arrow_udf(count_lines, "array<bigint>")
-    counts = F.col("_line_counts")
+
+def _summary(counts: Column) -> dict[str, Column]:
+    """An archive's status and line counts, from both counts in an array that damage makes null."""
     status = (
         F.when(counts.isNull(), DAMAGED)
         .when(counts[0].isNull() | counts[1].isNull(), INCOMPLETE)
         .otherwise(OK)
     )
-    return (
-        archives.withColumn("_line_counts", line_counts("content"))
-        .withColumns({"status": status, "n_rating_lines": counts[0], "n_movie_lines": counts[1]})
-        .drop("_line_counts")
-    )
-
+    return {"status": status, "n_rating_lines": counts[0], "n_movie_lines": counts[1]}
 
-def archive_lines(archives: DataFrame, members: Members = Members()) -> DataFrame:
-    """One row per line of the wanted members of rows with ``file_name`` and zip ``content``.
 
-    Lines end at LF or CRLF, and bytes that are not UTF-8 become U+FFFD. A checksum is known only
-    at a member's end, so :func:`inspect_archives` must have sorted out the damaged archives.
-    """
-    unpack = partial(_unpack, wanted={*members.ratings, *members.movies})
-    return archives.select("file_name", "content").mapInArrow(unpack, ARCHIVE_LINE_SCHEMA)
+def _find_members(
+    batches: Iterator[pa.RecordBatch], uri: str, wanted: Members
+) -> Iterator[pa.RecordBatch]:
+    storage = Storage(uri)
 
+    def members_of(listed: Mapping) -> list[dict]:
+        with storage.open(listed) as file:
+            names, damage = _try_zip(file, wanted.found_in)
+        return [{**listed, "member": name, "damage": damage} for name in names or [None]]
 
-def _unpack(batches: Iterator[pa.RecordBatch], wanted: set[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file_name, content in zip(batch["file_name"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                for member in sorted(wanted.intersection(archive.namelist())):
-                    yield from _line_batches(file_name, archive, member)
+        rows = [row for listed in batch.to_pylist() for row in members_of(listed)]
+        yield pa.RecordBatch.from_pylist(rows, _MEMBER_ROWS)
 
 
-def _line_batches(
-    file_name: pa.Scalar, archive: zipfile.ZipFile, member: str
-) -> Iterator[pa.RecordBatch]:
-    next_line_no = 1
+def _check_members(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage = Storage(uri)
+
+    def checked(row: Mapping) -> Mapping:
+        if row["member"] is None:
+            return row
+        with storage.open(row) as file:
+            figures, damage = _try_zip(file, partial(_measure, member=row["member"]))
+        return {**row, **(figures or {}), "damage": damage}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([checked(row) for row in batch.to_pylist()], _MEMBER_ROWS)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage = Storage(uri)
+    for part in records(batches):
+        next_line_no = part["first_line_no"]
+        with storage.open(part) as file, zipfile.ZipFile(file).open(part["member"]) as stream:
+            stream.seek(part["start"])
+            for lines in map(split_lines, line_blocks(stream, part["length"])):
+                names = {key: pa.repeat(part[key], len(lines)) for key in ("file_name", "member")}
+                numbers = np.arange(next_line_no, next_line_no + len(lines))
+                yield pa.record_batch({**names, "line_no": numbers, "line": lines})
+                next_line_no += len(lines)
+
+
+def _measure(archive: zipfile.ZipFile, member: str) -> dict:
+    """Read a member to its checksum, count its lines, and cut it between lines into slices."""
+    about, slice_bytes = archive.getinfo(member), SLICE_BYTES
+    if about.compress_type != zipfile.ZIP_STORED:
+        slice_bytes = max(slice_bytes, about.file_size / MAX_COMPRESSED_SLICES)
+    n_bytes, n_lines, slices = 0, 0, []
     with archive.open(member) as stream:
-        while block := stream.read(BLOCK_BYTES) + stream.readline():
-            text = block.decode("utf-8", errors="replace").replace("\r\n", "\n")
-            lines = text.removesuffix("\n").split("\n")
-            yield pa.record_batch(
-                {
-                    "file_name": pa.repeat(file_name, len(lines)),
-                    "member": pa.repeat(member, len(lines)),
-                    "line_no": np.arange(next_line_no, next_line_no + len(lines)),
-                    "line": lines,
-                }
-            )
-            next_line_no += len(lines)
-
-
-def _member_sizes(data: bytes, members: Members) -> list[int | None] | None:
-    """The line count of each kind of member, None if it is missing; None if there is damage."""
+        for block in line_blocks(stream):
+            if not slices or slices[-1]["length"] >= slice_bytes:
+                slices.append({"start": n_bytes, "length": 0, "first_line_no": n_lines + 1})
+            slices[-1]["length"] += len(block)
+            n_bytes += len(block)
+            n_lines += block.count(b"\n") + (not block.endswith(b"\n"))
+    sizes = {"packed_bytes": about.compress_size, "n_bytes": n_bytes}
+    return {**sizes, "n_lines": n_lines, "slices": slices}
+
+
+def _try_zip(file: BinaryIO, read: Callable[[zipfile.ZipFile], Any]) -> tuple[Any, str | None]:
+    """What ``read`` makes of a zip file, or else a description of its damage."""
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            kinds = (set(names).intersection(archive.namelist()) for names in members)
-            count = partial(_line_count, archive)
-            return [sum(map(count, names)) if names else None for names in kinds]
-    except MemoryError:
+        with zipfile.ZipFile(file) as archive:
+            return read(archive), None
+    except (MemoryError, StorageError):
         raise
-    except Exception:
+    except Exception as error:
         # Broken headers and streams surface as a dozen unrelated error types.
-        return None
-
-
-def _line_count(archive: zipfile.ZipFile, member: str) -> int:
-    line_ends, is_terminated = 0, True
-    with archive.open(member) as stream:
-        while block := stream.read(BLOCK_BYTES):
-            line_ends += block.count(b"\n")
-            is_terminated = block.endswith(b"\n")
-    return line_ends + (not is_terminated)
+        return None, ascii(error)

@@ -1,40 +1,32 @@
-"""Folders of raw input files, read with each row's file name attached."""
+"""Raw text files: a whole folder through Spark's reader, or just the files of a listing.
 
+Spark's reader takes the files to read as a list of paths on the submitting machine. The files of a
+listing are instead opened by the tasks that hold their rows. Both ways give the same lines: they
+end at LF, CRLF or CR, a byte order mark that opens a file is dropped, and a name's ending tells
+whether the file is compressed.
+"""
+
+import codecs
 import hashlib
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+import io
+from collections.abc import Iterator, Mapping
+from functools import partial
+from pathlib import PurePosixPath
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.folder import Folder
-
-
-@dataclass(frozen=True)
-class InputFiles:
-    """One listing of a folder: the files' ``names`` below it, and their ``rows``.
-
-    The rows carry ``file_name``. A filter on it skips the other files without opening them.
-    Empty files have a name but no rows.
-    """
-
-    names: list[str]
-    rows: DataFrame
+from halfstar.operators.integrity import content_digest
+from halfstar.sources.listing import Listing, share_out
+from halfstar.sources.storage import Storage, line_blocks, records, split_lines
 
-    @property
-    def fingerprint(self) -> str:
-        """Short text that changes when a file is added or taken away."""
-        digest = hashlib.sha256("\n".join(self.names).encode()).hexdigest()
-        return f"{len(self.names)} files, {digest}"
+RANGE_BYTES = 32 << 20
 
-    def rows_of(self, names: Sequence[str]) -> DataFrame:
-        """The rows of some of the files. Their digests make one filter that needs no quoting."""
-        if len(names) == len(self.names):
-            return self.rows
-        digests = ", ".join(f"'{hashlib.sha256(name.encode()).hexdigest()}'" for name in names)
-        return self.rows.where(f"sha2(file_name, 256) IN ({digests})")
+# Arrow's codec for each ending. Hadoop frames LZ4 and Snappy in a way that Arrow cannot read.
+CODECS = {".gz": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+UNREADABLE_ENDINGS = (".lz4", ".snappy")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,22 +34,71 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line STRING").text(str(path), recursiveFileLookup=True)
 
 
-def list_text_files(spark: SparkSession, input_dir: str) -> InputFiles:
-    """The text files below a folder, as rows of ``file_name`` and ``line``."""
-    return _named(read_lines(spark, input_dir), input_dir, "line")
-
-
-def list_binary_files(spark: SparkSession, input_dir: str) -> InputFiles:
-    """The files below a folder, as rows of ``file_name`` and ``content`` of up to 2 GB each."""
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short text that changes with the names, sizes and times of the files that Spark reads."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _named(reader.load(str(input_dir)), input_dir, "content")
+    return content_digest(reader.load([str(path) for path in paths]).drop("content"))
 
 
-def _named(scan: DataFrame, input_dir: str, column: str) -> InputFiles:
-    depth = Folder(scan.sparkSession, input_dir).depth()
-    folder_part = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-    names = [unquote(re.sub(folder_part, "", uri)) for uri in scan.inputFiles()]
-    encoded = F.regexp_replace("_metadata.file_path", folder_part, "")
-    # In a path, unlike in a form, a plus sign does not stand for a space.
-    name = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
-    return InputFiles(sorted(names), scan.select(name.alias("file_name"), column))
+def text_lines(listing: Listing) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the listed files.
+
+    A large file is read by many tasks, each of which takes the lines that start in its range. A
+    compressed file can only be read from its start, and so by one task.
+    """
+    read = partial(_read_ranges, uri=listing.uri)
+    return _ranges(listing).mapInArrow(read, "file_name STRING, line STRING")
+
+
+def with_digests(listing: Listing) -> DataFrame:
+    """The listed files with a 64-bit ``digest`` of their bytes, taken range by range."""
+    digest = partial(_digest_ranges, uri=listing.uri)
+    ranges = _ranges(listing)
+    digested = ranges.mapInArrow(digest, f"{ranges.schema.toNullable().toDDL()}, digest BINARY")
+    combined = F.bit_xor(F.xxhash64("start", "digest")).alias("digest")
+    return digested.groupBy(*listing.files.columns).agg(combined)
+
+
+def _ranges(listing: Listing) -> DataFrame:
+    """The files cut into ranges of ``length`` bytes from a ``start``, dealt to their tasks."""
+    starts = f"explode(sequence(0L, greatest(size - 1, 0), {RANGE_BYTES})) AS start"
+    ranges = listing.files.selectExpr("*", starts, f"{RANGE_BYTES} AS length")
+    return share_out(ranges, listing.n_files + listing.n_bytes // RANGE_BYTES, listing.n_bytes)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage = Storage(uri)
+    for part in records(batches):
+        with storage.open(part) as file:
+            for block_no, block in enumerate(_blocks_of(file, part)):
+                if block_no == part["start"] == 0:
+                    block = block.removeprefix(codecs.BOM_UTF8)
+                if block:
+                    lines = split_lines(block.replace(b"\r\n", b"\n").replace(b"\r", b"\n"))
+                    names = pa.repeat(part["file_name"], len(lines))
+                    yield pa.record_batch({"file_name": names, "line": lines})
+
+
+def _blocks_of(file: BinaryIO, part: Mapping) -> Iterator[bytes]:
+    start, ending = part["start"], PurePosixPath(part["file_name"]).suffix
+    if ending in UNREADABLE_ENDINGS:
+        raise ValueError(f"{part['file_name']} must be compressed as one of {[*CODECS]}")
+    if ending not in CODECS:
+        if start > 0:
+            file.seek(start - 1)
+            file.readline(part["length"] + 1)
+        yield from line_blocks(file, start + part["length"] - file.tell())
+    elif start == 0:
+        yield from line_blocks(io.BufferedReader(pa.CompressedInputStream(file, CODECS[ending])))
+
+
+def _digest_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage = Storage(uri)
+
+    def digest(part: Mapping) -> bytes:
+        with storage.open(part) as file:
+            file.seek(part["start"])
+            return hashlib.sha256(file.read(min(part["length"], part["size"]))).digest()
+
+    for batch in batches:
+        yield batch.append_column("digest", pa.array(map(digest, batch.to_pylist()), pa.binary()))

@@ -5,11 +5,11 @@ from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.folder import Folder
+from halfstar.sources.storage import Storage
 from halfstar.sources.tables import read_table
 
 # Each batch lists the ids of the rows that it restored, where readers of the files do not look.
@@ -81,13 +81,9 @@ def _text_parts(lines: DataFrame) -> DataFrame:
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files, folder = pyarrow.fs.FileSystem.from_uri(uri)
+    storage = Storage(uri)
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
-            # A hidden name until the file is whole makes a retried task harmless.
-            unfinished, finished = f"{folder}/.{uuid4().hex}", f"{folder}/{archive_id}.zip"
-            if not files.get_file_info(finished).is_file:
-                with files.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                files.move(unfinished, finished)
+            if not storage.entry(f"{archive_id}.zip").is_file:
+                storage.write(f"{archive_id}.zip", content.as_buffer())
         yield batch.select(["archive_id"])

@@ -1,88 +1,84 @@
 """Incremental conversion of raw files: each file is staged once, however often a job runs."""
 
 from collections.abc import Callable
-from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import local_table
-from halfstar.sources.archives import (
-    ARCHIVE_LINE_SCHEMA,
-    DAMAGED,
-    Members,
-    archive_lines,
-    inspect_archives,
-)
+from halfstar.session import concurrently, local_table
+from halfstar.sources.archives import ARCHIVE_LINE_SCHEMA, DAMAGED, Members, check_archives
 from halfstar.sources.delimited import parse_lines
-from halfstar.sources.files import InputFiles
+from halfstar.sources.files import text_lines
 from halfstar.sources.folder import Folder
+from halfstar.sources.listing import Listing
 from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.sources.workspace import scratch_scope
 
-FILES_PER_BATCH = 20_000
-# One task inflates a whole archive, but with its lines in several files many tasks can parse them.
-LINES_PER_FILE = 1_000_000
-LEDGER_SCHEMA = "file_name STRING"
+# The most work that a stop may lose.
+FILES_PER_BATCH = 1_000_000
+BYTES_PER_BATCH = 1 << 40
+# A slice of a huge member has one task, but with its lines in several files many can parse them.
+LINES_PER_FILE = 2_000_000
+NAME_SCHEMA = "file_name STRING"
 
-# Takes the raw rows of some files, the table of their names and a batch folder. Writes there the
-# converted ``rows``, a ``ledger`` with one row per file, and any further reports.
-type BatchWriter = Callable[[DataFrame, DataFrame, Folder], None]
+# Takes the listing of some files and a batch folder. Writes there the converted ``rows``, a
+# ``ledger`` with one row per file, and any further reports.
+type BatchWriter = Callable[[Listing, Folder], None]
 
 
 def stage_files(
-    files: InputFiles,
+    listing: Listing,
     write_batch: BatchWriter,
     target: Folder,
     schema: str,
     files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Convert the files that ``target`` does not hold yet, and return all rows that it holds.
 
     Files are staged in batches. One rename publishes a batch's rows together with the ledger of
     the files they came from. A stop thus loses at most the open batch, whose files are in no
-    ledger and are staged again. Spark compares the listing with the ledgers; the new names are
-    then fetched piece by piece, because a scan can skip the other files only by name.
+    ledger and are staged again. The open work is the anti-join of the listing with the ledgers,
+    and files that are staged already are not opened.
     """
-    spark = target.spark
-
-    def stored(name: str, columns: str) -> DataFrame:
-        if not target.names():
-            return local_table(spark, [], columns)
-        return target.read(f"batch-*/{name}", columns)
-
-    pending = files.names
     if target.names():
-        listed = local_table(spark, zip(files.names), LEDGER_SCHEMA)
-        new = listed.join(stored("ledger", LEDGER_SCHEMA), "file_name", "anti").sort("file_name")
-        pending = (name for (name,) in new.toLocalIterator())
-    for names in batched(pending, files_per_batch):
-        with target.publishing(f"batch-{uuid4().hex}") as batch:
-            write_batch(files.rows_of(names), local_table(spark, zip(names), LEDGER_SCHEMA), batch)
-    return stored("rows", schema)
+        staged = target.read("batch-*/ledger", NAME_SCHEMA)
+        listing = listing.narrowed(listing.files.join(staged, "file_name", "anti"))
+    for files in listing.in_batches(files_per_batch, bytes_per_batch):
+        with scratch_scope(target.spark), target.publishing(f"batch-{uuid4().hex}") as batch:
+            write_batch(files, batch)
+    if not target.names():
+        return local_table(target.spark, [], schema)
+    return target.read("batch-*/rows", schema)
 
 
-def stage_ratings(files: InputFiles, target: Folder) -> DataFrame:
+def stage_ratings(listing: Listing, target: Folder) -> DataFrame:
     """Stage rating files as typed rows with their ``file_name``."""
 
-    def write_batch(lines: DataFrame, listed: DataFrame, batch: Folder) -> None:
-        rows = parse_lines(lines, RATING_SCHEMA, keep=["file_name"])
-        batch.write_all({"rows": rows, "ledger": listed.coalesce(1)})
+    def write_batch(files: Listing, batch: Folder) -> None:
+        rows = parse_lines(text_lines(files), RATING_SCHEMA, keep=["file_name"])
+        batch.write_all({"rows": rows, "ledger": files.files})
+
+    return stage_files(listing, write_batch, target, f"{NAME_SCHEMA}, {RATING_SCHEMA}")
+
+
+def stage_archives(listing: Listing, target: Folder, members: Members = Members()) -> DataFrame:
+    """Stage zip files as the lines of the wanted ``members``, and list the ``damaged`` archives.
+
+    The ledger has each archive's status and line counts, and says what its damage is.
+    """
 
-    return stage_files(files, write_batch, target, f"{LEDGER_SCHEMA}, {RATING_SCHEMA}")
+    def write_batch(files: Listing, batch: Folder) -> None:
+        archives = check_archives(files, members)
 
+        def write_rows() -> None:
+            batch.write("rows", archives.lines(), maxRecordsPerFile=LINES_PER_FILE)
 
-def stage_archives(files: InputFiles, target: Folder, members: Members = Members()) -> DataFrame:
-    """Stage zip files as the lines of the wanted ``members``, and list the ``damaged`` archives."""
+        def write_reports() -> None:
+            ledger = batch.write("ledger", archives.report())
+            batch.write("damaged", ledger.where(F.col("status") == DAMAGED).select("file_name"))
 
-    def write_batch(archives: DataFrame, listed: DataFrame, batch: Folder) -> None:
-        inspected = inspect_archives(archives, members).drop("content")
-        # An empty file is listed but never read, and it is no zip file.
-        ledger = listed.join(inspected, "file_name", "left").fillna({"status": DAMAGED})
-        damaged = batch.write("ledger", ledger).where(F.col("status") == DAMAGED)[["file_name"]]
-        # A batch has a bounded number of files.
-        sound = archives.join(F.broadcast(damaged), "file_name", "anti")
-        batch.write("rows", archive_lines(sound, members), maxRecordsPerFile=LINES_PER_FILE)
-        batch.write("damaged", damaged)
+        concurrently(target.spark, [write_rows, write_reports])
 
-    return stage_files(files, write_batch, target, ARCHIVE_LINE_SCHEMA)
+    return stage_files(listing, write_batch, target, ARCHIVE_LINE_SCHEMA)

@@ -9,7 +9,8 @@ from halfstar.session import local_table
 from halfstar.sources import archives
 from halfstar.sources.archives import MEMBERS, RATINGS_MEMBER
 from halfstar.sources.delimited import read_delimited
-from halfstar.sources.files import list_text_files
+from halfstar.sources.files import text_lines
+from halfstar.sources.listing import list_files
 from halfstar.sources.staging import stage_files
 from tests.brute_force import unzip_whole
 from tests.support import (
@@ -62,15 +63,6 @@ def test_no_corruption_makes_the_audit_fail(spark):
         assert status == "damaged" or len(content) == len(sound)
 
 
-def test_blocks_split_neither_characters_nor_line_ends(spark, monkeypatch):
-    monkeypatch.setattr(archives, "BLOCK_BYTES", 3)
-    lines = ["ab", "", "é\U0001f39e", "a\rb", "x" * 50, "last\r"]
-    content = zip_bytes({RATINGS_MEMBER: "\r\n".join(lines)})
-    download = local_table(spark, [("a.zip", content)], "file_name STRING, content BINARY")
-    found = archives.archive_lines(download).select("line_no", "line")
-    assert_same_rows(found, enumerate(lines, 1))
-
-
 def test_any_literal_separator_works_also_in_compressed_files(spark, tmp_path):
     (tmp_path / "tags.gz").write_bytes(gzip.compress(b'1|.|"a|b|.|2.5|.|extra\n\nx|.|\n'))
     rows = read_delimited(spark, str(tmp_path), "id BIGINT, tag STRING, weight DOUBLE", "|.|")
@@ -112,6 +104,25 @@ def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, tmp_path, output, job
     assert written.items() <= files_below(output.path).items()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_ratings,
+        ingest.ingest_movies,
+        ingest.build_rating_facts,
+        ingest.quarantine_rating_lines,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_single_load_resumes_on_the_same_input_and_refuses_another(spark, tmp_path, output, job):
+    lines = [(1, "a", "1::2"), (2, "b", "5::6")]
+    data_dir = write_tables(tmp_path, rating_lines=lines[:1], movie_lines=lines[:1])
+    assert [job(spark, data_dir, output.path).count() for _ in range(2)] == [1, 1]
+    write_tables(tmp_path, rating_lines=lines, movie_lines=lines)
+    with pytest.raises(ValueError, match="holds the outputs of"):
+        job(spark, data_dir, output.path)
+
+
 def test_a_byte_order_mark_spoils_an_id_wherever_its_line_lands(spark, tmp_path):
     marked, plain = "\ufeff1::2::3::4", "1::2::3::4"
     lines = [(1, "a", marked), (2, "a", marked), (3, "b", plain), (4, "b", marked)]
@@ -133,15 +144,15 @@ def test_a_half_written_batch_is_staged_again(spark, tmp_path, output):
         (landing / name).write_text(f"line of {name}\n")
 
     def stage(stop_at: str | None):
-        def write_batch(lines, listed, batch):
-            staged.append(listed.first().file_name)
-            batch.write("rows", lines)
+        def write_batch(listed, batch):
+            staged.append(listed.files.first().file_name)
+            batch.write("rows", text_lines(listed))
             if staged[-1] == stop_at:
                 raise InterruptedError
-            batch.write("ledger", listed)
+            batch.write("ledger", listed.files)
 
-        files = list_text_files(spark, str(landing))
-        return stage_files(files, write_batch, output, files.rows.schema.toDDL(), files_per_batch=1)
+        files, schema = list_files(spark, str(landing)), "file_name STRING, line STRING"
+        return stage_files(files, write_batch, output, schema, files_per_batch=1)
 
     with pytest.raises(InterruptedError):
         stage(stop_at="b")
