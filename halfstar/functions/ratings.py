@@ -10,6 +10,7 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 WHOLE_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 HALF_STARS = (0.5, 1.5, 2.5, 3.5, 4.5)
+STEPS = tuple(sorted(WHOLE_STARS + HALF_STARS))
 
 
 def is_complete_rating() -> Column:

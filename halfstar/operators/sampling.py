@@ -1,34 +1,39 @@
 """Repeatable samples of ratings that do not depend on the order or layout of the input."""
 
 import math
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from itertools import pairwise
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_FIELDS, pair_digest
+from halfstar.functions.ratings import RATING_FIELDS, STEPS, pair_digest
 from halfstar.operators.copies import number_copies
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import Located, SortedValues
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, materialize_measured
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # What orders rows with the same digest. The ids only matter if two digests collide.
 TIE_BREAKS = ("ts", "rating", "user_id", "movie_id")
 
-# Digests are hexadecimal text. Their first digits are stored, and decide nearly all comparisons.
-STORED_DIGITS = 8
-BUCKET_DIGITS = 2
+# Digests are hexadecimal text. Their first digits are stored as a number, the "start", which
+# decides nearly all comparisons.
+STORED_DIGITS = 15
 
 # The drawn rows nearly always lie among this multiple of their share of the digests, the "front".
 FRONT_MARGIN = Fraction(11, 10)
 
+# A stratum's last drawn row is first sought within so many standard errors of where evenly spread
+# digests would put it. Many copies of a pair can move it further, and the window then widens.
+WINDOW_ERRORS = 4
+WINDOW_GROWTH = 16
+
 COPIES_PER_TASK = 5_000_000
 
 # A group of n rows is out of balance if a random draw misses its share by this times sqrt(n).
@@ -50,71 +55,132 @@ class Draw:
 
     @property
     def column(self) -> str:
-        """The column in which :func:`store_for_draws` keeps the start of this draw's digest."""
-        return f"_digest_{self.seed}"
+        """The column in which :func:`store_for_draws` keeps the starts within the front."""
+        return f"start_{self.seed}_{self.share.numerator}_{self.share.denominator}"
 
     @property
     def zone(self) -> str:
         """The stored column that tells whether the digest lies behind the front."""
-        return f"behind_{self.seed}_{self.front_end}"
+        return self.column.replace("start", "behind")
 
     @property
-    def front_end(self) -> str:
-        """The last bucket of digests in the front."""
-        last = math.floor(self.share * FRONT_MARGIN * 16**BUCKET_DIGITS)
-        return f"{min(last, 16**BUCKET_DIGITS - 1):0{BUCKET_DIGITS}x}"
+    def front_end(self) -> int:
+        """The last start of a digest in the front."""
+        return math.ceil(min(self.share * FRONT_MARGIN, 1) * 16**STORED_DIGITS) - 1
+
+    def starts_up_to(self, limits: Iterable[int]) -> tuple[Column, Column]:
+        """A filter for the files that can hold starts up to the ``limits``, and their rows' starts.
 
-    def zones_up_to(self, digests: Iterable[str]) -> Column:
-        """A filter that skips the files behind the front, if all of ``digests`` lie within it."""
-        return F.col(self.zone) <= any(it[:BUCKET_DIGITS] > self.front_end for it in digests)
+        Nearly always that is the front. Otherwise the rows behind it are hashed again.
+        """
+        if max(limits) <= self.front_end:
+            return ~F.col(self.zone), F.col(self.column)
+        return F.lit(True), F.coalesce(self.column, _start_of(F.expr(pair_digest(self.seed))))
 
+    def window(self, n_rows: int, n_errors: float) -> tuple[int, int]:
+        """The first and the last start that lie within ``n_errors`` of the expected cut."""
+        reach = n_errors * (math.sqrt(self.share * (1 - self.share) / n_rows) + 1 / n_rows)
+        low, high = max(self.share - reach, 0), min(self.share + reach, 1)
+        return math.floor(low * 16**STORED_DIGITS), math.floor(high * 16**STORED_DIGITS)
 
-class _Cut(NamedTuple):
-    """A stratum's last drawn row, and whether the next row has the same stored digits."""
 
-    last: Located
-    is_close: bool
+@dataclass(frozen=True)
+class Tally:
+    """How many ratings lie below the first step of the scale, up to it, below the next, and so on.
 
+    The last count is that of all ratings. Unlike a grouping, these counts can be taken while the
+    ratings are being written, and they nearly always tell the exact quartiles.
+    """
 
-def store_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
-    """Store the ratings' four fields with the start of each draw's digest, hashing them once.
+    counts: Sequence[int]
+
+    @staticmethod
+    def aggregate(where: str = "true") -> str:
+        """SQL for the counts of the rows that meet a condition."""
+        bounds = [f"rating {order} {step}D" for step in STEPS for order in ("<", "<=")]
+        return f"array({', '.join(f'count_if({where} AND {it})' for it in [*bounds, 'true'])})"
+
+    @property
+    def size(self) -> int:
+        return self.counts[-1]
+
+    def __sub__(self, other: Self) -> Self:
+        return type(self)([own - less for own, less in zip(self.counts, other.counts)])
+
+    def quantile(self, share: float) -> tuple[float, int] | None:
+        """As :meth:`SortedValues.quantile`, or None if it depends on a rating between steps."""
+        position = 1 + share * (self.size - 1)
+        below, above = (bisect_left(self.counts, it(position)) for it in (math.floor, math.ceil))
+        if below % 2 == 0 or above % 2 == 0:
+            return None
+        low, high = STEPS[below // 2], STEPS[above // 2]
+        return low + (position % 1) * (high - low), self.counts[below]
+
+
+@dataclass(frozen=True)
+class Drawable:
+    """Stored ratings with the columns of some draws, and their tally."""
+
+    rows: DataFrame
+    tally: Tally
+
+    def marked(self, draw: Draw) -> DataFrame:
+        """The rows with the two columns of :func:`mark_stratified_sample`.
+
+        The ratings are not shuffled. A look at the front finds the last row of each stratum's
+        quota, and every row then compares itself with that cut.
+        """
+        bounds, sizes = self._strata()
+        stratum = " + ".join(["1", *(f"int(rating > {bound!r}D)" for bound in bounds)])
+        keyed = self.rows.withColumn("stratum", F.expr(stratum))
+        if not sizes:
+            return keyed.withColumn("candidate", F.lit(False))
+        cuts, n_errors = {}, WINDOW_ERRORS
+        while unsettled := {no: size for no, size in sizes.items() if no not in cuts}:
+            cuts |= _cuts_within(keyed, unsettled, draw, n_errors)
+            n_errors *= WINDOW_GROWTH
+        return _marked_up_to(keyed, cuts, draw)
+
+    def _strata(self) -> tuple[list[float], dict[int, int]]:
+        """The bounds between the strata, and the size of each stratum that has rows."""
+        if self.tally.size == 0:
+            return [], {}
+        quartiles = [self.tally.quantile(share) for share in QUARTILES]
+        if None in quartiles:
+            quartiles = map(SortedValues.of(self.rows.select("rating")).quantile, QUARTILES)
+        inner = sorted(dict(quartiles).items())[1:-1]
+        ends = [0, *(rows for _, rows in inner), self.tally.size]
+        sizes = {no: end - start for no, (start, end) in enumerate(pairwise(ends), 1)}
+        return [bound for bound, _ in inner], {no: size for no, size in sizes.items() if size}
+
+
+def store_for_draws(ratings: DataFrame, *draws: Draw) -> Drawable:
+    """Store the ratings' four fields with the starts of the draws' digests, and tally them.
 
     Each draw's front gets files of its own, so the drawn rows can be read without the others.
     """
-    starts = {it.column: F.expr(f"left({pair_digest(it.seed)}, {STORED_DIGITS})") for it in draws}
-    zones = {it.zone: F.substring(it.column, 1, BUCKET_DIGITS) > it.front_end for it in draws}
-    digested = ratings.select(*RATING_FIELDS).withColumns(starts)
-    return materialize(digested.withColumns(zones), *zones)
+
+    def start_in_front(draw: Draw) -> Column:
+        digits = F.substring(draw.column, 1, STORED_DIGITS)
+        return F.when(digits <= f"{draw.front_end:0{STORED_DIGITS}x}", _start_of(digits))
+
+    digests = {draw.column: F.expr(pair_digest(draw.seed)) for draw in draws}
+    starts = {draw.column: start_in_front(draw) for draw in draws}
+    zones = {draw.zone: F.isnull(draw.column) for draw in draws}
+    fields = ratings.select(*RATING_FIELDS)
+    digested = fields.withColumns(digests).withColumns(starts).withColumns(zones)
+    stored, tally = materialize_measured(digested, *zones, counts=Tally.aggregate())
+    return Drawable(stored, Tally(**tally))
 
 
 def mark_stratified_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
-    """Give valid ratings their ``stratum`` and a ``candidate`` flag.
+    """The four fields of valid ratings, with their ``stratum`` and a ``candidate`` flag.
 
     Strata lie between the distinct quartiles of the rating. Of a stratum's n rows, exactly the
     first ceil(share * n) by seeded digest, then time, then rating, are candidates.
-
-    The ratings are not shuffled: one counting scan and a look at the front find the last row of
-    each quota, and every row then compares itself with that cut. The ratings are first passed
-    through :func:`store_for_draws`, unless they come from there.
     """
-    stored = ratings if draw.zone in ratings.columns else store_for_draws(ratings, draw)
-    bucket = F.substring(draw.column, 1, BUCKET_DIGITS).alias("bucket")
-    counts, copies = materialize(stored.groupBy("rating", bucket).count()), F.sum("count")
-    bounds, sizes = _strata(SortedValues(counts.groupBy("rating").agg(copies.alias("copies"))))
-    stratum = " + ".join(["1", *(f"int(rating > {bound!r}D)" for bound in bounds)])
-    keyed, counts = (it.withColumn("stratum", F.expr(stratum)) for it in (stored, counts))
-    by_bucket = SortedValues(counts.groupBy("stratum", "bucket").agg(copies.alias("copies")))
-    cuts = _find_cuts(keyed, by_bucket, sizes, draw)
-    starts = {no: cut.last.value[draw.column] for no, cut in cuts.items()}
-    in_zones = draw.zones_up_to(starts.values())
-    marked = keyed.withColumn("candidate", in_zones & (F.col(draw.column) <= _by_stratum(starts)))
-    if close := {no: cut.last for no, cut in cuts.items() if cut.is_close}:
-        close_start = _by_stratum({no: last.value[draw.column] for no, last in close.items()})
-        undecided = keyed.where(in_zones & (F.col(draw.column) == close_start))
-        settled = [_settle_close_cut(undecided, last, draw) for last in close.values()]
-        decided = marked.where(F.col(draw.column) != close_start)
-        marked = decided.unionByName(materialize(reduce(DataFrame.unionByName, settled)))
-    return marked.drop(*(name for name in stored.columns if name not in ratings.columns))
+    marked = store_for_draws(ratings, draw).marked(draw)
+    return marked.select(*RATING_FIELDS, "stratum", "candidate")
 
 
 def mark_random_sample(ratings: DataFrame, draw: Draw) -> DataFrame:
@@ -152,59 +218,70 @@ def _out_of_balance(marked: DataFrame, draw: Draw) -> DataFrame:
     return materialize(groups.agg(is_upset).where("is_upset").drop("rating"))
 
 
-def _strata(ratings: SortedValues) -> tuple[list[float], dict[int, int]]:
-    """The bounds between the strata, and the size of each stratum that has rows."""
-    if ratings.size == 0:
-        return [], {}
-    inner = sorted(dict(ratings.quantile(share) for share in QUARTILES).items())[1:-1]
-    ends = [0, *(rows for _, rows in inner), ratings.size]
-    sizes = {no: end - start for no, (start, end) in enumerate(pairwise(ends), 1) if end > start}
-    return [bound for bound, _ in inner], sizes
-
-
-def _find_cuts(
-    keyed: DataFrame, by_bucket: SortedValues, sizes: Mapping[int, int], draw: Draw
-) -> dict[int, _Cut]:
-    """Locate the last drawn row of every stratum: first its bucket of digests, then the row."""
-    bucket = F.substring(draw.column, 1, BUCKET_DIGITS)
-    buckets = {
-        no: by_bucket.at(rows_before + math.ceil(draw.share * size))
-        for (no, size), rows_before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
-    }
-
-    wanted = {no: located.value.bucket for no, located in buckets.items()}
-    inside = keyed.where(draw.zones_up_to(wanted.values()) & (bucket == _by_stratum(wanted)))
+def _cuts_within(
+    keyed: DataFrame, sizes: Mapping[int, int], draw: Draw, n_errors: float
+) -> dict[int, Located]:
+    """The last drawn row of those strata that have it within their window, from one scan."""
+    windows = {no: draw.window(size, n_errors) for no, size in sizes.items()}
+    low, high = (_by_stratum({no: f"{it[end]}L" for no, it in windows.items()}) for end in (0, 1))
+    in_zones, start = draw.starts_up_to(end for _, end in windows.values())
+
+    def per_stratum(condition: Column, name: str) -> Column:
+        counts = (F.count_if(condition & (F.col("stratum") == no)) for no in sizes)
+        return F.array(*counts).alias(name)
+
+    passing = Observation()
+    counted = keyed.where(in_zones & (start <= high)).observe(
+        passing, per_stratum(start < low, "before"), per_stratum(start >= low, "inside")
+    )
+    digested = counted.where(start >= low).withColumn("digest", F.expr(pair_digest(draw.seed)))
     order = dict.fromkeys(["stratum", "digest", *TIE_BREAKS, *keyed.columns])
-    digested = inside.withColumn("digest", F.expr(pair_digest(draw.seed)))
-    by_row = SortedValues.of(digested.select(*order))
+    inside = materialize(digested).groupBy(*order).agg(F.count("*").alias("copies"))
+    by_row, counts = SortedValues(inside), passing.get
+
     cuts, rows_before = {}, 0
-    for no, (_, drawn, size) in buckets.items():
-        last, following = (by_row.at(rows_before + min(it, size)) for it in (drawn, drawn + 1))
-        is_close = drawn < size and following.value[draw.column] == last.value[draw.column]
-        cuts[no] = _Cut(last, is_close)
-        rows_before += size
+    for (no, size), n_before, n_inside in zip(sizes.items(), counts["before"], counts["inside"]):
+        if 0 < (position := math.ceil(draw.share * size) - n_before) <= n_inside:
+            cuts[no] = by_row.at(rows_before + position)
+        rows_before += n_inside
     return cuts
 
 
-def _settle_close_cut(undecided: DataFrame, last: Located, draw: Draw) -> DataFrame:
-    """Decide the rows that share a cut's stored digits by their full digest and their fields.
+def _marked_up_to(keyed: DataFrame, cuts: Mapping[int, Located], draw: Draw) -> DataFrame:
+    """Flag the rows up to each stratum's cut. Only those with its start are compared in full."""
+    types = dict(keyed.dtypes) | {"digest": "string"}
 
-    Copies of the last drawn row cannot be told apart, so they are unfolded again from their count.
-    """
-    values = {
-        field.name: F.lit(last.value[field.name]).cast(field.dataType).alias(field.name)
-        for field in undecided.schema
-    }
-    own_key = F.struct(F.expr(pair_digest(draw.seed)), *TIE_BREAKS)
-    last_key = F.struct(F.lit(last.value.digest), *(values[name] for name in TIE_BREAKS))
-    others = undecided.where((F.col("stratum") == last.value.stratum) & (own_key != last_key))
-    tasks = math.ceil(last.copies / COPIES_PER_TASK)
-    copies = undecided.sparkSession.range(0, last.copies, numPartitions=tasks)
-    return others.withColumn("candidate", own_key < last_key).unionByName(
-        copies.select(*values.values(), (F.col("id") < last.copy_no).alias("candidate"))
-    )
+    def values(cut: Located, names: Iterable[str]) -> list[str]:
+        texts = {it: "NULL" if cut.value[it] is None else f"'{cut.value[it]}'" for it in names}
+        return [f"CAST({text} AS {types[name]}) AS {name}" for name, text in texts.items()]
+
+    last_starts = {no: int(cut.value.digest[:STORED_DIGITS], 16) for no, cut in cuts.items()}
+    in_zones, start = draw.starts_up_to(last_starts.values())
+    last_start = _by_stratum({no: f"{it}L" for no, it in last_starts.items()})
+    key = F.struct(F.expr(pair_digest(draw.seed)).alias("digest"), *TIE_BREAKS)
+    last_keys = {no: ", ".join(values(cut, ["digest", *TIE_BREAKS])) for no, cut in cuts.items()}
+    last_key = _by_stratum({no: f"struct({it})" for no, it in last_keys.items()})
+    is_close = start == last_start
+    is_drawn = F.when(is_close, key <= last_key).otherwise(start < last_start)
+    marked = keyed.withColumn("candidate", in_zones & is_drawn)
+
+    # Where a cut falls among identical rows, those are unfolded again from their count.
+    if not (parted := {no: cut for no, cut in cuts.items() if cut.copy_no < cut.copies}):
+        return marked
+    is_copy = F.when(is_close & F.col("stratum").isin(*parted), key == last_key).otherwise(False)
+    marked = marked.where(~is_copy)
+    for cut in parted.values():
+        copies = keyed.sparkSession.range(0, cut.copies, 1, math.ceil(cut.copies / COPIES_PER_TASK))
+        marked = marked.union(copies.selectExpr(*values(cut, keyed.columns), f"id < {cut.copy_no}"))
+    return marked
+
+
+def _start_of(digest: Column) -> Column:
+    return F.conv(F.substring(digest, 1, STORED_DIGITS), 16, 10).cast("bigint")
 
 
-def _by_stratum(texts: Mapping[int, str]) -> Column:
+def _by_stratum(constants: Mapping[int, str]) -> Column:
+    """The SQL constant of a row's stratum, or null if it has none."""
     # An array lookup compiles to less code than a CASE, and to the same code for every draw.
-    return F.get(F.lit([texts.get(no, "") for no in range(len(QUARTILES))]), "stratum")
+    listed = ", ".join(constants.get(no, "NULL") for no in range(len(QUARTILES)))
+    return F.expr(f"get(array({listed}), stratum)")

@@ -14,11 +14,13 @@ from halfstar.operators.ordering import SortedValues
 from halfstar.operators.profile import rating_means
 from halfstar.operators.sampling import (
     Draw,
+    Drawable,
+    Tally,
     mark_random_sample,
     mark_stratified_sample,
     store_for_draws,
 )
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, materialize_measured
 
 # The study's two draws: the hold-out from all ratings, then the test set from what remains.
 HOLDOUT_DRAW = Draw(Fraction(1, 10), seed=1)
@@ -33,21 +35,10 @@ YEAR_SECONDS = 365 * 86_400
 def hold_out_known(marked: DataFrame) -> DataFrame:
     """Add ``held_out``: true for a candidate whose user and movie each have a non-candidate row.
 
-    Candidates that fail this test do not vouch for one another. One scan finds the few users and
-    movies that have no other rows, and only the candidates are joined to those.
+    Candidates that fail this test do not vouch for one another.
     """
-    keys = ("user_id", "movie_id")
-    flags = [f"_only_drawn_{key}" for key in keys]
-    by_id = marked.groupingSets([[key] for key in keys], *keys)
-    stranded = materialize(by_id.agg(F.bool_and("candidate").alias("flag")).where("flag"))
-    sides = [
-        Side(stranded.select(key, F.col("flag").alias(flag)).dropna(), key)
-        for key, flag in zip(keys, flags)
-    ]
-    candidates = lookup_all(marked.where("candidate"), sides)
-    decided = candidates.withColumn("held_out", F.isnull(F.coalesce(*flags))).drop(*flags)
     others = marked.where("NOT candidate").selectExpr("*", "false AS held_out")
-    return others.unionByName(materialize(decided, "held_out"))
+    return others.unionByName(materialize(_judged_candidates(marked), "held_out"))
 
 
 def stratified_split(ratings: DataFrame, draw: Draw, kept: str, held_out: str) -> DataFrame:
@@ -76,11 +67,26 @@ def train_test_split(dev: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
 def nested_split(
     ratings: DataFrame, holdout: Draw = HOLDOUT_DRAW, test: Draw = TEST_DRAW
 ) -> DataFrame:
-    """Label each rating's ``split`` as 'train', 'test' or 'holdout'."""
-    outer = dev_holdout_split(store_for_draws(ratings, holdout, test), holdout)
-    inner = train_test_split(part(outer, "dev").drop("split", "returned"), test)
-    columns = [*RATING_FIELDS, "split"]
-    return inner.select(*columns).unionByName(part(outer, "holdout").select(*columns))
+    """Label each rating's ``split`` as 'train', 'test' or 'holdout'; store the result to reuse it.
+
+    No pass only counts. The ratings are tallied as they are hashed and the hold-out as it is set
+    aside, and the difference gives the strata of the second draw.
+    """
+    everything = store_for_draws(ratings, holdout, test)
+    for_test = [*RATING_FIELDS, test.column, test.zone]
+    outer = everything.marked(holdout).select(*for_test, "candidate")
+    drawn, held_out = materialize_measured(
+        _judged_candidates(outer), "held_out", counts=Tally.aggregate(where="held_out")
+    )
+    dev = outer.where("NOT candidate").union(drawn.where("NOT held_out").drop("held_out"))
+    inner = Drawable(dev.drop("candidate"), everything.tally - Tally(**held_out)).marked(test)
+    labelled = {
+        "'train'": inner.where("NOT candidate"),
+        "IF(held_out, 'test', 'train')": _judged_candidates(inner),
+        "'holdout'": drawn.where("held_out"),
+    }
+    parts = (rows.selectExpr(*RATING_FIELDS, f"{it} AS split") for it, rows in labelled.items())
+    return reduce(DataFrame.union, parts)
 
 
 def random_split(ratings: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
@@ -143,3 +149,21 @@ def audit_split(labelled: DataFrame) -> DataFrame:
 def part(labelled: DataFrame, *names: str) -> DataFrame:
     """The rows whose ``split`` is one of ``names``."""
     return labelled.where(F.col("split").isin(*names))
+
+
+def _judged_candidates(marked: DataFrame) -> DataFrame:
+    """The candidates with ``held_out``.
+
+    One scan finds the few users and movies that have no other rows, and only the candidates are
+    joined to those.
+    """
+    keys = ("user_id", "movie_id")
+    flags = [f"_only_drawn_{key}" for key in keys]
+    by_id = marked.groupingSets([[key] for key in keys], *keys)
+    stranded = materialize(by_id.agg(F.bool_and("candidate").alias("flag")).where("flag"))
+    sides = [
+        Side(stranded.select(key, F.col("flag").alias(flag)).dropna(), key)
+        for key, flag in zip(keys, flags)
+    ]
+    candidates = lookup_all(marked.where("candidate"), sides)
+    return candidates.withColumn("held_out", F.isnull(F.coalesce(*flags))).drop(*flags)

@@ -28,6 +28,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A study runs hundreds of short stages; code that stays cached also stays JIT-compiled.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Jobs hash and parse every row, so a file of a few megabytes is worth several tasks.
+        "spark.sql.files.openCostInBytes": "1m",
         **(conf or {}),
     }
     return builder.config(map=settings).getOrCreate()

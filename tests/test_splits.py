@@ -10,8 +10,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from halfstar.functions.ratings import STEPS
 from halfstar.operators import ordering, sampling
-from halfstar.operators.sampling import Draw, mark_stratified_sample
+from halfstar.operators.sampling import Draw, Tally, mark_stratified_sample
 from halfstar.operators.splits import hold_out_known, nested_split, random_split
 from halfstar.plans.splits import approx_stratified_split, split_nested
 from halfstar.session import local_table
@@ -58,7 +59,6 @@ def test_a_draw_stays_exact_when_nothing_can_be_searched_locally(spark, monkeypa
     """With few stored digits and a low limit, a small table takes the paths of a huge one."""
     monkeypatch.setattr(ordering, "MAX_LOCAL_VALUES", 100)
     monkeypatch.setattr(sampling, "STORED_DIGITS", 1)
-    monkeypatch.setattr(sampling, "BUCKET_DIGITS", 1)
     stars = np.random.default_rng(2).uniform(0.5, 5, 3_000).tolist()
     rows = [(no % 211, no % 97, rating, no) for no, rating in enumerate(stars)]
     draw = Draw(Fraction(1, 5), seed=2024)
@@ -113,3 +113,24 @@ def test_copies_that_upset_only_a_rating_value_are_told_apart(spark):
     copies = local_table(spark, [row[:4] for row in drawn] * 10, RATING_SCHEMA)
     marked = sampling.mark_random_sample(copies, Draw(0.2, 1))
     assert marked.where("candidate").count() == 2 * len(drawn)
+
+
+def test_a_pair_with_most_of_the_rows_moves_the_cut_out_of_every_window(spark):
+    """Its digest lies behind the front for one seed, and before the first window for the other."""
+    rows = [(no, no, 3.0, 0) for no in range(2_000)] + [(1, 5, 3.0, no % 9) for no in range(4_000)]
+    table = local_table(spark, rows, RATING_SCHEMA)
+    first_digits = {hashlib.md5(f"{seed}:1:5".encode()).hexdigest()[0]: seed for seed in range(99)}
+    for draw in (Draw(0.2, first_digits["f"]), Draw(0.5, first_digits["4"])):
+        assert_same_rows(mark_stratified_sample(table, draw), draw_by_sorting(rows, draw))
+
+
+@given(st.lists(st.sampled_from([0.5, 0.7, 1.0, 3.0, 3.25, 3.5, 5.0]), min_size=1, max_size=12))
+@settings(deadline=None, derandomize=True, database=None)
+def test_a_tally_gives_the_exact_quartiles_unless_they_fall_between_steps(stars):
+    sides = (np.less, np.less_equal)
+    tally = Tally([*(side(stars, step).sum() for step in STEPS for side in sides), len(stars)])
+    for share in sampling.QUARTILES:
+        exact = np.quantile(stars, share)
+        nearest = {np.quantile(stars, share, method=it) for it in ("lower", "higher")}
+        expected = (exact, np.less_equal(stars, exact).sum()) if nearest <= set(STEPS) else None
+        assert tally.quantile(share) == expected

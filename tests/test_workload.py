@@ -30,7 +30,8 @@ def test_a_nested_split_reads_few_rows_and_a_stored_one_is_reused(spark, data_di
         assert splits.split_nested(spark, data_dir, output.path).count() == N_RATINGS
     with measured(spark) as second:
         assert split_ratings(spark, data_dir, output.path).count() == N_RATINGS
-    assert first["read"] <= 8.5 * N_RATINGS
+    assert N_RATINGS < first["read"] <= 6 * N_RATINGS
+    assert first["jobs"] <= 20
     assert second["read"] == N_RATINGS
 
 
