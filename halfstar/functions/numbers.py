@@ -22,8 +22,8 @@ def parse_decimal(text: Column) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """An array literal of finite doubles, sent to Spark in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant array of one or more doubles. As one text, it is cheap to send and to analyse."""
+    return F.split(F.lit(",".join(repr(float(it)) for it in values)), ",").cast("array<double>")
 
 
 def show_count(count: Column) -> Column:

@@ -1,28 +1,28 @@
 """The genres, year and week effects of a whole grid, fitted on sums instead of ratings.
 
 A term's effects need the residual total of each of its keys. What an earlier term takes off that
-total is its effects times how often their keys occur together with this one. Totals and effects
-are arrays with one slot per setting, so a term costs one aggregation however large the grid is.
+total is its effects times how often their keys occur together with this one. That is a join and a
+sum, so one query fits all terms for all settings, without leaving the JVM.
+
+A row carries a band of sixteen settings in arrays. Its sums are thus few enough to be compiled into
+one loop, and the same code serves a grid of any size.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from halfstar.functions.numbers import double_array
 from halfstar.models.bias import ID_TERMS, Shrinkage
-from halfstar.models.user_blocks import key_codes
-from halfstar.operators.vectors import as_lists, as_matrix, vector_sum
-from halfstar.session import shuffle_partitions
-from halfstar.sources.workspace import materialize
+from halfstar.operators.vectors import elementwise
+
+BAND = 16
 
 
 def count_pairs(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -50,70 +50,86 @@ class ContextProblem:
     settings: Sequence[Shrinkage]
     folds: int
 
+    @property
+    def n_bands(self) -> int:
+        return math.ceil(len(self.settings) / BAND)
+
     def error_changes(self) -> np.ndarray:
         """How much each term changes the squared test error, by fold, setting and term."""
-        terms, width = [*ID_TERMS, *self.context], len(self.settings)
-        n_test, test_totals = f"sums[{width + 1}]", f"slice(sums, {-width}, {width})"
-        of_ids = self.totals.where(F.col("term").isin(*ID_TERMS))
-        parts = [of_ids.selectExpr("fold", "term", f"{test_totals} AS change")]
+        terms = [*ID_TERMS, *self.context]
+        changes = np.zeros((self.folds, self.n_bands, BAND, len(terms)))
+        for fold, band, term, by_setting in self.changes_by_band().collect():
+            changes[fold, band, :, terms.index(term)] = by_setting
+        return changes.reshape(self.folds, -1, len(terms))[:, : len(self.settings)]
+
+    def changes_by_band(self) -> DataFrame:
+        """Per ``fold``, ``band`` and ``term``, the ``change`` to the squared test error."""
         # Taking e off n residuals that sum to t changes their squares by e * (n * e - 2 * t).
-        change = F.expr(f"zip_with(effect, {test_totals}, (e, t) -> e * ({n_test} * e - 2 * t))")
+        change = "zip_with(effect, test, (e, t) -> e * (n_test * e - 2 * t))"
+        parts = [self._own_totals(*ID_TERMS).selectExpr("fold", "band", "term", "test AS change")]
         effects: dict[str, DataFrame] = {}
         for term in self.context:
-            sums = self.totals.where(F.col("term") == term).select("fold", term, "sums")
+            totals = self._own_totals(term)
             if effects:
-                both = sums.union(self._taken_off(term, effects, sums.schema))
-                sums = materialize(both.groupBy("fold", term).agg(vector_sum("sums").alias("sums")))
-            effects[term] = sums.withColumn("effect", self._effect(term))
-            parts.append(effects[term].select("fold", F.lit(term), change))
-
-        changes = np.zeros((self.folds, width, len(terms)))
-        summed = reduce(DataFrame.union, parts).groupBy("fold", "term").agg(vector_sum("change"))
-        for fold, term, by_setting in summed.collect():
-            changes[fold, :, terms.index(term)] = by_setting
-        return changes
-
-    def _taken_off(
-        self, term: str, effects: Mapping[str, DataFrame], schema: StructType
-    ) -> DataFrame:
-        """What the effects of the earlier terms take off the sums of this term's keys.
-
-        An effect's long array is joined to lists of the keys that it meets, not to each of them.
-        """
-        piece = F.expr(f"pmod(hash({term}), {shuffle_partitions(self.totals.sparkSession)})")
-        meetings = F.collect_list(F.struct(term, "fold", "n_ratings")).alias("meetings")
-        joined = []
-        for other, known in effects.items():
-            together = self.pair_counts.where(F.col("pair") == f"{other} {term}")
-            listed = together.groupBy(F.col(other).alias("other"), piece).agg(meetings)
-            met = known.join(listed, F.expr(f"{other} <=> other"))
-            joined.append(met.select("fold", "effect", "meetings"))
-        return reduce(DataFrame.union, joined).mapInArrow(partial(_take_off, term=term), schema)
+                taken_off = (self._taken_off(term, *earlier) for earlier in effects.items())
+                totals = _add_up(term, totals, *taken_off)
+            effects[term] = totals.withColumn("effect", self._effect(term))
+            parts.append(effects[term].selectExpr("fold", "band", f"'{term}'", change))
+        by_term = reduce(DataFrame.union, parts).groupBy("fold", "band", "term")
+        return by_term.agg(elementwise("sum(change[{i}])", BAND).alias("change"))
+
+    def _own_totals(self, *terms: str) -> DataFrame:
+        """Per key and ``band``, the counts and the ``train`` and ``test`` totals, padded with 0."""
+        width = len(self.settings)
+
+        def in_band(first: int) -> str:
+            own = f"slice(sums, {first} + band * {BAND}, least({BAND}, {width} - band * {BAND}))"
+            return f"slice(concat({own}, array_repeat(0D, {BAND})), 1, {BAND})"
+
+        return (
+            self.totals.where(F.col("term").isin(*terms))
+            .selectExpr("*", f"explode(sequence(0, {self.n_bands - 1})) AS band")
+            .selectExpr(
+                *("term", "fold", "band", *self.context),
+                *("sums[0] AS n_train", f"sums[{width + 1}] AS n_test"),
+                *(f"{in_band(2)} AS train", f"{in_band(width + 3)} AS test"),
+            )
+        )
+
+    def _taken_off(self, term: str, earlier: str, effects: DataFrame) -> DataFrame:
+        """For each key, the earlier effects that it meets, weighted by minus how often it does."""
+        together = self.pair_counts.where(F.col("pair") == f"{earlier} {term}").selectExpr(
+            term, f"{earlier} AS met", "fold AS own_fold", "double(-n_ratings) AS times"
+        )
+        return together.join(effects.drop(term), F.expr(f"met <=> {earlier}")).selectExpr(
+            *("fold", "band", term, "0D", "0D", "effect", "effect"),
+            *("IF(own_fold = fold, 0D, times)", "IF(own_fold = fold, times, 0D)"),
+        )
 
     def _effect(self, term: str) -> Column:
         penalties = double_array(it.penalty for it in self.settings)
         is_damped = double_array(term in it.damped for it in self.settings)
-        n_train = F.col("sums")[0]
+        n_train = F.col("n_train")
 
-        def shrunk(total: Column, slot: Column) -> Column:
-            divisor = (n_train + penalties[slot]) * F.pow(n_train, is_damped[slot])
+        def shrunk(total: Column, place: Column) -> Column:
+            slot = F.col("band") * BAND + place
+            divisor = (n_train + F.get(penalties, slot)) * F.pow(n_train, F.get(is_damped, slot))
             return F.zeroifnull(F.try_divide(total, divisor))
 
-        return F.transform(F.slice("sums", 2, len(self.settings)), shrunk)
-
-
-def _take_off(batches: Iterator[pa.RecordBatch], term: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for fold in batch["fold"].unique():
-            trial = batch.filter(pc.equal(batch["fold"], fold))
-            keys, own_folds, counts = trial["meetings"].flatten().flatten()
-            owners, counts = pc.list_parent_indices(trial["meetings"]).to_numpy(), counts.to_numpy()
-            codes, levels = key_codes(pa.chunked_array([keys]))
-            bins = 2 * codes + (own_folds.to_numpy() == fold.as_py())
-            # Each key has a row for training and one for test. Their first slots stay 0.
-            effects = as_matrix(trial["effect"]).T
-            sums = np.zeros((2 * len(levels), 1 + len(effects)))
-            for slot, effect in enumerate(effects, 1):
-                sums[:, slot] -= np.bincount(bins, counts * effect[owners], len(sums))
-            folds, by_key = pa.repeat(fold, len(levels)), as_lists(sums.reshape(len(levels), -1))
-            yield pa.record_batch({"fold": folds, term: levels, "sums": by_key})
+        return F.transform("train", shrunk)
+
+
+def _add_up(term: str, own: DataFrame, *taken_off: DataFrame) -> DataFrame:
+    """Each key's totals after the earlier terms."""
+    keys, figures = ["fold", "band", term], ["n_train", "n_test", "train", "test"]
+    weighted = own.selectExpr(*keys, *figures, "1D AS train_weight", "1D AS test_weight")
+    return (
+        reduce(DataFrame.union, taken_off, weighted)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_train").alias("n_train"),
+            F.sum("n_test").alias("n_test"),
+            elementwise("sum(train_weight * train[{i}])", BAND).alias("train"),
+            elementwise("sum(test_weight * test[{i}])", BAND).alias("test"),
+        )
+    )

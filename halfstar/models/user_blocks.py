@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import lookup
 from halfstar.operators.vectors import as_matrix
 from halfstar.session import concurrently, shuffle_partitions
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, materialize_measured
 
 # The fold of rows that are only ever trained on.
 NEVER_TESTED = -1
@@ -70,9 +70,10 @@ def prepare_trials(rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS) ->
         totals.append(f"sum(IF(fold != {fold}, rating, 0D)) AS movie_sum_{fold}")
 
     def movie_totals() -> tuple[DataFrame, list]:
-        movies = materialize(rows.groupBy("movie_id").agg(*map(F.expr, totals)))
-        overall = movies.selectExpr(*(f"coalesce(sum({name}), 0)" for name in movies.columns[1:]))
-        return movies.drop("n_rows"), list(overall.first())
+        by_movie = rows.groupBy("movie_id").agg(*map(F.expr, totals))
+        sums = {name: f"coalesce(sum({name}), 0)" for name in by_movie.columns[1:]}
+        movies, overall = materialize_measured(by_movie, **sums)
+        return movies.drop("n_rows"), [overall[name] for name in sums]
 
     (movies, (n_rows, *overall)), heavy_users = concurrently(
         rows.sparkSession, [movie_totals, lambda: _heavy_users(rows, block_rows)]

@@ -1,5 +1,7 @@
 """Searches over lambda, joint fits and the bootstrap, against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -8,13 +10,14 @@ from halfstar.models import joint
 from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage
 from halfstar.models.evaluation import bootstrap_rmse
 from halfstar.models.grid import score_grid
+from halfstar.models.grid_context import BAND, ContextProblem
 from halfstar.models.tuning import LAMBDAS
-from halfstar.models.user_blocks import prepare_trials
+from halfstar.models.user_blocks import prepare_trials, train_test_trial
 from halfstar.operators.features import with_model_keys
 from halfstar.plans import common_sql, evaluation, fitting, tuning, tuning_sql
 from halfstar.sources.tables import read_table, read_valid_ratings
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def test_the_quick_search_finds_the_minimum_of_the_full_sweep(spark, sample_dir, output):
@@ -58,6 +61,26 @@ def test_heavy_users_give_the_same_fold_errors(spark, awkward_dir):
         assert found.rmse_by_term == pytest.approx(wanted.rmse_by_term, abs=1e-10)
 
 
+def test_the_context_terms_are_fitted_in_the_jvm_for_a_ragged_grid(spark, awkward_dir, monkeypatch):
+    plans, changes_by_band = [], ContextProblem.changes_by_band
+
+    def note_plan(problem):
+        plans.append(plan_of(changes := changes_by_band(problem)))
+        return changes
+
+    monkeypatch.setattr(ContextProblem, "changes_by_band", note_plan)
+    parts = brute_force.study_parts(awkward_dir)
+    rows = run_sql(f"WITH {common_sql.STUDY_ROWS} SELECT * FROM study", awkward_dir)
+    settings = [Shrinkage(no / 2, ALL_TERMS[2 + no % 4 :]) for no in range(BAND + 1)]
+    for score in score_grid(train_test_trial(spark.createDataFrame(rows)), settings):
+        penalties = dict.fromkeys(ALL_TERMS, score.shrinkage.penalty)
+        train, test, damped = parts["train"], parts["test"], score.shrinkage.damped
+        errors = brute_force.predict(train, test, penalties, damped) - test.rating
+        assert score.rmse == pytest.approx(brute_force.root_mean_square(errors), abs=1e-10)
+    assert len(plans) == 1
+    assert not re.search("Python|Arrow|UDF|NestedLoop", plans[0])
+
+
 def test_joint_effects_have_settled(spark, any_dir):
     ratings = brute_force.valid_ratings(any_dir)
     found = fitting.joint_movie_user_effects(spark, any_dir).toPandas().set_index(["term", "id"])
