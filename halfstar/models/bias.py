@@ -11,12 +11,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.buckets import bucket_columns, store_in_buckets
 from halfstar.operators.features import with_model_keys
-from halfstar.operators.joins import Side, lookup, lookup_all
+from halfstar.operators.joins import Side, fits_broadcast, lookup, lookup_all
 from halfstar.operators.profile import rating_totals
 from halfstar.session import local_table
 from halfstar.sources.folder import Folder
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize, materialize_measured
 
 ID_TERMS = ("movie_id", "user_id")
 CONTEXT_TERMS = ("genres", "release_year", "review_week")
@@ -155,13 +156,17 @@ def fit_effects(
     The first two terms, which have many keys, each take one scan of the ratings. A third scan
     sums the residuals per combination of all later terms, and those are fitted on the sums.
     Ratings that lack their model keys get them from ``movies``, in that third scan only.
+
+    If the first term's effects are too large to broadcast, the ratings are stored in buckets by
+    its key, unless they are already. All lookups by that key then share this one shuffle.
     """
     first, later = terms[0], terms[2:]
-    totals = materialize(rating_totals(train, first))
-    n_ratings, mean = overall_mean(totals)
+    totals, n_ratings, mean = stored_totals(train, first)
     mu = mean if mu is None else mu
     above_mean = F.col("rating_sum") - F.col("n_ratings") * F.lit(mu).cast("double")
     effects = {first: solve_term(totals.withColumn("total", above_mean), first, shrinkage)}
+    if later and not bucket_columns(train) and not fits_broadcast(effects[first]):
+        train = store_in_buckets(train, first, also_hot=terms[1:2])
 
     def fit(term: str, cells: DataFrame, after: Sequence[str]) -> DataFrame:
         earlier = {name: effects[name] for name in after}
@@ -197,10 +202,12 @@ def plain_and_shrunk_user_effects(ratings: DataFrame, penalty: float) -> DataFra
     return users.agg(F.count("*").alias("n_ratings"), *effects)
 
 
-def overall_mean(totals: DataFrame) -> tuple[int, float | None]:
-    """The number and the mean of the ratings behind a table of per-key totals."""
-    n_ratings, rating_sum = totals.agg(F.sum("n_ratings"), F.sum("rating_sum")).first()
-    return (n_ratings, rating_sum / n_ratings) if n_ratings else (0, None)
+def stored_totals(ratings: DataFrame, key: str) -> tuple[DataFrame, int, float | None]:
+    """The ratings' totals per key, stored, with the number and the mean of all of them."""
+    totals, overall = materialize_measured(
+        rating_totals(ratings, key), n="sum(n_ratings)", mean="sum(rating_sum) / sum(n_ratings)"
+    )
+    return totals, overall["n"] or 0, overall["mean"]
 
 
 def effect_column(term: str) -> str:
@@ -216,7 +223,8 @@ def effect_side(term: str, effects: DataFrame) -> Side:
 def centred_cells(ratings: DataFrame, terms: Sequence[str], mu: float | None) -> DataFrame:
     """Each rating as a cell: its keys, an ``n_ratings`` of 1, and its ``total`` above ``mu``."""
     above_mean = F.col("rating") - F.lit(mu).cast("double")
-    return ratings.select(*terms, F.lit(1).alias("n_ratings"), above_mean.alias("total"))
+    keys = [*terms, *bucket_columns(ratings)]
+    return ratings.select(*keys, F.lit(1).alias("n_ratings"), above_mean.alias("total"))
 
 
 def residual_totals(

@@ -1,10 +1,32 @@
-"""Local quadratic smoothing (LOESS; Cleveland and Devlin, 1988) of an aggregated series."""
+"""Local quadratic smoothing (LOESS; Cleveland and Devlin, 1988) of an aggregated series.
 
-from pyspark.sql import DataFrame, Window
+Every local fit is a weighted sum of the series' values. Those weights, the equivalent kernel, are
+the one table from which the curve, its standard errors and its degrees of freedom are aggregated.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import concurrently
+from halfstar.sources.workspace import materialize_measured, scratch_scope
+
 DEFAULT_SPAN = 0.75
 DEFAULT_POINTS = 80
+DEFAULT_LEVEL = 0.95
+
+# With less freedom than this left to the residuals, the curve runs through every value.
+LEAST_FREEDOM = 1e-9
+
+
+class Scatter(NamedTuple):
+    """The standard deviation of a series around its curve, and its degrees of freedom."""
+
+    residual_sd: float | None = None
+    residual_df: float | None = None
 
 
 def local_quadratic_trend(
@@ -22,44 +44,161 @@ def local_quadratic_trend(
     their weighted least-squares parabola, or null if fewer than three rows have weight. Returns
     ``point_no``, the point under the name ``at``, and ``trend``.
     """
-    if not 0 < span <= 1 or points < 2:
-        raise ValueError("the span must be in (0, 1] and there must be at least two points")
-    known = series.select(F.col(x).cast("double").alias("x"), F.col(y).alias("y")).dropna()
-    extent = known.selectExpr("struct(min(x) AS low, max(x) AS high, count(*) AS n)").scalar()
-    each_point = Window.partitionBy("point_no")
-    nearness = F.row_number().over(each_point.orderBy("distance"))
-    reach = F.expr(f"max(IF(nearness = floor({span} * extent.n), distance, NULL))").over(each_point)
-    weighted = (
+    return _curve(_known(series, x, y), at, span, points).drop("kernel_length")
+
+
+def trend_with_band(
+    series: DataFrame,
+    x: str,
+    y: str,
+    at: str = "x_at",
+    span: float = DEFAULT_SPAN,
+    points: int = DEFAULT_POINTS,
+    level: float = DEFAULT_LEVEL,
+) -> DataFrame:
+    """The rows of :func:`local_quadratic_trend`, with a pointwise confidence band at ``level``.
+
+    Adds the columns of :class:`Scatter`, the trend's ``std_error``, and ``band_low`` and
+    ``band_high`` by Student's t. All five are null where the trend is, and everywhere if the
+    scatter cannot be estimated.
+    """
+    if not 0 < level < 1:
+        raise ValueError(f"the level must lie between 0 and 1, not {level}")
+    known = _known(series, x, y)
+    scatter = _scatter(known, span)
+    factor = scatter.residual_df and student_bound(level, scatter.residual_df)
+    sd, df, factor = (
+        F.when(F.isnotnull("trend"), F.lit(it).cast("double")) for it in (*scatter, factor)
+    )
+    error = sd * F.col("kernel_length")
+    figures = {
+        "residual_sd": sd,
+        "residual_df": df,
+        "std_error": error,
+        "band_low": F.col("trend") - factor * error,
+        "band_high": F.col("trend") + factor * error,
+    }
+    return _curve(known, at, span, points).withColumns(figures).drop("kernel_length")
+
+
+def trend_residuals(series: DataFrame, x: str, y: str, span: float = DEFAULT_SPAN) -> DataFrame:
+    """How each row of a series stands to the curve at its own ``x``.
+
+    Returns ``x``, ``y``, the ``trend`` there, the ``residual``, the ``leverage`` with which the row
+    pulls the curve to itself, and ``std_residual``: the residual in units of its own standard
+    error. That is null if the scatter cannot be estimated or the curve must run through the row.
+    """
+    known = _known(series, x, y)
+    sd = F.lit(_scatter(known, span).residual_sd).cast("double")
+    residual, freedom = F.expr("sum(share * y)"), F.expr("sum(share * share)")
+    in_errors = F.when(freedom >= LEAST_FREEDOM, F.try_divide(residual, sd * F.sqrt(freedom)))
+    own_x = F.col("x_at").cast(series.schema[x].dataType).alias(x)
+    return (
+        _residual_shares(known, span)
+        .groupBy(own_x)
+        .agg(
+            F.expr("max(y) FILTER (WHERE x = x_at)").alias(y),
+            F.expr("sum(kernel * y)").alias("trend"),
+            residual.alias("residual"),
+            F.expr("max(kernel) FILTER (WHERE x = x_at)").alias("leverage"),
+            in_errors.alias("std_residual"),
+        )
+    )
+
+
+def student_bound(level: float, df: float) -> float:
+    """The bound within which Student's t with ``df`` >= 1 degrees of freedom lies at ``level``.
+
+    With t = sqrt(df) * tan(angle), the density is a power of the angle's cosine. Its integral is
+    concave, so Newton's method climbs to the angle from 0 without overshooting.
+    """
+    scale = 2 * math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    nodes, weights = np.polynomial.legendre.leggauss(128)
+    angle, step = 0.0, 1.0
+    while step > 1e-14:
+        covered = scale * angle / 2 * weights @ np.cos(angle * (nodes + 1) / 2) ** (df - 1)
+        step = (level - covered) / (scale * math.cos(angle) ** (df - 1))
+        angle += step
+    return math.sqrt(df) * math.tan(angle)
+
+
+def _known(series: DataFrame, x: str, y: str) -> DataFrame:
+    return series.select(F.col(x).cast("double").alias("x"), F.col(y).alias("y")).dropna()
+
+
+def _curve(known: DataFrame, at: str, span: float, points: int) -> DataFrame:
+    if points < 2:
+        raise ValueError(f"a curve needs at least two points, not {points}")
+    extent = known.selectExpr("struct(min(x) AS low, max(x) AS high)").scalar()
+    pairs = (
         known.withColumn("extent", extent)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .selectExpr("*", f"extent.low + point_no * (extent.high - extent.low) / {points - 1} x_at")
-        .selectExpr("*", "abs(x - x_at) AS distance")
-        .withColumn("nearness", nearness)
-        .withColumn("reach", reach)
-        .selectExpr("*", "IF(distance < reach, pow(1 - pow(distance / reach, 3), 3), 0) AS w")
     )
+    by_point = _with_kernel(pairs, "point_no", span).groupBy("point_no", F.col("x_at").alias(at))
+    return by_point.agg(
+        F.expr("sum(kernel * y) AS trend"), F.expr("sqrt(sum(kernel * kernel)) AS kernel_length")
+    )
+
 
-    def weighted_mean(expression: str) -> str:
-        over = "OVER (PARTITION BY point_no)"
-        return f"try_divide(sum(w * {expression}) {over}, sum(w) {over})"
+def _residual_shares(known: DataFrame, span: float) -> DataFrame:
+    """The ``share`` of each value in the residual at each ``x_at``: identity minus kernel."""
+    pairs = known.withColumn("all_x", known.selectExpr("collect_list(x)").scalar())
+    weighted = _with_kernel(pairs.selectExpr("x", "y", "explode(all_x) AS x_at"), "x_at", span)
+    return weighted.selectExpr("x_at", "x", "y", "kernel", "int(x = x_at) - kernel AS share")
+
+
+def _scatter(known: DataFrame, span: float) -> Scatter:
+    """With R the matrix of shares and M = R R', the freedom is tr(M), the df tr(M)² / tr(M M)."""
+    with scratch_scope(known.sparkSession):
+        shares, totals = materialize_measured(
+            _residual_shares(known, span).where("NOT share <=> 0"),
+            n_unfitted="count_if(share IS NULL)",
+            freedom="coalesce(sum(share * share), 0)",
+        )
+        if totals["n_unfitted"] or (freedom := totals["freedom"]) < LEAST_FREEDOM:
+            return Scatter()
+        residuals = shares.groupBy("x_at").agg(F.expr("sum(share * y) AS entry"))
+        products = (
+            shares.join(shares.selectExpr("x", "x_at AS other_at", "share AS other"), "x")
+            .groupBy("x_at", "other_at")
+            .agg(F.expr("sum(share * other) AS entry"))
+        )
+        sums = [it.selectExpr("sum(entry * entry)").first for it in (residuals, products)]
+        (squares,), (squared_products,) = concurrently(known.sparkSession, sums)
+    return Scatter(math.sqrt(squares / freedom), freedom**2 / squared_products)
+
+
+def _with_kernel(pairs: DataFrame, fit: str, span: float) -> DataFrame:
+    """Add ``kernel``: the weight of the value at ``x`` in the ``fit`` at ``x_at``, or null."""
+    if not 0 < span <= 1:
+        raise ValueError(f"the span must be above 0 and at most 1, not {span}")
+    in_fit = f"OVER (PARTITION BY {fit})"
+
+    def total(expression: str) -> str:
+        return f"sum(w * {expression}) {in_fit}"
+
+    def mean(expression: str) -> str:
+        return f"try_divide({total(expression)}, {total('1')})"
 
     # The fit uses polynomials that are orthogonal under the weights. Unlike raw powers of a
     # year, they keep their precision when a few stray years lie far from the rest.
-    basis = (
-        weighted.selectExpr("*", f"{weighted_mean('x')} AS centre")
+    projections = " + ".join(
+        f"try_divide({term} * {term_at}, {total(f'{term} * {term}')})"
+        for term, term_at in (("1", "1"), ("u", "u_at"), ("v", "v_at"))
+    )
+    return (
+        pairs.selectExpr("*", "abs(x - x_at) AS distance", f"count(*) {in_fit} AS n")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {fit} ORDER BY distance) AS nearness")
+        .selectExpr("*", f"max(IF(nearness = floor({span} * n), distance, NULL)) {in_fit} AS reach")
+        .selectExpr("*", "IF(distance < reach, pow(1 - pow(distance / reach, 3), 3), 0) AS w")
+        .selectExpr("*", f"{mean('x')} AS centre", f"count_if(w > 0) {in_fit} AS n_weighted")
         .selectExpr("*", "x - centre AS u", "x_at - centre AS u_at")
-        .selectExpr("*", f"{weighted_mean('u * u')} m2", f"{weighted_mean('u * u * u')} m3")
+        .selectExpr("*", f"{mean('u * u')} AS m2", f"{mean('u * u * u')} AS m3")
         .selectExpr(
             "*",
             "u * (u - try_divide(m3, m2)) - m2 AS v",
             "u_at * (u_at - try_divide(m3, m2)) - m2 AS v_at",
         )
-    )
-    fitted = F.expr(
-        "try_divide(sum(w * y), sum(w))"
-        " + try_divide(sum(w * y * u * u_at), sum(w * u * u))"
-        " + try_divide(sum(w * y * v * v_at), sum(w * v * v))"
-    )
-    return basis.groupBy("point_no", F.col("x_at").alias(at)).agg(
-        F.when(F.expr("count_if(w > 0) >= 3"), fitted).alias("trend")
+        .selectExpr("*", f"IF(n_weighted >= 3, w * ({projections}), NULL) AS kernel")
     )

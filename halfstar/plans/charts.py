@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import overall_mean
+from halfstar.models.bias import stored_totals
 from halfstar.operators.histogram import histogram, histogram_by_width
-from halfstar.operators.profile import rating_means, rating_totals
-from halfstar.operators.trend import local_quadratic_trend
+from halfstar.operators.profile import rating_means
+from halfstar.operators.trend import (
+    DEFAULT_LEVEL,
+    local_quadratic_trend,
+    trend_residuals,
+    trend_with_band,
+)
 from halfstar.plans.profile import release_year_stats
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.sources.workspace import materialize
@@ -42,8 +47,8 @@ def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_histogram(ratings: DataFrame) -> DataFrame:
     """The histogram of movie effects. Means are taken first, so that equal ones stay equal."""
-    totals = materialize(rating_totals(ratings, "movie_id").drop("movie_id"))
-    effect = F.expr("rating_sum / n_ratings") - F.lit(overall_mean(totals)[1])
+    totals, _, mean = stored_totals(ratings, "movie_id")
+    effect = F.expr("rating_sum / n_ratings") - F.lit(mean)
     return histogram(totals.withColumn("effect", effect), "effect", "n_movies")
 
 
@@ -53,5 +58,19 @@ def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_quadratic_trend(years, "release_year", "mean_rating", at="year_at")
 
 
+def trend_confidence_band(
+    spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL
+) -> DataFrame:
+    """Give the trend over release years with its standard errors and its confidence band."""
+    years = materialize(release_year_stats(spark, data_dir))
+    return trend_with_band(years, "release_year", "mean_rating", at="year_at", level=level)
+
+
+def release_year_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each release year lies off the trend, and how strongly it bends the curve."""
+    years = materialize(release_year_stats(spark, data_dir))
+    return trend_residuals(years, "release_year", "mean_rating")
+
+
 def _stored_means(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     return materialize(rating_means(read_valid_ratings(spark, data_dir), key).drop(key))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import ID_TERMS, STUDY_LAMBDA, BiasModel, Shrinkage, fit_effects
 from halfstar.models.factors import FactorModel
 from halfstar.models.registry import ModelRegistry
+from halfstar.operators.buckets import store_in_buckets
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.splits import PARTS, nested_split, part
+from halfstar.sources.files import input_fingerprint
 from halfstar.sources.folder import Folder
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import read_table, read_valid_ratings, table_path
 from halfstar.sources.workspace import output_folder, scratch_scope
 
 
@@ -41,6 +43,17 @@ def study_rows(
         return keep(with_model_keys(wanted, read_table(spark, data_dir, "movies")), "split")
 
 
+def bucketed_ratings(spark: SparkSession, data_dir: str, buckets_dir: str | None) -> DataFrame:
+    """The valid ratings, stored in buckets by movie with the hot movies and users.
+
+    Jobs that are given the same ``buckets_dir`` share one copy, which the first of them makes.
+    """
+    source = input_fingerprint(spark, table_path(data_dir, "ratings"))
+    shared = output_folder(spark, buckets_dir, "bucket_ratings", data_dir, source)
+    ratings = read_valid_ratings(spark, data_dir)
+    return store_in_buckets(ratings, "movie_id", ["user_id"], shared, "ratings_by_movie")
+
+
 def stored_tables(
     output: Folder, names: Sequence[str], compute: Callable[[], Sequence[DataFrame]]
 ) -> list[DataFrame]:
@@ -88,11 +101,16 @@ def stored_model[Model: (BiasModel, FactorModel)](
         return fit().save(output, name)
 
 
-def model_of_all_ratings(data_dir: str, output: Folder, shrinkage: Shrinkage) -> BiasModel:
-    """The stored five-effect model of all valid ratings."""
+def model_of_all_ratings(
+    data_dir: str, output: Folder, shrinkage: Shrinkage, buckets_dir: str | None = None
+) -> BiasModel:
+    """The stored five-effect model of all valid ratings, or of their copy in ``buckets_dir``."""
 
     def fit() -> BiasModel:
-        ratings = read_valid_ratings(output.spark, data_dir)
+        if buckets_dir is None:
+            ratings = read_valid_ratings(output.spark, data_dir)
+        else:
+            ratings = bucketed_ratings(output.spark, data_dir, buckets_dir)
         movies = read_table(output.spark, data_dir, "movies")
         return fit_effects(ratings, shrinkage, movies=movies)
 

@@ -37,24 +37,33 @@ def user_effects(spark: SparkSession, data_dir: str, penalty: float = STUDY_LAMB
     return plain_and_shrunk_user_effects(read_valid_ratings(spark, data_dir), penalty)
 
 
-def fit_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_bias_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets_dir: str | None = None,
+) -> DataFrame:
     """Fit the five unshrunk effects on all valid ratings, and list them.
 
     Writes ``model``.
     """
     output = output_folder(spark, output_dir, "fit_bias_model", data_dir)
-    return model_of_all_ratings(data_dir, output, NO_SHRINKAGE).to_table()
+    return model_of_all_ratings(data_dir, output, NO_SHRINKAGE, buckets_dir).to_table()
 
 
 def fit_regularized_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = STUDY_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = STUDY_LAMBDA,
+    buckets_dir: str | None = None,
 ) -> DataFrame:
     """Fit the five shrunk effects on all valid ratings, and list them as stored.
 
     Writes ``model``. The scoring jobs accept this job's output folder as their ``model_dir``.
     """
     output = output_folder(spark, output_dir, "fit_regularized_model", data_dir, penalty)
-    return model_of_all_ratings(data_dir, output, Shrinkage.mixed(penalty)).to_table()
+    return model_of_all_ratings(data_dir, output, Shrinkage.mixed(penalty), buckets_dir).to_table()
 
 
 def joint_movie_user_effects(

@@ -11,20 +11,24 @@ from halfstar.functions.ratings import RATING_FIELDS, is_valid_rating
 from halfstar.models.bias import Shrinkage, fit_effects
 from halfstar.models.evaluation import rmse
 from halfstar.models.registry import ModelRegistry
+from halfstar.operators.core import mark_core
 from halfstar.operators.deliveries import (
     PAIR,
     distinct_events,
     newest_ratings,
     rating_changes,
     valid_events,
+    with_novelty,
 )
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.integrity import content_digest, count_violations
-from halfstar.operators.joins import rows_not_in
+from halfstar.operators.joins import Side, lookup_all, rows_not_in
 from halfstar.operators.ordering import with_position
-from halfstar.plans.common import stored_table
+from halfstar.operators.profile import ENOUGH_RATINGS, rating_means
+from halfstar.plans.common import bucketed_ratings, stored_parts, stored_table
 from halfstar.session import concurrently, local_table
 from halfstar.sources.incremental import AppendTable, UpsertTable
+from halfstar.sources.manifest import N_BUCKETS
 from halfstar.sources.tables import RATING_SCHEMA, read_table, read_valid_ratings
 from halfstar.sources.workspace import materialize, output_folder
 
@@ -41,6 +45,48 @@ def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dense_rating_core(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_user: int = ENOUGH_RATINGS["user"],
+    per_movie: int = ENOUGH_RATINGS["movie"],
+) -> DataFrame:
+    """Flag the largest part of the valid ratings in which no user or movie has too few.
+
+    Ratings are counted within that part, so dropping a thin movie can make its user thin, and so
+    on. Writes ``core``, and the other ratings as ``fringe``.
+    """
+    output = output_folder(spark, output_dir, "dense_rating_core", data_dir, per_user, per_movie)
+
+    def split() -> DataFrame:
+        least = {"user_id": per_user, "movie_id": per_movie}
+        marked = mark_core(read_valid_ratings(spark, data_dir), least)
+        return marked.selectExpr(*RATING_FIELDS, "IF(in_core, 'core', 'fringe') AS split")
+
+    parts = stored_parts(output, ["core", "fringe"], split)
+    return parts.selectExpr(*RATING_FIELDS, "split = 'core' AS in_core")
+
+
+def bucket_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the valid ratings in buckets by movie, and show each with its movie's title and mean.
+
+    Writes ``ratings_by_movie``. Lookups by movie, such as these two, then shuffle no ratings
+    however large the catalogue is. The fitting jobs accept this job's output folder as their
+    ``buckets_dir``.
+    """
+    ratings = bucketed_ratings(spark, data_dir, output_dir)
+    tables = read_table(spark, data_dir, "movies"), materialize(rating_means(ratings, "movie_id"))
+    described = lookup_all(ratings, [Side(table, "movie_id") for table in tables])
+    return described.select(*RATING_FIELDS, "title", "genres", "n_ratings", "mean_rating")
+
+
+def classify_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each valid event of a delivery what it adds to the history, before it is merged."""
+    events = valid_events(read_table(spark, data_dir, "rating_feed")).drop("received_ts")
+    return with_novelty(materialize(events), read_valid_ratings(spark, data_dir))
+
+
 def append_new_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,7 +104,7 @@ def append_new_ratings(
 
 
 def upsert_latest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = N_BUCKETS
 ) -> DataFrame:
     """Keep one current rating per user and movie, and merge the delivered events into it.
 
@@ -66,7 +112,8 @@ def upsert_latest_ratings(
     updates, in one step, so a stop leaves the table as it was. ``outcome`` says what happened.
     """
     output = output_folder(spark, output_dir, "upsert_latest_ratings")
-    table = UpsertTable(output / "current_ratings", f"{RATING_SCHEMA}, outcome STRING", PAIR)
+    schema = f"{RATING_SCHEMA}, outcome STRING"
+    table = UpsertTable(output / "current_ratings", schema, PAIR, n_buckets)
     history = newest_ratings(read_valid_ratings(spark, data_dir))
     table.write(0, history.withColumn("outcome", F.lit("kept")))
     delivered = newest_ratings(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()))
@@ -118,7 +165,7 @@ def retrain_and_publish_model(
     return comparison.drop("version")
 
 
-def _add_batch(table: AppendTable, rows: DataFrame) -> None:
+def _add_batch(table: AppendTable | UpsertTable, rows: DataFrame) -> None:
     changes = materialize(rows)
     if not changes.isEmpty():
         table.write(table.next_batch(), changes)

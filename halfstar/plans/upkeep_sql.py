@@ -41,3 +41,31 @@ SELECT user_id, movie_id, rating, ts,
 FROM versions
 QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC, is_stored DESC) = 1"""
+
+DENSE_CORE = f"""
+WITH RECURSIVE {VALID},
+peeled AS (
+    SELECT 0 AS step, user_id, movie_id, NULL::BIGINT AS n_before FROM valid
+    UNION ALL
+    SELECT step + 1, user_id, movie_id, count(*) OVER () FROM peeled
+    QUALIFY count(*) OVER (PARTITION BY user_id) >= 10
+        AND count(*) OVER (PARTITION BY movie_id) >= 2
+        AND count(*) OVER () IS DISTINCT FROM n_before),
+settled AS (SELECT * FROM peeled QUALIFY count(*) OVER (PARTITION BY step) = n_before)
+SELECT *, (user_id, movie_id) IN (SELECT (user_id, movie_id) FROM settled) AS in_core FROM valid"""
+
+RATINGS_WITH_MOVIE_MEANS = f"""
+WITH {VALID}
+SELECT valid.*, title, genres, count(*) OVER movie AS n_ratings, avg(rating) OVER movie mean_rating
+FROM valid LEFT JOIN movies USING (movie_id) WINDOW movie AS (PARTITION BY movie_id)"""
+
+EVENT_NOVELTY = f"""
+WITH {VALID}, {EVENTS}
+SELECT event_id, user_id, movie_id, rating, ts,
+    CASE WHEN (user_id, movie_id, rating, ts) IN (SELECT (user_id, movie_id, rating, ts) FROM valid)
+            THEN 'resent'
+        WHEN (user_id, movie_id) IN (SELECT (user_id, movie_id) FROM valid) THEN 'rerated'
+        WHEN user_id IN (SELECT user_id FROM valid)
+            THEN if(movie_id IN (SELECT movie_id FROM valid), 'new_pair', 'new_movie')
+        ELSE if(movie_id IN (SELECT movie_id FROM valid), 'new_user', 'new_both') END AS novelty
+FROM valid_events"""

@@ -45,6 +45,9 @@ STATEMENTS = {
     ingest.stage_rating_files: ingest_sql.FILE_SUMMARIES,
     ingest.quarantine_rating_lines: ingest_sql.REJECTED_LINES,
     upkeep.integrity_checks: upkeep_sql.VIOLATION_COUNTS,
+    upkeep.dense_rating_core: upkeep_sql.DENSE_CORE,
+    upkeep.bucket_ratings: upkeep_sql.RATINGS_WITH_MOVIE_MEANS,
+    upkeep.classify_feed_events: upkeep_sql.EVENT_NOVELTY,
     upkeep.append_new_ratings: upkeep_sql.APPENDED_RATINGS,
     upkeep.upsert_latest_ratings: upkeep_sql.MERGED_RATINGS,
     catalogue.parse_title_year: catalogue_sql.NAMES_AND_YEARS,
