@@ -10,7 +10,7 @@ from halfstar.functions.ratings import RATING_FIELDS, star_kind
 from halfstar.operators import profile
 from halfstar.operators.histogram import histogram, histogram_by_width
 from halfstar.operators.splits import dev_holdout_split, part
-from halfstar.operators.trend import local_quadratic_trend
+from halfstar.operators.trend import trend_with_band
 from halfstar.plans.charts import RATING_BIN_WIDTH
 from halfstar.plans.common import stored_table
 from halfstar.session import concurrently
@@ -37,7 +37,7 @@ def write_exploration(ratings: DataFrame, movies: DataFrame, output: Folder) ->
     """Write the report's tables for some valid ratings, and return the headline figures.
 
     Totals per movie, user and rating value are stored first. The null counts, top titles, four
-    histograms, genre and release-year tables, trend and figures are then built side by side.
+    histograms, genre and release-year tables, trend, band and figures are then built side by side.
     """
     ratings = ratings.select(*RATING_FIELDS)
     mean = F.expr("rating_sum / n_ratings")
@@ -50,7 +50,9 @@ def write_exploration(ratings: DataFrame, movies: DataFrame, output: Folder) ->
 
     def year_trend() -> DataFrame:
         years = output.write("release_years", profile.release_year_means(by_movie, movies))
-        return local_quadratic_trend(years, "release_year", "mean_rating", at="year_at")
+        with_band = partial(trend_with_band, years, "release_year", "mean_rating", at="year_at")
+        band = stored_table(output, "release_year_band", with_band)
+        return band.select("point_no", "year_at", "trend")
 
     tables = {
         "figures": lambda: _headline_figures(by_movie, by_user, by_value),
