@@ -9,6 +9,8 @@ is cut into tiles by members and by queries, so no bucket is capped and none ove
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,24 @@ SCORE_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored rows of ``vec_id`` and ``vector``, and the hash that suits them."""
+    """Stored rows of ``vec_id`` and ``vector`` of one length, and the hash that suits them.
+
+    The index of a table's most common length holds those of its ``other_lengths``.
+    """
 
     vectors: DataFrame
     n_vectors: int
     dimension: int
     hashing: StableHash
     tile_rows: int
+    other_lengths: tuple[Self, ...] = ()
+
+    def by_length(self) -> tuple[Self, ...]:
+        return self, *self.other_lengths
+
+    def exhaustive(self) -> Self:
+        """The same rows in one bucket."""
+        return replace(self, hashing=StableHash.draw(1, 0, self.dimension))
 
 
 def index_vectors(
@@ -54,24 +67,21 @@ def index_vectors(
 ) -> VectorIndex:
     """Index every row, with a hash that finds ``target_recall`` of a sample's true neighbours.
 
-    Only ``sample_size`` rows and their ``k`` neighbours are collected. Repeated rows count once.
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
-    number, or has another length than most.
+    Each length of vector gets its own hash, for which only ``sample_size`` rows and their ``k``
+    neighbours are collected. Repeated rows count once. A row takes no part if its id is null, or
+    its vector is null, zero, or holds a null or non-finite number.
     """
     usable = materialize(_usable(rows, vec_id, vector))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = usable.where(F.size("vector") == dimension)
-    one_bucket, tile_rows = StableHash.draw(1, 0, dimension), math.ceil(tile_values / dimension)
-    index = VectorIndex(vectors, n_vectors, dimension, one_bucket, tile_rows)
 
-    sample = materialize(vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size))
-    truth, asked = _search(sample, index, k), sample.toDF("query_id", "query")
-    joined = vectors.join(F.broadcast(truth), "vec_id").join(F.broadcast(asked), "query_id")
-    pairs = joined.groupBy("query_id", "vec_id").agg(F.min("query"), F.min("vector")).toArrow()
-    queries, neighbours = (_units(column, dimension) for column in pairs.columns[2:])
-    hashing = tune_hash(queries, neighbours, N_TABLES, MAX_PROBES, target_recall)
-    return replace(index, hashing=hashing)
+    def of_length(dimension: int, n_vectors: int) -> VectorIndex:
+        vectors = usable.where(F.size("vector") == dimension)
+        one_bucket, tile_rows = StableHash.draw(1, 0, dimension), math.ceil(tile_values / dimension)
+        index = VectorIndex(vectors, n_vectors, dimension, one_bucket, tile_rows)
+        return _tuned(index, k, target_recall, sample_size) if n_vectors > 1 else index
+
+    lengths = usable.groupBy(F.size("vector").alias("length")).count().collect() or [(1, 0)]
+    first, *others = (of_length(*it) for it in sorted(lengths, key=lambda it: (-it[1], it[0])))
+    return replace(first, other_lengths=tuple(others))
 
 
 def nearest_neighbours(
@@ -83,18 +93,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` best found for each query: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
-    A query never finds its own id, ties go to the smaller id, and an id with several vectors
-    counts with its best. Queries that could not be indexed get no rows. A query whose buckets
-    hold fewer than ``k`` ids is compared with all rows instead.
+    A query's candidates are the rows of its length, as others have no cosine with it. It never
+    finds its own id, ties go to the smaller id, and an id with several vectors counts with its
+    best. Queries that could not be indexed get no rows. ``is_exhaustive`` marks a query that was
+    compared with all candidates: its buckets held fewer than ``k`` ids, or no hash was good enough.
     """
-    wanted = _usable(queries, vec_id, vector).where(F.size("vector") == index.dimension)
-    found = materialize(_search(wanted, index, k))
-    complete = found.where(F.col("rank") == k).select("query_id")
-    unserved = materialize(wanted.join(complete.toDF("vec_id"), "vec_id", "anti"))
-    if unserved.isEmpty():
-        return found
-    rest = exact_neighbours(unserved, index, "vec_id", "vector", k)
-    return found.join(complete, "query_id", "semi").union(rest)
+    wanted = _usable(queries, vec_id, vector)
+    return reduce(DataFrame.union, (_full_lists(wanted, it, k) for it in index.by_length()))
 
 
 def exact_neighbours(
@@ -105,8 +110,30 @@ def exact_neighbours(
     k: int = N_NEIGHBOURS,
 ) -> DataFrame:
     """What :func:`nearest_neighbours` would return if it missed nothing, to measure its recall."""
-    wanted = _usable(queries, vec_id, vector).where(F.size("vector") == index.dimension)
-    return _search(wanted, replace(index, hashing=StableHash.draw(1, 0, index.dimension)), k)
+    wanted = _usable(queries, vec_id, vector)
+    lists = (_search(wanted, it.exhaustive(), k) for it in index.by_length())
+    return reduce(DataFrame.union, lists).drop("is_exhaustive")
+
+
+def _tuned(index: VectorIndex, k: int, target_recall: float, sample_size: int) -> VectorIndex:
+    sample = materialize(index.vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size))
+    truth, asked = _search(sample, index, k), sample.toDF("query_id", "query")
+    joined = index.vectors.join(F.broadcast(truth), "vec_id").join(F.broadcast(asked), "query_id")
+    pairs = joined.groupBy("query_id", "vec_id").agg(F.min("query"), F.min("vector")).toArrow()
+    queries, neighbours = (_units(column, index.dimension) for column in pairs.columns[2:])
+    hashing = tune_hash(queries, neighbours, N_TABLES, MAX_PROBES, target_recall)
+    return replace(index, hashing=hashing)
+
+
+def _full_lists(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
+    """Search the buckets, and then all rows for the queries that found too few there."""
+    found = materialize(_search(queries, index, k))
+    complete = found.where(F.col("rank") == k).select("query_id")
+    fitting = queries.where(F.size("vector") == index.dimension)
+    unserved = materialize(fitting.join(complete.toDF("vec_id"), "vec_id", "anti"))
+    if unserved.isEmpty():
+        return found
+    return found.join(complete, "query_id", "semi").union(_search(unserved, index.exhaustive(), k))
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -136,7 +163,7 @@ def _search(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
 
     dimension = index.dimension
     members = _in_cells(index.vectors, replace(index, hashing=index.hashing.without_probing()))
-    visitors = _in_cells(queries, index)
+    visitors = _in_cells(queries.where(F.size("vector") == dimension), index)
     layout = materialize(cuts(members, "part").join(cuts(visitors, "turn"), "cell"))
     tiles = tiled(visitors, "turn", "part").cogroup(tiled(members, "part", "turn"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -146,6 +173,7 @@ def _search(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
         .agg(F.max("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("is_exhaustive", F.lit(index.hashing.strides.size == 0))
     )
 
 

@@ -28,7 +28,7 @@ def best_by_hand(vectors: np.ndarray, query_ids) -> list[tuple]:
 
 
 def recall(found: list[tuple], expected: list[tuple]) -> float:
-    scores = {(query_id, vec_id): score for query_id, _, vec_id, score in found}
+    scores = {(query_id, vec_id): score for query_id, _, vec_id, score, _ in found}
     assert len(found) == len(expected)
     return np.mean([abs(scores.get((row[0], row[2]), 9) - row[3]) < 1e-12 for row in expected])
 
@@ -74,7 +74,17 @@ def test_odd_vectors_take_no_part_and_short_lists_are_complete(spark):
     table = local_table(spark, rows, SCHEMA).selectExpr("*", "0 AS vector", "0 cell", "0 score")
     index = replace(index_vectors(table), hashing=StableHash.draw(2, 8, 2, width=0.1))
     found = nearest_neighbours(table.where("vec_id NOT IN (2, 3, 4)"), index)
-    assert_same_rows(found, [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 0.0)])
+    assert_same_rows(found, [(1, 1, 2, 1.0, True), (1, 2, 3, 1.0, True), (1, 3, 4, 0.0, True)])
+
+
+def test_a_query_of_a_rarer_length_finds_the_rows_of_that_length(spark):
+    random = np.random.default_rng(0)
+    rare, usual = random.normal(size=(60, 3)), random.normal(size=(300, 4))
+    table = local_table(spark, enumerate(rare.tolist() + usual.tolist()), SCHEMA)
+    found = rows_of(nearest_neighbours(table, index_vectors(table)))
+    assert len(found) == 5 * 360
+    assert recall([row for row in found if row[0] < 60], best_by_hand(rare, range(60))) >= 0.9
+    assert np.mean([is_exhaustive for *_, is_exhaustive in found]) < 0.5
 
 
 @pytest.mark.parametrize("is_empty", [False, True], ids=["one row", "no rows"])
