@@ -131,7 +131,8 @@ def fit_languages(
     """Learn contexts of up to ``max_order`` bytes from the lower-cased texts of each language.
 
     At most ``sample_bytes`` of whole documents are learned per language, which bounds the model;
-    ids only choose that sample. Rows without a language or without text teach nothing.
+    ids only choose that sample. A language whose documents are all longer is learned from its
+    shortest. Rows without a language or without text teach nothing.
     """
     if not 0 <= max_order <= 5:
         raise ValueError("max_order must be from 0 to 5")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.texts import ROW_BYTES
 
 TIERS_PER_HALVING = 64
+OVERSIZE_TIER = 1
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -17,21 +18,25 @@ def bounded_sample(rows: DataFrame, bytes_per_label: int) -> DataFrame:
     """Of rows with ``key``, ``label`` and ``n_bytes``, at most ``bytes_per_label`` per label.
 
     A hash of the key puts each row in a tier, and tiers shrink geometrically. The smallest tiers
-    are taken whole while they fit, so the bound is strict at any table size and no row is sorted.
-    A label that fits is taken whole; a document that alone exceeds the bound is passed over.
+    are taken whole while they fit, so the bound holds at any table size and no row is sorted. A
+    label that fits is taken whole, and a document that alone exceeds the bound is passed over.
+    No label is lost, though: one that would get nothing gets its shortest document.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("key"), 11) + 1) / 2.0**53
-    tiered = rows.where(F.col("n_bytes") <= bytes_per_label).withColumn(
-        "tier", F.floor(F.log2(uniform) * TIERS_PER_HALVING)
-    )
-    last_tiers = (
+    hashed = F.xxhash64("key")
+    uniform = (F.shiftrightunsigned(hashed, 11) + 1) / 2.0**53
+    tier = F.when(F.col("n_bytes") <= bytes_per_label, F.floor(F.log2(uniform) * TIERS_PER_HALVING))
+    length_rank = F.shiftleft(F.col("n_bytes").cast("long"), 31) + F.shiftrightunsigned(hashed, 33)
+    tiered = rows.withColumns({"tier": tier.otherwise(OVERSIZE_TIER), "length_rank": length_rank})
+    limits = (
         tiered.groupBy("label", "tier")
-        .agg(F.sum("n_bytes").alias("n_bytes"))
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.min("length_rank").alias("length_rank"))
         .withColumn("so_far", F.sum("n_bytes").over(Window.partitionBy("label").orderBy("tier")))
-        .where(F.col("so_far") <= bytes_per_label)
         .groupBy("label")
-        .agg(F.max("tier").alias("last_tier"))
+        .agg(
+            F.max(F.when(F.col("so_far") <= bytes_per_label, F.col("tier"))).alias("last_tier"),
+            F.min("length_rank").alias("shortest"),
+        )
     )
     # One row per class of the classifier.
-    sample = tiered.join(F.broadcast(last_tiers), "label").where("tier <= last_tier")
-    return sample.select(*rows.columns)
+    limited = tiered.join(F.broadcast(limits), "label")
+    return limited.where("coalesce(tier <= last_tier, length_rank = shortest)").select(rows.columns)

@@ -105,6 +105,14 @@ def test_a_training_sample_is_bounded_and_ignores_the_layout(spark):
     assert_same_rows(bounded_sample(rows.repartition(3), bytes_per_label=50_000), sample)
 
 
+def test_a_language_with_only_oversized_texts_is_still_learned(spark):
+    rows = [(1, LESSONS["de"] * 9, "de"), (2, LESSONS["de"] * 5, "de"), (3, LESSONS["en"], "en")]
+    docs = local_table(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert list(fit_languages(docs, sample_bytes=200).trees) == ["de", "en"]
+    sized = docs.selectExpr("doc_id AS key", "lang AS label", "length(text) AS n_bytes")
+    assert_same_rows(bounded_sample(sized, bytes_per_label=200).select("key"), [(2,), (3,)])
+
+
 def test_held_out_documents_are_identified(spark, corpus_dir):
     languages = {doc_id: lang for doc_id, _, lang, *_ in table_rows(corpus_dir, "documents")}
     found = queries.language_predictions(spark, corpus_dir).toPandas()
