@@ -15,7 +15,13 @@ from halfstar.llm.gru import Adam, ForwardPass, Weights, initial_weights, sigmoi
 from halfstar.llm.ragged import Ragged, factorize, runs
 from halfstar.llm.texts import ids_and_texts, per_block
 from halfstar.llm.training_sample import bounded_sample, text_bytes
-from halfstar.llm.word_inputs import Embedding, features_of, split_words
+from halfstar.llm.word_inputs import (
+    Embedding,
+    features_of,
+    gram_stretches,
+    split_words,
+    whole_words,
+)
 
 THRESHOLD = 0.5
 WINDOW_WORDS = 64
@@ -54,7 +60,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         numbers, words = split_words(texts)
         windows = overlapping_windows(numbers)
-        logits = self.logits(self.word_vectors(self.table_rows(words)), windows.values)
+        logits = self.logits(self.vectors_of(words), windows.values)
         worst = Ragged(logits.astype(float), windows.offsets).reduce(np.maximum, -np.inf)
         # The last digits of single-precision products depend on a window's place in its batch.
         return pa.array(sigmoid(worst).round(5))
@@ -63,9 +69,16 @@ class ToxicityModel:
         return [table.rows_of(it) for table, it in zip(self.embeddings, features_of(words))]
 
     def word_vectors(self, rows: list[Ragged]) -> np.ndarray:
-        """A vector per word, and a last one of zeros that ``PADDING`` points to."""
-        vectors = np.hstack([table.embed(it) for table, it in zip(self.embeddings, rows)])
-        return np.pad(vectors, ((0, 1), (0, 0)))
+        return _side_by_side(*(table.embed(it) for table, it in zip(self.embeddings, rows)))
+
+    def vectors_of(self, words: pa.Array) -> np.ndarray:
+        """The :meth:`word_vectors` of words of any length, without holding all their n-grams."""
+        of_words, of_grams = self.embeddings
+        whole = of_words.embed(of_words.rows_of(whole_words(words)))
+        spelled = np.zeros_like(whole)
+        for owners, grams in gram_stretches(words):
+            spelled[owners] += of_grams.embed(of_grams.rows_of(grams))
+        return _side_by_side(whole, spelled)
 
     def read(self, vectors: np.ndarray, windows: np.ndarray) -> ForwardPass:
         return ForwardPass(self.weights, vectors.take(windows.T, axis=0), windows.T != PADDING)
@@ -107,7 +120,10 @@ def fit_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1. It is 0 without a model, and for null or wordless texts."""
+    """Add ``toxicity``, from 0 to 1. It is 0 without a model, and for null or wordless texts.
+
+    All of a very long text is read, and all of a very long word, in about ten times its bytes.
+    """
     return docs.withColumn("toxicity", _toxicity(model, text))
 
 
@@ -172,5 +188,10 @@ def _gradients(
     return words[worst.T[is_word]], d_weights, d_inputs[is_word]
 
 
+def _side_by_side(*vectors: np.ndarray) -> np.ndarray:
+    """One vector per word, and a last one of zeros that ``PADDING`` points to."""
+    return np.pad(np.hstack(vectors), ((0, 1), (0, 0)))
+
+
 def _toxicity(model: ToxicityModel | None, text: str) -> Column:
     return per_block(model.scores, pa.float64(), text) if model else F.lit(0.0)

@@ -1,5 +1,6 @@
 """Input vectors for words: one embedding of the word itself and one of its characters."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,7 +12,7 @@ from halfstar.llm.ragged import Ragged, factorize
 from halfstar.llm.texts import GOLDEN_GAMMA, hash_spans
 
 GRAM_SIZES = (3, 4, 5)
-WORDS_AT_ONCE = 2_048
+CHARACTERS_AT_ONCE = 1 << 15
 BLANKED_PUNCTUATION = bytes(it if it > 127 or chr(it).isalnum() else 32 for it in range(256))
 # The likelihood-ratio statistic that one feature in a thousand reaches by chance.
 CHANCE_ASSOCIATION = 10.83
@@ -35,24 +36,42 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 
 def features_of(words: pa.Array) -> tuple[Ragged, Ragged]:
     """For each word its own hash, and the hashes of the character n-grams of ``<word>``."""
+    parts, lengths = [], np.zeros(len(words), np.int64)
+    for owners, grams in gram_stretches(words):
+        parts.append(grams.values)
+        lengths[owners] += grams.lengths
+    return whole_words(words), Ragged.of_lengths(np.concatenate(parts), lengths)
+
+
+def whole_words(words: pa.Array) -> Ragged:
+    """Each word's own hash as its only feature."""
     data = Ragged.of_texts(words)
-    whole = Ragged(hash_spans(data.values, data.starts, data.lengths), np.arange(len(words) + 1))
-    parts = [_grams(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
-    lengths = np.concatenate([part.lengths for part in parts])
-    return whole, Ragged.of_lengths(np.concatenate([part.values for part in parts]), lengths)
-
-
-def _grams(words: pa.Array) -> Ragged:
-    marked = f"<{'><'.join(words.to_pylist())}>"
-    points = np.frombuffer((marked + " " * max(GRAM_SIZES)).encode("utf-32-le"), "<u4")
-    lengths = pc.utf8_length(words).to_numpy() + 2
-    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(marked))
-    hashes = [np.zeros(len(marked), np.uint64)]
-    for place in range(max(GRAM_SIZES)):
-        hashes.append(hashes[-1] * GOLDEN_GAMMA + points[place : place + len(marked)])
-    grams = np.column_stack([hashes[size] for size in GRAM_SIZES]).ravel()
-    fits = np.column_stack([room >= size for size in GRAM_SIZES]).ravel()
-    return Ragged.of_lengths(grams, lengths * len(GRAM_SIZES)).where(fits)
+    return Ragged(hash_spans(data.values, data.starts, data.lengths), np.arange(len(words) + 1))
+
+
+def gram_stretches(words: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+    """The n-grams that start in one bounded stretch of characters after another, by their words.
+
+    A long word is spread over several stretches, and none of its n-grams is left out.
+    """
+    marked = f"<{'><'.join(words.to_pylist())}>{' ' * max(GRAM_SIZES)}"
+    ends = np.cumsum(pc.utf8_length(words).to_numpy() + 2, dtype=np.int64)
+    for start in range(0, ends[-1], CHARACTERS_AT_ONCE):
+        places = np.arange(start, min(start + CHARACTERS_AT_ONCE, ends[-1]))
+        first, last = np.searchsorted(ends, places[[0, -1]], "right")
+        own_ends = ends[first : last + 1]
+        lengths = np.diff(np.minimum(own_ends, places[-1] + 1), prepend=start)
+        room = np.repeat(own_ends, lengths) - places
+
+        text = marked[start : places[-1] + max(GRAM_SIZES)]
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        hashes = [np.zeros(len(places), np.uint64)]
+        for place in range(max(GRAM_SIZES)):
+            hashes.append(hashes[-1] * GOLDEN_GAMMA + points[place : place + len(places)])
+        grams = np.column_stack([hashes[size] for size in GRAM_SIZES]).ravel()
+        fits = np.column_stack([room >= size for size in GRAM_SIZES]).ravel()
+        by_word = Ragged.of_lengths(grams, lengths * len(GRAM_SIZES))
+        yield slice(first, last + 1), by_word.where(fits)
 
 
 @dataclass(frozen=True)

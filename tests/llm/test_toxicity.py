@@ -1,12 +1,13 @@
 """The recurrent network's gradients, its windows, and its accuracy on held-out labels."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import queries, word_inputs
 from halfstar.llm.gru import ForwardPass, initial_weights
 from halfstar.llm.ragged import Ragged
 from halfstar.llm.toxicity import (
@@ -48,6 +49,47 @@ def model(lessons):
     return fit_toxicity(*lessons, training=QUICK)
 
 
+def test_the_network_equals_a_plain_loop_over_the_words():
+    random = np.random.default_rng(1)
+    shapes = {name: it.shape for name, it in initial_weights(3, 2, random).items()}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
+
+    def states(direction: int, words: np.ndarray) -> list[np.ndarray]:
+        found = [np.zeros(2)]
+        for word in words:
+            fed = np.split(weights["input"][direction] @ word + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ found[-1], 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            found.append(update * found[-1] + (1 - update) * np.tanh(fed[2] + reset * recalled[2]))
+        return found[1:]
+
+    inputs = random.normal(size=(6, 4, 3))
+    found = ForwardPass(weights, inputs, np.ones((6, 4), bool)).logits
+    for logit, words in zip(found, inputs.swapaxes(0, 1), strict=True):
+        outputs = np.hstack([states(0, words), states(1, words[::-1])[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        assert logit == pytest.approx(pooled @ weights["output"] + weights["output_bias"][0])
+
+
+def test_stretches_lose_no_n_gram_of_a_word_that_they_cut(model, monkeypatch):
+    words = pa.array(["", "a", "größe", "snarfwit" * 9, "grumpus"])
+    whole, expected = word_inputs.features_of(words)[1], model.word_vectors(model.table_rows(words))
+    monkeypatch.setattr(word_inputs, "CHARACTERS_AT_ONCE", 7)
+    assert [*map(list, word_inputs.features_of(words)[1])] == [*map(list, whole)]
+    assert whole.lengths.tolist() == [0, 1, 12, 213, 18]
+    assert model.vectors_of(words) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_word_of_ten_megabytes_is_scored_in_little_memory(model):
+    dump = pa.array([np.random.default_rng(0).bytes(5 << 20).hex()])
+    tracemalloc.start()
+    try:
+        assert 0 <= model.scores(dump)[0].as_py() <= 1
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
     shapes = {name: it.shape for name, it in initial_weights(3, 2, random).items()}
