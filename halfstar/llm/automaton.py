@@ -12,6 +12,7 @@ each state lacks. A state that lacks ``right`` also lacks whatever is later merg
 Labels are ranked so that those tokens form one range, which keeps the table at a few megabytes.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -21,6 +22,8 @@ from halfstar.llm.ragged import Ragged
 NO_TOKEN = -1
 START_STATE = 0
 WALK_BYTES = 1 << 14
+# A step that fewer words than this take together costs more than their single steps.
+FEWEST_TOGETHER = 24
 
 Merge = tuple[int, int, int]
 
@@ -90,7 +93,8 @@ class TokenAutomaton:
         """The tokens of non-empty words: the labels on the one path that spells each of them.
 
         All words advance together. Each tries its longest label first and steps back from a dead
-        end; as only one path reaches any position, none is entered twice.
+        end; as only one path reaches any position, none is entered twice. The last few, long words
+        go on alone.
         """
         longest = self.trie.longest(words)
         path = np.full(len(longest), NO_TOKEN, np.int32)
@@ -98,7 +102,7 @@ class TokenAutomaton:
         came_from = np.zeros(len(longest), np.int64)
         at, ends = words.starts, words.offsets[1:]
         path[at] = longest[at]
-        while len(at):
+        while len(at) >= FEWEST_TOGETHER:
             tokens = path[at]
             is_allowed = self.has_arc(states[at], tokens)
             after = at + self.lengths[tokens]
@@ -111,6 +115,8 @@ class TokenAutomaton:
             refused = np.flatnonzero(~is_allowed)
             behind = self._next_choice(path, came_from, at[refused])
             at, ends = np.concatenate([ahead, behind]), ends[np.concatenate([moving, refused])]
+        for place, end in zip(at.tolist(), ends.tolist()):
+            self._walk_alone(place, end, longest, path, states, came_from)
         taken = np.flatnonzero(path != NO_TOKEN)
         return Ragged(path[taken], np.searchsorted(taken, words.offsets))
 
@@ -119,6 +125,24 @@ class TokenAutomaton:
         emitted = self.labels.take(tokens.values)
         return Ragged(emitted.values, emitted.offsets[tokens.offsets])
 
+    def _walk_alone(self, at: int, end: int, *progress: np.ndarray) -> None:
+        """Take one word from ``at`` to its ``end`` by the same steps as in :meth:`encode`."""
+        longest, path, states, came_from = map(memoryview, progress)
+        tables = self.gap_bounds, self.ranks, self.lengths, self.targets, self.shorter
+        gap_bounds, ranks, lengths, targets, shorter = map(memoryview, tables)
+        while True:
+            token = path[at]
+            if token == NO_TOKEN:
+                at = came_from[at]
+                path[at] = shorter[path[at]]
+            elif bisect_right(gap_bounds, states[at] * len(ranks) + ranks[token]) & 1:
+                path[at] = shorter[token]
+            elif (after := at + lengths[token]) < end:
+                path[after], states[after], came_from[after] = longest[after], targets[token], at
+                at = after
+            else:
+                return
+
     def _next_choice(self, path: np.ndarray, came_from: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Put the next shorter label on the path, further back where none is left."""
         waiting = np.arange(len(at))

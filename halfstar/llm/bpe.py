@@ -81,7 +81,10 @@ def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """Add ``ids``, the tokens of the whole text; a null or empty text has none."""
+    """Add ``ids``, the tokens of the whole text; a null or empty text has none.
+
+    The time is linear in a text's length, also if it is one unbroken word.
+    """
     ids = per_encoding_block(lambda texts: tokenizer.encode(texts).to_lists(), IDS, text)
     return docs.withColumn("ids", ids)
 

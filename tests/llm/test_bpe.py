@@ -57,6 +57,16 @@ def test_any_text_encodes_as_in_the_library_and_decodes_again(tokenizer, library
     assert tokenizer.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("letters", ["0123456789", "ACGT", "ab"])
+def test_a_long_unbroken_word_takes_no_array_step_per_token(
+    tokenizer, library_tokenizer, monkeypatch, letters
+):
+    monkeypatch.setattr(TokenAutomaton, "has_arc", lambda *_: pytest.fail("an array step"))
+    word = "".join(np.random.default_rng(0).choice(list(letters), 100_000))
+    found = tokenizer.encode(pa.array([word])).values.tolist()
+    assert found == library_tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_odd_rows_make_the_round_trip(odd_docs, tokenizer, library_tokenizer):
     result = with_decoded_text(with_token_ids(odd_docs, tokenizer), tokenizer)
     for text, ids, decoded in rows_of(result.select("text", "ids", "decoded")):
