@@ -16,11 +16,18 @@ from halfstar.llm.near_dedup import near_duplicate_classes
 from halfstar.llm.packing import cut_pieces, pack_pieces
 from halfstar.llm.periodic_runs import with_periodic_runs
 from halfstar.llm.pii import BASE_KINDS, with_pii_spans
+from halfstar.llm.secret_scan import scan_for_secrets
 from halfstar.llm.simhash import MAX_DISTANCE, simhash_classes
 from halfstar.llm.tables import read_documents, read_embeddings, read_labels
 from halfstar.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
 
 
+def secret_report(spark: SparkSession, data_dir: str, findings_path: str) -> DataFrame:
+    """Each possible secret in the documents, judged as a Parquet table of earlier findings was."""
+    judged = spark.read.parquet(findings_path)
+    return scan_for_secrets(read_documents(spark, data_dir), judged, path="source")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
     """The five nearest of all embeddings to each one whose id is divisible by ``query_every``."""
     embeddings = read_embeddings(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.secret_candidates import find_candidates
 from halfstar.llm.secret_features import Finding, FindingFeatures
 from halfstar.llm.texts import as_text
 from halfstar.llm.training_sample import bounded_sample, text_bytes
@@ -55,7 +56,9 @@ def fit_secret_filter(
     forest = RandomForestClassifier(
         numTrees=N_TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="onethird", seed=0
     )
-    return SecretFilter(features, forest.fit(examples))
+    # The copy lacks the training summary. That holds the session, which Spark 4.1 cannot send to
+    # tasks once any job in it has observed metrics.
+    return SecretFilter(features, forest.fit(examples).copy())
 
 
 def with_secret_scores(
@@ -76,6 +79,16 @@ def with_secret_scores(
     return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
+def scan_for_secrets(docs: DataFrame, judged: DataFrame, path: str = "path") -> DataFrame:
+    """Every candidate in the documents, with the verdict of a filter that learns from ``judged``.
+
+    The result holds only a digest of each value, so it may be shared.
+    """
+    scored = with_secret_scores(find_candidates(docs, path=path), fit_secret_filter(judged))
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return scored.select("doc_id", "start", "end", "rule", digest, "score", "is_secret")
+
+
 def _feature_vector(features: FindingFeatures) -> Column:
     def describe(*columns: pa.Array) -> pa.Array:
         findings = map(Finding, *(column.to_pylist() for column in columns))
