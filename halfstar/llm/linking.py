@@ -6,7 +6,9 @@ table of such pairs is ever made:
 1. Documents with equal sets are linked by a digest, and one of them stands for all.
 2. Every other bucket member is compared with at most two likely partners. That joins up nearly
    all groups of copies, however large, at a cost in proportion to their size.
-3. Buckets that still hold several classes are cut into tiles of bounded size, in which members of
+3. Buckets that are crowded with many classes, as on pages of one template, are replaced by buckets
+   of their members' rarest shingles. Similar sets always share one of those.
+4. Buckets that still hold several classes are cut into tiles of bounded size, in which members of
    different classes meet. A tile emits fewer links than it has members.
 """
 
@@ -24,8 +26,9 @@ from halfstar.llm.minhash import Banding, MinHash
 from halfstar.llm.ragged import Ragged
 from halfstar.llm.shingles import is_similar, may_be_similar, parity_sketches, shingle_sets
 from halfstar.llm.texts import fields_of, per_block
+from halfstar.operators.joins import lookup
 from halfstar.operators.vectors import as_lists
-from halfstar.sources.workspace import materialize, scratch_scope
+from halfstar.sources.workspace import materialize, materialize_measured, scratch_scope
 
 HASHES = pa.list_(pa.int64())
 SUMMARY = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": HASHES})
@@ -37,6 +40,8 @@ DIGEST_BYTES = 16
 # documents or a million shingles.
 DOCUMENT_WEIGHT = 1 << 10
 BLOCK_WEIGHT = 1 << 20
+# A bucket is crowded if the members outside its largest class fill more blocks than this.
+CROWDED_BLOCKS = 2
 
 
 def similarity_classes(
@@ -64,7 +69,8 @@ def similarity_classes(
         sketched = members.join(sets.drop("shingles"), "doc_id")
 
         classes = connected_components(copies.union(_likely_links(sketched, sets, banding.percent)))
-        tiles = _tiles(materialize(_with_class(sketched, classes)), block_weight)
+        classed = materialize(_with_class(sketched.drop("n_blocks"), classes))
+        tiles = _open_tiles(classed, sets, banding.percent, block_weight)
         classes = connected_components(classes.union(_tile_links(tiles, sets, banding.percent)))
         return keep(_with_class(summaries.select("doc_id", "n_shingles"), classes))
 
@@ -124,13 +130,43 @@ def _likely_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Repeat the members of buckets with several classes for each ``tile``, a pair of blocks.
+def _open_tiles(members: DataFrame, sets: DataFrame, percent: int, block_weight: int) -> DataFrame:
+    """The tiles in which all links between the classes of the stored bucket members must lie."""
+    is_crowded = f"n_minor > {CROWDED_BLOCKS}"
+    mixed, found = materialize_measured(
+        _mixed_buckets(members, block_weight), n_crowded=f"count_if({is_crowded})"
+    )
+    tiles = _tiles(members, mixed.where(f"NOT {is_crowded}"))
+    if not found["n_crowded"]:
+        return tiles
+    crowd = join_sparse(members, mixed.where(is_crowded), "bucket").select("doc_id", "component_id")
+    crowd_sets = materialize(sets.join(crowd.distinct(), "doc_id"))
+    regrouped = _bucket_members(materialize(_rarest_shingles(crowd_sets, percent)), block_weight)
+    others = materialize(regrouped.join(crowd_sets.drop("shingles"), "doc_id"))
+    return tiles.union(_tiles(others, materialize(_mixed_buckets(others, block_weight))))
 
-    A bucket's largest class has blocks of its own, which need not meet each other.
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """As each set's ``buckets``, so many of its rarest shingles that no similar set lacks them all.
+
+    In one order of all shingles, the first that two similar sets share lies among those of both
+    (Chaudhuri, Ganti and Kaushik, 2006). Shingles that occur once count but need no bucket.
     """
+    keys = ["doc_id", "n_shingles", "digest"]
+    named = sets.withColumn("digest", F.xxhash64("doc_id", "shingles"))
+    entries = named.select(*keys, F.explode("shingles").alias("shingle"))
+    repeated = materialize(entries.groupBy("shingle").count().where("count > 1"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    n_common = F.expr(f"({percent} * n_shingles - 1) div 100")
+    n_rare = F.greatest(F.count("*") - n_common, F.lit(0)).cast("int")
+    shared = lookup(entries, repeated, "shingle").where("count IS NOT NULL")
+    return shared.groupBy(*keys).agg(F.slice(by_rarity, 1, n_rare).alias("buckets"))
+
+
+def _mixed_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """The buckets with several classes: the largest, and the blocks that it and the rest fill."""
     largest = F.max(F.struct("weight", "component_id"))
-    mixed = (
+    return (
         members.groupBy("bucket", "component_id")
         .agg(_weight())
         .groupBy("bucket")
@@ -141,12 +177,19 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         )
         .where("n_minor > 0")
     )
+
+
+def _tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Repeat the members of the stored ``mixed`` buckets for each ``tile``, a pair of blocks.
+
+    A bucket's largest class has blocks of its own, which need not meet each other.
+    """
     is_major, n_minor = F.col("component_id") == F.col("major"), F.col("n_minor")
     block = F.when(is_major, n_minor + _dealt_into("n_major")).otherwise(_dealt_into("n_minor"))
     n_to_meet = F.when(is_major, n_minor).otherwise(n_minor + F.col("n_major"))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        join_sparse(members, materialize(mixed), "bucket")
+        join_sparse(members, mixed, "bucket")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_to_meet - 1)))
         .where("other != block")

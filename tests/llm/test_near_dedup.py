@@ -12,7 +12,7 @@ from halfstar.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from halfstar.session import local_table
 from tests.llm.brute_force import similarity_classes
 from tests.llm.samples import ODD_TEXTS, documents, no_rows, prose
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, measured, rows_of, table_rows
 
 
 def edited(words: list[str], n_edits: int, seed: int) -> str:
@@ -48,6 +48,25 @@ def test_the_tiles_find_every_link_that_the_likely_partners_miss(spark, tangle,
     assert_same_rows(fingerprint_classes(documents(spark, tangle)), similarity_classes(tangle, 80))
 
 
+def test_the_rarest_shingles_find_every_link_of_crowded_buckets(spark, tangle, monkeypatch):
+    no_links = local_table(spark, [], linking.LINK_SCHEMA)
+    monkeypatch.setattr(linking, "_likely_links", lambda *_: no_links)
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", 0)
+    found = near_duplicate_classes(documents(spark, tangle), 85, block_weight=50_000)
+    assert_same_rows(found.drop("kept"), similarity_classes(tangle, 85))
+
+
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark):
+    def n_shuffled(n_pages: int) -> int:
+        pages = [(no, " ".join(prose(84) + prose(20, no))) for no in range(1, n_pages + 1)]
+        with measured(spark) as work:
+            found = near_duplicate_classes(documents(spark, pages), 85, block_weight=20_000)
+            assert found.where("kept").count() == n_pages
+        return work["shuffled"]
+
+    assert n_shuffled(4_000) <= 5 * n_shuffled(1_000)
+
+
 def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
     n_tiled, tile_links = [], linking._tile_links
 
