@@ -6,7 +6,8 @@ and freed when that stage ends, so the corpus is never held there more than twic
 
 A null or empty text is not toxic, has no language and so goes in the second stage; a later stage
 that is given one keeps it. Of repeated rows, one outlasts the third stage. Nulls in other columns
-and extra columns pass through to the last stage, and an empty table stays empty.
+and extra columns pass through to the last stage, and an empty table stays empty. Very long texts
+and very long words are read whole by every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,9 @@ def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near copies."""
+    """Keep the smallest id of each group of texts whose five-word shingles are 80% alike."""
     use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, min_percent=80, shingle_words=5)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
