@@ -6,10 +6,13 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.tables import read_documents
+from halfstar.sources.workspace import materialize
 from tests.llm.brute_force import similarity_classes
+from tests.llm.samples import CLASHING_COLUMNS
 from tests.llm.test_pii import base_spans_by_hand
 from tests.support import rows_of, table_rows
 
@@ -79,6 +82,27 @@ def test_the_pieces_spell_the_masked_texts(trace, library_tokenizer):
     assert texts == {row[0]: row[1] for row in trace["packing"]}
 
 
+def test_every_stage_takes_clashing_columns_and_very_long_texts(
+    spark, sample_dir, tmp_path, library_tokenizer
+):
+    clean = {doc_id for doc_id, *marks in table_rows(sample_dir, "labels") if marks == [1, 0]}
+    passage = next(row[1] for row in table_rows(sample_dir, "documents") if row[0] in clean)
+    turns = 300_000 // len(passage)
+    long_text = f"{passage} " * turns + "".join(filter(str.isalpha, passage)) * (turns // 2)
+    folder = write_corpus(tmp_path, sample_dir, slice(None), [{"doc_id": -1, "text": long_text}])
+    extras = dict.fromkeys(CLASHING_COLUMNS, F.lit("extra"))
+    docs = read_documents(spark, folder).withColumns(extras)
+    columns = docs.dtypes
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+        assert docs.dtypes == columns
+        assert {it for row in rows_of(docs.select(*CLASHING_COLUMNS)) for it in row} == {"extra"}
+
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id = -1")
+    expected = library_tokenizer.encode(docs.where("doc_id = -1").first().text).ids
+    assert pieces.agg(F.sum("length")).first()[0] == len(expected) + 1 > 50_000
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, sample_dir, slice(0)))) == []
 
