@@ -5,10 +5,13 @@ current table. With an ``interval`` such as '1 minute' it keeps watching instead
 taken in ``batch_mb`` megabytes of files at a time.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage
 from halfstar.plans.common import movie_user_model, serving_model, stored_model
+from halfstar.sources.folder import Folder
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.tables import read_table, read_valid_ratings, table_path
 from halfstar.sources.workspace import output_folder
@@ -135,7 +138,7 @@ def stream_score_requests(
     """Answer arriving prediction requests from the serving model, each exactly once."""
     output = output_folder(spark, output_dir, "stream_score_requests", data_dir)
     requests = FileStream(_watched(data_dir, "score_requests"), output, interval, _bytes(batch_mb))
-    model = serving_model(data_dir, output, model_dir)
+    model = _model_source(data_dir, output, model_dir)
     return scoring.answer_requests(requests, model, read_table(spark, data_dir, "movies"))
 
 
@@ -150,10 +153,17 @@ def stream_rmse_monitor(
     """Watch the serving model's daily error on arriving ratings, and flag the days that miss."""
     output = output_folder(spark, output_dir, "stream_rmse_monitor", data_dir)
     feed = FileStream(_watched(data_dir, "rating_feed"), output, interval, _bytes(batch_mb))
-    model = serving_model(data_dir, output, model_dir)
+    model = _model_source(data_dir, output, model_dir)
     return scoring.watch_daily_error(feed, model, read_table(spark, data_dir, "movies"))
 
 
+def _model_source(data_dir: str, output: Folder, model_dir: str | None) -> scoring.ModelSource:
+    """A function that loads the serving model; it is fitted or found before the stream starts."""
+    load = partial(serving_model, data_dir, output, model_dir)
+    load()
+    return load
+
+
 def _bytes(megabytes: float) -> int:
     return round(megabytes * 2**20)
 

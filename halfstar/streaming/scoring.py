@@ -1,4 +1,9 @@
-"""Streams that apply a stored model: answering requests and watching its error."""
+"""Streams that apply a stored model: answering requests and watching its error.
+
+They ask for the model anew in every batch, so a running stream follows each new release.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +17,10 @@ from halfstar.sources.incremental import AppendTable, VersionedTable
 from halfstar.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.streaming.runner import FileStream
 
+type ModelSource = Callable[[], BiasModel]
+
 
-def answer_requests(stream: FileStream, model: BiasModel, movies: DataFrame) -> DataFrame:
+def answer_requests(stream: FileStream, model: ModelSource, movies: DataFrame) -> DataFrame:
     """Append one prediction per arriving request to ``predictions``."""
     answers = AppendTable(
         stream.output / "predictions",
@@ -21,7 +28,7 @@ def answer_requests(stream: FileStream, model: BiasModel, movies: DataFrame) ->
     )
 
     def store(batch_no: int, requests: DataFrame) -> None:
-        scored = model.predict(with_model_keys(requests, movies))
+        scored = model().predict(with_model_keys(requests, movies))
         answers.write(batch_no, scored.select("request_id", "user_id", "movie_id", "prediction"))
 
     stream.run(stream.read(REQUEST_SCHEMA), store)
@@ -29,7 +36,7 @@ def answer_requests(stream: FileStream, model: BiasModel, movies: DataFrame) ->
 
 
 def watch_daily_error(
-    stream: FileStream, model: BiasModel, movies: DataFrame, objective: float = OBJECTIVE_RMSE
+    stream: FileStream, model: ModelSource, movies: DataFrame, objective: float = OBJECTIVE_RMSE
 ) -> DataFrame:
     """Keep the model's error per day of receipt in ``daily_errors``, with the error to date.
 
@@ -46,7 +53,7 @@ def watch_daily_error(
     figures = {"rmse": daily, "running_rmse": running, "misses_objective": daily > objective}
 
     def store(batch_no: int, events: DataFrame) -> None:
-        added = model.with_residual(with_model_keys(events, movies)).select(
+        added = model().with_residual(with_model_keys(events, movies)).select(
             utc_date("received_ts").alias("received_date"),
             F.expr("1L AS n_events"),
             F.expr("residual * residual AS squares"),
