@@ -95,22 +95,21 @@ def cluster_points(points: DataFrame, centroids: np.ndarray, n_steps: int = N_ST
     stays. Every row counts, repeated ones too, and an empty table has no members. Components so
     large that a squared distance might not fit 64 bits are refused; use a smaller scale for them.
     """
-    spark = points.sparkSession
     if not len(centroids):
-        return Clustering(centroids, local_table(spark, [], MEMBER_SCHEMA), [])
+        return Clustering(centroids, local_table(points.sparkSession, [], MEMBER_SCHEMA), [])
     totals = np.zeros((len(centroids), centroids.shape[1] + 1), np.int64)
-    with closing(GapHeaps(spark, len(centroids))) as heaps:
+    with closing(GapHeaps(len(centroids))) as heaps:
         unassigned = points.withColumn("cluster", F.lit(NO_CLUSTER))
-        scanned = heaps.push(_scanned(unassigned, centroids, heaps.drift))
+        moved = heaps.push(_scanned(unassigned, centroids, heaps.drift))
         for _ in range(n_steps):
-            totals += _changes(scanned, totals.shape)
+            totals += _changes(moved, totals.shape)
             sums, counts = totals[:, :-1], totals[:, -1:]
             means = np.where(counts > 0, sums // np.maximum(counts, 1), centroids)
             moves, centroids = np.linalg.norm(means - centroids, axis=1), means
             if not moves.any():
                 break
             expired = heaps.pop_expired(moves + _largest_of_others(moves))
-            scanned = heaps.push(_scanned(expired, centroids, heaps.drift))
+            moved = heaps.push(_scanned(expired, centroids, heaps.drift))
         assigned = heaps.entries().select("vec_id", "cluster", "vector")
         members = assigned.mapInArrow(partial(_own_distances, centroids=centroids), MEMBER_SCHEMA)
         return Clustering(centroids, materialize(members), heaps.n_pushed)
@@ -119,14 +118,14 @@ def cluster_points(points: DataFrame, centroids: np.ndarray, n_steps: int = N_ST
 def _scanned(entries: DataFrame, centroids: np.ndarray, drift: np.ndarray) -> DataFrame:
     """The entries with their ``previous`` cluster, their nearest one, and their key in its heap."""
     scan = partial(_scan, centroids=centroids, drift=drift)
-    return entries.selectExpr("vec_id", "vector", "cluster previous").mapInArrow(scan, ENTRY_SCHEMA)
+    popped = entries.selectExpr("vec_id", "vector", "cluster AS previous")
+    return popped.mapInArrow(scan, ENTRY_SCHEMA).selectExpr("*", "cluster != previous AS has_moved")
 
 
-def _changes(scanned: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+def _changes(moved: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """What the vectors that changed cluster add to each cluster's sums and, last, to its count."""
     summed = (
-        scanned.where("cluster != previous")
-        .selectExpr("stack(2, cluster, 1, previous, -1) AS (cluster, sign)", "vector")
+        moved.selectExpr("stack(2, cluster, 1, previous, -1) AS (cluster, sign)", "vector")
         .where(F.col("cluster") != NO_CLUSTER)
         .selectExpr("cluster", "sign", "posexplode(concat(vector, array(1L))) AS (place, value)")
         .groupBy("cluster", "place")

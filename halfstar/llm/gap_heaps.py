@@ -13,45 +13,55 @@ from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_array
 from halfstar.sources.workspace import materialize_measured, scratch_shelf
 
 # The runs are merged once they hold so many entries, popped ones included, for each live one.
+# A run that holds all live entries replaces the earlier ones.
 STORED_PER_LIVE = 2
 # A scan is given at most so many ranges of keys; with more clusters, neighbours share a range.
 MAX_PUSHED_RANGES = 32
 
 
 class GapHeaps:
-    """Rows with a ``cluster`` and a ``key`` above its ``drift``. Close it to free the runs."""
+    """Rows with a ``cluster`` and a ``key`` above its ``drift``."""
 
-    def __init__(self, spark: SparkSession, n_clusters: int) -> None:
+    def __init__(self, n_clusters: int) -> None:
         self.drift = np.zeros(n_clusters)
         self.n_pushed: list[int] = []
-        self._spark = spark
-        self._new_shelf()
+        self._runs: list[DataFrame] = []
+        self._shelves, self._n_stored, self._n_files = ExitStack(), 0, 0
 
     def push(self, entries: DataFrame) -> DataFrame:
-        """Add the first entries, or put back all popped ones, and return them as stored."""
+        """Add the first entries, or put back all popped ones; return those that ``has_moved``.
+
+        They are stored ahead of the others, so reading them back skips the rest of the run.
+        """
+        is_merged = bool(self._runs) and self._n_stored >= STORED_PER_LIVE * self.n_pushed[0]
         run = entries.withColumn("is_pushed", F.lit(True))
-        with ExitStack() as outdated:
-            if self._runs and self._n_stored >= STORED_PER_LIVE * self.n_pushed[0]:
-                run = run.unionByName(self.entries().withColumn("is_pushed", F.lit(False)))
-                outdated.push(self._shelf)
-                self._new_shelf()
+        if is_merged:
+            flags = dict.fromkeys(["is_pushed", "has_moved"], F.lit(False))
+            run = run.unionByName(self.entries().withColumns(flags))
+        if self._runs:
+            run = run.coalesce(self._n_files)
+        with ExitStack() as shelf:
             stored, counts = materialize_measured(
-                run.sortWithinPartitions("cluster", "key"),
-                store=self._store,
+                run.sortWithinPartitions(F.desc("has_moved"), "cluster", "key"),
+                store=shelf.enter_context(scratch_shelf(run.sparkSession)),
                 n_stored="count(*)",
                 n_pushed="count_if(is_pushed)",
             )
+            self.n_pushed.append(counts["n_pushed"])
+            if counts["n_stored"] == self.n_pushed[0]:
+                self.close()
+            self._shelves.push(shelf.pop_all())
         self._runs.append(stored.drop("is_pushed"))
         self._n_stored += counts["n_stored"]
-        self.n_pushed.append(counts["n_pushed"])
-        return stored.where("is_pushed").drop("is_pushed")
+        self._n_files = self._n_files or max(1, len(stored.inputFiles()))
+        return stored.where(F.col("has_moved") == F.lit(True))
 
     def pop_expired(self, more_drift: np.ndarray) -> DataFrame:
         """Add to each cluster's drift, and take out the entries whose keys it has reached."""
@@ -69,15 +79,13 @@ class GapHeaps:
         return self._stored().where(_is_above(self.drift))
 
     def close(self) -> None:
-        self._shelf.close()
+        """Free all runs."""
+        self._shelves.close()
+        self._runs, self._n_stored = [], 0
 
     def _stored(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self._runs)
 
-    def _new_shelf(self) -> None:
-        self._shelf, self._runs, self._n_stored = ExitStack(), [], 0
-        self._store = self._shelf.enter_context(scratch_shelf(self._spark))
-
 
 def _is_above(drift: np.ndarray) -> Column:
     return F.col("key") > double_array(drift)[F.col("cluster")]
