@@ -12,8 +12,8 @@ Each appended word makes the catchers whose blocks end in that word compare them
 words. A catch names a period, and the length of the match says which word will complete its square.
 A completed square opens a run, into which the square that each further word brings is merged.
 
-Suffixes are compared in constant time by rolling hashes, and each new square is then confirmed word
-by word. The work is O(n log n) for ordinary text and O(n log² n) at worst.
+Long suffixes are compared in constant time by rolling hashes, and each new square is then confirmed
+word by word. The work is O(n log n) for ordinary text and O(n log² n) at worst.
 """
 
 from array import array
@@ -23,6 +23,8 @@ from typing import NamedTuple
 # The modulus, a Mersenne prime, and the multiplier of the rolling hashes.
 HASH_PRIME = 2**61 - 1
 HASH_BASE = 0x1F3D5B79A2C4E687
+# So many words of a suffix are compared directly. Few texts repeat more, and only those are hashed.
+DIRECT_WORDS = 16
 
 
 class Run(NamedTuple):
@@ -49,13 +51,17 @@ class RunDetector:
     def append(self, word: Hashable) -> Sequence[Run]:
         """Add a word, and return the runs that ended just before it."""
         ended = self._break_runs(word) if self._open else ()
-        self._words.append(word)
-        self._prefix_hashes.append((self._prefix_hashes[-1] * HASH_BASE + hash(word)) % HASH_PRIME)
-        size = len(self._words)
-        # Of the blocks that end at one place, the largest, ``end & -end`` long, is retired last.
-        alive = [end for end in self._catchers.get(word, ()) if size - end < 4 * (end & -end) - 1]
-        if alive:
-            self._advance(alive)
+        words, alive, hopeful = self._words, [], []
+        words.append(word)
+        size = len(words)
+        for end in self._catchers.get(word, ()):
+            # Of the blocks that end at one place, the largest, ``end & -end`` long, retires last.
+            if size - end < 4 * (end & -end) - 1:
+                alive.append(end)
+                if size - end <= 2 or words[end - 2] == words[-2]:
+                    hopeful.append(end)
+        if hopeful:
+            self._advance(hopeful)
         alive.append(size)
         self._catchers[word] = alive
         if size in self._due:
@@ -109,10 +115,14 @@ class RunDetector:
 
     def _is_suffix(self, end: int, length: int) -> bool:
         """Whether the ``length`` words before ``end`` equal the newest words."""
-        if length > end:
+        words, direct = self._words, min(length, DIRECT_WORDS)
+        if length > end or words[end - direct : end] != words[-direct:]:
             return False
+        if length == direct:
+            return True
         hashes, powers = self._prefix_hashes, self._powers
-        while len(powers) <= length:
+        for word in words[len(hashes) - 1 :]:
+            hashes.append((hashes[-1] * HASH_BASE + hash(word)) % HASH_PRIME)
             powers.append(powers[-1] * HASH_BASE % HASH_PRIME)
         carried = (hashes[-1 - length] - hashes[end - length]) * powers[length]
         return (hashes[-1] - hashes[end] - carried) % HASH_PRIME == 0
