@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from halfstar.llm.bin_search import best_fit_decreasing, improve
 from halfstar.llm.bpe import Tokenizer, per_encoding_block
 from halfstar.llm.ragged import Ragged, runs
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize_measured
 
 SEQUENCE_LENGTH = 1_024
 END_OF_DOCUMENT = 2
@@ -63,10 +63,11 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset``.
 
-    The pieces are dealt evenly into groups of about ``pieces_per_group``, so each group has the
-    length distribution of the whole corpus, and every group is packed by its own local search.
-    Offsets run from 0 without gaps. Other columns are carried along, and repeated rows are placed
-    like any others. A length that is not from 1 to ``sequence_length`` is an error.
+    A piece that fills a sequence gets one, with a negative id, where it lies. The others are dealt
+    evenly into a group for every ``pieces_per_group`` pieces, so each group has the length
+    distribution of the whole corpus, and every group is packed by its own local search. Offsets
+    run from 0 without gaps. Other columns are carried along, and repeated rows are placed like any
+    others. A length that is not from 1 to ``sequence_length`` is an error.
     """
 
     def place(group: pa.Table) -> pa.Table:
@@ -84,14 +85,16 @@ def pack_pieces(
         group = group.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
         return group.append_column("offset", [offsets])
 
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    n_groups = max(1, math.ceil(stored.count() / pieces_per_group))
+    stored, counted = materialize_measured(pieces.drop("sequence_id", "offset"), n="count(*)")
+    n_groups = max(1, math.ceil(counted["n"] / pieces_per_group))
     # A stored row's position separates equal rows, and is the same when a lost task runs again.
     position = stored.metadataColumn("_metadata").row_index
     group = F.pmod(F.xxhash64("doc_id", position), F.lit(n_groups))
     schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
-    grouped = stored.withColumn("sequence_id", F.shiftleft(group, 32)).groupBy("sequence_id")
-    return grouped.applyInArrow(place, schema)
+    is_full = F.col("length").eqNullSafe(sequence_length)
+    alone = stored.where(is_full).selectExpr("*", "-1 - monotonically_increasing_id()", "0L")
+    dealt = stored.where(~is_full).withColumn("sequence_id", F.shiftleft(group, 32))
+    return dealt.groupBy("sequence_id").applyInArrow(place, schema).union(alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

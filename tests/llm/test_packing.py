@@ -14,7 +14,7 @@ from halfstar.llm import queries
 from halfstar.llm.bin_search import best_fit_decreasing, improve
 from halfstar.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.samples import no_rows
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, measured, rows_of, table_rows
 
 
 def pieces_by_hand(library_tokenizer, rows, capacity: int):
@@ -63,6 +63,30 @@ def test_the_search_keeps_every_item_within_the_capacity(sizes):
     assert sum(sum(items) ** 2 for items in bins) >= sum(sum(items) ** 2 for items in start)
 
 
+def fewest_bins(sizes: list[int], capacity: int, fills: tuple[int, ...] = ()) -> int:
+    """By trying every bin for every item."""
+    if not sizes:
+        return len(fills)
+    size, *rest = sizes
+    fitting = (at for at, fill in enumerate([*fills, 0]) if fill + size <= capacity)
+    grown = ((*fills[:at], (*fills, 0)[at] + size, *fills[at + 1 :]) for at in fitting)
+    return min(fewest_bins(rest, capacity, it) for it in grown)
+
+
+def test_small_cases_nearly_always_get_the_fewest_bins_that_exist():
+    cases = np.random.default_rng(0).integers(4, 19, (300, 8)).tolist()
+    excess = [len(improve(best_fit_decreasing(it, 30), 30)) - fewest_bins(it, 30) for it in cases]
+    assert set(excess) <= {0, 1}
+    assert sum(excess) <= 0.02 * len(cases)
+
+
+def test_pieces_that_fill_a_sequence_are_not_shuffled(spark):
+    pieces = spark.range(1_000).selectExpr("7L doc_id", "0 piece", "IF(id < 10, 5L, 10L) length")
+    with measured(spark) as work:
+        assert assert_gapless(pack_pieces(pieces, sequence_length=10), 10) == 995
+    assert work["shuffled"] == 10
+
+
 def test_odd_rows_are_packed_whole_across_groups(odd_docs, tokenizer, library_tokenizer):
     packed = pack_pieces(cut_pieces(odd_docs, tokenizer, sequence_length=256), 256, 500)
     pieces = pieces_by_hand(library_tokenizer, rows_of(odd_docs), 256)
