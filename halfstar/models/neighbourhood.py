@@ -1,36 +1,41 @@
 """Correcting predictions by a user's residuals on movies that other users rate alike.
 
 Two movies' weight is the sum of their shared users' products of residuals, shrunk by the number of
-those users. No table of movie pairs or of a user's rating pairs is made. Movies are dealt into
-blocks, and a rating travels only to the tiles, pairs of blocks, in which its user has company. A
-tile works out its weights in an array and applies them at once.
+those users. No table of a user's rating pairs is made. Movies are dealt into blocks, and a user's
+residuals travel as one packed list to each block of their movies. A task works out the weights of
+its block's movies and applies them at once, so the shuffle has about one row per rating.
 
-A tile with too many rows, as where two very popular movies meet, is cut into slices by user. Only
-the sums of such tiles are shuffled, so that every slice sees the weights of all users.
+A block with too much work, as that of a very popular movie, is cut into slices by user. Only the
+sums of such blocks are shuffled, and each slice gets back just those that its rows ask for.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import residual_cells
 from halfstar.operators.deliveries import PAIR
-from halfstar.operators.joins import lookup
-from halfstar.sources.workspace import materialize, scratch_scope
+from halfstar.operators.joins import Side, lookup, lookup_all
+from halfstar.sources.workspace import (
+    materialize,
+    materialize_all,
+    materialize_measured,
+    scratch_scope,
+)
 
 MOVIES_PER_BLOCK = 2_000
-ROWS_PER_SLICE = 1_000_000
-PAIRS_AT_ONCE = 4_000_000
+MOVIES_PER_LIST = 1_000
+PAIRS_PER_SLICE = 4_000_000
 
-TILE = ("low", "high")
-SUM_SCHEMA = "low BIGINT, high BIGINT, movie_id BIGINT, other_id BIGINT, total DOUBLE, n DOUBLE"
+LINK = ["movie_id", "other_id"]
+SUM_SCHEMA = """
+    block BIGINT, slice BIGINT, movie_id BIGINT, other_id BIGINT, total DOUBLE, n DOUBLE,
+    is_asked BOOLEAN"""
 VOTE_SCHEMA = "user_id BIGINT, movie_id BIGINT, n DOUBLE, vote DOUBLE, weight DOUBLE"
 
 
@@ -39,7 +44,7 @@ def predict_with_neighbours(
     train: DataFrame,
     rows: DataFrame,
     movies_per_block: int = MOVIES_PER_BLOCK,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    pairs_per_slice: int = PAIRS_PER_SLICE,
 ) -> DataFrame:
     """Add ``n_neighbours``, the model's ``base_prediction`` and the corrected ``prediction``.
 
@@ -47,11 +52,12 @@ def predict_with_neighbours(
     movie. The correction is the weighted mean of their residuals, shrunk by the model's penalty.
     """
     penalty = model.shrinkage.penalty
-    n_blocks = max(1, math.ceil(model.effects["movie_id"].count() / movies_per_block))
+    fewest_blocks = model.effects["movie_id"].count() / movies_per_block
     with scratch_scope(train.sparkSession) as keep:
-        asked = rows.select(*PAIR).distinct()
+        asked = rows.select(*PAIR).dropna().distinct()
         cells = residual_cells(model, train).unionByName(asked, allowMissingColumns=True)
-        votes = keep(_votes(_in_slices(cells, n_blocks, rows_per_slice), penalty))
+        sliced, is_any_cut = _in_slices(materialize(cells), fewest_blocks, pairs_per_slice)
+        votes = keep(_votes(sliced, is_any_cut, penalty))
     return lookup(model.predict(rows, "base_prediction"), votes, PAIR).selectExpr(
         *rows.columns,
         "bigint(zeroifnull(n)) AS n_neighbours",
@@ -60,112 +66,110 @@ def predict_with_neighbours(
     )
 
 
-def _in_slices(cells: DataFrame, n_blocks: int, rows_per_slice: int) -> DataFrame:
-    placed = materialize(cells.selectExpr("*", f"pmod(xxhash64(movie_id), {n_blocks}) AS block"))
-    visits = materialize(placed.selectExpr("user_id", "block AS other").distinct())
-    corners = ("least(block, other) AS low", "greatest(block, other) AS high")
-    tiled = lookup(placed, visits, "user_id").selectExpr(*placed.columns, *corners)
-    sizes = tiled.groupBy(*TILE).agg(F.ceil(F.count("*") / rows_per_slice).alias("n_slices"))
-    sized = lookup(tiled, materialize(sizes), TILE)
-    return sized.selectExpr("*", "pmod(xxhash64(user_id), n_slices) AS slice")
+def _in_slices(
+    cells: DataFrame, fewest_blocks: float, pairs_per_slice: int
+) -> tuple[DataFrame, bool]:
+    """Each user's ``own`` cells in a block beside their ``rated`` ones, and whether a block is cut.
 
-
-def _votes(sliced: DataFrame, penalty: float) -> DataFrame:
-    def own_sums(rows: pa.Table) -> pa.Table:
-        return pa.concat_tables(meeting.sum_table() for meeting in _meetings(rows))
-
-    def vote(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        return pa.concat_tables(meeting.votes(shared, penalty) for meeting in _meetings(rows))
-
-    crowded = sliced.where("n_slices > 1")
-    sums = (
-        crowded.groupBy(*TILE, "slice")
-        .applyInArrow(own_sums, SUM_SCHEMA)
-        .groupBy(*TILE, "movie_id", "other_id")
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    A cell that asks for a prediction has no value. A user with many ratings has several lists.
+    """
+    users, work = materialize_measured(
+        cells.groupBy("user_id").agg(F.count("*").alias("n"), F.count("value").alias("n_rated")),
+        n_pairs="coalesce(sum(double(n) * n_rated), 0)",
     )
-    shared = sums.join(materialize(crowded.select(*TILE, "slice").distinct()), list(TILE))
-    return (
-        sliced.groupBy(*TILE, "slice")
-        .cogroup(shared.groupBy(*TILE, "slice"))
-        .applyInArrow(vote, VOTE_SCHEMA)
-        .groupBy(*PAIR)
-        .agg(*(F.sum(name).alias(name) for name in ("n", "vote", "weight")))
+    # An average block fills half a slice, so that few are cut.
+    n_blocks = math.ceil(max(1, fewest_blocks, 2 * work["n_pairs"] / pairs_per_slice))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
+    placed = materialize(lookup(cells, users.drop("n"), "user_id").withColumn("block", block))
+    list_no = F.expr(f"pmod(hash(movie_id), ceil(n_rated / {MOVIES_PER_LIST})) AS list_no")
+    n_slices = F.ceil(F.sum("n_rated") / pairs_per_slice).alias("n_slices")
+    visits, lists, cuts = materialize_all(
+        placed.where("n_rated > 0").groupBy("user_id", "block").agg(*_packed("own")),
+        placed.dropna(subset="value").groupBy("user_id", list_no).agg(*_packed("rated")),
+        placed.groupBy("block").agg(n_slices).where("n_slices > 1"),
     )
-
-
-class _Block:
-    """The rows of one block within a slice, by user; a row that asks has no value."""
-
-    def __init__(self, rows: pa.Table, number: int) -> None:
-        rows = rows.filter(pc.field("block") == number).sort_by("user_id")
-        self.number, self.users = number, rows["user_id"].to_numpy()
-        self.values = rows["value"].to_numpy()
-        self.movie_ids, self.movies = np.unique_inverse(rows["movie_id"].to_numpy())
-
-
-@dataclass(frozen=True)
-class _Meeting:
-    """The movies of one block, seen against the neighbours that another block offers."""
-
-    own: _Block
-    other: _Block
+    joined = lookup_all(visits, [Side(cuts, "block"), Side(lists, "user_id")])
+    sliced = joined.selectExpr("*", "pmod(xxhash64(user_id, list_no), n_slices) AS slice")
+    return sliced, not cuts.isEmpty()
+
+
+def _packed(name: str) -> tuple[Column, Column]:
+    cells = F.collect_list(F.struct("movie_id", "value"))
+    return cells["movie_id"].alias(f"{name}_ids"), cells["value"].alias(f"{name}_values")
+
+
+def _votes(sliced: DataFrame, is_any_cut: bool, penalty: float) -> DataFrame:
+    whole = sliced.where("n_slices IS NULL").groupBy("block")
+    votes = whole.applyInArrow(lambda rows: _Pairs(rows).votes(penalty), VOTE_SCHEMA)
+    if is_any_cut:
+        slices = sliced.where("n_slices IS NOT NULL").groupBy("block", "slice")
+        own = materialize(slices.applyInArrow(lambda rows: _Pairs(rows).sum_table(), SUM_SCHEMA))
+        sums = own.groupBy(*LINK).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        asked = own.where("is_asked").select("block", "slice", *LINK).join(sums, LINK)
+        met = slices.cogroup(asked.groupBy("block", "slice"))
+        votes = votes.union(
+            met.applyInArrow(lambda rows, given: _Pairs(rows).votes(penalty, given), VOTE_SCHEMA)
+        )
+    return votes.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("n", "vote", "weight")))
+
+
+class _Cells:
+    """The entries of a slice's lists of one kind, each with its row and its movie's number."""
+
+    def __init__(self, rows: pa.Table, kind: str) -> None:
+        self.per_row = pc.list_value_length(rows[f"{kind}_ids"]).to_numpy()
+        self.rows = np.repeat(np.arange(len(rows)), self.per_row)
+        self.values = pc.list_flatten(rows[f"{kind}_values"]).to_numpy()
+        self.ids, self.movies = np.unique_inverse(pc.list_flatten(rows[f"{kind}_ids"]).to_numpy())
+
+
+class _Pairs:
+    """Each own cell of a slice with each rating of its user, and the link of their two movies."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows, self.own, self.rated = rows, _Cells(rows, "own"), _Cells(rows, "rated")
+        counts = self.rated.per_row[self.own.rows]
+        self.cells = np.repeat(np.arange(len(counts)), counts)
+        shifts = np.cumsum(self.rated.per_row)[self.own.rows] - np.cumsum(counts)
+        others = np.arange(len(self.cells)) + shifts[self.cells]
+        self.residuals = self.rated.values[others]
+        keys = self.own.movies[self.cells] * len(self.rated.ids) + self.rated.movies[others]
+        encoded = pa.array(keys).dictionary_encode()
+        self.keys, self.links = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        self.is_asking = np.isnan(self.own.values)[self.cells]
 
     def sum_table(self) -> pa.Table:
-        totals, counts = self._sums()
-        filled = np.flatnonzero(counts)
-        movies, others = np.divmod(filled, max(1, len(self.other.movie_ids)))
-        corners = (np.full(len(filled), it) for it in sorted([self.own.number, self.other.number]))
-        ids = (self.own.movie_ids[movies], self.other.movie_ids[others])
-        names = [*TILE, "movie_id", "other_id", "total", "n"]
-        return pa.table([*corners, *ids, totals[filled], counts[filled]], names)
-
-    def votes(self, shared: pa.Table, penalty: float) -> pa.Table:
-        totals, counts = self._given_sums(shared) if len(shared) else self._sums()
-        asking, sums = np.flatnonzero(np.isnan(self.own.values)), np.zeros((3, len(self.own.users)))
-        for rows, residuals, places in self._company(asking):
-            weights = totals[places] / (counts[places].clip(min=1) + penalty)
-            for total, terms in zip(sums, (counts[places] > 0, weights * residuals, abs(weights))):
-                total += np.bincount(rows, terms, len(total))
-        ids = (self.own.users[asking], self.own.movie_ids[self.own.movies[asking]])
-        return pa.table([*ids, *sums[:, asking]], [*PAIR, "n", "vote", "weight"])
+        place = {name: pa.repeat(self.rows[name][0], len(self.keys)) for name in ("block", "slice")}
+        is_asked = np.bincount(self.links, self.is_asking) > 0
+        columns = dict(zip([*LINK, "total", "n"], [*self._link_ids(), *self._sums()]))
+        return pa.table({**place, **columns, "is_asked": is_asked})
+
+    def votes(self, penalty: float, given: pa.Table | None = None) -> pa.Table:
+        """Each asking cell's sums over its neighbours, by the ``given`` sums or the slice's own."""
+        totals, counts = self._sums() if given is None else self._placed(given)
+        cells, links = self.cells[self.is_asking], self.links[self.is_asking]
+        weights = totals[links] / (counts[links].clip(min=1) + penalty)
+        terms = counts[links] > 0, weights * self.residuals[self.is_asking], abs(weights)
+        asking = np.flatnonzero(np.isnan(self.own.values))
+        sums = (np.bincount(cells, it, len(self.own.values))[asking].astype(float) for it in terms)
+        users = self.rows["user_id"].take(self.own.rows[asking])
+        movies = self.own.ids[self.own.movies[asking]]
+        return pa.table([users, movies, *sums], [*PAIR, "n", "vote", "weight"])
 
     def _sums(self) -> np.ndarray:
-        """For every two movies, the sum of their users' products of residuals, and their number."""
-        sums = np.zeros((2, len(self.own.movie_ids) * len(self.other.movie_ids)))
-        for rows, residuals, places in self._company(np.flatnonzero(~np.isnan(self.own.values))):
-            np.add.at(sums[0], places, self.own.values[rows] * residuals)
-            np.add.at(sums[1], places, 1.0)
+        """By link, its users' summed products and their number; a movie has none with itself."""
+        products = np.nan_to_num(self.own.values)[self.cells] * self.residuals
+        sums = np.array([np.bincount(self.links, it) for it in (products, ~self.is_asking)])
+        return sums * np.not_equal(*self._link_ids())
+
+    def _placed(self, given: pa.Table) -> np.ndarray:
+        own = np.searchsorted(self.own.ids, given["movie_id"].to_numpy())
+        other = np.searchsorted(self.rated.ids, given["other_id"].to_numpy())
+        links = pc.index_in(own * len(self.rated.ids) + other, pa.array(self.keys)).to_numpy()
+        sums = np.zeros((2, len(self.keys)))
+        sums[:, links] = given["total"].to_numpy(), given["n"].to_numpy()
         return sums
 
-    def _given_sums(self, shared: pa.Table) -> np.ndarray:
-        places = [
-            pc.index_in(shared[name], pa.array(block.movie_ids))
-            for name, block in (("movie_id", self.own), ("other_id", self.other))
-        ]
-        present = pa.table([*places, shared["total"], shared["n"]], ["own", "other", "total", "n"])
-        movies, others, *values = (column.to_numpy() for column in present.drop_null())
-        sums = np.zeros((2, len(self.own.movie_ids), len(self.other.movie_ids)))
-        sums[:, movies, others] = values
-        return sums.reshape(2, -1)
-
-    def _company(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Own rows with their users' other residuals, and the places of both movies' sums."""
-        own, other = self.own, self.other
-        rated = np.flatnonzero(~np.isnan(other.values))
-        starts = np.searchsorted(other.users[rated], own.users)
-        counts = np.searchsorted(other.users[rated], own.users, "right") - starts
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts[rows]) // PAIRS_AT_ONCE)) + 1
-        for part in np.split(rows, cuts):
-            left = np.repeat(part, counts[part])
-            right = rated[starts[left] + np.arange(len(left)) - np.searchsorted(left, left)]
-            if own.number == other.number:
-                is_other = own.movies[left] != other.movies[right]
-                left, right = left[is_other], right[is_other]
-            places = own.movies[left] * len(other.movie_ids) + other.movies[right]
-            yield left, other.values[right], places
-
-
-def _meetings(rows: pa.Table) -> list[_Meeting]:
-    low, high = (_Block(rows, rows[corner][0].as_py()) for corner in TILE)
-    return [_Meeting(low, high), _Meeting(high, low)][: 1 if low.number == high.number else 2]
+    def _link_ids(self) -> tuple[np.ndarray, np.ndarray]:
+        own, other = np.divmod(self.keys, len(self.rated.ids))
+        return self.own.ids[own], self.rated.ids[other]

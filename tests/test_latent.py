@@ -249,8 +249,8 @@ def test_neighbour_corrections_equal_those_of_dense_matrices(spark, sample_dir,
 
     assert_same_rows(latent.neighbour_model_predictions(spark, sample_dir), expected)
     model = movie_user_model(train_and_test[0])
-    tiled = predict_with_neighbours(model, *train_and_test, movies_per_block=20, rows_per_slice=900)
-    assert_same_rows(tiled, expected)
+    sliced = predict_with_neighbours(model, *train_and_test, pairs_per_slice=3_000)
+    assert_same_rows(sliced, expected)
 
 
 def test_hit_rates_equal_ranking_every_candidate(spark, sample_dir, output):

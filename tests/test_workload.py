@@ -3,12 +3,13 @@
 import pytest
 
 from halfstar.models.grid import score_grid
+from halfstar.models.neighbourhood import predict_with_neighbours
 from halfstar.models.tuning import MIXED_GRID, search_coarse_to_fine
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.joins import Side, repeated_lookups
 from halfstar.operators.sparse import blocked_matrix
 from halfstar.plans import splits
-from halfstar.plans.common import split_ratings
+from halfstar.plans.common import movie_user_model, split_ratings
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.sources.workspace import materialize
 from tests.support import assert_same_rows, measured
@@ -66,3 +67,15 @@ def test_later_passes_move_only_effects_and_vectors(spark, data_dir, no_broadcas
             summed = matrix.reduce(movies, products, abs).selectExpr("user_id", "double(vector[0])")
             assert_same_rows(summed, joined.groupBy("user_id").sum("x"))
     assert rows["shuffled"] < 0.1 * N_RATINGS
+
+
+def test_the_neighbour_model_shuffles_few_rows_however_many_blocks_there_are(spark):
+    """Each user's hundred movies lie in nearly as many of the 800 blocks."""
+    columns = ("id % 401 user_id", "id % 1600 movie_id", "double(1 + id % 7 % 5) rating", "id ts")
+    ratings = materialize(spark.range(40_000).selectExpr(*columns))
+    train, test = ratings.where("ts >= 8000"), ratings.where("ts < 8000")
+    model = movie_user_model(train)
+    with measured(spark) as rows:
+        found = predict_with_neighbours(model, train, test, movies_per_block=2)
+        assert found.where("n_neighbours > 0").count() == 8_000
+    assert rows["shuffled"] < 5 * 40_000
