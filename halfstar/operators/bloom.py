@@ -21,14 +21,14 @@ MAX_BLOCKS = 1 << 21
 MIN_BITS_PER_KEY = 4
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """The rows that equal one of about ``n_keys`` ``keys`` in their columns, and a few others.
+def sift(rows: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of about ``n_keys`` ``keys``, and those that certainly do not.
 
     Null is a value like any other. The rows are neither shuffled nor repeated.
     """
     n_blocks = min(max(1, math.ceil(n_keys * BITS_PER_KEY / BLOCK_BITS)), MAX_BLOCKS)
     if n_blocks * BLOCK_BITS < n_keys * MIN_BITS_PER_KEY:
-        return rows
+        return rows, rows.limit(0)
     # Equal numbers hash alike only if they have the same type.
     common = rows.select(*keys.columns).union(keys).schema
     hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
@@ -41,7 +41,8 @@ def possible_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame
     blocks = addressed(keys).groupBy(F.col("_block").alias("_filled_block")).agg(*masks)
     is_set = [F.col(word).bitwiseAND(_mask(no)) != 0 for no, word in enumerate(WORDS)]
     is_possible = [F.expr("_block = _filled_block"), *is_set]
-    return addressed(rows).join(F.broadcast(blocks), is_possible, "semi").drop("_block", "_bits")
+    parts = (addressed(rows).join(F.broadcast(blocks), is_possible, it) for it in ("semi", "anti"))
+    return tuple(part.drop("_block", "_bits") for part in parts)
 
 
 def _mask(word_no: int) -> Column:

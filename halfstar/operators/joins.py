@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import compress, groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.bloom import possible_matches
+from halfstar.operators.bloom import sift
 from halfstar.session import PARTITIONS_SETTING, concurrently, estimated_bytes
 from halfstar.sources.workspace import materialize, materialize_measured
 
@@ -96,22 +97,28 @@ def lookup_all(rows: DataFrame, sides: Sequence[Side]) -> DataFrame:
     """Left-join side tables to ``rows``, which gain the sides' other columns.
 
     A side of checked, small size is broadcast. A larger one is shuffled, with the rows of each
-    hot key spread over all partitions and its side rows repeated to meet them. Rows that are
-    stored in buckets by a side's key stay where they are, up to the first side that moves them.
+    hot key spread over all partitions and its side rows repeated to meet them. Sides in a row with
+    the same key share that shuffle of the rows. Rows that are stored in buckets by a side's key
+    stay where they are, up to the first side that moves them.
     """
-    large = [index for index, side in enumerate(sides) if not fits_broadcast(side.table)]
-    searches = [partial(Salting.of, rows, sides[index].keys) for index in large]
-    saltings = dict(zip(large, concurrently(rows.sparkSession, searches)))
-    of_buckets = Salting.saved_with(rows)[:1]
-    for index, side in enumerate(sides):
-        if index not in large:
-            rows = _join(rows, F.broadcast(side.table), side.keys, side.match_nulls, "left")
-        elif (salting := saltings[index]) in of_buckets:
-            rows = salting.join(rows, side, BUCKET_SALT)
-        elif salting.hot:
-            rows = salting.join(salting.salted(rows), side).drop(SALT)
-        else:
-            rows = _join(rows, side.table, side.keys, side.match_nulls, "left")
+    is_large = [not fits_broadcast(side.table) for side in sides]
+    shuffled = list({tuple(side.keys) for side in compress(sides, is_large)})
+    searches = [partial(Salting.of, rows, keys) for keys in shuffled]
+    saltings = dict(zip(shuffled, concurrently(rows.sparkSession, searches)))
+    for keys, same_key in groupby(zip(sides, is_large), key=lambda it: tuple(it[0].keys)):
+        salting, salt = saltings.get(keys), None
+        if salting and salting in Salting.saved_with(rows)[:1]:
+            salt = BUCKET_SALT
+        elif salting and salting.hot:
+            rows, salt = salting.salted(rows), SALT
+        for side, must_shuffle in same_key:
+            if must_shuffle and salt:
+                rows = salting.join(rows, side, salt)
+            else:
+                table = side.table if must_shuffle else F.broadcast(side.table)
+                rows = _join(rows, table, keys, side.match_nulls, "left")
+        if salt == SALT:
+            rows = rows.drop(SALT)
     return rows
 
 
@@ -178,13 +185,25 @@ def matching_rows(
     if not fits_broadcast(wanted):
         wanted, counted = materialize_measured(wanted, n_keys="count(*)")
         if not fits_broadcast(wanted):
-            likely = possible_matches(rows, wanted, **counted)
+            likely, _ = sift(rows, wanted, **counted)
             likely = likely.distinct() if distinct else likely
             return _join(likely, wanted, names, match_nulls, "semi")
     matched = _join(rows, F.broadcast(wanted), names, match_nulls, "semi")
     return matched.distinct() if distinct else matched
 
 
+def unmatched_rows(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """An anti-join on all columns of about ``n_keys`` stored ``keys``, where null equals null.
+
+    It runs nothing yet. Keys of a checked, small size are broadcast. With more, the rows that their
+    Bloom filter rules out go past the shuffle.
+    """
+    if fits_broadcast(keys):
+        return _join(rows, F.broadcast(keys), keys.columns, True, "anti")
+    likely, others = sift(rows, keys, n_keys)
+    return others.union(_join(likely, keys, keys.columns, True, "anti"))
+
+
 def mark_known(
     rows: DataFrame, other: DataFrame, *, match_nulls: bool = False, **flags: str | Sequence[str]
 ) -> DataFrame:

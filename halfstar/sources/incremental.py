@@ -5,10 +5,14 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import unmatched_rows
 from halfstar.session import local_table
 from halfstar.sources.folder import Folder
 from halfstar.sources.manifest import KEPT_VERSIONS, N_BUCKETS, ManifestTable, Part, by_bucket
 
+# A low guess at a stored row's size. It decides only how large a Bloom filter is made.
+ROW_BYTES = 6
+
 
 class AppendTable:
     """A table that grows by numbered batches, each stored once in its own ``batch=N`` folder."""
@@ -82,14 +86,14 @@ class UpsertTable:
         self.stored.commit(parts, batch_no=batch_no)
 
     def read(self) -> DataFrame:
-        """Every key's newest row. While the changes are few, the other rows are not shuffled."""
+        """Every key's newest row. Hardly any row is shuffled that has not been changed."""
         buckets = by_bucket(self.stored.parts).values()
         base = self.stored.read([parts[0] for parts in buckets])
         if not (later := [part for parts in buckets for part in parts[1:]]):
             return base
-        changed = self._newest(later)
-        same_key = [base[key].eqNullSafe(changed[key]) for key in self.keys]
-        return base.join(changed, same_key, "anti").unionByName(changed)
+        changed_keys = self.stored.read(later).select(*self.keys)
+        unchanged = unmatched_rows(base, changed_keys, sum(it.n_bytes for it in later) // ROW_BYTES)
+        return unchanged.unionByName(self._newest(later))
 
     def _newest(self, parts: Collection[Part]) -> DataFrame:
         values = [name for name in self.stored.read([]).columns if name not in self.keys]

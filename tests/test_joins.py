@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import bloom
-from halfstar.operators.bloom import possible_matches
+from halfstar.operators.bloom import sift
 from halfstar.operators.deliveries import rating_changes
 from halfstar.operators.joins import (
+    Side,
     fits_broadcast,
     hot_keys,
     lookup,
+    lookup_all,
     mark_known,
     matching_rows,
     rows_not_in,
@@ -68,6 +70,15 @@ def test_identical_hot_rows_are_spread_over_tasks(spark, skewed, side, no_broadc
     assert max(row["count"] for row in per_task) <= 10_000
 
 
+def test_sides_with_the_same_key_share_one_shuffle_of_the_rows(spark, skewed, side, no_broadcast):
+    sides = [Side(side, "key"), Side(side.toDF("key", "again"), "key")]
+    with measured(spark) as work:
+        found = lookup_all(skewed, sides).toArrow()
+    assert found.column_names == ["key", "label", "again"]
+    assert found["label"] == found["again"]
+    assert 60_000 < work["shuffled"] < 62_000
+
+
 def test_known_keys_are_tested_separately_and_repeats_survive(spark):
     schema = "user_id BIGINT, movie_id BIGINT"
     known = local_table(spark, [(1, 10), (1, 10), (2, 20), (None, 30)], schema)
@@ -93,16 +104,16 @@ def test_rows_not_in_compares_shared_columns_and_matches_nulls(spark):
 def test_a_bloom_filter_passes_every_match_and_few_others(spark):
     rows = spark.range(300_000).selectExpr("nullif(id, 7) AS id", "string(id % 3) AS kind")
     keys = rows.where("id % 10 = 0 OR id IS NULL")
-    passed = possible_matches(rows, keys, n_keys=30_001)
+    passed, others = sift(rows, keys, n_keys=30_001)
     assert keys.exceptAll(passed).isEmpty()
-    assert 30_001 <= passed.count() < 30_001 + 0.002 * 270_000
+    assert 30_001 <= passed.count() == 300_000 - others.count() < 30_001 + 0.002 * 270_000
     assert "Python" not in plan_of(passed)
 
 
 @pytest.mark.parametrize(("max_blocks", "most_passing"), [(100, 35_000), (10, 100_000)])
 def test_a_full_bloom_filter_loses_no_match(spark, monkeypatch, max_blocks, most_passing):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
-    passed = possible_matches(spark.range(100_000), spark.range(10_000), n_keys=10_000)
+    passed, _ = sift(spark.range(100_000), spark.range(10_000), n_keys=10_000)
     assert passed.where("id < 10000").count() == 10_000
     assert passed.count() <= most_passing
 
