@@ -73,3 +73,35 @@ SELECT point_no::INTEGER AS point_no, year_at,
         / (s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2))
     END AS trend
 FROM moments"""
+
+RELEASE_YEAR_RESIDUALS = f"""
+WITH years AS (SELECT * FROM ({RELEASE_YEAR_STATS}) WHERE release_year IS NOT NULL),
+offsets AS (
+    SELECT own.release_year, other.release_year::DOUBLE - own.release_year AS d,
+        other.mean_rating AS y
+    FROM years AS own, years AS other),
+reaches AS (
+    SELECT release_year, list(abs(d) ORDER BY abs(d))[3 * count(*) // 4] AS h
+    FROM offsets GROUP BY release_year),
+weighted AS (
+    SELECT *, if(abs(d) < h, (1 - (abs(d) / h) ^ 3) ^ 3, 0) AS w
+    FROM offsets JOIN reaches USING (release_year)),
+minors AS (
+    SELECT release_year, count(*) FILTER (w > 0) AS n_weighted, sum(w) AS s0, sum(w * d) AS s1,
+        sum(w * d ^ 2) AS s2, sum(w * d ^ 3) AS s3, sum(w * d ^ 4) AS s4,
+        s2 * s4 - s3 * s3 AS a, s2 * s3 - s1 * s4 AS b, s1 * s3 - s2 * s2 AS c
+    FROM weighted GROUP BY release_year),
+fits AS (
+    SELECT release_year, max(y) FILTER (d = 0) AS mean_rating, sum(k * y) AS trend,
+        mean_rating - trend AS residual, max(k) FILTER (d = 0) AS leverage,
+        sum(((d = 0)::INTEGER - k) ^ 2) AS freedom
+    FROM (
+        SELECT *,
+            if(n_weighted >= 3, w * (a + b * d + c * d * d) / (a * s0 + b * s1 + c * s2), NULL) AS k
+        FROM weighted JOIN minors USING (release_year))
+    GROUP BY release_year)
+SELECT * EXCLUDE (freedom),
+    CASE WHEN freedom >= 1e-9 AND count(trend) OVER () = count(*) OVER ()
+        THEN residual / nullif(sqrt(freedom * sum(residual ^ 2) OVER () / sum(freedom) OVER ()), 0)
+    END AS std_residual
+FROM fits"""

@@ -27,10 +27,15 @@ from halfstar.operators.ordering import with_position
 from halfstar.operators.profile import ENOUGH_RATINGS, rating_means
 from halfstar.plans.common import bucketed_ratings, stored_parts, stored_table
 from halfstar.session import concurrently, local_table
+from halfstar.sources.files import input_fingerprint
+from halfstar.sources.folder import Folder
 from halfstar.sources.incremental import AppendTable, UpsertTable
 from halfstar.sources.manifest import N_BUCKETS
-from halfstar.sources.tables import RATING_SCHEMA, read_table, read_valid_ratings
-from halfstar.sources.workspace import materialize, output_folder
+from halfstar.sources.tables import RATING_SCHEMA, read_table, read_valid_ratings, table_path
+from halfstar.sources.workspace import materialize, output_folder, scratch_scope
+
+LATEST_SCHEMA = f"{RATING_SCHEMA}, outcome STRING, delivery_no INT"
+BACKFILL_DELIVERIES = 10
 
 TRIAL_SHARE = Fraction(1, 5)
 TRIAL_SCHEMA = """
@@ -112,15 +117,48 @@ def upsert_latest_ratings(
     updates, in one step, so a stop leaves the table as it was. ``outcome`` says what happened.
     """
     output = output_folder(spark, output_dir, "upsert_latest_ratings")
-    schema = f"{RATING_SCHEMA}, outcome STRING"
-    table = UpsertTable(output / "current_ratings", schema, PAIR, n_buckets)
-    history = newest_ratings(read_valid_ratings(spark, data_dir))
-    table.write(0, history.withColumn("outcome", F.lit("kept")))
-    delivered = newest_ratings(read_table(spark, data_dir, "rating_feed").where(is_valid_rating()))
-    _add_batch(table, rating_changes(table.read(), delivered))
+    table = _started_from_history(output, data_dir, n_buckets)
+    events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
+    _add_batch(table, _changes(table, events))
+    return table.read().drop("delivery_no")
+
+
+def backfill_latest_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_deliveries: int = BACKFILL_DELIVERIES,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """Merge a backlog of events in equal spans of their time of receipt, committing after each.
+
+    A stop thus loses one span at most, and a rerun goes on from there. ``delivery_no`` tells which
+    span brought a pair's current rating, 0 being the history, and ``outcome`` what it did then.
+    """
+    feed = input_fingerprint(spark, table_path(data_dir, "rating_feed"))
+    output = output_folder(spark, output_dir, "backfill_latest_ratings", feed, n_deliveries)
+    table = _started_from_history(output, data_dir, n_buckets)
+    events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
+    first, last = events.agg(F.min("received_ts"), F.max("received_ts")).first()
+    if first is None:
+        return table.read()
+    starts = [first + (last + 1 - first) * no // n_deliveries for no in range(n_deliveries + 1)]
+    for number in range(table.next_batch(), n_deliveries + 1):
+        in_span = f"received_ts >= {starts[number - 1]} AND received_ts < {starts[number]}"
+        with scratch_scope(spark):
+            table.write(number, _changes(table, events.where(in_span)))
     return table.read()
 
 
+def read_latest_ratings(spark: SparkSession, output_dir: str, version: int = -1) -> DataFrame:
+    """Read the table that a merge keeps, as it is now or as of an earlier ``version`` from 0.
+
+    A long run keeps only its last few versions.
+    """
+    folder = Folder(spark, output_dir) / "current_ratings"
+    return UpsertTable(folder, LATEST_SCHEMA, PAIR, version=None if version < 0 else version).read()
+
+
 def retrain_and_publish_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -165,6 +203,18 @@ def retrain_and_publish_model(
     return comparison.drop("version")
 
 
+def _started_from_history(output: Folder, data_dir: str, n_buckets: int) -> UpsertTable:
+    table = UpsertTable(output / "current_ratings", LATEST_SCHEMA, PAIR, n_buckets)
+    history = newest_ratings(read_valid_ratings(output.spark, data_dir))
+    table.write(0, history.selectExpr("*", "'kept' AS outcome", "0 AS delivery_no"))
+    return table
+
+
+def _changes(table: UpsertTable, events: DataFrame) -> DataFrame:
+    changes = rating_changes(table.read(), materialize(newest_ratings(events)))
+    return changes.withColumn("delivery_no", F.lit(table.next_batch()))
+
+
 def _add_batch(table: AppendTable | UpsertTable, rows: DataFrame) -> None:
     changes = materialize(rows)
     if not changes.isEmpty():

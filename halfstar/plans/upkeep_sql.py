@@ -69,3 +69,23 @@ SELECT event_id, user_id, movie_id, rating, ts,
             THEN if(movie_id IN (SELECT movie_id FROM valid), 'new_pair', 'new_movie')
         ELSE if(movie_id IN (SELECT movie_id FROM valid), 'new_user', 'new_both') END AS novelty
 FROM valid_events"""
+
+BACKFILLED_RATINGS = f"""
+WITH {VALID}, {EVENTS},
+starts AS (
+    SELECT min(received_ts) + (max(received_ts) + 1 - min(received_ts)) * no // 10 AS start
+    FROM valid_events, range(10) AS spans(no) GROUP BY no),
+versions AS (
+    SELECT *, 0 AS delivery_no FROM valid
+    UNION ALL
+    SELECT user_id, movie_id, rating, ts,
+        (SELECT count(*)::INTEGER FROM starts WHERE start <= received_ts)
+    FROM valid_events)
+SELECT user_id, movie_id, rating, ts,
+    CASE WHEN delivery_no = 0 THEN 'kept'
+        WHEN delivery_no > min(delivery_no) OVER (PARTITION BY user_id, movie_id) THEN 'updated'
+        ELSE 'inserted' END AS outcome,
+    delivery_no
+FROM versions
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC, delivery_no) = 1"""

@@ -50,6 +50,7 @@ STATEMENTS = {
     upkeep.classify_feed_events: upkeep_sql.EVENT_NOVELTY,
     upkeep.append_new_ratings: upkeep_sql.APPENDED_RATINGS,
     upkeep.upsert_latest_ratings: upkeep_sql.MERGED_RATINGS,
+    upkeep.backfill_latest_ratings: upkeep_sql.BACKFILLED_RATINGS,
     catalogue.parse_title_year: catalogue_sql.NAMES_AND_YEARS,
     catalogue.movie_genre_rows: catalogue_sql.GENRE_ROWS,
     catalogue.rating_features: catalogue_sql.RATING_FEATURES,
@@ -72,6 +73,7 @@ STATEMENTS = {
     charts.user_activity_histogram: charts_sql.USER_ACTIVITY_HISTOGRAM,
     charts.movie_effect_histogram: charts_sql.MOVIE_EFFECT_HISTOGRAM,
     charts.release_year_trend: charts_sql.RELEASE_YEAR_TREND,
+    charts.release_year_residuals: charts_sql.RELEASE_YEAR_RESIDUALS,
     splits.stratified_sample: splits_sql.STRATIFIED_SAMPLE,
     splits.split_holdout: splits_sql.DEV_AND_HOLDOUT,
     splits.split_nested: splits_sql.TRAIN_TEST_AND_HOLDOUT,

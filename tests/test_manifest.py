@@ -5,12 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from halfstar.plans import upkeep
 from halfstar.session import local_table
 from halfstar.sources import manifest
 from halfstar.sources.folder import Folder
 from halfstar.sources.incremental import UpsertTable
 from halfstar.sources.manifest import ManifestTable, Part, by_bucket
-from tests.support import assert_same_rows, files_below, measured, rows_of
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    files_below,
+    measured,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 SCHEMA = "key INT, value STRING"
 
@@ -85,7 +94,7 @@ def test_a_writer_leaves_the_files_of_earlier_runs_alone(output, table_of, reope
     assert rows_of(reopen(version=0).read()) == [(1, "earlier run")]
 
 
-def test_small_batches_never_rewrite_a_large_table(spark, table_of, reopen):
+def test_small_batches_never_rewrite_or_shuffle_a_large_table(spark, table_of, reopen):
     table = reopen(n_buckets=2)
     table.write(0, spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
     base = table.stored.parts
@@ -94,7 +103,10 @@ def test_small_batches_never_rewrite_a_large_table(spark, table_of, reopen):
             table.write(batch_no, table_of(dict.fromkeys(range(batch_no, 100, 10), str(batch_no))))
     assert set(base) <= set(table.stored.parts)
     assert work["written"] < 1_000
-    assert table.read().where("key = 91").first().value == "21"
+    with session_settings(spark, NO_BROADCAST), measured(spark) as reading:
+        found = dict(rows_of(table.read()))
+    assert (len(found), found[91]) == (100_000, "21")
+    assert reading["shuffled"] < 1_000
 
 
 def test_compaction_bounds_the_parts_and_rewrites_each_byte_only_a_few_times(output):
@@ -108,3 +120,24 @@ def test_compaction_bounds_the_parts_and_rewrites_each_byte_only_a_few_times(out
         assert len(parts) <= (manifest.MAX_PARTS + 4) * table.n_buckets
     assert most_at_once == table.n_buckets / 4
     assert rewritten < 10 * 2_000 * table.n_buckets
+
+
+def test_a_stopped_backfill_goes_on_and_earlier_versions_can_be_read(
+    spark, tmp_path, output, monkeypatch
+):
+    def commit_or_stop(table, parts, batch_no):
+        if batch_no == 2:
+            raise InterruptedError
+        commit(table, parts, batch_no=batch_no)
+
+    feed = [(1, 1, 1, 4.0, 6, -(2**63)), (2, 1, 1, 1.0, 4, 0), (3, 2, 1, 5.0, 0, 2**63 - 1)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, 3.0, 5)], rating_feed=feed)
+    commit, updated = ManifestTable.commit, (1, 1, 4.0, 6, "updated", 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ManifestTable, "commit", commit_or_stop)
+        upkeep.backfill_latest_ratings(spark, data_dir, output.path, n_deliveries=3)
+    assert rows_of(upkeep.read_latest_ratings(spark, output.path)) == [updated]
+
+    found = upkeep.backfill_latest_ratings(spark, data_dir, output.path, n_deliveries=3)
+    assert_same_rows(found, [updated, (2, 1, 5.0, 0, "inserted", 3)])
+    assert rows_of(upkeep.read_latest_ratings(spark, output.path, 0)) == [(1, 1, 3.0, 5, "kept", 0)]
