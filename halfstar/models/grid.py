@@ -8,7 +8,7 @@ sums. The number of Spark jobs and of shuffled ratings is the same for one setti
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,7 @@ from halfstar.operators.vectors import (
     sum_matrices,
     vector_sum,
 )
-from halfstar.session import concurrently
-from halfstar.sources.workspace import materialize
+from halfstar.sources.workspace import materialize_all
 
 
 @dataclass(frozen=True)
@@ -40,35 +39,6 @@ class Score:
         return self.rmse_by_term[-1]
 
 
-class GridScorer:
-    """Scores one grid after another; what does not depend on the settings is worked out once."""
-
-    def __init__(self, trials: Trials, context: Sequence[str] = CONTEXT_TERMS) -> None:
-        self.trials, self.context, self.blocks = trials, context, in_blocks(trials, context)
-        self._pair_counts = cache(lambda: materialize(count_pairs(trials.rows, context)))
-
-    def score(self, settings: Sequence[Shrinkage]) -> list[Score]:
-        if any(term in setting.damped for setting in settings for term in ID_TERMS):
-            raise ValueError("only context terms can be damped in a grid")
-        trials, context = self.trials, self.context
-        penalties = sorted({setting.penalty for setting in settings})
-        slots = [penalties.index(setting.penalty) for setting in settings]
-        keys = trials.rows.select("fold", *context)
-        block_sums = self.blocks.summarize(
-            penalties,
-            partial(_sum_block, penalties=penalties, slots=slots, context=context),
-            f"term STRING, {keys.schema.toNullable().toDDL()}, sums ARRAY<DOUBLE>",
-        )
-        totals = block_sums.groupBy("term", *keys.columns).agg(vector_sum("sums").alias("sums"))
-        stored = concurrently(keys.sparkSession, [partial(materialize, totals), self._pair_counts])
-        changes = ContextProblem(*stored, context, settings, len(trials.means)).error_changes()
-        return [
-            Score(setting, fold, tuple(_root_mean(it, trials.n_test(fold)) for it in after_terms))
-            for fold, by_setting in enumerate(changes.cumsum(axis=-1).clip(min=0))
-            for setting, after_terms in zip(settings, by_setting)
-        ]
-
-
 def score_grid(
     trials: Trials, settings: Sequence[Shrinkage], context: Sequence[str] = CONTEXT_TERMS
 ) -> list[Score]:
@@ -76,7 +46,24 @@ def score_grid(
 
     A key without training rows adds 0 to a prediction.
     """
-    return GridScorer(trials, context).score(settings)
+    if any(term in setting.damped for setting in settings for term in ID_TERMS):
+        raise ValueError("only context terms can be damped in a grid")
+    penalties = sorted({setting.penalty for setting in settings})
+    slots = [penalties.index(setting.penalty) for setting in settings]
+    keys = trials.rows.select("fold", *context)
+    block_sums = in_blocks(trials, context).summarize(
+        penalties,
+        partial(_sum_block, penalties=penalties, slots=slots, context=context),
+        f"term STRING, {keys.schema.toNullable().toDDL()}, sums ARRAY<DOUBLE>",
+    )
+    totals = block_sums.groupBy("term", *keys.columns).agg(vector_sum("sums").alias("sums"))
+    stored = materialize_all(totals, count_pairs(trials.rows, context))
+    changes = ContextProblem(*stored, context, settings, len(trials.means)).error_changes()
+    return [
+        Score(setting, fold, tuple(_root_mean(it, trials.n_test(fold)) for it in after_terms))
+        for fold, by_setting in enumerate(changes.cumsum(axis=-1).clip(min=0))
+        for setting, after_terms in zip(settings, by_setting)
+    ]
 
 
 def score_penalty_pairs(trial: Trials, penalties: Sequence[float]) -> np.ndarray:

@@ -5,11 +5,13 @@ from collections.abc import Iterable, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
+from numpy.polynomial.chebyshev import Chebyshev, chebpts2
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.ratings import fold_number
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage
-from halfstar.models.grid import GridScorer, Score, score_grid, score_penalty_pairs
+from halfstar.models.grid import Score, score_grid, score_penalty_pairs
 from halfstar.models.user_blocks import Trials, prepare_trials
 from halfstar.session import local_table
 from halfstar.sources.workspace import materialize
@@ -18,6 +20,8 @@ from halfstar.sources.workspace import materialize
 LAMBDAS = tuple(step / 10 for step in range(101))
 MIXED_GRID = tuple(Shrinkage.mixed(penalty) for penalty in LAMBDAS)
 
+N_SEARCH_FITS = 24
+
 FOLDS = 5
 FOLD_SEED = 2024
 
@@ -50,24 +54,28 @@ def curve_table(spark: SparkSession, scores: Sequence[Score]) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def search_coarse_to_fine(trial: Trials, grid: Sequence[Shrinkage] = MIXED_GRID) -> list[Score]:
-    """Score a few evenly spaced settings, then those around the best; return all that were tried.
+def search_by_interpolation(
+    trial: Trials, penalties: Sequence[float] = LAMBDAS
+) -> tuple[list[Score], Score]:
+    """The scores of a few fits of the mixed rule, from one pass, and the best of the ``penalties``.
 
-    If the error has a single minimum along the grid, this finds it exactly: for 101 settings with
-    27 fits or fewer, in two passes over ratings that are shuffled once.
+    The mean squared error is a rational function of the penalty, without a pole above -1. Over
+    log(1 + penalty), its polynomial through Chebyshev points thus gains over half a digit with each
+    point (Trefethen, 2013). Through two dozen it gives every error in their range to about the
+    precision of a fit of its own, however many minima there are.
     """
-    stride, scorer = max(math.isqrt(len(grid) // 2), 1), GridScorer(trial)
-    scorer.blocks.light.persist()
-    try:
-        # The planner relies on a cache's layout only once it has been filled.
-        scorer.blocks.light.count()
-        coarse = scorer.score(grid[::stride])
-        centre = grid.index(best_of(coarse).shrinkage)
-        nearby = [*grid[max(centre - stride + 1, 0) : centre], *grid[centre + 1 : centre + stride]]
-        fine = scorer.score(nearby) if nearby else []
-    finally:
-        scorer.blocks.light.unpersist()
-    return sorted(coarse + fine, key=lambda score: score.shrinkage.penalty)
+    low, high = np.log1p([min(penalties), max(penalties)])
+    inner = np.expm1(low + (high - low) * (chebpts2(N_SEARCH_FITS)[1:-1] + 1) / 2).tolist()
+    nodes = [min(penalties), *inner, max(penalties)]
+    tried = score_grid(trial, [Shrinkage.mixed(it) for it in min(penalties, nodes, key=len)])
+    if len(penalties) <= len(nodes) or tried[0].rmse is None:
+        return tried, best_of(tried)
+
+    squares = np.square([score.rmse for score in tried])
+    curve = Chebyshev.fit(np.log1p(nodes), squares - squares[0], len(nodes) - 1)
+    errors = np.sqrt((squares[0] + curve(np.log1p(penalties))).clip(min=0)).tolist()
+    scores = {it: Score(Shrinkage.mixed(it), 0, (error,)) for it, error in zip(penalties, errors)}
+    return tried, best_of((scores | {nodes[0]: tried[0], nodes[-1]: tried[-1]}).values())
 
 
 def cross_validate(

@@ -26,13 +26,17 @@ def approx_best_lambda(
 ) -> DataFrame:
     """Find the best lambda with about a quarter of the full sweep's fits.
 
-    Writes ``lambdas_tried``.
+    The errors between those fits are interpolated, to about twelve digits. Writes
+    ``lambdas_tried``: each fit's lambda and error, and last the one that ``is_best``.
     """
     output = output_folder(spark, output_dir, "approx_best_lambda", data_dir)
 
     def search() -> DataFrame:
         trial = train_test_trial(study_rows(spark, data_dir, split_dir))
-        return tuning.curve_table(spark, tuning.search_coarse_to_fine(trial)).drop("lambda_no")
+        tried, best = tuning.search_by_interpolation(trial)
+        listed = [*(it for it in tried if it is not best), best]
+        rows = [(it.shrinkage.penalty, it.rmse, it is best) for it in listed]
+        return local_table(spark, rows, "lambda_value DOUBLE, rmse DOUBLE, is_best BOOLEAN")
 
     report = stored_table(output, "lambdas_tried", search)
     return report.where("is_best").drop("is_best")

@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.functions.ratings import fold_number
 from halfstar.models import joint
-from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage
+from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, STUDY_DAMPED_TERMS, Shrinkage
 from halfstar.models.evaluation import bootstrap_rmse
 from halfstar.models.grid import score_grid
 from halfstar.models.grid_context import BAND, ContextProblem
@@ -20,14 +20,17 @@ from tests import brute_force
 from tests.support import assert_same_rows, plan_of, run_sql
 
 
-def test_the_quick_search_finds_the_minimum_of_the_full_sweep(spark, sample_dir, output):
-    sweep = run_sql(tuning_sql.ERROR_PER_LAMBDA, sample_dir).to_pandas().set_index("lambda_value")
-    found = tuning.approx_best_lambda(spark, sample_dir, output.path)
-    assert_same_rows(found, [(sweep.rmse.idxmin(), sweep.rmse.min())])
+def test_the_quick_search_finds_the_minimum_of_the_full_sweep(spark, any_dir, output):
+    sweep = run_sql(tuning_sql.ERROR_PER_LAMBDA, any_dir).to_pandas().set_index("lambda_value")
+    found = tuning.approx_best_lambda(spark, any_dir, output.path)
+    assert_same_rows(found, [(sweep.rmse.idxmin(), sweep.rmse.min())], tolerance=1e-12)
 
-    tried = output.read("lambdas_tried").toPandas()
+    tried, parts = output.read("lambdas_tried").collect(), brute_force.study_parts(any_dir)
     assert len(tried) <= 30
-    assert tried.rmse.tolist() == pytest.approx(sweep.rmse[tried.lambda_value].tolist(), abs=1e-9)
+    for penalty, error, _ in tried:
+        penalties, test = dict.fromkeys(ALL_TERMS, penalty), parts["test"]
+        predicted = brute_force.predict(parts["train"], test, penalties, STUDY_DAMPED_TERMS)
+        assert abs(error - brute_force.root_mean_square(predicted - test.rating)) < 1e-9
 
 
 def test_tuning_in_turn_takes_the_same_path_as_refitting(spark, sample_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.models.grid import score_grid
 from halfstar.models.neighbourhood import predict_with_neighbours
-from halfstar.models.tuning import MIXED_GRID, search_coarse_to_fine
+from halfstar.models.tuning import MIXED_GRID, search_by_interpolation
 from halfstar.models.user_blocks import train_test_trial
 from halfstar.operators.joins import Side, repeated_lookups
 from halfstar.operators.sparse import blocked_matrix
@@ -49,7 +49,7 @@ def test_the_quick_search_shuffles_the_ratings_once(spark, data_dir):
     with measured(spark) as sweep:
         score_grid(trial, MIXED_GRID)
     with measured(spark) as search:
-        search_coarse_to_fine(trial)
+        search_by_interpolation(trial)
     assert N_RATINGS < search["shuffled"] < 1.01 * sweep["shuffled"]
 
 
