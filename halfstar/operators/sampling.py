@@ -8,13 +8,14 @@ from fractions import Fraction
 from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS, STEPS, pair_digest
 from halfstar.operators.copies import number_copies
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import Located, SortedValues
+from halfstar.session import observed
 from halfstar.sources.workspace import materialize, materialize_measured
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -230,14 +231,12 @@ def _cuts_within(
         counts = (F.count_if(condition & (F.col("stratum") == no)) for no in sizes)
         return F.array(*counts).alias(name)
 
-    passing = Observation()
-    counted = keyed.where(in_zones & (start <= high)).observe(
-        passing, per_stratum(start < low, "before"), per_stratum(start >= low, "inside")
-    )
+    sides = per_stratum(start < low, "before"), per_stratum(start >= low, "inside")
+    counted, results = observed(keyed.where(in_zones & (start <= high)), *sides)
     digested = counted.where(start >= low).withColumn("digest", F.expr(pair_digest(draw.seed)))
     order = dict.fromkeys(["stratum", "digest", *TIE_BREAKS, *keyed.columns])
     inside = materialize(digested).groupBy(*order).agg(F.count("*").alias("copies"))
-    by_row, counts = SortedValues(inside), passing.get
+    by_row, counts = SortedValues(inside), results()
 
     cuts, rows_before = {}, 0
     for (no, size), n_before, n_inside in zip(sizes.items(), counts["before"], counts["inside"]):

@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Thread
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
+OBSERVATION_SECONDS = 60
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,6 +58,25 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def observed(
+    rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """The same rows, and a function that gives their named aggregates once they have been written.
+
+    The figures come with that write, by way of Spark's listener bus. A busy bus may drop them, and
+    they are then computed by a query of their own.
+    """
+    observation, figures = Observation(), {}
+
+    def results() -> dict[str, Any]:
+        waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_SECONDS)
+        return figures or rows.agg(*aggregates).first().asDict()
+
+    return rows.observe(observation, *aggregates), results
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

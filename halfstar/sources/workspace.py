@@ -8,10 +8,10 @@ from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.session import concurrently
+from halfstar.session import concurrently, observed
 from halfstar.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,10 +61,9 @@ def materialize_measured(
     **figures: str,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a table, and take the named SQL aggregates of its rows in the same pass."""
-    observation = Observation()
     aggregates = [F.expr(figure).alias(name) for name, figure in figures.items()]
-    stored = store(table.observe(observation, *aggregates), *partition_by)
-    return stored, observation.get
+    watched, results = observed(table, *aggregates)
+    return store(watched, *partition_by), results()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
