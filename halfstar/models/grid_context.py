@@ -2,7 +2,7 @@
 
 A term's effects need the residual total of each of its keys. What an earlier term takes off that
 total is its effects times how often their keys occur together with this one. That is a join and a
-sum, so one query fits all terms for all settings, without leaving the JVM.
+sum, so a term costs one aggregation for all settings, without leaving the JVM.
 
 A row carries a band of sixteen settings in arrays. Its sums are thus few enough to be compiled into
 one loop, and the same code serves a grid of any size.
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double_array
 from halfstar.models.bias import ID_TERMS, Shrinkage
+from halfstar.operators.joins import fits_broadcast
 from halfstar.operators.vectors import elementwise
+from halfstar.sources.workspace import materialize
 
 BAND = 16
 
@@ -73,7 +75,9 @@ class ContextProblem:
             if effects:
                 taken_off = (self._taken_off(term, *earlier) for earlier in effects.items())
                 totals = _add_up(term, totals, *taken_off)
-            effects[term] = totals.withColumn("effect", self._effect(term))
+            fitted = totals.withColumn("effect", self._effect(term))
+            is_summed_and_reused = effects and term != self.context[-1]
+            effects[term] = materialize(fitted) if is_summed_and_reused else fitted
             parts.append(effects[term].selectExpr("fold", "band", f"'{term}'", change))
         by_term = reduce(DataFrame.union, parts).groupBy("fold", "band", "term")
         return by_term.agg(elementwise("sum(change[{i}])", BAND).alias("change"))
@@ -97,11 +101,16 @@ class ContextProblem:
         )
 
     def _taken_off(self, term: str, earlier: str, effects: DataFrame) -> DataFrame:
-        """For each key, the earlier effects that it meets, weighted by minus how often it does."""
+        """For each key, the earlier effects that it meets, weighted by minus how often it does.
+
+        No key of this join is hot: it meets each key of the other term at most once per fold.
+        """
         together = self.pair_counts.where(F.col("pair") == f"{earlier} {term}").selectExpr(
             term, f"{earlier} AS met", "fold AS own_fold", "double(-n_ratings) AS times"
         )
-        return together.join(effects.drop(term), F.expr(f"met <=> {earlier}")).selectExpr(
+        known = effects.select("fold", "band", earlier, "effect")
+        known = F.broadcast(known) if fits_broadcast(self.totals) else known.hint("merge")
+        return together.join(known, F.expr(f"met <=> {earlier}")).selectExpr(
             *("fold", "band", term, "0D", "0D", "effect", "effect"),
             *("IF(own_fold = fold, 0D, times)", "IF(own_fold = fold, times, 0D)"),
         )
