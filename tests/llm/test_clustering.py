@@ -1,6 +1,7 @@
 """Clustering with heap-ordered bounds, against comparing every vector in every step."""
 
 import math
+from contextlib import closing
 from hashlib import sha256
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from halfstar.llm import gap_heaps, queries
 from halfstar.llm.clustering import cluster_points, first_centroids, quantize
 from halfstar.session import local_table
 from tests.llm.samples import no_rows
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, measured, rows_of, table_rows
 
 POINT_SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
@@ -61,6 +62,17 @@ def test_separate_clusters_leave_most_vectors_in_their_heaps(spark):
     assert found.n_scanned[-1] < 150
 
 
+def test_a_pop_reads_only_the_fronts_of_the_heaps(spark):
+    columns = ("int(id % 2) cluster", "1D + id div 2 AS key", "array(id) vector", "true has_moved")
+    with closing(gap_heaps.GapHeaps(n_clusters=2)) as heaps:
+        heaps.push(spark.range(0, 600_000, 1, 1).selectExpr(*columns))
+        with measured(spark) as work:
+            popped = heaps.pop_expired(np.array([100.0, 1_000.0])).toPandas()
+    keys = popped.groupby("cluster")["key"]
+    assert keys.size().tolist() == keys.max().tolist() == [100, 1_000]
+    assert work["read"] < 0.15 * 600_000
+
+
 def test_ties_copies_and_empty_clusters_follow_the_rules(spark, monkeypatch):
     """A coarse grid has many ties, and a centroid that repeats another starts without vectors."""
     monkeypatch.setattr(gap_heaps, "MAX_PUSHED_RANGES", 3)
