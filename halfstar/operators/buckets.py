@@ -56,7 +56,10 @@ def store_in_buckets(
 
 
 def read_buckets(stored: Folder) -> DataFrame:
-    """A table of :func:`store_in_buckets`. Its layout holds while :func:`bucket_columns` stay."""
+    """A table of :func:`store_in_buckets`. Its layout holds while :func:`bucket_columns` stay.
+
+    Their salts fit only this table's keys, so drop them before changing the key or adding rows.
+    """
     spark, layout = stored.spark, stored.read_json(LAYOUT_FILE)
     (key,) = layout["saltings"][0]["keys"]
     location = stored.qualified_path().replace("\\", "\\\\").replace("'", "\\'")
