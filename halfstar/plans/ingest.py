@@ -1,8 +1,9 @@
 """Loading raw text files and zip archives.
 
 The jobs with an ``input_dir`` or two read folders of files. The others run those loaders over the
-deliveries that the service has archived in its tables. No rerun returns stale rows: a loader either
-takes in what has changed, or refuses an output folder that was filled from other files.
+deliveries that the service has archived in its tables. A loader either takes in what has changed,
+or refuses an output folder that was filled from other files. Staging and extraction keep each file
+as they first found it sound; ``staging_status`` tells which have changed since.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.profile import null_counts
 from halfstar.session import concurrently
 from halfstar.sources.archives import (
+    ARCHIVE_LINE_SCHEMA,
     MOVIES_MEMBER,
     RATINGS_MEMBER,
     Members,
@@ -40,9 +42,9 @@ from halfstar.sources.replay import (
     restored_archive_id,
     restored_file_digest,
 )
-from halfstar.sources.staging import stage_archives, stage_ratings
+from halfstar.sources.staging import file_states, stage_archives, stage_ratings
 from halfstar.sources.tables import read_table, table_path
-from halfstar.sources.workspace import materialize, output_folder
+from halfstar.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def load_ratings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -130,7 +132,8 @@ def extract_archives(
     """Extract the rating and catalogue lines of the zip files that are not extracted yet.
 
     Writes batches to ``extracted``; each has the lines, every archive's status, and a list of the
-    damaged archives. Returns all lines extracted so far.
+    damaged archives. One of those is tried again when it has been downloaded anew. Returns all
+    lines extracted so far.
     """
     members = Members((ratings_member,), (movies_member,))
     output = output_folder(spark, output_dir, "extract_archives", input_dir, members)
@@ -145,7 +148,39 @@ def check_archive_files(
 ) -> DataFrame:
     """Give each zip file of a folder its status, line counts and damage, without extracting it."""
     members = Members((ratings_member,), (movies_member,))
-    return check_archives(list_files(spark, input_dir), members).report()
+    return check_archives(list_files(spark, input_dir), members, copy=False).report()
+
+
+def salvage_archive_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    ratings_member: str = RATINGS_MEMBER,
+    movies_member: str = MOVIES_MEMBER,
+) -> DataFrame:
+    """Save the lines that extraction leaves out although their checksum vouches for them.
+
+    Those are the whole members of a download that is cut short, and the sound ones beside a broken
+    one. No part of a broken member is returned. Writes ``salvaged``.
+    """
+    members, downloads = Members((ratings_member,), (movies_member,)), list_files(spark, input_dir)
+    output = output_folder(spark, output_dir, "salvage", downloads.fingerprint, members)
+    if output.has_table("salvaged"):
+        return output.read("salvaged", ARCHIVE_LINE_SCHEMA)
+    with scratch_scope(spark):
+        checked = check_archives(downloads, members, recover=True)
+        return output.write("salvaged", checked.salvaged_lines())
+
+
+def staging_status(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Tell which files are staged, open, damaged, changed since they were staged, or gone.
+
+    The folders are those of ``load_new_rating_files`` or ``extract_archives``. No input file is
+    opened, and no output is changed.
+    """
+    output = Folder(spark, output_dir)
+    target = output / ("extracted" if (output / "extracted").exists() else "staged")
+    return file_states(list_files(spark, input_dir), target)
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,6 +232,16 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lines.select(archive_id, "member", "line_no", "line")
 
 
+def salvage_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extract the sound members of the damaged downloads, which ``unpack_archives`` leaves out."""
+    output = output_folder(spark, output_dir)
+    lines = salvage_archive_files(spark, restore_archives(data_dir, output), output.path)
+    archive_id = restored_archive_id("file_name").alias("archive_id")
+    return lines.select(archive_id, "member", "line_no", "line")
+
+
 def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the ratings and catalogue members of the archived downloads, each checked on its own.
 
@@ -205,7 +250,7 @@ def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None =
     has one row whose ``member`` is null.
     """
     downloads = list_files(spark, restore_archives(data_dir, output_folder(spark, output_dir)))
-    return check_archives(downloads).members.select(
+    return check_archives(downloads, copy=False).members.select(
         restored_archive_id("file_name").alias("archive_id"),
         *("member", "packed_bytes", "n_bytes", "n_lines"),
         F.isnotnull("damage").alias("is_damaged"),

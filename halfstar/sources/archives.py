@@ -3,11 +3,13 @@
 Spark has no zip reader, so tasks open the archives with ``zipfile``, by ranged reads:
 
 1. They read only the directory at each archive's end. That gives a table of members.
-2. The members are dealt out, a large one to a task of its own, and read once to their checksums.
-   That gives their lines' count, and the places where they can be cut into slices.
-3. The slices of the sound archives are dealt out and turned into numbered lines.
+2. The members are dealt out and read once to their checksums. That gives their lines' count, and
+   the places where they can be cut into slices. A large uncompressed member is read by many tasks,
+   whose shares of the checksum Spark adds up. A large compressed one can only be inflated from its
+   start, so its task leaves a copy of each slice in the shared scratch folder.
+3. The slices are dealt out, to any number of tasks, and turned into numbered lines.
 
-A task holds a few megabytes at a time, never an archive or a member, and ZIP64 lifts the limits on
+A task holds one slice at most, never an archive or a large member, and ZIP64 lifts the limits on
 their sizes. A failure of the storage fails its task; it is never taken for damage.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, BinaryIO, NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.sources.checksums import crc_share
 from halfstar.sources.listing import Listing, share_out
-from halfstar.sources.storage import Storage, StorageError, line_blocks, records, split_lines
-from halfstar.sources.workspace import materialize_measured
+from halfstar.sources.recovery import RecoveredArchive
+from halfstar.sources.storage import (
+    Storage,
+    StorageError,
+    has_ranged_reads,
+    line_blocks,
+    records,
+    require_ranged_reads,
+    split_lines,
+)
+from halfstar.sources.workspace import materialize_measured, scratch_folder
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
@@ -37,24 +50,31 @@ OK, INCOMPLETE, DAMAGED = "ok", "incomplete", "damaged"
 ARCHIVE_LINE_SCHEMA = "file_name STRING, member STRING, line_no BIGINT, line STRING"
 
 SLICE_BYTES = 32 << 20
-# The task for a slice of a compressed member must inflate all that lies before it. That is many
-# times faster than making rows of it, but it limits how many slices pay.
-MAX_COMPRESSED_SLICES = 16
-
-_SLICE = pa.struct({"start": pa.int64(), "length": pa.int64(), "first_line_no": pa.int64()})
+COPY_CODEC = "lz4"
+
+type Archive = zipfile.ZipFile | RecoveredArchive
+
+_MEMBER = {
+    "file_name": pa.string(),
+    "size": pa.int64(),
+    "modified": pa.int64(),
+    "member": pa.string(),
+    "is_recovered": pa.bool_(),
+}
+_FIGURES = {"n_bytes": pa.int64(), "n_lines": pa.int64(), "damage": pa.string()}
+# A slice has the lines that start within ``length`` bytes from its ``start``.
+_SPAN = {"start": pa.int64(), "length": pa.int64()}
+_SLICE = pa.struct({**_SPAN, "first_line_no": pa.int64(), "copy": pa.string()})
 _MEMBER_ROWS = pa.schema(
-    {
-        "file_name": pa.string(),
-        "size": pa.int64(),
-        "modified": pa.int64(),
-        "member": pa.string(),
-        "packed_bytes": pa.int64(),
-        "n_bytes": pa.int64(),
-        "n_lines": pa.int64(),
-        "damage": pa.string(),
-        "slices": pa.list_(_SLICE),
-    }
+    {**_MEMBER, "packed_bytes": pa.int64(), **_FIGURES, "slices": pa.list_(_SLICE)}
 )
+_RANGE_ROWS = pa.schema({**_MEMBER, **_FIGURES, **_SPAN, "offset": pa.int64(), "crc": pa.int64()})
+
+_AWAITS_RANGES = "n_bytes IS NOT NULL AND slices IS NULL"
+_TOTALS = {
+    "n_slices": "coalesce(sum(array_size(slices)), 0)",
+    "n_bytes": "coalesce(sum(n_bytes), 0)",
+}
 
 
 class Members(NamedTuple):
@@ -63,7 +83,7 @@ class Members(NamedTuple):
     ratings: tuple[str, ...] = (RATINGS_MEMBER,)
     movies: tuple[str, ...] = (MOVIES_MEMBER,)
 
-    def found_in(self, archive: zipfile.ZipFile) -> list[str]:
+    def found_in(self, archive: Archive) -> list[str]:
         return sorted({*self.ratings, *self.movies}.intersection(archive.namelist()))
 
 
@@ -72,13 +92,14 @@ class CheckedArchives:
     """The zip files of a listing, with a stored row for each of their wanted ``members``.
 
     A row has the member's ``packed_bytes``, ``n_bytes`` and ``n_lines``, or else the ``damage``
-    that was found. An archive without a readable directory or a wanted member has one row, whose
-    ``member`` is null.
+    that was found. An archive without a readable directory or a wanted member has a row whose
+    ``member`` is null. A member that was found without the directory ``is_recovered``.
     """
 
     listing: Listing
     wanted: Members
     members: DataFrame
+    copies_uri: str | None
     n_slices: int
     n_bytes: int
 
@@ -97,29 +118,46 @@ class CheckedArchives:
 
         Lines end at LF or CRLF, and bytes that are not UTF-8 become U+FFFD.
         """
+        return self._lines_where("n_damaged = 0")
+
+    def salvaged_lines(self) -> DataFrame:
+        """The lines of those members of damaged archives that are whole and pass their checksum."""
+        return self._lines_where("n_damaged > 0")
+
+    def _lines_where(self, condition: str) -> DataFrame:
         n_damaged = F.count("damage").over(Window.partitionBy("file_name"))
-        slices = (
-            self.members.withColumn("n_damaged", n_damaged)
-            .where("n_damaged = 0")
-            .select(*self.listing.files.columns, "member", F.inline("slices"))
-        )
-        dealt = share_out(slices, self.n_slices, self.n_bytes)
-        return dealt.mapInArrow(partial(_unpack, uri=self.listing.uri), ARCHIVE_LINE_SCHEMA)
+        chosen = self.members.withColumn("n_damaged", n_damaged).where(condition)
+        dealt = share_out(chosen.select(*_MEMBER, F.inline("slices")), self.n_slices, self.n_bytes)
+        unpack = partial(_unpack, uri=self.listing.uri, copies_uri=self.copies_uri)
+        return dealt.mapInArrow(unpack, ARCHIVE_LINE_SCHEMA)
 
 
-def check_archives(listing: Listing, wanted: Members = Members()) -> CheckedArchives:
-    """Find the wanted members of the listed zip files, and read each to its checksum."""
+def check_archives(
+    listing: Listing, wanted: Members = Members(), *, recover: bool = False, copy: bool = True
+) -> CheckedArchives:
+    """Find the wanted members of the listed zip files, and read each to its checksum.
+
+    To ``recover`` is to look for members also where the directory is lost. Without a ``copy`` of
+    its slices, which a mere report does not need, a compressed member is unpacked by one task.
+    """
+    require_ranged_reads(listing.uri, "zip files are read")
+    scratch_uri = scratch_folder(listing.files.sparkSession).uri()
+    copies_uri = scratch_uri if copy and has_ranged_reads(scratch_uri) else None
     schema = from_arrow_schema(_MEMBER_ROWS)
-    find = partial(_find_members, uri=listing.uri, wanted=wanted)
+    find = partial(_find_members, uri=listing.uri, wanted=wanted, recover=recover)
     found = share_out(listing.files, listing.n_files, 0).mapInArrow(find, schema)
     most_members = listing.n_files * sum(map(len, wanted))
-    check = partial(_check_members, uri=listing.uri)
+    check = partial(_check_members, uri=listing.uri, copies_uri=copies_uri)
     members, totals = materialize_measured(
         share_out(found, most_members, listing.n_bytes).mapInArrow(check, schema),
-        n_slices="coalesce(sum(array_size(slices)), 0)",
-        n_bytes="coalesce(sum(n_bytes), 0)",
+        n_ranges=f"sum(IF({_AWAITS_RANGES}, ceil(n_bytes / {SLICE_BYTES}), 0))",
+        **_TOTALS,
     )
-    return CheckedArchives(listing, wanted, members, **totals)
+    if n_ranges := totals.pop("n_ranges"):
+        shared = _checked_by_ranges(members.where(_AWAITS_RANGES), n_ranges, listing.uri)
+        checked = members.where(f"NOT ({_AWAITS_RANGES})").unionByName(shared)
+        members, totals = materialize_measured(checked, **_TOTALS)
+    return CheckedArchives(listing, wanted, members, copies_uri, **totals)
 
 
 def inspect_archives(archives: DataFrame, wanted: Members = Members()) -> DataFrame:
@@ -152,69 +190,153 @@ def _summary(counts: Column) -> dict[str, Column]:
     return {"status": status, "n_rating_lines": counts[0], "n_movie_lines": counts[1]}
 
 
+def _checked_by_ranges(members: DataFrame, n_ranges: int, uri: str) -> DataFrame:
+    """Check large uncompressed members, each range in a task, and number their slices' lines."""
+    offsets = f"explode(sequence(0L, n_bytes - 1, {SLICE_BYTES})) AS offset"
+    ranges = share_out(members.selectExpr(*_MEMBER, offsets), n_ranges, n_ranges * SLICE_BYTES)
+    checked = ranges.mapInArrow(partial(_check_ranges, uri=uri), from_arrow_schema(_RANGE_ROWS))
+    n_so_far = F.sum("n_lines").over(Window.partitionBy(*_MEMBER).orderBy("offset"))
+    numbered = checked.withColumn("first_line_no", n_so_far - F.col("n_lines") + 1)
+
+    own_slice = F.struct(*_SPAN, "first_line_no", F.lit(None).cast("string").alias("copy"))
+    damage = F.coalesce(F.min("damage"), F.when(F.bit_xor("crc") != 0, "Bad CRC-32"))
+    figures = {
+        "packed_bytes": F.sum("n_bytes"),
+        "n_bytes": F.sum("n_bytes"),
+        "n_lines": F.sum("n_lines"),
+        "slices": F.sort_array(F.collect_list(F.when(F.col("n_lines") > 0, own_slice))),
+    }
+    if_sound = (F.when(damage.isNull(), figure).alias(name) for name, figure in figures.items())
+    return numbered.groupBy(*_MEMBER).agg(damage.alias("damage"), *if_sound)
+
+
 def _find_members(
-    batches: Iterator[pa.RecordBatch], uri: str, wanted: Members
+    batches: Iterator[pa.RecordBatch], uri: str, wanted: Members, recover: bool
 ) -> Iterator[pa.RecordBatch]:
     storage = Storage(uri)
 
-    def members_of(listed: Mapping) -> list[dict]:
+    def members_of(listed: Mapping) -> Iterator[dict]:
         with storage.open(listed) as file:
             names, damage = _try_zip(file, wanted.found_in)
-        return [{**listed, "member": name, "damage": damage} for name in names or [None]]
+            recovered = wanted.found_in(RecoveredArchive(file)) if damage and recover else []
+        for name in names or [None]:
+            yield {**listed, "member": name, "is_recovered": False, "damage": damage}
+        for name in recovered:
+            yield {**listed, "member": name, "is_recovered": True}
 
     for batch in batches:
         rows = [row for listed in batch.to_pylist() for row in members_of(listed)]
         yield pa.RecordBatch.from_pylist(rows, _MEMBER_ROWS)
 
 
-def _check_members(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    storage = Storage(uri)
+def _check_members(
+    batches: Iterator[pa.RecordBatch], uri: str, copies_uri: str | None
+) -> Iterator[pa.RecordBatch]:
+    storage, copies = Storage(uri), copies_uri and Storage(copies_uri)
 
-    def checked(row: Mapping) -> Mapping:
-        if row["member"] is None:
-            return row
-        with storage.open(row) as file:
-            figures, damage = _try_zip(file, partial(_measure, member=row["member"]))
-        return {**row, **(figures or {}), "damage": damage}
+    def figures_of(archive: Archive, row: Mapping) -> dict:
+        about = archive.getinfo(row["member"])
+        is_large = SLICE_BYTES < about.file_size == about.compress_size <= row["size"]
+        if is_large and about.compress_type == zipfile.ZIP_STORED:
+            return {"n_bytes": about.file_size}
+        return _measure(archive, row["member"], copies)
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([checked(row) for row in batch.to_pylist()], _MEMBER_ROWS)
+        rows = [_with_figures(storage, row, figures_of) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _MEMBER_ROWS)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _check_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     storage = Storage(uri)
+    for batch in batches:
+        rows = [_with_figures(storage, row, _measure_range) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _RANGE_ROWS)
+
+
+def _with_figures(
+    storage: Storage, row: Mapping, measure: Callable[[Archive, Mapping], dict]
+) -> Mapping:
+    """A member's row with what ``measure`` finds in its archive, or else with its damage."""
+    if row["member"] is None:
+        return row
+    with storage.open(row) as file:
+        figures, damage = _try_zip(file, partial(measure, row=row), row["is_recovered"])
+    return {**row, **(figures or {}), "damage": damage}
+
+
+def _unpack(
+    batches: Iterator[pa.RecordBatch], uri: str, copies_uri: str | None
+) -> Iterator[pa.RecordBatch]:
+    storage, copies = Storage(uri), copies_uri and Storage(copies_uri)
+
+    def blocks_of(part: Mapping) -> Iterator[bytes]:
+        if part["copy"]:
+            packed = copies.read(part["copy"])
+            yield from line_blocks(io.BytesIO(pa.decompress(packed, part["length"], COPY_CODEC)))
+            return
+        with storage.open(part) as file:
+            stream = _archive(file, part["is_recovered"]).open(part["member"])
+            stream.seek(part["start"])
+            yield from line_blocks(stream, part["length"])
+
     for part in records(batches):
         next_line_no = part["first_line_no"]
-        with storage.open(part) as file, zipfile.ZipFile(file).open(part["member"]) as stream:
-            stream.seek(part["start"])
-            for lines in map(split_lines, line_blocks(stream, part["length"])):
-                names = {key: pa.repeat(part[key], len(lines)) for key in ("file_name", "member")}
-                numbers = np.arange(next_line_no, next_line_no + len(lines))
-                yield pa.record_batch({**names, "line_no": numbers, "line": lines})
-                next_line_no += len(lines)
-
-
-def _measure(archive: zipfile.ZipFile, member: str) -> dict:
-    """Read a member to its checksum, count its lines, and cut it between lines into slices."""
-    about, slice_bytes = archive.getinfo(member), SLICE_BYTES
-    if about.compress_type != zipfile.ZIP_STORED:
-        slice_bytes = max(slice_bytes, about.file_size / MAX_COMPRESSED_SLICES)
+        for lines in map(split_lines, blocks_of(part)):
+            names = {key: pa.repeat(part[key], len(lines)) for key in ("file_name", "member")}
+            numbers = np.arange(next_line_no, next_line_no + len(lines))
+            yield pa.record_batch({**names, "line_no": numbers, "line": lines})
+            next_line_no += len(lines)
+
+
+def _measure(archive: Archive, member: str, copies: Storage | None = None) -> dict:
+    """Read a member to its checksum, count its lines, and leave a large one's slices as copies."""
+    about = archive.getinfo(member)
     n_bytes, n_lines, slices = 0, 0, []
     with archive.open(member) as stream:
-        for block in line_blocks(stream):
-            if not slices or slices[-1]["length"] >= slice_bytes:
-                slices.append({"start": n_bytes, "length": 0, "first_line_no": n_lines + 1})
-            slices[-1]["length"] += len(block)
-            n_bytes += len(block)
-            n_lines += block.count(b"\n") + (not block.endswith(b"\n"))
+        while data := b"".join(line_blocks(stream, SLICE_BYTES)):
+            if copies and about.file_size > SLICE_BYTES:
+                span, name = {"start": n_bytes, "length": len(data)}, uuid4().hex
+                copies.write(name, pa.compress(data, COPY_CODEC))
+                slices.append({**span, "first_line_no": n_lines + 1, "copy": name})
+            n_bytes += len(data)
+            n_lines += data.count(b"\n") + (not data.endswith(b"\n"))
+    whole = [{"start": 0, "length": n_bytes, "first_line_no": 1}] if n_bytes else []
     sizes = {"packed_bytes": about.compress_size, "n_bytes": n_bytes}
-    return {**sizes, "n_lines": n_lines, "slices": slices}
+    return {**sizes, "n_lines": n_lines, "slices": slices or whole}
+
+
+def _measure_range(archive: Archive, row: Mapping) -> dict:
+    """A range's share of its member's checksum, and the lines that follow its line feeds.
+
+    The first range also has the first line, and takes off the expected checksum, so that the
+    shares of a sound member cancel.
+    """
+    about, offset = archive.getinfo(row["member"]), row["offset"]
+    end = min(offset + SLICE_BYTES, about.file_size)
+    with archive.open(row["member"]) as stream:
+        stream.seek(offset)
+        data = stream.read(end - offset)
+    is_first, is_last = offset == 0, end == about.file_size
+    start = 0 if is_first else offset + data.find(b"\n") + 1
+    return {
+        "n_bytes": len(data),
+        "n_lines": is_first + data.count(b"\n") - (is_last and data.endswith(b"\n")),
+        "start": start,
+        "length": end + 1 - start,
+        "crc": crc_share(data, about.file_size - end) ^ (about.CRC if is_first else 0),
+    }
+
+
+def _archive(file: BinaryIO, is_recovered: bool) -> Archive:
+    return RecoveredArchive(file) if is_recovered else zipfile.ZipFile(file)
 
 
-def _try_zip(file: BinaryIO, read: Callable[[zipfile.ZipFile], Any]) -> tuple[Any, str | None]:
+def _try_zip(
+    file: BinaryIO, read: Callable[[Archive], Any], is_recovered: bool = False
+) -> tuple[Any, str | None]:
     """What ``read`` makes of a zip file, or else a description of its damage."""
     try:
-        with zipfile.ZipFile(file) as archive:
+        with _archive(file, is_recovered) as archive:
             return read(archive), None
     except (MemoryError, StorageError):
         raise

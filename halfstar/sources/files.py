@@ -9,6 +9,8 @@ whether the file is compressed.
 import codecs
 import hashlib
 import io
+import math
+import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import PurePosixPath
@@ -19,14 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.integrity import content_digest
-from halfstar.sources.listing import Listing, share_out
-from halfstar.sources.storage import Storage, line_blocks, records, split_lines
+from halfstar.operators.joins import lookup
+from halfstar.sources.listing import (
+    FRAMED_NAMES,
+    IS_FRAMED,
+    Listing,
+    indexed_files,
+    scan_folder,
+    share_out,
+)
+from halfstar.sources.storage import (
+    Storage,
+    StorageError,
+    has_ranged_reads,
+    line_blocks,
+    records,
+    require_ranged_reads,
+    split_lines,
+)
 
 RANGE_BYTES = 32 << 20
 
-# Arrow's codec for each ending. Hadoop frames LZ4 and Snappy in a way that Arrow cannot read.
+# Arrow's codec for each ending.
 CODECS = {".gz": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd"}
-UNREADABLE_ENDINGS = (".lz4", ".snappy")
+LINE_END = re.compile(rb"[\r\n]")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +62,22 @@ def text_lines(listing: Listing) -> DataFrame:
     """``file_name`` and ``line`` for every line of the listed files.
 
     A large file is read by many tasks, each of which takes the lines that start in its range. A
-    compressed file can only be read from its start, and so by one task.
+    compressed file can only be read from its start, and so by one task. Stores and codecs that
+    only Hadoop knows are left to Spark's reader.
     """
+    if not has_ranged_reads(listing.uri):
+        return _scanned_lines(listing.files, listing.uri)
     read = partial(_read_ranges, uri=listing.uri)
-    return _ranges(listing).mapInArrow(read, "file_name STRING, line STRING")
+    ranges = _ranges(listing).where(~F.expr(IS_FRAMED))
+    lines = ranges.mapInArrow(read, "file_name STRING, line STRING")
+    if not listing.n_framed:
+        return lines
+    return lines.union(_scanned_lines(listing.files.where(IS_FRAMED), listing.uri, FRAMED_NAMES))
 
 
 def with_digests(listing: Listing) -> DataFrame:
     """The listed files with a 64-bit ``digest`` of their bytes, taken range by range."""
+    require_ranged_reads(listing.uri, "files are compared by content")
     digest = partial(_digest_ranges, uri=listing.uri)
     ranges = _ranges(listing)
     digested = ranges.mapInArrow(digest, f"{ranges.schema.toNullable().toDDL()}, digest BINARY")
@@ -59,6 +85,21 @@ def with_digests(listing: Listing) -> DataFrame:
     return digested.groupBy(*listing.files.columns).agg(combined)
 
 
+def _scanned_lines(files: DataFrame, uri: str, names: str = "*") -> DataFrame:
+    """The files' lines by Spark's reader, which opens no file older than the oldest of them."""
+    spark = files.sparkSession
+    lines, indexed = scan_folder(spark, "text", uri, names=names), indexed_files(spark, uri)
+    # Hadoop knows a file's time only to the millisecond.
+    version = ("file_name", "size", "modified div 1000000")
+    changed = files.where("size > 0").selectExpr(*version).subtract(indexed.selectExpr(*version))
+    if file := changed.first():
+        raise StorageError(f"{file.file_name} has changed since it was listed")
+    oldest = files.selectExpr("coalesce(min(modified) div 1000000, 0)").first()[0]
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(oldest))
+    listed = lookup(lines.where(is_recent).select("file_name", "value"), files, "file_name")
+    return listed.where("size IS NOT NULL").selectExpr("file_name", "make_valid_utf8(value) line")
+
+
 def _ranges(listing: Listing) -> DataFrame:
     """The files cut into ranges of ``length`` bytes from a ``start``, dealt to their tasks."""
     starts = f"explode(sequence(0L, greatest(size - 1, 0), {RANGE_BYTES})) AS start"
@@ -81,15 +122,25 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 
 def _blocks_of(file: BinaryIO, part: Mapping) -> Iterator[bytes]:
     start, ending = part["start"], PurePosixPath(part["file_name"]).suffix
-    if ending in UNREADABLE_ENDINGS:
-        raise ValueError(f"{part['file_name']} must be compressed as one of {[*CODECS]}")
     if ending not in CODECS:
         if start > 0:
             file.seek(start - 1)
-            file.readline(part["length"] + 1)
-        yield from line_blocks(file, start + part["length"] - file.tell())
+            _rest_of_line(file, file.read(1), part["length"])
+        yield from line_blocks(file, start + part["length"] - file.tell(), _rest_of_line)
     elif start == 0:
-        yield from line_blocks(io.BufferedReader(pa.CompressedInputStream(file, CODECS[ending])))
+        unpacked = io.BufferedReader(pa.CompressedInputStream(file, CODECS[ending]))
+        yield from line_blocks(unpacked, rest_of_line=_rest_of_line)
+
+
+def _rest_of_line(stream: io.BufferedReader, last: bytes, limit: float = math.inf) -> bytes:
+    """Read on from the byte ``last`` to behind LF, CRLF or CR, but give up beyond ``limit``."""
+    rest = bytearray(last)
+    while not LINE_END.match(rest[-1:]) and len(rest) <= limit and (ahead := stream.peek()):
+        end = LINE_END.search(ahead)
+        rest += stream.read(end.end() if end else len(ahead))
+    if rest.endswith(b"\r") and stream.peek().startswith(b"\n"):
+        rest += stream.read(1)
+    return bytes(rest[1:])
 
 
 def _digest_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

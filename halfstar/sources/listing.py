@@ -1,7 +1,8 @@
 """The files below a folder as a table, which executors make and work through.
 
 No file name passes through the submitting machine. What is new or changed is found by joins, and
-tasks open the files whose rows they are dealt.
+tasks open the files whose rows they are dealt. The exception is a store that only Hadoop reaches,
+such as ``viewfs``. There Spark's own file index makes the table, and leaves out empty files.
 """
 
 import math
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import with_position
 from halfstar.sources.folder import Folder
-from halfstar.sources.storage import Storage, records
+from halfstar.sources.storage import Storage, has_ranged_reads, records
 from halfstar.sources.workspace import materialize_measured
 
 # A file's name below the folder, its bytes, and the nanoseconds since 1970 of its last change.
@@ -35,8 +36,13 @@ OPEN_BYTES = 16 << 10
 # The names that Spark's own readers pass over: hidden files, markers and unfinished copies.
 HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 
+# Hadoop frames LZ4 and Snappy in a way of its own, which only Spark's readers undo.
+FRAMED_NAMES = "*.{lz4,snappy}"
+IS_FRAMED = "file_name LIKE ANY ('%.lz4', '%.snappy')"
+
 _TOTALS = {
     "n_files": "count(size)",
+    "n_framed": f"count_if(size > 0 AND {IS_FRAMED})",
     "n_bytes": "coalesce(sum(size), 0)",
     "checksum": "coalesce(sum(CAST(nvl2(size, xxhash64(file_name, size, modified), 0)"
     " AS DECIMAL(28, 0))), 0)",
@@ -50,6 +56,7 @@ class Listing:
     uri: str
     files: DataFrame
     n_files: int
+    n_framed: int
     n_bytes: int
     checksum: int
 
@@ -86,6 +93,9 @@ def list_files(spark: SparkSession, path: str) -> Listing:
     if not location.exists():
         raise FileNotFoundError(f"{path} does not exist")
     uri, start = location.uri().rsplit("/", 1) if location.is_file() else (location.uri(), "")
+    if not has_ranged_reads(uri):
+        stored, totals = materialize_measured(indexed_files(spark, uri, start), **_TOTALS)
+        return Listing(uri, stored, **totals)
     walk = partial(_walk, uri=uri)
     unopened = spark.range(0, 1, numPartitions=1).select(F.lit(unquote(start)).alias("file_name"))
     passes, totals, n_unopened = [], Counter(), 1
@@ -101,6 +111,25 @@ def list_files(spark: SparkSession, path: str) -> Listing:
     return Listing(uri, reduce(DataFrame.union, passes), **totals)
 
 
+def scan_folder(
+    spark: SparkSession, file_format: str, uri: str, start: str = "", names: str = "*"
+) -> DataFrame:
+    """Spark's scan of the files whose ``names`` match, with their ``file_name`` below ``uri``."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(f"{uri}/{start}"))
+    rows = spark.read.load(escaped, file_format, recursiveFileLookup=True, pathGlobFilter=names)
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    folder = unquote(urlsplit(uri).path).rstrip("/")
+    return rows.select("*", "_metadata", F.substr(path, F.lit(len(folder) + 2)).alias("file_name"))
+
+
+def indexed_files(spark: SparkSession, uri: str, start: str = "") -> DataFrame:
+    """The files that Spark's readers find at or below ``start``, none of which is opened."""
+    return scan_folder(spark, "binaryFile", uri, start).selectExpr(
+        "file_name", "length AS size", "1000 * unix_micros(modificationTime) AS modified"
+    )
+
+
 def share_out(work: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
     """Deal ``n_rows`` pieces of work, which read ``n_bytes`` in all, evenly to enough tasks."""
     by_size = math.ceil((n_bytes + n_rows * OPEN_BYTES) / TASK_BYTES)

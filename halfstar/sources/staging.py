@@ -11,7 +11,7 @@ from halfstar.sources.archives import ARCHIVE_LINE_SCHEMA, DAMAGED, Members, che
 from halfstar.sources.delimited import parse_lines
 from halfstar.sources.files import text_lines
 from halfstar.sources.folder import Folder
-from halfstar.sources.listing import Listing
+from halfstar.sources.listing import FILE_SCHEMA, Listing
 from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.sources.workspace import scratch_scope
 
@@ -21,9 +21,11 @@ BYTES_PER_BATCH = 1 << 40
 # A slice of a huge member has one task, but with its lines in several files many can parse them.
 LINES_PER_FILE = 2_000_000
 NAME_SCHEMA = "file_name STRING"
+LEDGER_SCHEMA = f"{FILE_SCHEMA}, status STRING"
 
 # Takes the listing of some files and a batch folder. Writes there the converted ``rows``, a
-# ``ledger`` with one row per file, and any further reports.
+# ``ledger`` with one row per file, and any further reports. A file whose ``status`` in the ledger
+# is 'damaged' must have given no rows.
 type BatchWriter = Callable[[Listing, Folder], None]
 
 
@@ -39,12 +41,11 @@ def stage_files(
 
     Files are staged in batches. One rename publishes a batch's rows together with the ledger of
     the files they came from. A stop thus loses at most the open batch, whose files are in no
-    ledger and are staged again. The open work is the anti-join of the listing with the ledgers,
-    and files that are staged already are not opened.
+    ledger and are staged again. The open work comes from a join of the listing with the ledgers,
+    :func:`file_states`, and files that are staged already are not opened.
     """
     if target.names():
-        staged = target.read("batch-*/ledger", NAME_SCHEMA)
-        listing = listing.narrowed(listing.files.join(staged, "file_name", "anti"))
+        listing = listing.narrowed(file_states(listing, target).where("state = 'open'"))
     for files in listing.in_batches(files_per_batch, bytes_per_batch):
         with scratch_scope(target.spark), target.publishing(f"batch-{uuid4().hex}") as batch:
             write_batch(files, batch)
@@ -53,6 +54,32 @@ def stage_files(
     return target.read("batch-*/rows", schema)
 
 
+def file_states(listing: Listing, target: Folder) -> DataFrame:
+    """Every file that is listed or in a ledger of ``target``, with its ``state``.
+
+    A file is 'staged', 'changed' since it was staged, 'gone' from the listing, known to be
+    'damaged', or still 'open'. A damaged file gave no rows, so it is open again once its size or
+    time is new, as when a broken download has been repeated.
+    """
+    ledger = local_table(target.spark, [], LEDGER_SCHEMA)
+    if target.names():
+        ledger = target.read("batch-*/ledger", LEDGER_SCHEMA)
+    version, is_damaged = F.struct("size", "modified"), F.col("status").eqNullSafe(DAMAGED)
+    versions = ledger.groupBy("file_name").agg(
+        F.collect_set(F.when(~is_damaged, version)).alias("staged"),
+        F.collect_set(F.when(is_damaged, version)).alias("damaged"),
+    )
+    state = (
+        F.when(F.isnull("size"), "gone")
+        .when(F.array_contains("staged", version), "staged")
+        .when(F.array_size("staged") > 0, "changed")
+        .when(F.array_contains("damaged", version), DAMAGED)
+        .otherwise("open")
+    )
+    files = listing.files
+    return files.join(versions, "file_name", "full").select(*files.columns, state.alias("state"))
+
+
 def stage_ratings(listing: Listing, target: Folder) -> DataFrame:
     """Stage rating files as typed rows with their ``file_name``."""
 

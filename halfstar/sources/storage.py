@@ -3,7 +3,7 @@
 import io
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -14,12 +14,24 @@ import pyarrow.fs
 BLOCK_BYTES = 4 << 20
 # Small reads, such as those of headers, are served from one request of this size.
 READ_AHEAD_BYTES = 1 << 16
+# The URI schemes of the stores that Arrow reaches.
+RANGED_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
 
 
 class StorageError(RuntimeError):
     """A file could not be read as it was listed, which says nothing about its content."""
 
 
+def has_ranged_reads(uri: str) -> bool:
+    """Whether tasks can open a store's files themselves; others are left to Spark's readers."""
+    return uri.partition(":")[0] in RANGED_SCHEMES
+
+
+def require_ranged_reads(uri: str, purpose: str) -> None:
+    if not has_ranged_reads(uri):
+        raise ValueError(f"{purpose} only in stores of the kinds {RANGED_SCHEMES}, not in {uri}")
+
+
 class Storage:
     """The files below a folder's URI, by their names relative to it."""
 
@@ -50,9 +62,17 @@ class Storage:
     def write(self, name: str, content: bytes | pa.Buffer) -> None:
         """Write a file. It has a hidden name until it is whole, so a retried task is harmless."""
         unfinished = f"{self._prefix}.{uuid4().hex}"
-        with self._files.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
-        self._files.move(unfinished, self._prefix + name)
+        try:
+            with self._files.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(content)
+            self._files.move(unfinished, self._prefix + name)
+        except OSError as error:
+            raise StorageError(f"could not write {name}") from error
+
+    def read(self, name: str) -> pa.Buffer:
+        """All of a file that a task has written."""
+        with self._files.open_input_file(self._prefix + name) as file:
+            return file.read_buffer()
 
 
 class _RangedFile(io.RawIOBase):
@@ -95,11 +115,19 @@ def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def line_blocks(stream: BinaryIO, n_bytes: float = math.inf) -> Iterator[bytes]:
+def up_to_line_feed(stream: BinaryIO, last: bytes) -> bytes:
+    """What is left of the line whose ``last`` byte so far has just been read."""
+    return b"" if last == b"\n" else stream.readline()
+
+
+def line_blocks(
+    stream: BinaryIO,
+    n_bytes: float = math.inf,
+    rest_of_line: Callable[[BinaryIO, bytes], bytes] = up_to_line_feed,
+) -> Iterator[bytes]:
     """The lines that start within the next ``n_bytes``, a few megabytes of whole ones at a time."""
     while n_bytes > 0 and (block := stream.read(min(BLOCK_BYTES, n_bytes))):
-        if not block.endswith(b"\n"):
-            block += stream.readline()
+        block += rest_of_line(stream, block[-1:])
         n_bytes -= len(block)
         yield block
 

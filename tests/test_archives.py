@@ -3,18 +3,24 @@
 import io
 import os
 import zipfile
+import zlib
+from functools import reduce
+from operator import xor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.plans import ingest
 from halfstar.sources import archives, listing, storage
 from halfstar.sources.archives import MEMBERS, MOVIES_MEMBER, RATINGS_MEMBER, check_archives
+from halfstar.sources.checksums import crc_share
 from halfstar.sources.listing import list_files
 from halfstar.sources.storage import StorageError
-from tests.support import assert_same_rows, rows_of, table_rows, zip_bytes
+from tests.support import assert_same_rows, files_below, rows_of, table_rows, zip_bytes
 
 
 class CountedSource:
@@ -77,20 +83,98 @@ def test_no_corruption_fails_a_check_or_lets_wrong_lines_through(spark, tmp_path
     assert set(promised) == {0, 1, 20, 21}
 
 
-@pytest.mark.parametrize(
-    ("compression", "n_slices"), [(zipfile.ZIP_STORED, 20), (zipfile.ZIP_DEFLATED, 4)]
-)
-def test_many_tasks_share_a_large_member(spark, tmp_path, monkeypatch, compression, n_slices):
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_many_tasks_share_a_large_member(spark, tmp_path, monkeypatch, compression):
     monkeypatch.setattr(storage, "BLOCK_BYTES", 100)
     monkeypatch.setattr(archives, "SLICE_BYTES", 1_000)
-    monkeypatch.setattr(archives, "MAX_COMPRESSED_SLICES", 4)
     monkeypatch.setattr(listing, "TASK_BYTES", 1_000)
     lines = [f"{no:09d}" for no in range(2_000)]
     (tmp_path / "a.zip").write_bytes(zip_bytes({RATINGS_MEMBER: "\n".join(lines)}, compression))
     found = check_archives(list_files(spark, str(tmp_path))).lines()
     placed = rows_of(found.select("line_no", "line", F.spark_partition_id()))
     assert_same_rows([row[:2] for row in placed], enumerate(lines, 1))
-    assert len({row[2] for row in placed}) == n_slices
+    assert len({row[2] for row in placed}) == 20
+
+
+def test_a_large_compressed_member_is_inflated_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SLICE_BYTES", 1_000)
+    lines, download = [f"{no:09d}" for no in range(500)], tmp_path / "a.zip"
+    download.write_bytes(zip_bytes({RATINGS_MEMBER: "\n".join(lines)}))
+    listed = list_files(spark, str(tmp_path))
+    uncopied = check_archives(listed, copy=False).lines()
+    assert_same_rows(uncopied.select("line_no", "line"), enumerate(lines, 1))
+
+    checked = check_archives(listed)
+    download.write_bytes(b"")
+    assert_same_rows(checked.lines().select("line_no", "line"), enumerate(lines, 1))
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.binary(max_size=300), max_size=6))
+def test_the_shares_of_any_ranges_add_up_to_the_checksum(ranges):
+    shares = (crc_share(data, sum(map(len, ranges[no + 1 :]))) for no, data in enumerate(ranges))
+    assert reduce(xor, shares, 0) == zlib.crc32(b"".join(ranges))
+
+
+def test_a_check_by_ranges_equals_a_check_in_one_piece(spark, tmp_path, monkeypatch):
+    # Made up for the test: members whose lines end all around the ranges' borders, and one with
+    # each of its bytes in turn flipped.
+    text = "ab\n\n\ncdef\r\n" + "x" * 23 + "\ng\nhijk\n\n"
+    for length in range(len(text) + 1):
+        content = zip_bytes({RATINGS_MEMBER: text[:length]}, zipfile.ZIP_STORED)
+        (tmp_path / f"first-{length}").write_bytes(content)
+    for at, byte in enumerate(content):
+        (tmp_path / f"flip-{at}").write_bytes(content[:at] + bytes([byte ^ 1]) + content[at + 1 :])
+
+    def outcome() -> tuple[int, list[tuple], list[tuple]]:
+        checked = check_archives(list_files(spark, str(tmp_path)))
+        members = checked.members.withColumn("damage", F.isnotnull("damage")).drop("slices")
+        return checked.n_slices, rows_of(members), rows_of(checked.lines())
+
+    n_whole, *in_one_piece = outcome()
+    monkeypatch.setattr(archives, "SLICE_BYTES", 5)
+    n_slices, *by_ranges = outcome()
+    assert n_slices > 2 * n_whole
+    for found, expected in zip(by_ranges, in_one_piece):
+        assert_same_rows(found, expected)
+
+
+def test_a_scratch_folder_that_fails_is_not_taken_for_damage(tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SLICE_BYTES", 5)
+    copies = storage.Storage((tmp_path / "missing").as_uri())
+    file = io.BytesIO(zip_bytes({RATINGS_MEMBER: "1::2::3::4\n"}))
+    with pytest.raises(StorageError):
+        archives._try_zip(file, lambda archive: archives._measure(archive, RATINGS_MEMBER, copies))
+
+
+def test_a_broken_download_is_extracted_once_it_has_been_repeated(spark, tmp_path, output):
+    inbox, whole = tmp_path / "in", zip_bytes({RATINGS_MEMBER: "1::2::3::4", MOVIES_MEMBER: ""})
+    inbox.mkdir()
+
+    def download(**contents: bytes) -> None:
+        for name, content in contents.items():
+            (inbox / name).write_bytes(content)
+
+    def extracted() -> list[str]:
+        lines = ingest.extract_archives(spark, str(inbox), output.path)
+        return sorted(row[0] for row in rows_of(lines))
+
+    def states() -> dict[str, str]:
+        status = ingest.staging_status(spark, str(inbox), output.path)
+        return dict(rows_of(status.select("file_name", "state")))
+
+    download(a=whole, b=whole[:-9], c=whole[:-9], d=whole)
+    assert set(states().values()) == {"open"}
+    assert extracted() == ["a", "d"]
+
+    download(a=zip_bytes({RATINGS_MEMBER: "5::6::3::4\n" * 2}), b=whole)
+    (inbox / "d").unlink()
+    assert states() == {"a": "changed", "b": "open", "c": "damaged", "d": "gone"}
+    assert extracted() == ["a", "b", "d"]
+
+    written = files_below(output.path)
+    assert (extracted(), states()["b"]) == (["a", "b", "d"], "staged")
+    assert files_below(output.path) == written
 
 
 def test_blocks_split_neither_characters_nor_line_ends(spark, tmp_path, monkeypatch):

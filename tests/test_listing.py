@@ -6,6 +6,7 @@ import os
 import tracemalloc
 import zlib
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ def write_files(folder: Path, contents: dict[str, bytes]) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> tuple[Path, str]:
+    """A folder, and a path to it that only Hadoop can follow."""
+    folder, table = tmp_path / "mounted", uuid4().hex
+    folder.mkdir()
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./in", folder.as_uri())
+    return folder, f"viewfs://{table}/in"
+
+
 def test_a_listing_has_every_visible_file_with_its_size_and_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "FOLDERS_PER_TASK", 1)
     deep = [f"{year}/{month}/{day}/part" for year in "ab" for month in "cde" for day in "fg"]
@@ -68,10 +78,11 @@ def test_listed_files_give_the_lines_that_spark_reads(spark, tmp_path, monkeypat
     assert_same_rows(text_lines(list_files(spark, folder)), expected)
 
 
-def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("line", [b"line\n", b"line\r", b"lin\r\n"])
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, line):
     monkeypatch.setattr(files, "RANGE_BYTES", 1_000)
     monkeypatch.setattr(listing, "TASK_BYTES", 1_000)
-    lines = text_lines(list_files(spark, write_files(tmp_path, {"large": b"line\n" * 2_000})))
+    lines = text_lines(list_files(spark, write_files(tmp_path, {"large": line * 2_000})))
     assert rows_of(lines.groupBy(F.spark_partition_id()).count().select("count")) == [(200,)] * 10
 
 
@@ -82,6 +93,51 @@ def test_a_file_that_changes_after_it_is_listed_is_not_read(spark, tmp_path):
         text_lines(listed).count()
 
 
+def test_files_in_hadoop_codecs_are_read_beside_plain_ones(spark, tmp_path):
+    folder = write_files(tmp_path / "in +%41 é", {"plain": b"7\n"})
+    for codec in ("lz4", "snappy"):
+        numbers = spark.range(0, 3, 1, 1).selectExpr("string(id)")
+        numbers.write.text(f"{folder}/{codec}", compression=codec)
+    listed = list_files(spark, folder)
+
+    def lines_of(chosen: listing.Listing):
+        return text_lines(chosen).select(F.substring_index("file_name", "/", 1), "line")
+
+    expected = [("plain", "7"), *((codec, no) for codec in ("lz4", "snappy") for no in "012")]
+    assert_same_rows(lines_of(listed), expected)
+    fewer = listed.narrowed(listed.files.where("file_name NOT LIKE 'snappy%'"))
+    assert_same_rows(lines_of(fewer), expected[:4])
+
+
+def test_a_store_that_only_hadoop_reaches_is_staged_file_by_file(spark, mounted, output):
+    folder, path = mounted
+
+    def stage() -> list[tuple]:
+        return sorted(rows_of(ingest.load_new_rating_files(spark, path, output.path)))
+
+    write_files(folder, {"day 1/a+b é": b"1::2::3::4\r\nbad"})
+    assert stage() == [("day 1/a+b é", 2, 1, 3.0)]
+    write_files(folder, {"backfill": b"1::2::5::4\n"})
+    os.utime(folder / "backfill", (1_000, 1_000))
+    assert stage() == [("backfill", 1, 1, 5.0), ("day 1/a+b é", 2, 1, 3.0)]
+    with pytest.raises(ValueError, match="zip files are read only in"):
+        ingest.check_archive_files(spark, path)
+
+
+def test_such_a_store_leaves_older_files_unread_and_notices_changes(spark, mounted):
+    folder, path = mounted
+    write_files(folder, {"old": b"line\n" * 5_000, "new": b"a\n"})
+    os.utime(folder / "old", (1_000, 1_000))
+    listed = list_files(spark, f"{path}/new")
+    with measured(spark) as work:
+        assert rows_of(text_lines(listed)) == [("new", "a")]
+    assert work["read"] < 100
+
+    write_files(folder, {"new": b"a\nb\n"})
+    with pytest.raises(storage.StorageError, match="new has changed since it was listed"):
+        text_lines(listed)
+
+
 def test_changes_are_told_by_content_or_else_by_size_and_time(spark, tmp_path):
     names = ("same", "touched", "disguised", "longer", "gone")
     before = list_files(spark, write_files(tmp_path, dict.fromkeys(names, b"old")))
