@@ -119,8 +119,9 @@ def zip_bytes(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
