@@ -11,6 +11,7 @@ block of the size that answers for it, so no run slips through.
 Each appended word makes the catchers whose blocks end in that word compare them with the newest
 words. A catch names a period, and the length of the match says which word will complete its square.
 A completed square opens a run, into which the square that each further word brings is merged.
+A catcher deep inside an open run could only catch that run again, so it sleeps until that breaks.
 
 Long suffixes are compared in constant time by rolling hashes, and each new square is then confirmed
 word by word. The work is O(n log n) for ordinary text and O(n log² n) at worst.
@@ -45,8 +46,8 @@ class RunDetector:
         self._catchers: dict[Hashable, list[int]] = {}
         # By the number of words at which its square would be complete, each caught period.
         self._due: dict[int, list[int]] = {}
-        # The start and period of the runs that reach the newest word.
-        self._open: list[tuple[int, int]] = []
+        # By the start and period of each run that reaches the newest word, its sleeping catchers.
+        self._open: dict[tuple[int, int], array] = {}
 
     def append(self, word: Hashable) -> Sequence[Run]:
         """Add a word, and return the runs that ended just before it."""
@@ -62,6 +63,8 @@ class RunDetector:
                     hopeful.append(end)
         if hopeful:
             self._advance(hopeful)
+            if self._open:
+                alive = self._still_awake(alive)
         alive.append(size)
         self._catchers[word] = alive
         if size in self._due:
@@ -74,18 +77,30 @@ class RunDetector:
         return [Run(start, len(self._words) - start, period) for start, period in self._open]
 
     def _break_runs(self, word: Hashable) -> list[Run]:
-        broken = [it for it in self._open if self._words[-it[1]] != word]
+        words = self._words
+        broken = [it for it in self._open if words[-it[1]] != word]
         for run in broken:
-            self._open.remove(run)
-        return [Run(start, len(self._words) - start, period) for start, period in broken]
+            for end in self._open.pop(run):
+                if len(words) - end < 4 * (end & -end):
+                    self._catchers[words[end - 1]].append(end)
+        return [Run(start, len(words) - start, period) for start, period in broken]
+
+    def _still_awake(self, block_ends: list[int]) -> list[int]:
+        """Put to sleep the catchers whose blocks, from now on, end in a whole period of a run.
+
+        Within that run, a whole period comes again only at multiples of its length.
+        """
+        for (start, period), sleepers in self._open.items():
+            first, last = start + period, len(self._words) - 4 * period
+            sleepers.extend([end for end in block_ends if first <= end <= last])
+            block_ends = [end for end in block_ends if not first <= end <= last]
+        return block_ends
 
     def _advance(self, block_ends: list[int]) -> None:
         size = len(self._words)
-        if self._open:
-            # A long block far inside an open run could only catch that run once more.
-            start, period = min(self._open)
-            first, last = (start + size) // 2 + 1, size - 4 * period
-            block_ends = [end for end in block_ends if not first <= end <= last]
+        for start, period in self._open:
+            # What repeats within an open run, at a multiple of its period, is that run once more.
+            block_ends = [end for end in block_ends if end <= start or (size - end) % period]
         for end in block_ends:
             period = size - end
             block = 1 << ((period + 1).bit_length() - 2)
@@ -102,7 +117,7 @@ class RunDetector:
             and not any(other <= start and shorter < period for other, shorter in self._open)
             and self._words[start:middle] == self._words[middle:]
         ):
-            self._open.append((start, period))
+            self._open[start, period] = array("q")
 
     def _longest_suffix(self, end: int, block: int) -> int:
         """How many words before ``end`` equal the newest, given that one block does but not two."""
