@@ -10,9 +10,10 @@ import pytest
 
 from halfstar.llm import gap_heaps, queries
 from halfstar.llm.clustering import cluster_points, first_centroids, quantize
+from halfstar.llm.clustering_sql import EMBEDDING_CLUSTERS
 from halfstar.session import local_table
 from tests.llm.samples import no_rows
-from tests.support import assert_same_rows, measured, rows_of, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, measured, rows_of, table_rows
 
 POINT_SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
@@ -52,6 +53,17 @@ def test_the_embeddings_equal_plain_k_means(spark, corpus_dir):
     assert_same_rows(queries.embedding_clusters(spark, corpus_dir), expected)
 
 
+def test_the_clusters_match_their_sql_among_copies_and_odd_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(-0.01, 0.1, (300, 64))
+    vectors[::3] = vectors[0]
+    unusable = [None, [], [1.0] * 65, *([1.0] * 63 + [it] for it in (None, math.nan, math.inf))]
+    rows = enumerate([*vectors.tolist(), *unusable], -20)
+    table = local_table(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    table.coalesce(2).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_clusters(spark, str(tmp_path))
+    assert_matches_sql(found, EMBEDDING_CLUSTERS, str(tmp_path))
+
+
 def test_separate_clusters_leave_most_vectors_in_their_heaps(spark):
     random = np.random.default_rng(0)
     centres = random.normal(0, 300, (6, 8))
