@@ -159,6 +159,39 @@ def read_latest_ratings(spark: SparkSession, output_dir: str, version: int = -1)
     return UpsertTable(folder, LATEST_SCHEMA, PAIR, version=None if version < 0 else version).read()
 
 
+def read_rating_changes(spark: SparkSession, output_dir: str, since: int = 0) -> DataFrame:
+    """List the pairs whose current rating has changed ``since`` a version of the merged table.
+
+    Each has its old and its new rating and time, so that a consumer can correct its totals without
+    reading the table again. The old ones are null for a pair that was inserted, and the new ones
+    for a pair that a restore took out.
+    """
+    table = UpsertTable(Folder(spark, output_dir) / "current_ratings", LATEST_SCHEMA, PAIR)
+    fields = (f"{age}.{it} AS {age}_{it}" for age in ("old", "new") for it in ("rating", "ts"))
+    changes = table.changes_since(since).selectExpr(*PAIR, *fields)
+    return changes.where("NOT (old_rating <=> new_rating AND old_ts <=> new_ts)")
+
+
+def restore_latest_ratings(spark: SparkSession, output_dir: str, version: int) -> DataFrame:
+    """Undo the merges after a ``version``, as after a bad delivery, and list what that changes.
+
+    The restore is itself a version, so it can be undone too. It rewrites no ratings.
+    """
+    stored = UpsertTable(Folder(spark, output_dir) / "current_ratings", LATEST_SCHEMA, PAIR).stored
+    undone = stored.version
+    stored.restore(version)
+    return read_rating_changes(spark, output_dir, undone)
+
+
+def rating_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the delivered events, and give each changed pair's rating before and after."""
+    path = output_folder(spark, output_dir).path
+    upsert_latest_ratings(spark, data_dir, path)
+    return read_rating_changes(spark, path)
+
+
 def retrain_and_publish_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -42,6 +42,16 @@ FROM versions
 QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC, is_stored DESC) = 1"""
 
+CHANGED_RATINGS = f"""
+WITH {VALID}, {EVENTS},
+stored AS (SELECT user_id, movie_id, max(struct_pack(ts, rating)) AS was FROM valid GROUP BY ALL),
+delivered AS (
+    SELECT user_id, movie_id, max(struct_pack(ts, rating)) AS came FROM valid_events GROUP BY ALL)
+SELECT user_id, movie_id,
+    was.rating AS old_rating, was.ts AS old_ts, came.rating AS new_rating, came.ts AS new_ts
+FROM delivered LEFT JOIN stored USING (user_id, movie_id)
+WHERE was IS NULL OR came > was"""
+
 DENSE_CORE = f"""
 WITH RECURSIVE {VALID},
 peeled AS (

@@ -2,13 +2,20 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import unmatched_rows
+from halfstar.operators.joins import matching_rows, unmatched_rows
 from halfstar.session import local_table
 from halfstar.sources.folder import Folder
-from halfstar.sources.manifest import KEPT_VERSIONS, N_BUCKETS, ManifestTable, Part, by_bucket
+from halfstar.sources.manifest import (
+    KEPT_VERSIONS,
+    N_BUCKETS,
+    ManifestTable,
+    Part,
+    by_bucket,
+    lies_in,
+)
 
 # A low guess at a stored row's size. It decides only how large a Bloom filter is made.
 ROW_BYTES = 6
@@ -95,8 +102,33 @@ class UpsertTable:
         unchanged = unmatched_rows(base, changed_keys, sum(it.n_bytes for it in later) // ROW_BYTES)
         return unchanged.unionByName(self._newest(later))
 
+    def changes_since(self, version: int) -> DataFrame:
+        """The keys whose row has changed since a version, with its ``old`` and ``new`` values.
+
+        Either struct is null where its version lacks the key. A key can only have changed if it is
+        in a part that the two versions do not share. So the other buckets are not read, the shared
+        parts are read once, and only the rows of such keys are shuffled.
+        """
+        before, now = set(self.stored.parts_of(version)), set(self.stored.parts)
+        buckets = {part.bucket_no for part in before ^ now}
+        rows = self.stored.read_placed([it for it in before | now if it.bucket_no in buckets])
+        touched = self.stored.read(before ^ now).select(*self.keys)
+
+        def newest_outside(parts: Collection[Part]) -> Column:
+            return F.max_by(F.struct(*self._values()), F.when(~lies_in(parts), _written_in()))
+
+        by_key = matching_rows(rows, touched, match_nulls=True).groupBy(*self.keys)
+        old, new = newest_outside(now - before), newest_outside(before - now)
+        return by_key.agg(old.alias("old"), new.alias("new")).where("NOT old <=> new")
+
     def _newest(self, parts: Collection[Part]) -> DataFrame:
-        values = [name for name in self.stored.read([]).columns if name not in self.keys]
-        version = F.substring_index("write_id", "-", 1).cast("bigint")
         by_key = self.stored.read_placed(parts).groupBy(*self.keys)
-        return by_key.agg(*(F.max_by(name, version).alias(name) for name in values))
+        return by_key.agg(*(F.max_by(name, _written_in()).alias(name) for name in self._values()))
+
+    def _values(self) -> list[str]:
+        return [name for name in self.stored.read([]).columns if name not in self.keys]
+
+
+def _written_in() -> Column:
+    """The version for which a row's part was written."""
+    return F.substring_index("write_id", "-", 1).cast("bigint")

@@ -50,6 +50,7 @@ STATEMENTS = {
     upkeep.classify_feed_events: upkeep_sql.EVENT_NOVELTY,
     upkeep.append_new_ratings: upkeep_sql.APPENDED_RATINGS,
     upkeep.upsert_latest_ratings: upkeep_sql.MERGED_RATINGS,
+    upkeep.rating_change_feed: upkeep_sql.CHANGED_RATINGS,
     upkeep.backfill_latest_ratings: upkeep_sql.BACKFILLED_RATINGS,
     catalogue.parse_title_year: catalogue_sql.NAMES_AND_YEARS,
     catalogue.movie_genre_rows: catalogue_sql.GENRE_ROWS,
