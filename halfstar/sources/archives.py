@@ -52,7 +52,8 @@ ARCHIVE_LINE_SCHEMA = "file_name STRING, member STRING, line_no BIGINT, line STR
 SLICE_BYTES = 32 << 20
 COPY_CODEC = "lz4"
 
-type Archive = zipfile.ZipFile | RecoveredArchive
+# A ``type`` statement would reach the tasks as an import of this package.
+Archive = zipfile.ZipFile | RecoveredArchive
 
 _MEMBER = {
     "file_name": pa.string(),

@@ -2,6 +2,8 @@
 
 import io
 import os
+import subprocess
+import sys
 import zipfile
 import zlib
 from functools import reduce
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from halfstar.plans import ingest
@@ -139,6 +142,13 @@ def test_a_check_by_ranges_equals_a_check_in_one_piece(spark, tmp_path, monkeypa
         assert_same_rows(found, expected)
 
 
+def test_the_tasks_load_where_the_library_is_not_installed():
+    checks = [archives._check_members, archives._check_ranges]
+    tasks = [archives._find_members, *checks, archives._unpack]
+    program = "import pickle, sys; sys.modules['halfstar'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_a_scratch_folder_that_fails_is_not_taken_for_damage(tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "SLICE_BYTES", 5)
     copies = storage.Storage((tmp_path / "missing").as_uri())
