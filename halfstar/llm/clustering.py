@@ -7,8 +7,9 @@ cluster, so it is added up once per cluster instead of being taken off every gap
 whose gap it has used up are popped from their cluster's heap and compared with all centroids again.
 The result is that of comparing every vector in every step.
 
-Vectors are never shuffled, and the clusters' sums are corrected only by those that changed cluster.
-Integers make the result independent of the order of the rows and of the number of tasks.
+Vectors are never shuffled, and wait in the heaps as packed bytes. The clusters' sums are corrected
+only by those that changed cluster, which each task adds up while it scans them. Integers make the
+result independent of the order of the rows and of the number of tasks.
 """
 
 import math
@@ -21,8 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.gap_heaps import GapHeaps
+from halfstar.llm.packed_vectors import pack, unpack
+from halfstar.operators.vectors import as_lists
 from halfstar.session import local_table
 from halfstar.sources.workspace import materialize
 
@@ -34,7 +38,16 @@ NO_CLUSTER = -1
 KEY_MARGIN = 1e-9
 DISTANCES_AT_ONCE = 1 << 20
 
-ENTRY_SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>, previous INT, cluster INT, key DOUBLE"
+# A row without a key is no vector, but one task's ``change`` to a cluster's sums and count.
+RUN_SCHEMA = pa.schema(
+    {
+        "vec_id": pa.int64(),
+        "vector": pa.binary(),
+        "cluster": pa.int32(),
+        "key": pa.float64(),
+        "change": pa.list_(pa.int64()),
+    }
+)
 MEMBER_SCHEMA = "vec_id BIGINT, cluster INT, distance BIGINT"
 
 
@@ -93,48 +106,42 @@ def cluster_points(points: DataFrame, centroids: np.ndarray, n_steps: int = N_ST
     A step assigns each vector to the nearest centroid, on ties to the one with the smaller number.
     It then moves each centroid to the mean of its vectors, rounded down; one without vectors
     stays. Every row counts, repeated ones too, and an empty table has no members. Components so
-    large that a squared distance might not fit 64 bits are refused; use a smaller scale for them.
+    large that a distance or a sum might not fit 64 bits are refused; use a smaller scale for them.
     """
     if not len(centroids):
         return Clustering(centroids, local_table(points.sparkSession, [], MEMBER_SCHEMA), [])
     totals = np.zeros((len(centroids), centroids.shape[1] + 1), np.int64)
     with closing(GapHeaps(len(centroids))) as heaps:
         unassigned = points.withColumn("cluster", F.lit(NO_CLUSTER))
-        moved = heaps.push(_scanned(unassigned, centroids, heaps.drift))
+        changes = heaps.push(_scanned(unassigned, centroids, heaps.drift))
         for _ in range(n_steps):
-            totals += _changes(moved, totals.shape)
+            totals += _summed(changes, totals.shape)
             sums, counts = totals[:, :-1], totals[:, -1:]
             means = np.where(counts > 0, sums // np.maximum(counts, 1), centroids)
             moves, centroids = np.linalg.norm(means - centroids, axis=1), means
             if not moves.any():
                 break
             expired = heaps.pop_expired(moves + _largest_of_others(moves))
-            moved = heaps.push(_scanned(expired, centroids, heaps.drift))
+            changes = heaps.push(_scanned(expired, centroids, heaps.drift))
         assigned = heaps.entries().select("vec_id", "cluster", "vector")
         members = assigned.mapInArrow(partial(_own_distances, centroids=centroids), MEMBER_SCHEMA)
         return Clustering(centroids, materialize(members), heaps.n_pushed)
 
 
 def _scanned(entries: DataFrame, centroids: np.ndarray, drift: np.ndarray) -> DataFrame:
-    """The entries with their ``previous`` cluster, their nearest one, and their key in its heap."""
+    """The entries with their nearest cluster and their key in its heap, and each task's changes."""
     scan = partial(_scan, centroids=centroids, drift=drift)
-    popped = entries.selectExpr("vec_id", "vector", "cluster AS previous")
-    return popped.mapInArrow(scan, ENTRY_SCHEMA).selectExpr("*", "cluster != previous AS has_moved")
+    popped = entries.select("vec_id", "vector", "cluster")
+    return popped.mapInArrow(scan, from_arrow_schema(RUN_SCHEMA))
 
 
-def _changes(moved: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+def _summed(changes: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """What the vectors that changed cluster add to each cluster's sums and, last, to its count."""
-    summed = (
-        moved.selectExpr("stack(2, cluster, 1, previous, -1) AS (cluster, sign)", "vector")
-        .where(F.col("cluster") != NO_CLUSTER)
-        .selectExpr("cluster", "sign", "posexplode(concat(vector, array(1L))) AS (place, value)")
-        .groupBy("cluster", "place")
-        .agg(F.expr("sum(sign * value)"))
-    )
-    clusters, places, sums = (column.to_numpy() for column in summed.toArrow().columns)
-    changes = np.zeros(shape, np.int64)
-    changes[clusters, places] = sums
-    return changes
+    by_place = changes.select("cluster", F.posexplode("change")).groupBy("cluster", "pos")
+    clusters, places, sums = (column.to_numpy() for column in by_place.sum("col").toArrow().columns)
+    summed = np.zeros(shape, np.int64)
+    summed[clusters, places] = sums
+    return summed
 
 
 def _largest_of_others(moves: np.ndarray) -> np.ndarray:
@@ -146,19 +153,45 @@ def _scan(
     batches: Iterator[pa.RecordBatch], centroids: np.ndarray, drift: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     rows_at_once = math.ceil(DISTANCES_AT_ONCE / len(centroids))
+    changes, largest_sum = np.zeros((len(centroids), centroids.shape[1] + 1), np.int64), 0.0
     for batch in batches:
         for start in range(0, len(batch), rows_at_once):
             part = batch.slice(start, rows_at_once)
-            squares = _squared_distances(_matrix(part["vector"], centroids), centroids)
-            rows, nearest = np.arange(len(part)), squares.argmin(axis=1).astype(np.int32)
-            distances = np.sqrt(squares)
-            upper = distances[rows, nearest]
-            distances[rows, nearest] = np.inf
-            keys = (distances.min(axis=1) + drift[nearest]) * (1 - KEY_MARGIN) - upper
-            # A tie has no gap. It stays in its heap until any centroid moves.
-            keys = np.maximum(keys, np.nextafter(drift[nearest], np.inf))
-            placed = part.append_column("cluster", pa.array(nearest))
-            yield placed.append_column("key", pa.array(keys))
+            vectors, previous = _matrix(part["vector"], centroids), part["cluster"].to_numpy()
+            nearest, keys = _placed(vectors, centroids, drift)
+            moved, left = nearest != previous, (nearest != previous) & (previous != NO_CLUSTER)
+            largest_sum += np.abs(vectors[moved], dtype=float).max(axis=1).sum()
+            if largest_sum >= 2.0**63:
+                raise OverflowError("the clusters' sums do not fit 64 bits; use a smaller scale")
+            _add_to(changes, nearest[moved], vectors[moved], sign=1)
+            _add_to(changes, previous[left], vectors[left], sign=-1)
+            yield _run_rows(nearest, vec_id=part["vec_id"], vector=pack(vectors), key=keys)
+    changed = np.flatnonzero(changes.any(axis=1))
+    yield _run_rows(changed, change=as_lists(changes[changed]))
+
+
+def _placed(
+    vectors: np.ndarray, centroids: np.ndarray, drift: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centroid, and its key in that cluster's heap."""
+    squares = _squared_distances(vectors, centroids)
+    rows, nearest, distances = np.arange(len(vectors)), squares.argmin(axis=1), np.sqrt(squares)
+    upper = distances[rows, nearest]
+    distances[rows, nearest] = np.inf
+    keys = (distances.min(axis=1) + drift[nearest]) * (1 - KEY_MARGIN) - upper
+    # A tie has no gap. It stays in its heap until any centroid moves.
+    return nearest, np.maximum(keys, np.nextafter(drift[nearest], np.inf))
+
+
+def _add_to(changes: np.ndarray, clusters: np.ndarray, vectors: np.ndarray, sign: int) -> None:
+    order = clusters.argsort()
+    distinct, firsts, counts = np.unique(clusters[order], return_index=True, return_counts=True)
+    changes[distinct] += sign * np.column_stack([np.add.reduceat(vectors[order], firsts), counts])
+
+
+def _run_rows(clusters: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(clusters), field.type) for field in RUN_SCHEMA}
+    return pa.record_batch({**blank, **columns, "cluster": clusters}, schema=RUN_SCHEMA)
 
 
 def _own_distances(
@@ -178,5 +211,8 @@ def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray
     return lengths - 2 * vectors @ centroids.T
 
 
-def _matrix(vectors: pa.ListArray, centroids: np.ndarray) -> np.ndarray:
+def _matrix(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
+    """Vectors come as lists in the first scan, and packed from the heaps."""
+    if not pa.types.is_nested(vectors.type):
+        return unpack(vectors, centroids.shape[1])
     return vectors.flatten().to_numpy().reshape(len(vectors), centroids.shape[1])

@@ -36,23 +36,23 @@ class GapHeaps:
         self._shelves, self._n_stored, self._n_files = ExitStack(), 0, 0
 
     def push(self, entries: DataFrame) -> DataFrame:
-        """Add the first entries, or put back all popped ones; return those that ``has_moved``.
+        """Add the first entries, or put back all popped ones.
 
-        They are stored ahead of the others, so reading them back skips the rest of the run.
+        Rows without a key enter no heap and are returned. That way the pass which computes the
+        entries can leave its totals with them.
         """
         is_merged = bool(self._runs) and self._n_stored >= STORED_PER_LIVE * self.n_pushed[0]
         run = entries.withColumn("is_pushed", F.lit(True))
         if is_merged:
-            flags = dict.fromkeys(["is_pushed", "has_moved"], F.lit(False))
-            run = run.unionByName(self.entries().withColumns(flags))
+            run = run.unionByName(self.entries().withColumn("is_pushed", F.lit(False)))
         if self._runs:
             run = run.coalesce(self._n_files)
         with ExitStack() as shelf:
             stored, counts = materialize_measured(
-                run.sortWithinPartitions(F.desc("has_moved"), "cluster", "key"),
+                run.sortWithinPartitions("cluster", "key"),
                 store=shelf.enter_context(scratch_shelf(run.sparkSession)),
-                n_stored="count(*)",
-                n_pushed="count_if(is_pushed)",
+                n_stored="count(key)",
+                n_pushed="count_if(is_pushed AND key IS NOT NULL)",
             )
             self.n_pushed.append(counts["n_pushed"])
             if counts["n_stored"] == self.n_pushed[0]:
@@ -61,7 +61,7 @@ class GapHeaps:
         self._runs.append(stored.drop("is_pushed"))
         self._n_stored += counts["n_stored"]
         self._n_files = self._n_files or max(1, len(stored.inputFiles()))
-        return stored.where(F.col("has_moved") == F.lit(True))
+        return stored.where("key IS NULL")
 
     def pop_expired(self, more_drift: np.ndarray) -> DataFrame:
         """Add to each cluster's drift, and take out the entries whose keys it has reached."""

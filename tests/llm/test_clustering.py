@@ -11,6 +11,7 @@ import pytest
 from halfstar.llm import gap_heaps, queries
 from halfstar.llm.clustering import cluster_points, first_centroids, quantize
 from halfstar.llm.clustering_sql import EMBEDDING_CLUSTERS
+from halfstar.llm.packed_vectors import pack, unpack
 from halfstar.session import local_table
 from tests.llm.samples import no_rows
 from tests.support import assert_matches_sql, assert_same_rows, measured, rows_of, table_rows
@@ -75,7 +76,7 @@ def test_separate_clusters_leave_most_vectors_in_their_heaps(spark):
 
 
 def test_a_pop_reads_only_the_fronts_of_the_heaps(spark):
-    columns = ("int(id % 2) cluster", "1D + id div 2 AS key", "array(id) vector", "true has_moved")
+    columns = ("int(id % 2) cluster", "1D + id div 2 AS key", "array(id) vector")
     with closing(gap_heaps.GapHeaps(n_clusters=2)) as heaps:
         heaps.push(spark.range(0, 600_000, 1, 1).selectExpr(*columns))
         with measured(spark) as work:
@@ -122,3 +123,24 @@ def test_distances_beyond_64_bits_are_refused(spark):
     points = local_table(spark, [(0, [2**31]), (1, [-(2**31)])], POINT_SCHEMA)
     with pytest.raises(Exception, match="smaller scale"):
         cluster_points(points, first_centroids(points, 1))
+
+
+def test_sums_beyond_64_bits_are_refused(spark):
+    points = local_table(spark, [(no, [2**62]) for no in range(3)], POINT_SCHEMA).coalesce(1)
+    with pytest.raises(Exception, match="smaller scale"):
+        cluster_points(points, first_centroids(points, 1))
+
+
+def test_each_vector_is_packed_in_its_narrowest_type():
+    edges = [2**63 - 1, 127, -129, 2**15, -128, -(2**31), 128, 2**31, -(2**15), -(2**63), 0]
+    vectors = np.array([[1, edge, -1] for edge in edges])
+    packed = pack(vectors)
+    assert [len(it) // 3 for it in packed.to_pylist()] == [8, 1, 2, 4, 1, 4, 2, 8, 2, 8, 1]
+    assert unpack(packed, 3).tolist() == vectors.tolist()
+    assert unpack(packed[2:7], 3).tolist() == vectors[2:7].tolist()
+
+
+def test_vectors_of_very_different_sizes_share_the_heaps(spark):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-99, 100, (400, 3)) * random.choice([1, 200, 40_000], (400, 1))
+    cluster_and_compare(spark, vectors, vectors[:5], n_steps=4)
