@@ -79,14 +79,19 @@ def search_by_interpolation(
 
 
 def cross_validate(
-    features: DataFrame, grid: Sequence[Shrinkage], folds: int = FOLDS, seed: int = FOLD_SEED
+    features: DataFrame,
+    grid: Sequence[Shrinkage],
+    folds: int = FOLDS,
+    seed: int = FOLD_SEED,
+    movies: DataFrame | None = None,
 ) -> list[FoldErrors]:
     """Score each setting on every fold after fitting it on the others, all in one pass.
 
-    A fold that is empty or holds every row is skipped. Folds count equally in the mean.
+    A fold that is empty or holds every row is skipped. Folds count equally in the mean. Given the
+    catalogue of ``movies``, the features need no genres and release year.
     """
     folded = materialize(features.withColumn("fold", fold_number(seed, folds)).drop("ts"))
-    trials = prepare_trials(folded, folds)
+    trials = prepare_trials(folded, folds, movies=movies)
     errors: dict[Shrinkage, list[float]] = {setting: [] for setting in grid}
     for score in score_grid(trials, grid):
         if 0 < trials.n_train[score.fold] < trials.n_rows:

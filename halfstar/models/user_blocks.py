@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.features import movie_attributes
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.operators.vectors import as_matrix
 from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.workspace import materialize, materialize_measured
@@ -35,10 +36,13 @@ HEAVY_SAMPLE_ROWS = 200
 
 @dataclass(frozen=True)
 class Trials:
-    """Ratings prepared for trials; trial k tests on ``fold`` k and trains on all other rows."""
+    """Ratings prepared for trials; trial k tests on ``fold`` k and trains on all other rows.
+
+    ``with_totals`` has the same ``rows`` with their movie's count and sum in each trial.
+    """
 
     rows: DataFrame
-    movie_totals: DataFrame
+    with_totals: DataFrame
     n_rows: int
     n_train: list[int]
     means: list[float]
@@ -62,8 +66,14 @@ class BlockTrial:
     residuals: Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def prepare_trials(rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS) -> Trials:
-    """Total each trial's movies, and find heavy users, in stored ratings with a ``fold``."""
+def prepare_trials(
+    rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS, movies: DataFrame | None = None
+) -> Trials:
+    """Total each trial's movies, and find heavy users, in stored ratings with a ``fold``.
+
+    Given the catalogue of ``movies``, the rows need no ``genres`` and ``release_year``. Those then
+    come with the totals, so the ratings are shuffled by movie once at most.
+    """
     totals = ["count(*) AS n_rows"]
     for fold in range(folds):
         totals.append(f"count_if(fold != {fold}) AS movie_n_{fold}")
@@ -72,22 +82,30 @@ def prepare_trials(rows: DataFrame, folds: int, block_rows: int = BLOCK_ROWS) ->
     def movie_totals() -> tuple[DataFrame, list]:
         by_movie = rows.groupBy("movie_id").agg(*map(F.expr, totals))
         sums = {name: f"coalesce(sum({name}), 0)" for name in by_movie.columns[1:]}
-        movies, overall = materialize_measured(by_movie, **sums)
-        return movies.drop("n_rows"), [overall[name] for name in sums]
+        if movies is not None:
+            by_movie = by_movie.join(movie_attributes(movies).drop("name"), "movie_id", "left")
+        stored, overall = materialize_measured(by_movie, **sums)
+        return stored.drop("n_rows"), [overall[name] for name in sums]
 
-    (movies, (n_rows, *overall)), heavy_users = concurrently(
+    (rated, (n_rows, *overall)), heavy_users = concurrently(
         rows.sparkSession, [movie_totals, lambda: _heavy_users(rows, block_rows)]
     )
     n_train = overall[0::2]
     means = [total / n if n else 0.0 for n, total in zip(n_train, overall[1::2])]
-    return Trials(rows, movies, n_rows, n_train, means, heavy_users, block_rows)
+    with_totals = lookup(rows, rated, "movie_id").drop("movie_id", "ts")
+    if movies is not None:
+        # A grid reads them twice, which would repeat a shuffle.
+        rows = with_totals = with_totals if fits_broadcast(rated) else materialize(with_totals)
+    return Trials(rows, with_totals, n_rows, n_train, means, heavy_users, block_rows)
 
 
-def train_test_trial(labelled: DataFrame, block_rows: int = BLOCK_ROWS) -> Trials:
+def train_test_trial(
+    labelled: DataFrame, block_rows: int = BLOCK_ROWS, movies: DataFrame | None = None
+) -> Trials:
     """The single trial of rows whose ``split`` is 'train' or 'test'."""
     fold = F.when(F.col("split") == "test", 0).otherwise(NEVER_TESTED)
     rows = labelled.where(F.col("split").isin("train", "test")).withColumn("fold", fold)
-    return prepare_trials(rows, 1, block_rows)
+    return prepare_trials(rows, 1, block_rows, movies)
 
 
 @dataclass(frozen=True)
@@ -131,8 +149,8 @@ def in_blocks(trials: Trials, columns: Sequence[str] = ()) -> Blocks:
     spark = trials.rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n_blocks = math.ceil(max(trials.n_rows, 1) / trials.block_rows / cores) * cores
-    needed = trials.rows.select("movie_id", "user_id", "rating", "fold", *columns)
-    light, heavy = lookup(needed, trials.movie_totals, "movie_id").drop("movie_id"), None
+    totals = (f"movie_{it}_{fold}" for fold in range(len(trials.means)) for it in ("n", "sum"))
+    light, heavy = trials.with_totals.select("user_id", "rating", "fold", *columns, *totals), None
     if trials.heavy_users is not None:
         marked = lookup(light, trials.heavy_users, "user_id")
         light, heavy = marked.where("is_heavy IS NULL").drop("is_heavy"), marked.where("is_heavy")

@@ -23,8 +23,12 @@ def with_features(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
     Titles are parsed once per movie, before the join. An unlisted movie gets nulls.
     """
-    joined = lookup(rows, movie_attributes(movies), "movie_id")
-    return joined.withColumn("review_week", review_week("ts"))
+    return with_review_week(lookup(rows, movie_attributes(movies), "movie_id"))
+
+
+def with_review_week(rows: DataFrame) -> DataFrame:
+    """Add the one model key that needs no catalogue."""
+    return rows.withColumn("review_week", review_week("ts"))
 
 
 def with_model_keys(rows: DataFrame, movies: DataFrame) -> DataFrame:

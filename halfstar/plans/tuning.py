@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models import tuning
 from halfstar.models.bias import NO_SHRINKAGE, Shrinkage
 from halfstar.models.grid import score_grid
-from halfstar.models.user_blocks import train_test_trial
-from halfstar.operators.features import with_model_keys
-from halfstar.plans.common import split_ratings, stored_table, study_rows
+from halfstar.models.user_blocks import Trials, train_test_trial
+from halfstar.operators.features import with_review_week
+from halfstar.plans.common import split_ratings, stored_table
 from halfstar.session import local_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
@@ -17,7 +17,7 @@ WHOLE_LAMBDAS = range(11)
 
 def lambda_sweep(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Score the shrunk five-effect model on the test set for 101 lambdas, and flag the best."""
-    trial = train_test_trial(study_rows(spark, data_dir, split_dir))
+    trial = _study_trial(spark, data_dir, split_dir)
     return tuning.curve_table(spark, score_grid(trial, tuning.MIXED_GRID))
 
 
@@ -32,7 +32,7 @@ def approx_best_lambda(
     output = output_folder(spark, output_dir, "approx_best_lambda", data_dir)
 
     def search() -> DataFrame:
-        trial = train_test_trial(study_rows(spark, data_dir, split_dir))
+        trial = _study_trial(spark, data_dir, split_dir)
         tried, best = tuning.search_by_interpolation(trial)
         listed = [*(it for it in tried if it is not best), best]
         rows = [(it.shrinkage.penalty, it.rmse, it is best) for it in listed]
@@ -54,7 +54,7 @@ def compare_shrinkage_rules(
         "mixed": tuning.MIXED_GRID,
         "sum": [Shrinkage(penalty) for penalty in tuning.LAMBDAS],
     }
-    trial = train_test_trial(study_rows(spark, data_dir, split_dir))
+    trial = _study_trial(spark, data_dir, split_dir)
     scores = {it.shrinkage: it for it in score_grid(trial, [*rules["mixed"], *rules["sum"]])}
     best = {rule: tuning.best_of(scores[it] for it in grid) for rule, grid in rules.items()}
     rows = [(rule, score.shrinkage.penalty, score.rmse) for rule, score in best.items()]
@@ -66,7 +66,7 @@ def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_valid_ratings(spark, data_dir)
     movies = read_table(spark, data_dir, "movies")
     grid = [Shrinkage.mixed(penalty) for penalty in WHOLE_LAMBDAS]
-    errors = tuning.cross_validate(with_model_keys(ratings, movies), grid)
+    errors = tuning.cross_validate(with_review_week(ratings), grid, movies=movies)
     best = tuning.best_of(errors)
     return local_table(
         spark,
@@ -85,3 +85,8 @@ def tune_lambda_per_effect(
         [(number, *pair) for number, pair in enumerate(path, 1)],
         "round_no INT, movie_lambda DOUBLE, user_lambda DOUBLE, rmse DOUBLE",
     )
+
+
+def _study_trial(spark: SparkSession, data_dir: str, split_dir: str | None) -> Trials:
+    labelled = with_review_week(split_ratings(spark, data_dir, split_dir))
+    return train_test_trial(labelled, movies=read_table(spark, data_dir, "movies"))

@@ -6,6 +6,8 @@ from halfstar.models.grid import score_grid
 from halfstar.models.neighbourhood import predict_with_neighbours
 from halfstar.models.tuning import MIXED_GRID, search_by_interpolation
 from halfstar.models.user_blocks import train_test_trial
+from halfstar.operators.buckets import store_in_buckets
+from halfstar.operators.features import with_model_keys, with_review_week
 from halfstar.operators.joins import Side, repeated_lookups
 from halfstar.operators.sparse import blocked_matrix
 from halfstar.plans import splits
@@ -53,6 +55,22 @@ def test_the_quick_search_shuffles_the_ratings_once(spark, data_dir):
     assert N_RATINGS < search["shuffled"] < 1.01 * sweep["shuffled"]
 
 
+def test_a_grid_shuffles_the_ratings_by_movie_once_and_bucketed_ones_not_at_all(
+    spark, data_dir, no_broadcast
+):
+    """One more shuffle is by user. The last movies are not in the catalogue."""
+    entry = ("concat('Movie (', 1990 + id % 9, ')') title", "concat('Genre ', id % 4) genres")
+    movies = materialize(spark.range(240).selectExpr("id movie_id", *entry))
+    split = "IF(ts < 9999, 'test', 'train') AS split"
+    labelled, grid = read_valid_ratings(spark, data_dir).selectExpr("*", split), MIXED_GRID[::50]
+    expected = score_grid(train_test_trial(materialize(with_model_keys(labelled, movies))), grid)
+    for rows, n_shuffles in (labelled, 2), (store_in_buckets(labelled, "movie_id"), 1):
+        with measured(spark) as work:
+            found = score_grid(train_test_trial(with_review_week(rows), movies=movies), grid)
+        assert work["shuffled"] < (n_shuffles + 0.1) * N_RATINGS
+        assert_same_rows(*([it.rmse_by_term for it in scores] for scores in (found, expected)))
+
+
 def test_later_passes_move_only_effects_and_vectors(spark, data_dir, no_broadcast):
     cells = read_valid_ratings(spark, data_dir).withColumnRenamed("rating", "value")
     movies = materialize(spark.range(251).selectExpr("id movie_id", "array(double(id)) vector"))
