@@ -27,6 +27,7 @@ from halfstar.sources.archives import (
 from halfstar.sources.delimited import (
     accepted_ratings,
     check_rating_lines,
+    parse_lines,
     read_movie_files,
     read_rating_files,
     rejected_lines,
@@ -43,8 +44,9 @@ from halfstar.sources.replay import (
     restored_file_digest,
 )
 from halfstar.sources.staging import file_states, stage_archives, stage_ratings
-from halfstar.sources.tables import read_table, table_path
+from halfstar.sources.tables import RATING_SCHEMA, read_table, table_path
 from halfstar.sources.workspace import materialize, output_folder, scratch_scope
+from halfstar.sources.zip_source import read_zip_lines
 
 
 def load_ratings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -151,6 +153,27 @@ def check_archive_files(
     return check_archives(list_files(spark, input_dir), members, copy=False).report()
 
 
+def preview_archive_files(
+    spark: SparkSession, input_dir: str, members: str = RATINGS_MEMBER
+) -> DataFrame:
+    """Tell what ratings each zip file of a folder holds, without extracting or storing anything.
+
+    Over the ``members`` whose names match that pattern, a file gets its ``n_lines``, its
+    ``n_valid`` ratings, their ``mean_rating``, and their ``first_ts`` and ``last_ts``. A damaged
+    member is left out, and a file without any sound line has no row.
+    """
+    lines = read_zip_lines(spark, input_dir, members, skip_damaged=True)
+    rating, ts = (F.when(is_valid_rating(), F.col(name)) for name in ("rating", "ts"))
+    by_file = parse_lines(lines, RATING_SCHEMA, keep=["file_name"]).groupBy("file_name")
+    return by_file.agg(
+        F.count("*").alias("n_lines"),
+        F.count(rating).alias("n_valid"),
+        F.avg(rating).alias("mean_rating"),
+        F.min(ts).alias("first_ts"),
+        F.max(ts).alias("last_ts"),
+    )
+
+
 def salvage_archive_files(
     spark: SparkSession,
     input_dir: str,
@@ -257,6 +280,15 @@ def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def preview_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the number, mean and span of time of the ratings inside each archived download."""
+    downloads = restore_archives(data_dir, output_folder(spark, output_dir))
+    files = preview_archive_files(spark, downloads)
+    return files.select(restored_archive_id("file_name").alias("archive_id"), *files.columns[1:])
+
+
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each download before loading: its status, its line counts and its earliest copy."""
     inspected = inspect_archives(read_table(spark, data_dir, "rating_archives"))

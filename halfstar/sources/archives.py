@@ -174,13 +174,38 @@ def inspect_archives(archives: DataFrame, wanted: Members = Members()) -> DataFr
         return [sum(counts[name] for name in names) if names else None for names in kinds]
 
     def count_lines(contents: pa.Array) -> pa.Array:
-        counts = [_try_zip(io.BytesIO(it.as_py()), count_by_kind)[0] for it in contents]
+        counts = [try_zip(io.BytesIO(it.as_py()), count_by_kind)[0] for it in contents]
         return pa.array(counts, pa.list_(pa.int64()))
 
     counted = archives.withColumn("_counts", F.arrow_udf(count_lines, "array<bigint>")("content"))
     return counted.withColumns(_summary(F.col("_counts"))).drop("_counts")
 
 
+def numbered_lines(
+    member: Mapping, blocks: Iterator[bytes], next_line_no: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of a member's whole lines as rows of ``ARCHIVE_LINE_SCHEMA``."""
+    for lines in map(split_lines, blocks):
+        names = {key: pa.repeat(member[key], len(lines)) for key in ("file_name", "member")}
+        numbers = np.arange(next_line_no, next_line_no + len(lines))
+        yield pa.record_batch({**names, "line_no": numbers, "line": lines})
+        next_line_no += len(lines)
+
+
+def try_zip(
+    file: BinaryIO, read: Callable[[Archive], Any], is_recovered: bool = False
+) -> tuple[Any, str | None]:
+    """What ``read`` makes of a zip file, or else a description of its damage."""
+    try:
+        with _archive(file, is_recovered) as archive:
+            return read(archive), None
+    except (MemoryError, StorageError):
+        raise
+    except Exception as error:
+        # Broken headers and streams surface as a dozen unrelated error types.
+        return None, ascii(error)
+
+
 def _summary(counts: Column) -> dict[str, Column]:
     """An archive's status and line counts, from both counts in an array that damage makes null."""
     status = (
@@ -218,7 +243,7 @@ def _find_members(
 
     def members_of(listed: Mapping) -> Iterator[dict]:
         with storage.open(listed) as file:
-            names, damage = _try_zip(file, wanted.found_in)
+            names, damage = try_zip(file, wanted.found_in)
             recovered = wanted.found_in(RecoveredArchive(file)) if damage and recover else []
         for name in names or [None]:
             yield {**listed, "member": name, "is_recovered": False, "damage": damage}
@@ -261,7 +286,7 @@ def _with_figures(
     if row["member"] is None:
         return row
     with storage.open(row) as file:
-        figures, damage = _try_zip(file, partial(measure, row=row), row["is_recovered"])
+        figures, damage = try_zip(file, partial(measure, row=row), row["is_recovered"])
     return {**row, **(figures or {}), "damage": damage}
 
 
@@ -281,12 +306,7 @@ def _unpack(
             yield from line_blocks(stream, part["length"])
 
     for part in records(batches):
-        next_line_no = part["first_line_no"]
-        for lines in map(split_lines, blocks_of(part)):
-            names = {key: pa.repeat(part[key], len(lines)) for key in ("file_name", "member")}
-            numbers = np.arange(next_line_no, next_line_no + len(lines))
-            yield pa.record_batch({**names, "line_no": numbers, "line": lines})
-            next_line_no += len(lines)
+        yield from numbered_lines(part, blocks_of(part), part["first_line_no"])
 
 
 def _measure(archive: Archive, member: str, copies: Storage | None = None) -> dict:
@@ -330,17 +350,3 @@ def _measure_range(archive: Archive, row: Mapping) -> dict:
 
 def _archive(file: BinaryIO, is_recovered: bool) -> Archive:
     return RecoveredArchive(file) if is_recovered else zipfile.ZipFile(file)
-
-
-def _try_zip(
-    file: BinaryIO, read: Callable[[Archive], Any], is_recovered: bool = False
-) -> tuple[Any, str | None]:
-    """What ``read`` makes of a zip file, or else a description of its damage."""
-    try:
-        with _archive(file, is_recovered) as archive:
-            return read(archive), None
-    except (MemoryError, StorageError):
-        raise
-    except Exception as error:
-        # Broken headers and streams surface as a dozen unrelated error types.
-        return None, ascii(error)

@@ -154,7 +154,7 @@ def test_a_scratch_folder_that_fails_is_not_taken_for_damage(tmp_path, monkeypat
     copies = storage.Storage((tmp_path / "missing").as_uri())
     file = io.BytesIO(zip_bytes({RATINGS_MEMBER: "1::2::3::4\n"}))
     with pytest.raises(StorageError):
-        archives._try_zip(file, lambda archive: archives._measure(archive, RATINGS_MEMBER, copies))
+        archives.try_zip(file, lambda archive: archives._measure(archive, RATINGS_MEMBER, copies))
 
 
 def test_a_broken_download_is_extracted_once_it_has_been_repeated(spark, tmp_path, output):
@@ -229,4 +229,4 @@ def test_a_failing_storage_is_not_taken_for_damage(n_good_requests):
     content = zip_bytes({RATINGS_MEMBER: b"1::2::3::4\n" * 100_000}, zipfile.ZIP_STORED)
     file = CountedSource(content, n_good_requests).opened()
     with pytest.raises(StorageError):
-        archives._try_zip(file, lambda archive: archives._measure(archive, RATINGS_MEMBER))
+        archives.try_zip(file, lambda archive: archives._measure(archive, RATINGS_MEMBER))
