@@ -1,7 +1,8 @@
 """Finding and collapsing the loops in a text: words that repeat at a fixed distance."""
 
+import re
 from functools import partial
-from itertools import compress
+from itertools import batched, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,10 @@ from halfstar.llm.texts import fields_of, per_block
 MIN_REPEATS = 4
 MIN_WORDS = 6
 
+# Splitting and joining take about a hundred bytes a word, so a long text is handled in stretches.
+STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
+JOINED_AT_ONCE = 1 << 14
+
 RUN_TYPE = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 RESULT_TYPE = pa.struct({"n_words": pa.int64(), "runs": pa.list_(RUN_TYPE), "collapsed": pa.utf8()})
 
@@ -32,8 +37,9 @@ def with_periodic_runs(
     listed by start, then period. ``collapsed`` joins by single spaces the words that lie in no
     reported run behind its first period.
 
-    A text that is null or has no words has no runs and collapses to an empty text. A task holds
-    about a hundred bytes for each word of the text that it is reading.
+    A text that is null or has no words has no runs and collapses to an empty text. Repeated rows
+    get the same result, an empty table stays empty, and a column named like a new one is replaced.
+    For each word of a very long text a task holds about 30 bytes, and about 70 if all words differ.
     """
     if min_repeats < 2:
         raise ValueError(f"a run spans at least two periods, not {min_repeats}")
@@ -72,10 +78,20 @@ def summarize_runs(found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
 
 
 def _describe(text: bytes, min_repeats: float, min_words: int) -> tuple[int, list[tuple], bytes]:
-    words = text.split()
+    words = _words(text)
     runs = [it for it in find_runs(words) if it.length >= max(min_words, min_repeats * it.period)]
     runs.sort(key=lambda run: (run.start, run.period))
     is_kept = bytearray([True]) * len(words)
     for start, length, period in runs:
         is_kept[start + period : start + length] = bytes(length - period)
-    return len(words), runs, b" ".join(compress(words, is_kept))
+    stretches = map(b" ".join, batched(compress(words, is_kept), JOINED_AT_ONCE))
+    return len(words), runs, b" ".join(stretches)
+
+
+def _words(text: bytes) -> list[bytes]:
+    """A text's words. In each stretch but the last, the equal ones share one object."""
+    words = []
+    for stretch in STRETCH.finditer(text):
+        found = stretch[0].split()
+        words += found if stretch.end() == len(text) else map({}.setdefault, found, found)
+    return words

@@ -26,6 +26,8 @@ HASH_PRIME = 2**61 - 1
 HASH_BASE = 0x1F3D5B79A2C4E687
 # So many words of a suffix are compared directly. Few texts repeat more, and only those are hashed.
 DIRECT_WORDS = 16
+# A retired catcher goes when its word comes again, and at the latest after so many more words.
+SWEEP_WORDS = 1 << 14
 
 
 class Run(NamedTuple):
@@ -45,7 +47,8 @@ class RunDetector:
         # By a block's last word, the ends of the blocks that have catchers.
         self._catchers: dict[Hashable, list[int]] = {}
         # By the number of words at which its square would be complete, each caught period.
-        self._due: dict[int, list[int]] = {}
+        # The next sweep has an entry too, which spares every other word a look at the count.
+        self._due: dict[int, list[int]] = {SWEEP_WORDS: []}
         # By the start and period of each run that reaches the newest word, its sleeping catchers.
         self._open: dict[tuple[int, int], array] = {}
 
@@ -70,6 +73,8 @@ class RunDetector:
         if size in self._due:
             for period in self._due.pop(size):
                 self._open_if_square(period)
+            if size % SWEEP_WORDS == 0:
+                self._sweep()
         return ended
 
     def open_runs(self) -> list[Run]:
@@ -82,9 +87,19 @@ class RunDetector:
         for run in broken:
             for end in self._open.pop(run):
                 if len(words) - end < 4 * (end & -end):
-                    self._catchers[words[end - 1]].append(end)
+                    self._catchers.setdefault(words[end - 1], []).append(end)
         return [Run(start, len(words) - start, period) for start, period in broken]
 
+    def _sweep(self) -> None:
+        """Forget the words whose catchers have all retired."""
+        size = len(self._words)
+        self._catchers = {
+            word: ends
+            for word, ends in self._catchers.items()
+            if any(size - end < 4 * (end & -end) for end in ends)
+        }
+        self._due.setdefault(size + SWEEP_WORDS, [])
+
     def _still_awake(self, block_ends: list[int]) -> list[int]:
         """Put to sleep the catchers whose blocks, from now on, end in a whole period of a run.
 
