@@ -41,7 +41,7 @@ def packed(target: io.BytesIO, compression: int, is_zip64: bool) -> tuple[bytes,
 
 def recovered(content: bytes) -> dict[str, bytes]:
     def read(name: str) -> bytes | None:
-        return archives._try_zip(io.BytesIO(content), lambda it: it.open(name).read(), True)[0]
+        return archives.try_zip(io.BytesIO(content), lambda it: it.open(name).read(), True)[0]
 
     names = RecoveredArchive(io.BytesIO(content)).namelist()
     return {name: data for name in names if (data := read(name)) is not None}
