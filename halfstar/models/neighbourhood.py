@@ -7,9 +7,14 @@ its block's movies and applies them at once, so the shuffle has about one row pe
 
 A block with too much work, as that of a very popular movie, is cut into slices by user. Only the
 sums of such blocks are shuffled, and each slice gets back just those that its rows ask for.
+
+The lists' copies weigh as much as all pairs of a user's ratings. The blocks therefore take turns
+in waves, and a wave's files are freed once its votes are stored.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +26,17 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.factors import residual_cells
 from halfstar.operators.deliveries import PAIR
 from halfstar.operators.joins import Side, lookup, lookup_all
-from halfstar.sources.workspace import (
-    materialize,
-    materialize_all,
-    materialize_measured,
-    scratch_scope,
-)
+from halfstar.session import concurrently, release_shuffles
+from halfstar.sources.workspace import materialize, materialize_measured, scratch_scope
 
 MOVIES_PER_BLOCK = 2_000
 MOVIES_PER_LIST = 1_000
 PAIRS_PER_SLICE = 4_000_000
 
+# A wave has this many pairs for each cell of the whole matrix, or fills this many slices if more.
+WAVE_PAIRS_PER_CELL = 6
+WAVE_SLICES = 24
+
 LINK = ["movie_id", "other_id"]
 SUM_SCHEMA = """
     block BIGINT, slice BIGINT, movie_id BIGINT, other_id BIGINT, total DOUBLE, n DOUBLE,
@@ -51,13 +56,18 @@ def predict_with_neighbours(
     The neighbours of a row are all of its user's other ``train`` movies that share a user with its
     movie. The correction is the weighted mean of their residuals, shrunk by the model's penalty.
     """
-    penalty = model.shrinkage.penalty
+    spark, penalty = train.sparkSession, model.shrinkage.penalty
     fewest_blocks = model.effects["movie_id"].count() / movies_per_block
-    with scratch_scope(train.sparkSession) as keep:
+    with scratch_scope(spark) as keep:
         asked = rows.select(*PAIR).dropna().distinct()
         cells = residual_cells(model, train).unionByName(asked, allowMissingColumns=True)
-        sliced, is_any_cut = _in_slices(materialize(cells), fewest_blocks, pairs_per_slice)
-        votes = keep(_votes(sliced, is_any_cut, penalty))
+        by_wave = []
+        for sliced, is_any_cut in _in_waves(materialize(cells), fewest_blocks, pairs_per_slice):
+            if by_wave:
+                release_shuffles(spark)
+            with scratch_scope(spark) as keep_wave:
+                by_wave.append(keep_wave(_votes(sliced, is_any_cut, penalty)))
+        votes = keep(reduce(DataFrame.union, by_wave))
     return lookup(model.predict(rows, "base_prediction"), votes, PAIR).selectExpr(
         *rows.columns,
         "bigint(zeroifnull(n)) AS n_neighbours",
@@ -66,16 +76,18 @@ def predict_with_neighbours(
     )
 
 
-def _in_slices(
+def _in_waves(
     cells: DataFrame, fewest_blocks: float, pairs_per_slice: int
-) -> tuple[DataFrame, bool]:
+) -> Iterator[tuple[DataFrame, bool]]:
     """Each user's ``own`` cells in a block beside their ``rated`` ones, and whether a block is cut.
 
-    A cell that asks for a prediction has no value. A user with many ratings has several lists.
+    They come in waves of whole blocks. A cell that asks for a prediction has no value. A user with
+    many ratings has several lists.
     """
     users, work = materialize_measured(
         cells.groupBy("user_id").agg(F.count("*").alias("n"), F.count("value").alias("n_rated")),
         n_pairs="coalesce(sum(double(n) * n_rated), 0)",
+        n_cells="coalesce(sum(n), 0)",
     )
     # An average block fills half a slice, so that few are cut.
     n_blocks = math.ceil(max(1, fewest_blocks, 2 * work["n_pairs"] / pairs_per_slice))
@@ -83,14 +95,20 @@ def _in_slices(
     placed = materialize(lookup(cells, users.drop("n"), "user_id").withColumn("block", block))
     list_no = F.expr(f"pmod(hash(movie_id), ceil(n_rated / {MOVIES_PER_LIST})) AS list_no")
     n_slices = F.ceil(F.sum("n_rated") / pairs_per_slice).alias("n_slices")
-    visits, lists, cuts = materialize_all(
-        placed.where("n_rated > 0").groupBy("user_id", "block").agg(*_packed("own")),
-        placed.dropna(subset="value").groupBy("user_id", list_no).agg(*_packed("rated")),
-        placed.groupBy("block").agg(n_slices).where("n_slices > 1"),
-    )
-    joined = lookup_all(visits, [Side(cuts, "block"), Side(lists, "user_id")])
-    sliced = joined.selectExpr("*", "pmod(xxhash64(user_id, list_no), n_slices) AS slice")
-    return sliced, not cuts.isEmpty()
+    pairs_per_wave = max(WAVE_PAIRS_PER_CELL * work["n_cells"], WAVE_SLICES * pairs_per_slice)
+    n_waves = math.ceil(max(1, work["n_pairs"] / pairs_per_wave))
+    wave = F.col("block") % n_waves
+    visits = placed.where("n_rated > 0").groupBy("user_id", "block").agg(*_packed("own"))
+    lists = placed.dropna(subset="value").groupBy("user_id", list_no).agg(*_packed("rated"))
+    cuts = placed.groupBy("block").agg(n_slices).where("n_slices > 1")
+    tables = [(visits.withColumn("wave", wave), "wave"), (lists,), (cuts,)]
+    stores = [partial(materialize, *table) for table in tables]
+    visits, lists, cuts = concurrently(cells.sparkSession, stores)
+    for no in range(n_waves):
+        own = visits.where(F.col("wave") == no).drop("wave")
+        joined = lookup_all(own, [Side(cuts, "block"), Side(lists, "user_id")])
+        sliced = joined.selectExpr("*", "pmod(xxhash64(user_id, list_no), n_slices) AS slice")
+        yield sliced, not cuts.where(wave == no).isEmpty()
 
 
 def _packed(name: str) -> tuple[Column, Column]:

@@ -49,7 +49,8 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     """Count the block's ``jobs``, and the rows that they have ``read``, ``shuffled``, ``written``.
 
     They are summed from every task's own event. Spark's status store would not do, as it forgets
-    stages in a long session.
+    stages in a long session. Beside them are all ``shuffled_bytes``, those of the
+    ``largest_shuffle``, and the shuffled rows that the ``largest_task`` has received.
     """
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -58,7 +59,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    stages = set()
+    stages, by_stage = set(), Counter()
     for event in events:
         if "Stage IDs" in event and event["Properties"].get("spark.jobGroup.id") == group:
             stages.update(event["Stage IDs"])
@@ -68,6 +69,10 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
+            by_stage[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work["largest_task"] = max(work["largest_task"], received)
+    work.update(shuffled_bytes=by_stage.total(), largest_shuffle=max(by_stage.values(), default=0))
 
 
 @contextmanager
