@@ -1,6 +1,8 @@
 """Prediction errors: overall, step by step, by slice, and with an interval."""
 
 import math
+from dataclasses import replace
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_pieces
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, RATING_FIELDS
-from halfstar.models.bias import BiasModel, effect_column
+from halfstar.models.bias import BiasModel, effect_column, effect_side
 from halfstar.operators.copies import number_copies
+from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import Side, lookup_all
 from halfstar.session import local_table, shuffle_partitions
+from halfstar.sources.workspace import materialize
 
 # The error that the study sets out to reach, and the fixed guess that it compares the mean with.
 OBJECTIVE_RMSE = 0.8649
@@ -23,6 +27,9 @@ INTERVAL = (0.025, 0.975)
 # The chance that a row enters a resample more often than this is below 1e-14.
 MAX_DRAWS = 16
 
+# A fit that leaves less than this share of the squared error is scored rating by rating.
+CLOSE_FIT = 0.01
+
 
 def rmse(prediction: Column | str = "prediction", where: Column | None = None) -> Column:
     """The root mean squared error against ``rating``, over all rows or those that pass ``where``.
@@ -100,15 +107,22 @@ def errors_by_genre(model: BiasModel, test: DataFrame) -> DataFrame:
 def errors_by_support(plain: BiasModel, shrunk: BiasModel, test: DataFrame) -> DataFrame:
     """Both models' errors by the power of ten that a user's and a movie's training rows reach."""
     power_of_ten = "bigint(rpad('1', length(string(n_ratings)), '0'))"
-    bands = [
-        Side(plain.effects[key].selectExpr(key, f"{power_of_ten} AS {entity}_band"), key)
-        for entity, key in (("user", "user_id"), ("movie", "movie_id"))
-    ]
-    scored = shrunk.predict(plain.predict(lookup_all(test, bands), "plain"), "shrunk")
-    return scored.groupBy("user_band", "movie_band").agg(
+    bands, sides = {"user_id": "user_band", "movie_id": "movie_band"}, []
+    # Sides with the same key stand together, so that they share one shuffle of the ratings.
+    for term in dict.fromkeys([*plain.effects, *shrunk.effects]):
+        if term in bands:
+            band = plain.effects[term].selectExpr(term, f"{power_of_ten} AS {bands[term]}")
+            sides.append(Side(band, term))
+        if term in plain.effects:
+            side = effect_side(term, plain.effects[term])
+            sides.append(replace(side, table=side.table.toDF(term, f"plain_{term}")))
+        if term in shrunk.effects:
+            sides.append(effect_side(term, shrunk.effects[term]))
+    unshrunk = sum((F.zeroifnull(f"plain_{term}") for term in plain.effects), plain.intercept)
+    return lookup_all(test, sides).groupBy(*bands.values()).agg(
         F.count("*").alias("n_test"),
-        rmse("plain").alias("plain_rmse"),
-        rmse("shrunk").alias("shrunk_rmse"),
+        rmse(unshrunk).alias("plain_rmse"),
+        rmse(shrunk.prediction(list(shrunk.effects))).alias("shrunk_rmse"),
     )
 
 

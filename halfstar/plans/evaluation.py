@@ -1,13 +1,18 @@
 """Measuring how well the bias models predict, and where."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_FIELDS
 from halfstar.models import evaluation
-from halfstar.models.bias import ALL_TERMS, NO_SHRINKAGE, Shrinkage, fit_effects
+from halfstar.models.bias import (
+    ALL_TERMS,
+    NO_SHRINKAGE,
+    BiasModel,
+    Shrinkage,
+    fit_each,
+    fit_effects,
+)
 from halfstar.operators.deliveries import valid_events
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import rows_not_in
@@ -15,7 +20,7 @@ from halfstar.operators.splits import dev_holdout_split, part, split_by_time
 from halfstar.plans.common import serving_model, split_ratings, study_rows
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.sources.workspace import output_folder
+from halfstar.sources.workspace import materialize, output_folder
 
 STEP_COLUMNS = ("with_movie", "with_user", "with_genres", "with_year", "with_week")
 
@@ -56,11 +61,9 @@ def error_by_genre(spark: SparkSession, data_dir: str, split_dir: str | None = N
 
 def error_by_support(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Show where shrinkage pays: test errors with and without it, by amount of evidence."""
-    rows = study_rows(spark, data_dir, split_dir)
     rules = (NO_SHRINKAGE, Shrinkage.mixed())
-    fits = [partial(fit_effects, part(rows, "train"), rule) for rule in rules]
-    plain, shrunk = concurrently(spark, fits)
-    return evaluation.errors_by_support(plain, shrunk, part(rows, "test"))
+    (plain, shrunk), test = _models_and_test(spark, data_dir, split_dir, *rules)
+    return evaluation.errors_by_support(plain, shrunk, test)
 
 
 def prediction_calibration(
@@ -110,3 +113,15 @@ def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_effects(part(rows, "dev"), Shrinkage.mixed(), movies=movies)
     scored = model.predict(with_model_keys(part(rows, "holdout"), movies))
     return evaluation.bootstrap_rmse(scored).withColumnRenamed("n_rows", "n_holdout")
+
+
+def _models_and_test(
+    spark: SparkSession, data_dir: str, split_dir: str | None, *rules: Shrinkage
+) -> tuple[list[BiasModel], DataFrame]:
+    """A model of the training set for each rule, and the test set stored with its model keys.
+
+    The training set gets its keys during the fit, which has to bring it to its movies anyway.
+    """
+    rows, movies = split_ratings(spark, data_dir, split_dir), read_table(spark, data_dir, "movies")
+    models = fit_each(part(rows, "train"), rules, movies=movies)
+    return models, materialize(with_model_keys(part(rows, "test"), movies))
