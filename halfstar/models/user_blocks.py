@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.buckets import bucket_columns
 from halfstar.operators.features import movie_attributes
 from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.operators.vectors import as_matrix
@@ -95,7 +96,8 @@ def prepare_trials(
     with_totals = lookup(rows, rated, "movie_id").drop("movie_id", "ts")
     if movies is not None:
         # A grid reads them twice, which would repeat a shuffle.
-        rows = with_totals = with_totals if fits_broadcast(rated) else materialize(with_totals)
+        stay_in_place = fits_broadcast(rated) or bucket_columns(rows)
+        rows = with_totals = with_totals if stay_in_place else materialize(with_totals)
     return Trials(rows, with_totals, n_rows, n_train, means, heavy_users, block_rows)
 
 

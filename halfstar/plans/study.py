@@ -11,13 +11,15 @@ from halfstar.models.evaluation import OBJECTIVE_RMSE, model_rmse, naive_errors,
 from halfstar.models.grid import score_grid
 from halfstar.models.tuning import MIXED_GRID, best_of, curve_table
 from halfstar.models.user_blocks import train_test_trial
-from halfstar.operators.features import unique_catalogue, with_model_keys
+from halfstar.operators.buckets import store_in_buckets
+from halfstar.operators.features import unique_catalogue, with_model_keys, with_review_week
 from halfstar.operators.histogram import histogram
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup, tasks_for
 from halfstar.operators.profile import rating_means
 from halfstar.operators.splits import dev_holdout_split, part, train_test_split
 from halfstar.plans.charts import effect_histogram
 from halfstar.plans.common import (
+    split_ratings,
     stored_model,
     stored_parts,
     stored_table,
@@ -38,7 +40,7 @@ from halfstar.sources.folder import Folder
 from halfstar.sources.listing import list_files
 from halfstar.sources.replay import restore_archives
 from halfstar.sources.staging import stage_archives
-from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
+from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, read_table
 from halfstar.sources.workspace import materialize, output_folder
 
 # The names under which the results are reported, in the order of the study's steps.
@@ -200,10 +202,11 @@ def final_model_summary(
 
 def holdout_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Refit the tuned model on the development set, and score the untouched hold-out."""
-    rows = study_rows(spark, data_dir, split_dir, holdout=True)
-    chosen = _tuned_shrinkage(rows)
-    model = fit_effects(part(rows, "train", "test"), chosen)
-    return model.predict(part(rows, "holdout")).agg(
+    rows, movies = split_ratings(spark, data_dir, split_dir), read_table(spark, data_dir, "movies")
+    dev = _development_set(rows, movies)
+    chosen = _tuned_shrinkage(dev, movies)
+    model = fit_effects(dev, chosen, movies=movies)
+    return model.predict(materialize(with_model_keys(part(rows, "holdout"), movies))).agg(
         F.lit(chosen.penalty).alias("lambda_value"),
         model.intercept.alias("mu"),
         F.count("*").alias("n_holdout"),
@@ -213,8 +216,17 @@ def holdout_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = Non
     )
 
 
-def _tuned_shrinkage(rows: DataFrame) -> Shrinkage:
-    return best_of(score_grid(train_test_trial(rows), MIXED_GRID)).shrinkage
+def _development_set(labelled: DataFrame, movies: DataFrame) -> DataFrame:
+    """Train and test; with a large catalogue in buckets, which serve both tuning and refit."""
+    dev = part(labelled, "train", "test")
+    if fits_broadcast(movies):
+        return dev
+    return store_in_buckets(dev, "movie_id", ["user_id"], n_buckets=tasks_for(dev, dev.count()))
+
+
+def _tuned_shrinkage(rows: DataFrame, movies: DataFrame | None = None) -> Shrinkage:
+    trial = train_test_trial(with_review_week(rows), movies=movies)
+    return best_of(score_grid(trial, MIXED_GRID)).shrinkage
 
 
 def _develop(
@@ -237,14 +249,18 @@ def _develop(
     return leaderboard, Shrinkage.mixed(chosen.first().lambda_value)
 
 
-def _in_sample_error(rows: DataFrame, shrinkage: Shrinkage, output: Folder) -> float | None:
+def _in_sample_error(
+    rows: DataFrame, shrinkage: Shrinkage, output: Folder, movies: DataFrame | None = None
+) -> float | None:
     """Store the model refitted on train and test around the training mean, and score it on test."""
 
     def refit() -> BiasModel:
         (train_mean,) = part(rows, "train").agg(F.avg("rating")).first()
-        return fit_effects(rows, shrinkage, mu=train_mean)
+        return fit_effects(rows, shrinkage, mu=train_mean, movies=movies)
 
-    return model_rmse(stored_model(output, refit, "final_model"), part(rows, "test"))
+    test = part(rows, "test")
+    keyed = test if movies is None else with_model_keys(test, movies)
+    return model_rmse(stored_model(output, refit, "final_model"), keyed)
 
 
 def _result_table(spark: SparkSession, results: Sequence[Result], objective: float) -> DataFrame:
