@@ -190,9 +190,10 @@ def final_model_summary(
     output = output_folder(spark, output_dir, "final_model_summary", data_dir)
 
     def summarise() -> DataFrame:
-        rows = study_rows(spark, data_dir, split_dir)
-        chosen = _tuned_shrinkage(rows)
-        final = (FINAL_METHOD, chosen.penalty, _in_sample_error(rows, chosen, output))
+        movies = read_table(spark, data_dir, "movies")
+        rows = _development_set(split_ratings(spark, data_dir, split_dir), movies)
+        chosen = _tuned_shrinkage(rows, movies)
+        final = (FINAL_METHOD, chosen.penalty, _in_sample_error(rows, chosen, output, movies))
         results = [(OBJECTIVE_METHOD, None, OBJECTIVE_RMSE), final]
         summary = _result_table(spark, results, OBJECTIVE_RMSE).drop("exact_rmse")
         return summary.withColumn("in_sample", F.col("method") == FINAL_METHOD)
