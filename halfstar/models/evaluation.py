@@ -69,23 +69,32 @@ def naive_errors(labelled: DataFrame, constant: float = CONSTANT_GUESS) -> DataF
     )
 
 
-def errors_by_step(model: BiasModel, labelled: DataFrame) -> DataFrame:
-    """The 'train' and 'test' errors after each term, and the test rows that the term lacks."""
+def errors_by_step(
+    model: BiasModel, labelled: DataFrame, movies: DataFrame | None = None
+) -> DataFrame:
+    """The 'train' and 'test' errors after each term, and the test rows that the term lacks.
+
+    The model is that of the 'train' rows. Rows that lack their model keys get them from ``movies``.
+    """
     terms = list(model.effects)
     is_train, is_test = F.col("split") == "train", F.col("split") == "test"
+    known = _training_errors(model, labelled.where(is_train))
 
     def step(number: int, term: str) -> Column:
         prediction = model.prediction(terms[:number])
         return F.struct(
             F.lit(number).alias("step"),
             F.lit(term).alias("term"),
-            rmse(prediction, is_train).alias("train_rmse"),
+            (F.lit(known[term]) if known else rmse(prediction, is_train)).alias("train_rmse"),
             rmse(prediction, is_test).alias("test_rmse"),
             F.count_if(is_test & F.isnull(effect_column(term))).alias("n_unseen"),
         )
 
     steps = F.array(*(step(number, term) for number, term in enumerate(terms, 1)))
-    scored = model.with_effects(labelled.where(is_train | is_test))
+    rows = labelled.where(is_test if known else is_train | is_test)
+    if movies is not None:
+        rows = materialize(with_model_keys(rows, movies))
+    scored = model.with_effects(rows)
     return scored.agg(steps.alias("steps")).select(F.inline("steps"))
 
 
@@ -190,3 +199,22 @@ def bootstrap_rmse(scored: DataFrame, resamples: int = RESAMPLES, seed: int = 0)
         f"{low} AS rmse_low",
         f"{high} AS rmse_high",
     )
+
+
+def _training_errors(model: BiasModel, train: DataFrame) -> dict[str, float] | None:
+    """The model's error on its own ratings after each term, worked out from its effects.
+
+    Taking e off n residuals that sum to t lowers their squares by e * (2 * t - n * e). Gives None
+    for a fit so close that this difference would lose digits.
+    """
+    n, effect = F.col("n_ratings"), F.col("effect")
+    squares = F.pow(F.col("rating") - model.intercept, 2)
+    parts = [train.select(F.lit("").alias("term"), squares.alias("squares"))]
+    for term, effects in model.effects.items():
+        total = effect / model.shrinkage.effect(term, F.lit(1.0), n)
+        parts.append(effects.select(F.lit(term), effect * (n * effect - 2 * total)))
+    sums = dict(reduce(DataFrame.union, parts).groupBy("term").sum("squares").collect())
+    at_first, *left = accumulate(sums.get(term) or 0.0 for term in ("", *model.effects))
+    if min(left) <= CLOSE_FIT * at_first:
+        return None
+    return {term: math.sqrt(it / model.n_ratings) for term, it in zip(model.effects, left)}

@@ -32,8 +32,8 @@ def baseline_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = No
 
 def model_ladder(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Measure the training and test errors after adding each of the five unshrunk effects."""
-    rows = study_rows(spark, data_dir, split_dir)
-    return evaluation.errors_by_step(fit_effects(part(rows, "train")), rows)
+    rows, movies = split_ratings(spark, data_dir, split_dir), read_table(spark, data_dir, "movies")
+    return evaluation.errors_by_step(fit_effects(part(rows, "train"), movies=movies), rows, movies)
 
 
 def predict_test_ratings(
