@@ -43,13 +43,12 @@ def predict_test_ratings(
 
     A key that training lacks makes that prediction and the later ones null.
     """
-    rows = study_rows(spark, data_dir, split_dir)
-    model = fit_effects(part(rows, "train"))
+    (model,), test = _models_and_test(spark, data_dir, split_dir, NO_SHRINKAGE)
     predictions = [
         model.prediction(ALL_TERMS[:step], strict=True).alias(name)
         for step, name in enumerate(STEP_COLUMNS, 1)
     ]
-    return model.with_effects(part(rows, "test")).select(*RATING_FIELDS, *predictions)
+    return model.with_effects(test).select(*RATING_FIELDS, *predictions)
 
 
 def error_by_genre(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
