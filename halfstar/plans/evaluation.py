@@ -53,9 +53,8 @@ def predict_test_ratings(
 
 def error_by_genre(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Show in which genres the shrunk model predicts well, and where it runs high or low."""
-    rows = study_rows(spark, data_dir, split_dir)
-    model = fit_effects(part(rows, "train"), Shrinkage.mixed())
-    return evaluation.errors_by_genre(model, part(rows, "test"))
+    (model,), test = _models_and_test(spark, data_dir, split_dir, Shrinkage.mixed())
+    return evaluation.errors_by_genre(model, test)
 
 
 def error_by_support(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
