@@ -17,7 +17,7 @@ from halfstar.operators.deliveries import valid_events
 from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import rows_not_in
 from halfstar.operators.splits import dev_holdout_split, part, split_by_time
-from halfstar.plans.common import serving_model, split_ratings, study_rows
+from halfstar.plans.common import serving_model, split_ratings
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import materialize, output_folder
@@ -68,9 +68,8 @@ def prediction_calibration(
     spark: SparkSession, data_dir: str, split_dir: str | None = None
 ) -> DataFrame:
     """Check that test ratings average what the shrunk model predicts, and what clipping gains."""
-    rows = study_rows(spark, data_dir, split_dir)
-    model = fit_effects(part(rows, "train"), Shrinkage.mixed())
-    return evaluation.calibration(model, part(rows, "test"))
+    (model,), test = _models_and_test(spark, data_dir, split_dir, Shrinkage.mixed())
+    return evaluation.calibration(model, test)
 
 
 def backtest_latest_weeks(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
