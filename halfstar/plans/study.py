@@ -59,6 +59,9 @@ METHODS = (OBJECTIVE_METHOD, *MODEL_METHODS, FINAL_METHOD, HOLDOUT_METHOD)
 
 REPORTED_DECIMALS = 5
 
+# In much smaller buckets, sums by genres, year or week are nearly as many as the ratings.
+SMALL_BUCKET_ROWS = 50_000
+
 # A result: the method, its lambda if it has one, and its unrounded error.
 type Result = tuple[str, float | None, float | None]
 
@@ -222,7 +225,9 @@ def _development_set(labelled: DataFrame, movies: DataFrame) -> DataFrame:
     dev = part(labelled, "train", "test")
     if fits_broadcast(movies):
         return dev
-    return store_in_buckets(dev, "movie_id", ["user_id"], n_buckets=tasks_for(dev, dev.count()))
+    n_rows = dev.count()
+    n_buckets = min(tasks_for(dev, n_rows), n_rows // SMALL_BUCKET_ROWS + 1)
+    return store_in_buckets(dev, "movie_id", ["user_id"], n_buckets=n_buckets)
 
 
 def _tuned_shrinkage(rows: DataFrame, movies: DataFrame | None = None) -> Shrinkage:
