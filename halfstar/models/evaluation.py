@@ -42,9 +42,11 @@ def rmse(prediction: Column | str = "prediction", where: Column | None = None) -
     return F.when(F.count_if(counts & error.isNull()) == 0, F.sqrt(mean_square))
 
 
-def model_rmse(model: BiasModel, ratings: DataFrame) -> float | None:
+def model_rmse(
+    model: BiasModel, ratings: DataFrame, movies: DataFrame | None = None
+) -> float | None:
     """The model's error on some ratings, or None if there are none."""
-    return model.predict(ratings).agg(rmse()).first()[0]
+    return model.predict(ratings, movies=movies).agg(rmse()).first()[0]
 
 
 def naive_errors(labelled: DataFrame, constant: float = CONSTANT_GUESS) -> DataFrame:

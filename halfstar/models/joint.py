@@ -1,43 +1,50 @@
 """Ridge regression on all terms of the bias model at once.
 
-The effects minimise the squared error plus the penalty times the sum of all squared effects.
-Each sweep refits every term on what the others leave. Plain sweeps crawl when two keys share
-most of their rows, so they are extrapolated by Anderson acceleration (Walker and Ni, 2011).
+The effects minimise the squared error plus the penalty times the sum of all squared effects. The
+ratings are shuffled once, and each sweep over them is a step of :mod:`halfstar.models.descent`.
+
+A rating sees its movie and the movie's traits as one combined effect. The traits come in through
+an extra row per movie, which weighs as much as the penalty. It adds the negated trait effects to
+the combined one, so that its squared error is the penalty on the movie's own effect.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import (
+    ID_TERMS,
+    NULLABLE_TERMS,
     BiasModel,
     Shrinkage,
-    centred_cells,
     effect_column,
     effect_side,
-    residual_totals,
     solve_term,
 )
-from halfstar.operators.joins import Side, fits_broadcast, lookup_all, repeated_lookups
-from halfstar.sources.workspace import materialize
-
-# Terms that are the same for all ratings of a movie, in the order in which a sweep fits them.
+from halfstar.models.descent import descend
+from halfstar.operators.features import movie_attributes, with_review_week
+from halfstar.operators.joins import Side, fits_broadcast, hot_keys, lookup_all
+from halfstar.operators.key_blocks import KeyBlocks, blocks_for, key_blocks
+from halfstar.session import concurrently
+from halfstar.sources.workspace import materialize, materialize_measured
+
+# Terms that are the same for all ratings of a movie.
 MOVIE_TRAITS = ("release_year", "genres")
 
-REMEMBERED_SWEEPS = 12
+# Users too active for one block are spread over all, and searched for as a term of their own.
+SPREAD_USERS = "spread_user_id"
+
 MAX_SWEEPS = 300
 
-# Checking a fit costs a pass, which is not worth it while effects still move by more than this.
+# Checking a fit costs a join, which is not worth it while effects still move by more than this.
 UNSETTLED_CHANGE = 0.008
 
-# Gives the ratings' residual totals after some effects, by some keys.
-type Totals = Callable[[Mapping[str, DataFrame], Sequence[str]], DataFrame]
-
 
 @dataclass(frozen=True)
 class FitCheck:
@@ -54,8 +61,155 @@ class FitCheck:
     largest_step: float
 
 
+@dataclass(frozen=True)
+class JointLayout:
+    """Ratings laid out for a joint fit, so that fitting and checking can share their shuffle.
+
+    ``levels`` number the keys of all terms but the ids, and ``rated`` has each movie's numbers.
+    """
+
+    blocks: KeyBlocks
+    penalty: float
+    mu: float | None
+    n_ratings: int
+    traits: Sequence[str]
+    rated: DataFrame
+    levels: Mapping[str, DataFrame]
+    hot_users: list[int]
+
+    @property
+    def penalties(self) -> dict[str, float]:
+        """The penalty of each term that is searched for, beyond what the movies' rows impose."""
+        searched = {term: self.penalty for term in self.blocks.terms if term != "user_id"}
+        return searched | {"movie_id": 0.0}
+
+    def model(self, solution: DataFrame, terms: Sequence[str]) -> BiasModel:
+        """The model of a stored solution, with the user effects that follow from it."""
+        found = {term: _of_term(solution, term) for term in self.penalties}
+        shrinkage = Shrinkage(self.penalty)
+        totals = _of_term(self.blocks.totals(found, ["user_id"]), "user_id")
+        users = solve_term(totals, "user_id", shrinkage)
+        if self.hot_users:
+            users = users.union(found[SPREAD_USERS].select(SPREAD_USERS, "n_ratings", "effect"))
+        effects = {"user_id": users, "movie_id": self._shifted_movies(found, 1)}
+        for term, levels in self.levels.items():
+            own = found[term].selectExpr(f"{term} AS code", self._signed(term))
+            effects[term] = _beside(levels, own, "code").drop("code").fillna(0.0, "effect")
+        stores = [partial(materialize, effects[term]) for term in terms]
+        stored = dict(zip(terms, concurrently(solution.sparkSession, stores)))
+        return BiasModel(self.mu, self.n_ratings, shrinkage, stored)
+
+    def effects_of(self, model: BiasModel) -> dict[str, DataFrame]:
+        """A model's effects as the blocks need them."""
+        effects = {term: model.effects[term] for term in ID_TERMS}
+        if self.hot_users:
+            spread = effects["user_id"].where(F.xxhash64("user_id").isin(self.hot_users))
+            effects[SPREAD_USERS] = spread.withColumnRenamed("user_id", SPREAD_USERS)
+        for term, levels in self.levels.items():
+            numbered = _numbered(model.effects[term], {term: levels})
+            effects[term] = numbered.selectExpr(term, self._signed(term))
+        return effects | {"movie_id": materialize(self._shifted_movies(effects, -1))}
+
+    def judge(self, solution: DataFrame, loss: float) -> FitCheck:
+        """Sum up stored slopes; the penalty's curvature turns them into a bound on the loss."""
+        movies = _of_term(solution, "movie_id").select("movie_id", "slope")
+        movies = _beside(self.rated, movies, "movie_id")
+        users = solution.where(F.col("term").isin("user_id", SPREAD_USERS))
+        parts = [movies.select("n_ratings", "slope"), users.select("weight", "slope")]
+        for term, levels in self.levels.items():
+            own = _of_term(solution, term).selectExpr(term, self._signed(term, "slope"))
+            if term in self.traits:
+                # A trait's effect moves the combined effects of all its movies with it.
+                own = own.union(movies.select(term, "slope"))
+                own = own.groupBy(term).agg(F.sum("slope").alias("slope"))
+            own = _beside(levels, own.withColumnRenamed(term, "code"), "code")
+            parts.append(own.select("n_ratings", "slope"))
+        n_effects, room, largest_step = reduce(DataFrame.union, parts).selectExpr(
+            "count(*)",
+            f"sum(slope * slope) / {self.penalty}D",
+            f"coalesce(max(abs(slope) / (n_ratings + {self.penalty}D)), 0D)",
+        ).first()
+        mean_loss = loss / self.n_ratings if self.n_ratings else None
+        return FitCheck(n_effects, mean_loss, self.share_of(room, loss), largest_step)
+
+    def share_of(self, room: float, loss: float) -> float:
+        return room / loss if loss > 1e-20 * self.n_ratings else 0.0
+
+    def _signed(self, term: str, name: str = "effect") -> str:
+        return f"0D - {name} AS {name}" if term in self.traits else name
+
+    def _shifted_movies(self, effects: Mapping[str, DataFrame], sign: int) -> DataFrame:
+        """The movies' effects plus ``sign`` times those of their numbered traits."""
+        rated = lookup_all(self.rated, [effect_side(it, effects[it]) for it in self.traits])
+        shift = sum((F.zeroifnull(effect_column(it)) for it in self.traits), F.lit(0.0))
+        effect = F.zeroifnull("effect") + sign * shift
+        movies = _beside(rated, effects["movie_id"].select("movie_id", "effect"), "movie_id")
+        return movies.select("movie_id", "n_ratings", effect.alias("effect"))
+
+
+@contextmanager
+def joint_layout(
+    train: DataFrame | JointLayout,
+    terms: Sequence[str],
+    penalty: float,
+    movies: DataFrame | None = None,
+    mu: float | None = None,
+) -> Iterator[JointLayout]:
+    """Lay out stored ratings, unless they are laid out already; ``mu`` defaults to their mean.
+
+    Ratings that lack their model keys get them from ``movies``, without being joined to it.
+    """
+    if penalty <= 0 or not set(ID_TERMS) <= set(terms):
+        raise ValueError("a joint fit needs a positive penalty and the movie and user terms")
+    if isinstance(train, JointLayout):
+        if (train.penalty, {*ID_TERMS, *train.levels}) != (penalty, set(terms)):
+            raise ValueError("the ratings were laid out for other terms or another penalty")
+        yield train
+        return
+    traits = [term for term in MOVIE_TRAITS if term in terms]
+    others = [term for term in terms if term not in (*ID_TERMS, *traits)]
+    totals = F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
+    if movies is None:
+        rated = train.groupBy("movie_id", *traits).agg(*totals)
+    else:
+        listed = movie_attributes(movies).select("movie_id", *traits)
+        rated = train.groupBy("movie_id").agg(*totals).join(listed, "movie_id", "left")
+        train = with_review_week(train)
+    rated, overall = materialize_measured(
+        rated, n="coalesce(sum(n_ratings), 0)", mean="sum(rating_sum) / sum(n_ratings)"
+    )
+    mu, n_blocks = overall["mean"] if mu is None else mu, blocks_for(train, overall["n"])
+
+    # Keys that are numbers already spare the ratings a lookup.
+    plain = {term for term in others if (term, "bigint") in train.dtypes}
+
+    def levels_of(term: str) -> DataFrame:
+        source, n = (rated, F.sum("n_ratings")) if term in traits else (train, F.count("*"))
+        counted = source.groupBy(term).agg(n.alias("n_ratings"))
+        code = F.col(term) if term in plain else F.monotonically_increasing_id()
+        return materialize(counted.withColumn("code", code))
+
+    searches = [partial(levels_of, term) for term in traits + others]
+    searches.append(partial(hot_keys, train, ["user_id"], n_blocks))
+    *tables, hot_users = concurrently(train.sparkSession, searches)
+    levels = dict(zip(traits + others, tables))
+    rated = _numbered(rated.drop("rating_sum"), {term: levels[term] for term in traits})
+
+    value = (F.col("rating") - F.lit(mu).cast("double")).alias("value")
+    rows = train.select(*ID_TERMS, *others, value, F.lit(1.0).alias("weight"))
+    rows, keys = _numbered(rows, {it: levels[it] for it in others if it not in plain}), list(terms)
+    if hot_users:
+        user, is_hot = F.col("user_id"), F.xxhash64("user_id").isin(hot_users)
+        apart = {SPREAD_USERS: F.when(is_hot, user), "user_id": F.when(~is_hot, user)}
+        rows, keys = rows.withColumns(apart), [*terms, SPREAD_USERS]
+    of_movies = rated.selectExpr("movie_id", *traits, "0D AS value", f"{penalty}D AS weight")
+    rows = rows.unionByName(of_movies, allowMissingColumns=True)
+    with key_blocks(rows, keys, n_blocks, whole_users=True) as blocks:
+        yield JointLayout(blocks, penalty, mu, overall["n"], traits, rated, levels, hot_users)
+
+
 def fit_jointly(
-    train: DataFrame,
+    train: DataFrame | JointLayout,
     terms: Sequence[str],
     penalty: float,
     *,
@@ -63,168 +217,51 @@ def fit_jointly(
     max_loss_gap: float = math.inf,
 ) -> BiasModel:
     """Sweep over stored ratings until the fit is within both given limits; the mean stays fixed."""
-    if penalty <= 0 or not {"movie_id", "user_id"} <= set(terms):
-        raise ValueError("a joint fit needs a positive penalty and the movie and user terms")
-    n_ratings, mu = train.agg(F.count("*"), F.avg("rating")).first()
-    cells, shrinkage = centred_cells(train, terms, mu), Shrinkage(penalty)
-    history = _History(penalty)
-    with repeated_lookups(cells) as join:
-        for _ in range(MAX_SWEEPS):
-            effects = _sweep(partial(_totals_in_place, cells, join), terms, shrinkage, history)
-            if history.extrapolate() <= min(UNSETTLED_CHANGE, max_step):
-                ordered = {it: effects[it].select(it, "n_ratings", "effect") for it in terms}
-                model = BiasModel(mu, n_ratings, shrinkage, ordered)
-                fit = check_fit(model, train)
-                if fit.largest_step <= max_step and fit.loss_gap <= max_loss_gap:
-                    return model
+    with (
+        joint_layout(train, terms, penalty) as layout,
+        closing(descend(layout.blocks, layout.penalties, penalty)) as sweeps,
+    ):
+        for sweep in islice(sweeps, MAX_SWEEPS):
+            rough_gap = layout.share_of(sweep.squared_slopes / penalty, sweep.loss)
+            if sweep.largest_change > min(UNSETTLED_CHANGE, max_step) or rough_gap > max_loss_gap:
+                continue
+            solution = materialize(sweep.solution())
+            fit = layout.judge(solution, sweep.loss)
+            if fit.largest_step <= max_step and fit.loss_gap <= max_loss_gap:
+                return layout.model(solution, terms)
     raise RuntimeError(f"the joint fit did not converge in {MAX_SWEEPS} sweeps")
 
 
-def check_fit(model: BiasModel, train: DataFrame) -> FitCheck:
-    """Measure the loss and its gradient; the penalty's curvature turns that into a bound."""
-    terms, penalty = list(model.effects), model.shrinkage.penalty
-    keys = [[term, effect_column(term)] for term in terms]
-    per_effect = (
-        model.with_effects(train)
-        .withColumn("error", F.col("rating") - model.prediction(terms))
-        .groupingSets(keys, *(name for pair in keys for name in pair))
-        .agg(*map(F.expr, ["count(*) n", "sum(error) total", "sum(error * error) squares"]))
-        .withColumn("effect", F.coalesce(*map(effect_column, terms)))
-        .selectExpr("*", f"total - {penalty}D * effect AS slope")
-    )
-    n_effects, loss, room, largest_step = per_effect.selectExpr(
-        "count(*)",
-        f"sum(squares) / {len(terms)} + {penalty}D * sum(effect * effect)",
-        f"sum(slope * slope) / {penalty}D",
-        f"coalesce(max(abs(slope) / (n + {penalty}D)), 0D)",
-    ).first()
-    mean_loss = loss / model.n_ratings if model.n_ratings else None
-    is_exact = not mean_loss or mean_loss < 1e-20
-    return FitCheck(n_effects, mean_loss, 0.0 if is_exact else room / loss, largest_step)
-
-
-class _History:
-    """The recent sweeps' results and changes, kept beside each effect as extra columns."""
-
-    def __init__(self, penalty: float) -> None:
-        self.start: dict[str, DataFrame] = {}
-        self._penalty = penalty
-        self._latest: dict[str, DataFrame] = {}
-        self._sweeps = [0]
-        self._products: dict[tuple[int, int], float] = {}
-
-    def record(self, term: str, fitted: DataFrame) -> DataFrame:
-        """Store a term's refitted effects together with how far they moved from the start."""
-        *earlier, now = self._sweeps
-        if term in self.start:
-            kept = [f"{kind}_{sweep}" for sweep in earlier for kind in ("result", "change")]
-            before = self.start[term].selectExpr(f"{term} AS key", "effect AS start", *kept)
-            fitted = fitted.join(before, F.expr(f"{term} <=> key")).drop("key")
-        else:
-            fitted = fitted.withColumn("start", F.lit(0.0))
-        noted = fitted.selectExpr("*", f"effect AS result_{now}", f"effect - start AS change_{now}")
-        self._latest[term] = materialize(noted.drop("start"))
-        return self._latest[term]
-
-    def extrapolate(self) -> float:
-        """Set the next start to the mix of results whose changes cancel best.
-
-        Returns the largest change of the sweep just recorded.
-        """
-        now, changes = self._sweeps[-1], [f"change_{sweep}" for sweep in self._sweeps]
-        tables = [table.select("n_ratings", *changes) for table in self._latest.values()]
-        moves = reduce(DataFrame.union, tables)
-        largest, *products = moves.selectExpr(
-            f"coalesce(max(abs(change_{now})), 0D)",
-            *(f"sum((n_ratings + {self._penalty}) * change_{now} * {name})" for name in changes),
-        ).first()
-        for sweep, product in zip(self._sweeps, products):
-            self._products[sweep, now] = self._products[now, sweep] = product or 0.0
-        gram = np.array([[self._products[a, b] for b in self._sweeps] for a in self._sweeps])
-        mix = " + ".join(
-            f"{float(weight)!r}D * result_{sweep}"
-            for sweep, weight in zip(self._sweeps, _cancelling_weights(gram))
+def check_fit(model: BiasModel, train: DataFrame | JointLayout) -> FitCheck:
+    """Measure a model's loss and its gradient on the ratings, in double precision."""
+    penalty = model.shrinkage.penalty
+    with joint_layout(train, list(model.effects), penalty, mu=model.mu) as layout:
+        errors = layout.blocks.errors(layout.effects_of(model))
+        # The movies' own rows already hold their share of the penalty.
+        pull = f"IF(term = 'movie_id', 0D, {penalty}D * effect)"
+        solution, measured = materialize_measured(
+            errors.withColumn("slope", F.expr(f"total - {pull}")),
+            store=lambda table: materialize(table.select("term", "key", "weight", "slope")),
+            loss=f"coalesce(sum(squares + {pull} * effect), 0D)",
         )
-        self.start = {
-            term: table.withColumn("effect", F.expr(mix)) for term, table in self._latest.items()
-        }
-        self._sweeps = [*self._sweeps, now + 1][-REMEMBERED_SWEEPS:]
-        return largest
-
-
-def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
-    """Weights that add up to 1 and make the weighted sum of the changes as short as possible."""
-    lengths = np.sqrt(np.diag(gram))
-    if not lengths.all():
-        return np.eye(len(gram))[lengths.argmin()]
-    cosines = gram / np.outer(lengths, lengths) + 1e-10 * np.eye(len(gram))
-    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
-    return weights / weights.sum()
-
-
-def _totals_in_place(
-    cells: DataFrame,
-    join: Callable[[Side], DataFrame],
-    effects: Mapping[str, DataFrame],
-    keys: Sequence[str],
-) -> DataFrame:
-    """Residual totals without a shuffle of the cells.
-
-    Effects add up, so each large table of them is taken off by itself, in the layout of its key.
-    """
-    sides = {term: effect_side(term, table) for term, table in effects.items()}
-    small = {term: effects[term] for term, side in sides.items() if fits_broadcast(side.table)}
-    totals = residual_totals(cells, small, keys)
-    if len(small) == len(sides):
-        return totals
-    for term in sides.keys() - small.keys():
-        totals = totals.union(join(sides[term]).selectExpr(*keys, "0L", f"-{effect_column(term)}"))
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_ratings", "total")))
-
-
-def _sweep(
-    totals_after: Totals, terms: Sequence[str], shrinkage: Shrinkage, history: _History
-) -> dict[str, DataFrame]:
-    """Refit the movies together with their traits, and then each other term."""
-    traits = [term for term in MOVIE_TRAITS if term in terms]
-    others = [term for term in terms if term not in ("movie_id", *traits)]
-    current = {term: history.start[term] for term in others if term in history.start}
-    movies = materialize(totals_after(current, ["movie_id", *traits]))
-    trait_effects = _fit_traits(movies, traits, shrinkage, history)
-
-    # The later passes look up a movie and its traits at once, as one combined effect.
-    of_traits = sum((F.col(effect_column(trait)) for trait in traits), F.lit(0.0))
-    n = F.col("n_ratings")
-    own = shrinkage.effect("movie_id", F.col("total") - n * of_traits, n)
-    sides = [effect_side(trait, table) for trait, table in trait_effects.items()]
-    movies = lookup_all(movies, sides).select(
-        "movie_id", n, own.alias("effect"), (own + of_traits).alias("combined")
-    )
-    movies = materialize(movies) if traits else movies
-    current["movie_id"] = movies.selectExpr("movie_id", "combined AS effect")
-    for term in others:
-        current.pop(term, None)
-        totals = totals_after(current, [term])
-        current[term] = history.record(term, solve_term(totals, term, shrinkage))
-    return {**current, **trait_effects, "movie_id": movies}
+    return layout.judge(solution, **measured)
 
 
-def _fit_traits(
-    movies: DataFrame, traits: Sequence[str], shrinkage: Shrinkage, history: _History
-) -> dict[str, DataFrame]:
-    """Fit the traits on the share of each movie's residuals that its own effect will not absorb.
+def _of_term(table: DataFrame, term: str) -> DataFrame:
+    own = table.where(F.col("term") == term)
+    return own.selectExpr("*", f"key AS {term}", "bigint(weight) AS n_ratings")
 
-    That spares the many sweeps in which a movie and its traits would hand the rest back and forth.
-    """
-    share = f"{shrinkage.penalty}D / (n_ratings + {shrinkage.penalty}D)"
-    unabsorbed = movies.selectExpr(
-        *traits, "n_ratings", f"n_ratings * {share} AS weight", f"total * {share} AS total"
-    )
-    current = {trait: history.start[trait] for trait in traits if trait in history.start}
-    for position, trait in enumerate(traits):
-        current.pop(trait, None)
-        totals = residual_totals(unabsorbed, current, [trait], "weight")
-        fitted = solve_term(totals, trait, shrinkage, "weight")
-        # The first trait is refitted before anything reads it, so it needs no starting value.
-        current[trait] = history.record(trait, fitted) if position else materialize(fitted)
-    return current
+
+def _numbered(rows: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the keys of some terms by their numbers."""
+    sides = [
+        Side(table.selectExpr(term, f"code AS {term}_code"), term, term in NULLABLE_TERMS)
+        for term, table in levels.items()
+    ]
+    names = {f"{term}_code": term for term in levels}
+    return lookup_all(rows, sides).drop(*levels).withColumnsRenamed(names)
+
+
+def _beside(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left-join two tables with a row per key, where no key can be hot."""
+    return table.join(F.broadcast(other) if fits_broadcast(other) else other, key, "left")

@@ -14,11 +14,11 @@ from halfstar.models.bias import (
     plain_and_shrunk_user_effects,
 )
 from halfstar.models.evaluation import model_rmse
-from halfstar.models.joint import check_fit, fit_jointly
+from halfstar.models.joint import check_fit, fit_jointly, joint_layout
 from halfstar.operators.splits import part
-from halfstar.plans.common import model_of_all_ratings, stored_model, study_rows
+from halfstar.plans.common import model_of_all_ratings, split_ratings, stored_model
 from halfstar.session import concurrently, local_table
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
 
 # A joint fit is done when no effect would move by more than this many stars, or when the loss is
@@ -95,14 +95,15 @@ def joint_regression_rmse(
     Writes ``model``.
     """
     output = output_folder(spark, output_dir, "joint_regression_rmse", data_dir, penalty)
-    rows = study_rows(spark, data_dir, split_dir)
-    train, test = part(rows, "train"), part(rows, "test")
-    model = stored_model(
-        output,
-        lambda: fit_jointly(train, ALL_TERMS, penalty, max_loss_gap=SETTLED_LOSS_GAP),
-    )
-    fit, test_rmse = concurrently(
-        spark, [partial(check_fit, model, train), partial(model_rmse, model, test)]
-    )
+    rows, movies = split_ratings(spark, data_dir, split_dir), read_table(spark, data_dir, "movies")
+    test = part(rows, "test")
+    with joint_layout(part(rows, "train"), ALL_TERMS, penalty, movies) as train:
+        model = stored_model(
+            output,
+            lambda: fit_jointly(train, ALL_TERMS, penalty, max_loss_gap=SETTLED_LOSS_GAP),
+        )
+        fit, test_rmse = concurrently(
+            spark, [partial(check_fit, model, train), partial(model_rmse, model, test, movies)]
+        )
     row = (fit.n_effects, fit.loss, test_rmse)
     return local_table(spark, [row], "n_effects BIGINT, loss DOUBLE, test_rmse DOUBLE")
