@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from halfstar.models.bias import ALL_TERMS, Shrinkage, fit_effects
+from halfstar.models.bias import ALL_TERMS, Shrinkage, fit_each, fit_effects
 from halfstar.models.evaluation import model_rmse
 from halfstar.models.joint import check_fit, fit_jointly
 from halfstar.operators import key_blocks
@@ -75,3 +75,14 @@ def test_a_check_gives_the_loss_and_slopes_of_any_model(ratings, movies):
     gap, step = np.square(slopes).sum() / 4.7 / loss, np.max(np.abs(slopes) / counts)
     expected = (len(slopes), loss / N_RATINGS, gap, step)
     assert tuple(vars(check_fit(model, rows)).values()) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_fit_in_blocks_equals_one_on_joined_ratings(spark, ratings, movies):
+    weekless = local_table(spark, [(0, 1, 5.0, 2**63 - 1), (7, 2, 0.5, -(2**63))], RATING_SCHEMA)
+    rows, rules = ratings.union(weekless), [Shrinkage(), Shrinkage.mixed()]
+    joined = fit_each(materialize(with_model_keys(rows, movies)), rules)
+    assert not joined[0].effects["review_week"].where("review_week IS NULL").isEmpty()
+    for found, expected in zip(fit_each(rows, rules, movies=movies), joined, strict=True):
+        assert_same_rows(found.to_table(), expected.to_table(), 1e-12)
+        for term, table in expected.effects.items():
+            assert found.effects[term].dtypes == table.dtypes
