@@ -156,10 +156,12 @@ def calibration(model: BiasModel, test: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_familiarity(model: BiasModel, events: DataFrame) -> DataFrame:
+def errors_by_familiarity(
+    model: BiasModel, events: DataFrame, movies: DataFrame | None = None
+) -> DataFrame:
     """The model's and the mean's error, by whether the model knows the user and the movie."""
     return (
-        model.with_effects(events)
+        model.with_effects(events, movies)
         .groupBy(
             F.isnotnull(effect_column("user_id")).alias("known_user"),
             F.isnotnull(effect_column("movie_id")).alias("known_movie"),

@@ -99,8 +99,7 @@ def evaluate_on_feed(spark: SparkSession, data_dir: str, model_dir: str | None =
             lambda: rows_not_in(events, read_valid_ratings(spark, data_dir)),
         ],
     )
-    keyed = with_model_keys(fresh, read_table(spark, data_dir, "movies"))
-    return evaluation.errors_by_familiarity(model, keyed)
+    return evaluation.errors_by_familiarity(model, fresh, read_table(spark, data_dir, "movies"))
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
