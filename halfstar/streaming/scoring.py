@@ -53,7 +53,7 @@ def watch_daily_error(
     figures = {"rmse": daily, "running_rmse": running, "misses_objective": daily > objective}
 
     def store(batch_no: int, events: DataFrame) -> None:
-        added = model().with_residual(with_model_keys(events, movies)).select(
+        added = model().with_residual(events, movies).select(
             utc_date("received_ts").alias("received_date"),
             F.expr("1L AS n_events"),
             F.expr("residual * residual AS squares"),
