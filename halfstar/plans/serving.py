@@ -19,7 +19,8 @@ def score_request_batch(
     """
     output = output_folder(spark, output_dir, "score_request_batch", data_dir, model_dir)
     model = serving_model(data_dir, output, model_dir)
-    answers = model.predict(_keyed_requests(spark, data_dir))
+    requests = read_table(spark, data_dir, "score_requests")
+    answers = model.predict(requests, movies=read_table(spark, data_dir, "movies"))
     return output.write("predictions", answers.select("request_id", "prediction", "n_unseen"))
 
 
