@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import STUDY_LAMBDA, Shrinkage, effect_column, fit_effects
 from halfstar.models.recommend import best_per_genre, recommend_by_effects
-from halfstar.operators.features import with_model_keys
 from halfstar.plans.common import serving_model, stored_table
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.workspace import output_folder
@@ -32,7 +31,8 @@ def explain_predictions(
     An effect is null where the model has never seen the key, and then adds nothing.
     """
     model = serving_model(data_dir, output_folder(spark, None), model_dir)
-    return model.with_effects(_keyed_requests(spark, data_dir)).select(
+    requests = read_table(spark, data_dir, "score_requests")
+    return model.with_effects(requests, read_table(spark, data_dir, "movies")).select(
         "request_id",
         model.intercept.alias("mu"),
         *map(effect_column, model.effects),
@@ -60,8 +60,3 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_valid_ratings(spark, data_dir)
     model = fit_effects(ratings, Shrinkage(STUDY_LAMBDA), ["movie_id"])
     return best_per_genre(model, read_table(spark, data_dir, "movies"))
-
-
-def _keyed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "score_requests")
-    return with_model_keys(requests, read_table(spark, data_dir, "movies"))
