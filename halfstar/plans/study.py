@@ -210,7 +210,7 @@ def holdout_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = Non
     dev = _development_set(rows, movies)
     chosen = _tuned_shrinkage(dev, movies)
     model = fit_effects(dev, chosen, movies=movies)
-    return model.predict(materialize(with_model_keys(part(rows, "holdout"), movies))).agg(
+    return model.predict(part(rows, "holdout"), movies=movies).agg(
         F.lit(chosen.penalty).alias("lambda_value"),
         model.intercept.alias("mu"),
         F.count("*").alias("n_holdout"),
